@@ -13,7 +13,8 @@ def sorted_export(sales: DataFrame, folder: str) -> DataFrame:
     order = [F.asc_nulls_first("parcel_id"), F.desc_nulls_last("sale_date"), F.asc("unique_id")]
     values = ["parcel_id", "sale_date", "sale_price", "property_address"]
     numbered = number_rows(sales.select("unique_id", *values), order)
-    return through_csv(numbered.select("unique_id", "row_no", *values), folder)
+    exported = numbered.select("unique_id", "row_no", *values)
+    return through_csv(exported, folder, keep_empty_text=False)
 
 
 def price_ranking_page(sales: DataFrame, offset: int, length: int) -> DataFrame:

@@ -1,7 +1,7 @@
 """CSV folders that give back exactly what was written to them.
 
-Commas, quotes, line breaks, outer spaces and microseconds survive. Empty text comes back as null,
-since a CSV file cannot tell the two apart.
+Commas, quotes, line breaks, outer spaces and microseconds survive. Null is written as nothing and
+empty text as ``""``. Like most tools, the readers take both for null unless told otherwise.
 """
 
 from collections.abc import Sequence
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tallyhouse.functions.names import column
+from tallyhouse.functions.names import columns
 from tallyhouse.operators.reshape import header_names
 
 DIALECT = {"escape": '"', "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]"}
@@ -18,6 +18,9 @@ DIALECT = {"escape": '"', "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]"}
 # A file whose values may hold line breaks is read by one task, so written files are kept short.
 _ROWS_PER_FILE = 2_000_000
 
+# Spark reads an unquoted empty field as null whatever the null marker is, but "" only if it is "".
+_NEVER_A_VALUE = "\uffff\uffff"
+
 
 def write_csv(
     df: DataFrame,
@@ -31,7 +34,6 @@ def write_csv(
     writer.partitionBy(*partition_by).csv(
         folder,
         header=header,
-        emptyValue="",
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
     )
@@ -43,13 +45,15 @@ def read_csv_positional(
     schema: StructType | str,
     header: bool = True,
     multiline: bool = True,
+    keep_empty_text: bool = False,
 ) -> DataFrame:
     """Read fields by position into a declared schema; a header line is skipped, not read.
 
     A value that does not fit its type is null. Turn ``multiline`` off for very large files without
     line breaks in values, which Spark can then split.
     """
-    return spark.read.options(**DIALECT).csv(path, schema, header=header, multiLine=multiline)
+    reader = spark.read.options(**DIALECT, nullValue=_NEVER_A_VALUE if keep_empty_text else "")
+    return reader.csv(path, schema, header=header, multiLine=multiline)
 
 
 def read_csv(
@@ -71,14 +75,17 @@ def read_csv(
         multiLine=multiline,
         enforceSchema=not as_written,
     )
-    values = [column(name) for name in rows.columns]
+    values = columns(rows.columns)
     if na_values:
         values = [F.when(~value.isin(*na_values), value) for value in values]
     return rows.select(*values).toDF(*names)
 
 
-def through_csv(df: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def through_csv(
+    df: DataFrame, folder: str, partition_by: Sequence[str] = (), keep_empty_text: bool = True
+) -> DataFrame:
     """Write ``df`` as CSV with headers, and return the stored rows, read with its schema."""
     write_csv(df, folder, partition_by=partition_by)
-    stored = read_csv_positional(df.sparkSession, folder, df.schema)
-    return stored.select(*[column(name) for name in df.columns])
+    spark = df.sparkSession
+    stored = read_csv_positional(spark, folder, df.schema, keep_empty_text=keep_empty_text)
+    return stored.select(*columns(df.columns))

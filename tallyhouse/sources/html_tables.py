@@ -1,9 +1,12 @@
 """Tables out of stored web pages."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.markup import rows_with_data, table_grid
+from tallyhouse.functions.names import unique_headers
 
 
 def extract_tables(pages: DataFrame, table: Column, html: str = "html") -> DataFrame:
@@ -56,6 +59,34 @@ def table_cells(tables: DataFrame) -> DataFrame:
     return cells.withColumns(numbered).drop("headers", "rows", "_cells")
 
 
+def with_column_names(tables: DataFrame) -> DataFrame:
+    """Add ``names``: a unique name for every position that the header or any row fills."""
+    width = F.greatest(F.size("headers"), F.array_max(F.transform("rows.cells", F.size)))
+    padding = F.array_repeat(F.lit(None).cast("string"), width - F.size("headers"))
+    return tables.withColumn("names", _computed_once(F.concat("headers", padding))).withColumn(
+        "names", _computed_once(unique_headers(F.col("names")))
+    )
+
+
+def cells_by_position(names: Sequence[str]) -> list[Column]:
+    """A row's ``cells`` as columns with these names. Any further cells go to ``extra_cells``."""
+    rest = F.slice("cells", len(names) + 1, F.size("cells"))
+    named = [F.get("cells", position).alias(name) for position, name in enumerate(names)]
+    return [*named, _extra_cells(rest)]
+
+
+def cells_by_name(names: Sequence[str]) -> list[Column]:
+    """Like :func:`cells_by_position`, but each table's own ``names`` say where a cell belongs."""
+    own = F.map_from_arrays("names", F.transform("names", lambda _, at: F.get("cells", at)))
+    rest = F.map_filter(own, lambda name, _: ~name.isin(list(names)))
+    named = [F.get("cells", F.array_position("names", name) - 1).alias(name) for name in names]
+    return [*named, _extra_cells(rest)]
+
+
+def _extra_cells(rest: Column) -> Column:
+    return F.when(F.size(rest) > 0, F.to_json(rest)).alias("extra_cells")
+
+
 def _numbered_rows(tables: DataFrame, rows: Column) -> DataFrame:
     exploded = tables.select("*", F.posexplode(rows).alias("_position", "_row"))
     numbered = exploded.select("*", (F.col("_position") + 1).alias("row_no"), "_row.*")
