@@ -1,7 +1,6 @@
 """The results of the store jobs, stated in DuckDB SQL over the input tables."""
 
-# Common table expressions for the checked feed and for what the first row per key decides.
-SALES_HISTORY = """
+_HISTORY = """
 checked AS (
     SELECT f.*, CASE
         WHEN NOT coalesce(
@@ -18,7 +17,7 @@ checked AS (
             WHERE list_name = 'product' AND m.prod_id = f.prod_id
               AND m.prod_desc = f.prod_desc AND m.unit_price = f.unit_price) THEN 'product'
         END AS reason,
-        row_number() OVER (ORDER BY file_name, line_no) AS seq
+        row_number() OVER (ORDER BY {load_order}) AS seq
     FROM store_feed f
 ),
 valid AS (
@@ -52,6 +51,14 @@ customers AS (
 )
 """
 
+
+def sales_history(load_order: str) -> str:
+    """Common table expressions for the checked feed and for what its first rows decide."""
+    return _HISTORY.format(load_order=load_order)
+
+
+SALES_HISTORY = sales_history("file_name, line_no")
+
 STORE_FEED_REJECTS = f"""
 WITH {SALES_HISTORY}
 SELECT file_name, line_no, reason FROM checked WHERE reason IS NOT NULL

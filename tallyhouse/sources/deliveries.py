@@ -113,7 +113,7 @@ def parse_delivery(records: DataFrame, schema: str) -> Delivery:
         F.max(F.when(header_width != len(fields), problem)).alias("problem"),
     )
 
-    shifts = blocks.where(header_width == len(fields)).select(*_BLOCK, "_shift")
+    shifts = blocks.where(header_width == len(fields)).select(*_BLOCK, "file_name", "_shift")
     fits = F.coalesce(F.col("_width") <= len(fields), F.lit(True))
     rows = lookup(staged, shifts, _BLOCK, "inner").select(
         "file_name",
