@@ -3,3 +3,14 @@
 In each package ``jobs`` holds the runnable functions of ``(spark, data_dir)``, ``sql`` states their
 results independently in DuckDB SQL for the tests, and the other modules do the work on DataFrames.
 """
+
+SUBJECTS = (
+    "store",
+    "epidemic",
+    "property_sales",
+    "schedules",
+    "home_runs",
+    "emissions",
+    "payroll",
+    "clustering",
+)

@@ -25,10 +25,10 @@ LOCATED_ROWS = """
 located AS (
     SELECT e.facility_id, e.unit_id, e.state_id,
            try(make_date(e.op_year, op_month, 1)) AS month_start, primary_fuel_type,
-           nullif(gross_load_mwh, 'NaN') AS gross_load_mwh,
-           nullif(so2_mass_short_tons, 'NaN') AS so2_mass_short_tons,
-           nullif(co2_mass_short_tons, 'NaN') AS co2_mass_short_tons,
-           nullif(longitude, 'NaN') AS longitude, nullif(latitude, 'NaN') AS latitude,
+           if(isnan(gross_load_mwh), NULL, gross_load_mwh) AS gross_load_mwh,
+           if(isnan(so2_mass_short_tons), NULL, so2_mass_short_tons) AS so2_mass_short_tons,
+           if(isnan(co2_mass_short_tons), NULL, co2_mass_short_tons) AS co2_mass_short_tons,
+           if(isnan(longitude), NULL, longitude) AS longitude, if(isnan(latitude), NULL, latitude) AS latitude,
            CASE WHEN f.facility_id IS NULL THEN 'left_only' ELSE 'both' END AS match_type
     FROM unit_emissions e LEFT JOIN facility_units f USING (facility_id, unit_id, op_year, state_id)
 )
@@ -56,7 +56,7 @@ WHERE month_start IN ('2000-08-01', '2022-08-01')
 FUEL_MIX_SHIFT = """
 WITH mix AS (
     SELECT op_year, state_id, primary_fuel_type AS fuel, count(*) AS n,
-           coalesce(sum(nullif(gross_load_mwh, 'NaN')), 0) AS mwh
+           coalesce(sum(if(isnan(gross_load_mwh), NULL, gross_load_mwh)), 0) AS mwh
     FROM unit_emissions WHERE op_month = 8 GROUP BY ALL
 )
 SELECT coalesce(a.state_id, b.state_id) AS state_id, coalesce(a.fuel, b.fuel) AS primary_fuel_type,

@@ -10,7 +10,8 @@ def _integer(name: str) -> str:
 TYPED_PANEL = f"""
 panel AS (
     SELECT location_name, report_date, continent, population AS stored_population,
-           nullif(population, 'NaN') AS population, nullif(new_cases, 'NaN') AS new_cases,
+           if(isnan(population), NULL, population) AS population,
+           if(isnan(new_cases), NULL, new_cases) AS new_cases,
            {_integer("total_cases")}, {_integer("total_deaths")}, {_integer("new_deaths")}
     FROM epidemic_deaths
 ),

@@ -10,8 +10,9 @@ hits AS (
                 WHEN elevation_angle <= 50 THEN 'Fly Ball'
                 ELSE 'Pop Up' END AS contact_type
     FROM home_runs
-    WHERE nullif(COLUMNS(['exit_velocity', 'elevation_angle', 'horizontal_angle', 'apex',
-                          'true_distance']), 'NaN') <> 0
+    WHERE 5 = len(list_filter(
+        [exit_velocity, elevation_angle, horizontal_angle, apex, true_distance],
+        lambda x: x <> 0 AND NOT isnan(x)))
 )
 """
 

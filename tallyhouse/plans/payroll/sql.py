@@ -13,12 +13,13 @@ _TYPES = {
 
 _SHEETS = f"""
 salary AS (
-    SELECT player_id, player_name, player_position, nullif(salary, 'NaN') AS salary
+    SELECT player_id, player_name, player_position, if(isnan(salary), NULL, salary) AS salary
     FROM pitcher_sheets WHERE sheet = 'salary'
 ),
 team AS (SELECT player_id, player_name, team_code FROM pitcher_sheets WHERE sheet = 'team'),
 performance AS (
-    SELECT player_id, player_name, {", ".join(f"nullif({n}, 'NaN') AS {n}" for n in STATISTICS)}
+    SELECT player_id, player_name,
+           {", ".join(f"if(isnan({n}), NULL, {n}) AS {n}" for n in STATISTICS)}
     FROM pitcher_sheets WHERE sheet = 'performance'
 ),
 team_names AS (SELECT team_code, team_name, league FROM teams WHERE sport = 'baseball'),

@@ -73,7 +73,8 @@ FROM property_sales s
 """
 
 PROPERTY_SORTED_SLICE = """
-SELECT row_number() OVER (ORDER BY nullif(sale_price, 'NaN') DESC NULLS LAST, unique_id) AS row_no,
+SELECT row_number() OVER (
+           ORDER BY if(isnan(sale_price), NULL, sale_price) DESC NULLS LAST, unique_id) AS row_no,
        unique_id, parcel_id, sale_price
 FROM property_sales QUALIFY row_no BETWEEN 31 AND 60 ORDER BY row_no
 """

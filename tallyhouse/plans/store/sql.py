@@ -122,6 +122,8 @@ SELECT year, month,
 FROM lines GROUP BY year, month ORDER BY year, month
 """
 
+WAREHOUSE_MONTHLY_SALES = MONTHLY_SALES_SUMMARY
+
 EXACT_MONTHLY_CUSTOMERS = f"""
 WITH {SALES_HISTORY}
 SELECT year, month, count(*) AS valid_rows,

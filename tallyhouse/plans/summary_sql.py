@@ -10,7 +10,7 @@ def numeric_summaries(source: str, names: Sequence[str]) -> str:
         SELECT '{name}' AS column_name, count(x) AS value_count, avg(x) AS mean_value,
                stddev_samp(x) AS std_value, min(x) AS min_value, quantile_cont(x, 0.25) AS q1,
                quantile_cont(x, 0.5) AS q2, quantile_cont(x, 0.75) AS q3, max(x) AS max_value
-        FROM (SELECT nullif({name}::DOUBLE, 'NaN') AS x FROM {source})
+        FROM (SELECT {name}::DOUBLE AS x FROM {source}) WHERE NOT isnan(x)
         """
         for name in names
     )
@@ -18,7 +18,10 @@ def numeric_summaries(source: str, names: Sequence[str]) -> str:
 
 def column_profiles(tag: str, label: str, source: str, types: Mapping[str, str]) -> str:
     """One row of type, filled values and missing values per column, under a label."""
-    values = {n: f"nullif({n}, 'NaN')" if kind == "double" else n for n, kind in types.items()}
+    values = {
+        name: f"if(isnan({name}), NULL, {name})" if kind == "double" else name
+        for name, kind in types.items()
+    }
     return " UNION ALL ".join(
         f"""
         SELECT '{label}' AS {tag}, '{name}' AS column_name, '{types[name]}' AS data_type,

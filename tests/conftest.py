@@ -1,20 +1,22 @@
 """The Spark session of the tests, and settings that make small data behave like large data."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import pytest
-from hypothesis import HealthCheck, settings
+from hypothesis import HealthCheck, Phase, settings
 from pyspark.sql import SparkSession
 
-from tallyhouse.operators.skew import MIN_SLICE_ROWS_SETTING
 from tallyhouse.session import build_session
-from tests.support import DATA_DIRS
+from tests.awkward_tables import TABLES
+from tests.support import AT_SCALE, configured, write_input
 
+# Every example is a Spark job, so examples are few and failures are not shrunk.
 settings.register_profile(
     "spark",
-    max_examples=8,
+    max_examples=5,
     deadline=None,
     derandomize=True,
+    phases=[Phase.explicit, Phase.generate],
     suppress_health_check=list(HealthCheck),
 )
 settings.load_profile("spark")
@@ -25,48 +27,41 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     session = build_session(
         "local[*]",
         {
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.showConsoleProgress": "false",
         },
     )
-    session.sparkContext.setLogLevel("ERROR")
+    session.sparkContext.setLogLevel("OFF")
     return session
 
 
-@pytest.fixture(params=DATA_DIRS, ids=lambda path: path.name)
-def data_dir(request: pytest.FixtureRequest) -> str:
-    return str(request.param)
-
-
-@pytest.fixture
-def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
-    """Change session settings for one test."""
-    before = {}
+@pytest.fixture(scope="session")
+def awkward_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A folder of all input tables, filled with hand-written edge cases."""
+    folder = tmp_path_factory.mktemp("awkward")
+    for name, (schema, rows) in TABLES.items():
+        write_input(folder, name, schema, rows)
+    return str(folder)
 
-    def change(key: str, value: object) -> None:
-        before.setdefault(key, spark.conf.get(key, None))
-        spark.conf.set(key, value)
 
-    yield change
-    for key, value in before.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+@pytest.fixture(scope="session")
+def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A folder of all input tables, without any rows."""
+    folder = tmp_path_factory.mktemp("empty")
+    for name, (schema, _) in TABLES.items():
+        write_input(folder, name, schema, [])
+    return str(folder)
 
 
 @pytest.fixture
-def at_scale(configure: Callable[[str, object], None]) -> None:
-    """Nothing fits a broadcast, a few rows make a hot key, and partitions are never merged."""
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
-    configure(MIN_SLICE_ROWS_SETTING, 2)
+def at_scale(spark: SparkSession) -> Iterator[None]:
+    with configured(spark, AT_SCALE):
+        yield
 
 
-@pytest.fixture(params=["small", "at_scale"])
-def any_scale(request: pytest.FixtureRequest) -> None:
-    """Run a test once as it is and once ``at_scale``."""
-    if request.param == "at_scale":
-        request.getfixturevalue("at_scale")
+@pytest.fixture(params=[{}, AT_SCALE], ids=["small", "at_scale"])
+def any_scale(spark: SparkSession, request: pytest.FixtureRequest) -> Iterator[None]:
+    with configured(spark, request.param):
+        yield

@@ -3,7 +3,8 @@
 import math
 import os
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -13,10 +14,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallyhouse.operators.skew import MIN_SLICE_ROWS_SETTING
+
 DATA_ROOT = Path(os.environ["TEST_DATA_DIR"])
 
 # The copy with nulls and repeated keys is the harder test; it is used where it is provided.
-DATA_DIRS = [DATA_ROOT / "sf0.001", DATA_ROOT / ("odd" if (DATA_ROOT / "odd").is_dir() else "sf0.01")]
+SAMPLE_DIR = str(DATA_ROOT / ("odd" if (DATA_ROOT / "odd").is_dir() else "sf0.01"))
+
+# Nothing fits a broadcast, a few rows make a hot key, and partitions are never merged.
+AT_SCALE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    MIN_SLICE_ROWS_SETTING: "2",
+}
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence | dict]) -> DataFrame:
@@ -70,12 +96,12 @@ def arrow_rows(table: pa.Table) -> list[tuple]:
 
 
 def assert_matches_sql(
-    df: DataFrame, sql: str, data_dir: str | Path, ordered_by: Sequence[str] = ()
+    actual: pa.Table, sql: str, data_dir: str | Path, ordered_by: Sequence[str] = ()
 ) -> None:
-    """Assert the same columns, types and rows as the SQL, and the same sequence of ``ordered_by``."""
-    actual, expected = df.toArrow(), run_duckdb(sql, data_dir)
-    actual_types, expected_types = ([(f.name, f.type) for f in t.schema] for t in (actual, expected))
-    assert actual_types == expected_types, f"got {actual_types}, expected {expected_types}"
+    """Assert the SQL's columns, types and rows, and its sequence of the ``ordered_by`` values."""
+    expected = run_duckdb(sql, data_dir)
+    got, wanted = ([(f.name, f.type) for f in table.schema] for table in (actual, expected))
+    assert got == wanted, f"got {got}, expected {wanted}"
     assert_same_rows(arrow_rows(actual), arrow_rows(expected))
     if ordered_by:
         keys = [arrow_rows(table.select(list(ordered_by))) for table in (actual, expected)]
