@@ -13,20 +13,20 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import empty_to_null
 
+# Every Unicode white-space character, the no-break spaces among them.
+_WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
+
 _NAME_END = r"(?=[\s/>])"
 _QUOTED = r"""(?:"[^"]*+"|'[^']*+')"""
-_TAG_REST = rf"(?:[^>=]++|=\s*+{_QUOTED}?+)*+>"
+_TAG_REST = rf"(?>>|(?:[^>=]++|=\s*+{_QUOTED}?+)*+>)"
 _GRID_TAG = rf"/?t[dhr]{_NAME_END}"
 _HIDDEN = rf"(?is)<(?:!--.*?(?:-->|\z)|(script|style){_NAME_END}.*?(?:</\1\s*>|\z))"
 _INLINE_TAG = rf"(?i)<(?!{_GRID_TAG})/?[a-z]{_TAG_REST}"
 _ROW_START = rf"(?i)<tr{_NAME_END}{_TAG_REST}"
 _CELL_START = rf"(?i)<t[dh]{_NAME_END}"
-_CELL = rf"{_CELL_START}{_TAG_REST}((?:[^<]++|<(?!{_GRID_TAG}))*+)"
+_CELL = rf"{_CELL_START}{_TAG_REST}([^<]*+(?:<(?!{_GRID_TAG})[^<]*+)*+)"
 _ENTITY_OR_TEXT = r"&#[0-9]++;?|&#[xX][0-9a-fA-F]++;?|&[0-9a-zA-Z]*+;?|[^&]++"
 
-# Every Unicode white-space character, the no-break spaces among them.
-_WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
-
 # HTML reads the numeric entities 128 to 159 as Windows-1252.
 _WINDOWS_CHARACTERS = {
     chr(code): bytes([code]).decode("cp1252", "ignore") or chr(code) for code in range(128, 160)
@@ -48,19 +48,28 @@ def table_markup(page: Column, table_id: str | None = None) -> Column:
     return F.regexp_extract(F.regexp_replace(page, _HIDDEN, ""), _element("table", wanted), 1)
 
 
-def table_grid(table: Column) -> Column:
-    """A table's cell texts as an array of rows: its last header row, then its body rows.
+def row_markup(table: Column) -> Column:
+    """A table's last header row and then its body rows, with nothing but cell tags left in them.
 
-    A cell is repeated over the columns that it spans, and a blank one is null. The header row and
-    any body row may be an empty array.
+    The first element is always there, but like any other it may hold no cells.
     """
-    header_row = F.slice(_rows_in(table, "thead"), -1, 1)
-    return F.transform(F.concat(header_row, _rows_in(table, "tbody")), _cell_texts)
+    return F.concat(F.slice(_rows_in(table, "thead"), -1, 1), _rows_in(table, "tbody"))
+
+
+def cell_texts(row: Column) -> Column:
+    """A row's trimmed and decoded cells. Each is repeated over its colspan; a blank one is null."""
+    contents = F.regexp_extract_all(row, F.lit(_CELL), 1)
+    colspan = _has_attribute("colspan", r"""["']?\s*+([0-9]++)""")
+    spans = F.regexp_extract_all(row, F.lit(f"{_CELL_START}(?:{colspan})?{_TAG_REST}"), 1)
+    spread = F.flatten(F.zip_with(contents, spans, _repeat_over_span))
+    cells = F.when(row.rlike("(?i)colspan"), spread).otherwise(contents)
+    texts = F.transform(cells, lambda cell: F.btrim(decode_entities(cell), F.lit(_WHITE_SPACE)))
+    return F.transform(texts, empty_to_null)
 
 
-def rows_with_data(table: Column) -> Column:
-    """For each row of :func:`table_grid` after the header, whether it has a ``td`` cell."""
-    return F.transform(_rows_in(table, "tbody"), lambda row: row.rlike(rf"(?i)<td{_NAME_END}"))
+def has_data_cell(row: Column) -> Column:
+    """Whether a row has a ``td`` cell, as opposed to header cells only."""
+    return row.rlike(rf"(?i)<td{_NAME_END}")
 
 
 def decode_entities(text: Column) -> Column:
@@ -81,7 +90,7 @@ def decode_entities(text: Column) -> Column:
 
 def _element(tag: str, condition: str = "") -> str:
     """A pattern whose first group is the content of an element."""
-    content = rf"(?:[^<]++|<(?!/{tag}{_NAME_END}))*+"
+    content = rf"[^<]*+(?:<(?!/{tag}{_NAME_END})[^<]*+)*+"
     return rf"(?i)<{tag}{_NAME_END}{condition}{_TAG_REST}({content})"
 
 
@@ -97,16 +106,6 @@ def _rows_in(table: Column, section: str) -> Column:
     return F.split(F.regexp_replace(markup, _INLINE_TAG, ""), _ROW_START)
 
 
-def _cell_texts(row: Column) -> Column:
-    contents = F.regexp_extract_all(row, F.lit(_CELL), 1)
-    colspan = _has_attribute("colspan", r"""["']?\s*+([0-9]++)""")
-    spans = F.regexp_extract_all(row, F.lit(f"{_CELL_START}(?:{colspan})?{_TAG_REST}"), 1)
-    spread = F.flatten(F.zip_with(contents, spans, _repeat_over_span))
-    cells = F.when(row.rlike("(?i)colspan"), spread).otherwise(contents)
-    texts = F.transform(cells, lambda cell: F.btrim(decode_entities(cell), F.lit(_WHITE_SPACE)))
-    return F.transform(texts, empty_to_null)
-
-
 def _repeat_over_span(content: Column, span: Column) -> Column:
     width = F.least(F.greatest(span.try_cast("double"), F.lit(1)), F.lit(_MAX_COLSPAN))
     return F.array_repeat(content, width.cast("int"))

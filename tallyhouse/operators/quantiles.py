@@ -1,22 +1,22 @@
 """Exact, linearly interpolated quantiles and the summaries built on them.
 
-Spark's ``percentile`` gathers all distinct values of a column in one task. Here values are counted
-first, the counts are accumulated over range partitions, and the two values around each wanted
-rank are picked by an ordinary aggregate. Null and NaN are skipped throughout.
+Spark's ``percentile`` gathers all distinct values of a column in one task, however many there are.
+Here values are counted first, the counts are accumulated in order of value, and the two values
+around each wanted rank are picked by an ordinary aggregate. Null and NaN are skipped throughout.
 """
 
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.names import column, columns
 from tallyhouse.functions.numbers import Band, classify_ranges, nan_to_null, ratio
 from tallyhouse.operators.ordering import cumulative_sum
-from tallyhouse.operators.skew import lookup
+from tallyhouse.operators.skew import lookup, min_slice_rows
 from tallyhouse.sources.folders import checkpoint
-from tallyhouse.sources.tables import small_frame
+from tallyhouse.sources.tables import settle, small_frame
 
 QUARTILES = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
 
@@ -55,14 +55,10 @@ def describe_frequencies(
     checkpointed frame.
     """
     value, frequency, count = F.col("value"), F.col("frequency"), F.col("value_count")
-    totals = frequencies.groupBy(*columns(keys)).agg(
-        F.sum(frequency).alias("value_count"),
-        ratio(F.sum(value * frequency), F.sum(frequency)).alias("mean_value"),
-    )
-    ranked = cumulative_sum(frequencies, keys, [value], frequency, "_rank")
     squared_error = F.sum(frequency * (value - F.col("mean_value")) ** 2)
     return (
-        lookup(ranked, totals, keys, null_equal=True)
+        _ranked(frequencies, keys)
+        .withColumn("mean_value", ratio(F.col("_value_sum"), count))
         .groupBy(*columns(keys), "value_count", "mean_value")
         .agg(
             F.when(count > 1, F.sqrt(ratio(squared_error, count - 1))).alias("std_value"),
@@ -142,6 +138,20 @@ def describe_approximately(
     )
 
 
+def _ranked(frequencies: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add each value's ``_rank``, and the count and sum of all values of its key."""
+    value, frequency = F.col("value"), F.col("frequency")
+    totals = {"value_count": F.sum(frequency), "_value_sum": F.sum(value * frequency)}
+    if frequencies.count() <= min_slice_rows(frequencies.sparkSession):
+        same_key = Window.partitionBy(*columns(keys))
+        totals = {name: total.over(same_key) for name, total in totals.items()}
+        rank = F.sum(frequency).over(same_key.orderBy(value))
+        return frequencies.withColumns({**totals, "_rank": rank})
+    per_key = frequencies.groupBy(*columns(keys)).agg(*[t.alias(n) for n, t in totals.items()])
+    ranked = cumulative_sum(frequencies, keys, [value], frequency, "_rank")
+    return lookup(ranked, settle(per_key, "totals"), keys, null_equal=True)
+
+
 def _long_values(df: DataFrame, keep: Sequence[str], names: Sequence[str]) -> DataFrame:
     measures = [nan_to_null(column(name).cast("double")).alias(name) for name in names]
     wide = df.select(*columns(keep), *measures)

@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 from itertools import chain
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.names import column, columns
@@ -27,6 +27,11 @@ _BUCKETS_PER_PARTITION = 64
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
 
+def min_slice_rows(spark: SparkSession) -> int:
+    """The number of rows up to which a group is left to a single task."""
+    return int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(_DEFAULT_MIN_SLICE_ROWS)))
+
+
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether Spark's size estimate for ``df`` is within the session's broadcast threshold."""
     threshold = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
@@ -130,7 +135,7 @@ def _hot_buckets(df: DataFrame, on: Sequence[str]) -> dict[int, int]:
     Counting buckets, not keys, keeps this pass's shuffle small. The result cannot have more
     entries than there are slices in the whole table, a few per shuffle partition.
     """
-    least = int(df.sparkSession.conf.get(MIN_SLICE_ROWS_SETTING, str(_DEFAULT_MIN_SLICE_ROWS)))
+    least = min_slice_rows(df.sparkSession)
     sizes = df.groupBy(_bucket(df, on).alias("bucket")).count()
     total = sizes.agg(F.sum("count")).scalar()
     slice_rows = F.greatest(total / (_shuffle_partitions(df) * _SLICES_PER_PARTITION), F.lit(least))

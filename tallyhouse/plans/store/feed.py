@@ -121,19 +121,27 @@ def valid_rows(checked: DataFrame) -> DataFrame:
     return valid.withColumn("sold_at", F.col("sold_at").try_cast("timestamp_ntz"))
 
 
-def used_states(checked: DataFrame, masters: MasterLists) -> DataFrame:
-    """The states of rows that passed the state check, even if they failed a later one."""
+def first_places(checked: DataFrame) -> DataFrame:
+    """The first row per state and zip among those that passed the state check.
+
+    A row counts even if it fails a later check. Its zip is null here if that check was the zip's.
+    """
     reason = F.col("reason")
-    used = checked.where(reason.isNull() | reason.isin("zip", "product")).select("state_id")
+    listed_zip = F.when(~reason.eqNullSafe("zip"), F.col("zip")).alias("zip")
+    placed = checked.where(reason.isNull() | reason.isin("zip", "product"))
+    places = placed.select(listed_zip, "city", "state_id", *LOAD_ORDER)
+    return first_per_key(places, ["zip", "state_id"], LOAD_ORDER)
+
+
+def used_states(places: DataFrame, masters: MasterLists) -> DataFrame:
+    """The states of :func:`first_places`, each with the least of its names on the state list."""
     names = masters.states.groupBy("state_id").agg(F.min("state_name").alias("state_name"))
-    return used.distinct().join(names, "state_id")
+    return places.select("state_id").distinct().join(names, "state_id")
 
 
-def first_zips(checked: DataFrame) -> DataFrame:
-    """Each zip with the city and state of its first row that is valid, product check aside."""
-    placed = checked.where(F.col("reason").isNull() | (F.col("reason") == "product"))
-    places = placed.select("zip", "city", "state_id", *LOAD_ORDER)
-    return first_per_key(places, ["zip"], LOAD_ORDER).drop(*LOAD_ORDER)
+def first_zips(places: DataFrame) -> DataFrame:
+    """The zips of :func:`first_places`, each with the city and state of its first row."""
+    return first_per_key(places.dropna(subset="zip"), ["zip"], LOAD_ORDER).drop(*LOAD_ORDER)
 
 
 def first_products(valid: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ the last load stopped, and loading the same rows again adds nothing. A load is o
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from tallyhouse.operators.skew import lookup
 from tallyhouse.plans.store import feed
 from tallyhouse.plans.store.feed import CUSTOMER, INVOICE, LOAD_ORDER, MasterLists
 from tallyhouse.plans.store.warehouse import Warehouse
+from tallyhouse.session import run_together
 from tallyhouse.sources.deliveries import FILE_KEY, Delivery
 from tallyhouse.sources.folders import checkpoint
 from tallyhouse.sources.table_set import Transaction
@@ -43,8 +45,9 @@ class Loader:
         """Fill only the customer table, and the state and zip tables that it depends on."""
         checked = feed.check_feed(rows, self.masters)
         with self.warehouse.table_set.transaction() as transaction:
-            self._add_places(transaction, checked)
-            _add_customers(transaction, feed.valid_rows(checked))
+            places = partial(self._add_places, transaction, checked)
+            customers = partial(_add_customers, transaction, feed.valid_rows(checked))
+            run_together(self.warehouse.spark, [customers, places])
 
     def load_delivery(self, delivery: Delivery) -> None:
         """Like :meth:`load`, and log the files in the same commit. A replay is skipped."""
@@ -63,27 +66,15 @@ class Loader:
 
     def _load(self, transaction: Transaction, rows: DataFrame) -> None:
         checked = feed.check_feed(rows, self.masters)
-        rejected = feed.rejected_rows(checked)
-        _insert(transaction, "quarantine", rejected, [*LOAD_ORDER, *feed.FIELDS])
-        self._add_places(transaction, checked)
-
-        # The first row of a product, customer or invoice is always the first row of some line.
-        lines = checkpoint(feed.first_lines(feed.valid_rows(checked), "prod_desc", "unit_price"))
-        _insert(transaction, "product", feed.first_products(lines), ["prod_id"])
-        customers = _add_customers(transaction, lines)
-        touched = months_of(lines) if transaction.before.has_rows("invoice") else F.lit(True)
-        invoices = _add_invoices(transaction, lines, customers, touched)
-
-        # An invoice has at most one line per product, so no invoice is a hot key here.
-        keyed = lines.join(invoices.select(*INVOICE, "invoice_id"), INVOICE)
-        keyed = keyed.withColumns(month_parts(F.col("sold_at")))
-        stored = transaction.before.read("invoice_line").where(touched)
-        new_lines = absent_from(keyed, stored, ["invoice_id", "prod_id"])
-        transaction.write("invoice_line", new_lines.sortWithinPartitions("year", "month"))
+        _insert(transaction, "quarantine", feed.rejected_rows(checked), [*LOAD_ORDER, *feed.FIELDS])
+        places = partial(self._add_places, transaction, checked)
+        sales = partial(_add_sales, transaction, feed.valid_rows(checked))
+        run_together(self.warehouse.spark, [sales, places])
 
     def _add_places(self, transaction: Transaction, checked: DataFrame) -> None:
-        _insert(transaction, "state", feed.used_states(checked, self.masters), ["state_id"])
-        _insert(transaction, "zip", feed.first_zips(checked), ["zip"])
+        places = checkpoint(feed.first_places(checked))
+        _insert(transaction, "state", feed.used_states(places, self.masters), ["state_id"])
+        _insert(transaction, "zip", feed.first_zips(places), ["zip"])
 
 
 def load_folder(
@@ -130,6 +121,27 @@ def _insert(transaction: Transaction, table: str, rows: DataFrame, key: list[str
     transaction.write(table, absent_from(rows, transaction.before.read(table), key))
 
 
+def _add_sales(transaction: Transaction, valid: DataFrame) -> None:
+    """Store the new products, customers, invoices and lines.
+
+    The first row of a product or invoice is the first row of some line, and that of a customer the
+    first of some invoice. So each step works on the smaller result of the one before.
+    """
+    lines = checkpoint(feed.first_lines(valid, "prod_desc", "unit_price"))
+    _insert(transaction, "product", feed.first_products(lines), ["prod_id"])
+
+    seen = checkpoint(first_per_key(lines.select(*INVOICE, *LOAD_ORDER), INVOICE, LOAD_ORDER))
+    touched = months_of(seen) if transaction.before.has_rows("invoice") else F.lit(True)
+    customers = _add_customers(transaction, seen)
+    invoices = _add_invoices(transaction, lookup(seen, customers, CUSTOMER), touched)
+
+    # An invoice has at most one line per product, so no invoice is a hot key here.
+    keyed = lines.join(invoices, INVOICE).withColumns(month_parts(F.col("sold_at")))
+    stored = transaction.before.read("invoice_line").where(touched)
+    new_lines = absent_from(keyed, stored, ["invoice_id", "prod_id"])
+    transaction.write("invoice_line", new_lines.sortWithinPartitions("year", "month"))
+
+
 def _add_customers(transaction: Transaction, valid: DataFrame) -> DataFrame:
     """Store the new customers, and return all customers of these rows with their ids."""
     seen = first_per_key(valid.select(*CUSTOMER, *LOAD_ORDER), CUSTOMER, LOAD_ORDER)
@@ -139,17 +151,13 @@ def _add_customers(transaction: Transaction, valid: DataFrame) -> DataFrame:
     return customers.rows.select(*CUSTOMER, "cust_id")
 
 
-def _add_invoices(
-    transaction: Transaction, lines: DataFrame, customers: DataFrame, touched: Column
-) -> DataFrame:
-    """Store the new invoices, and return all invoices of these lines with their ids."""
-    seen = first_per_key(lines.select(*INVOICE, *LOAD_ORDER), INVOICE, LOAD_ORDER)
-    seen = lookup(seen, customers, CUSTOMER, "inner")
+def _add_invoices(transaction: Transaction, seen: DataFrame, touched: Column) -> DataFrame:
+    """Store those of the invoices that are new, and return all of them with their ids."""
     stored = transaction.before.read("invoice").where(touched)
     invoices = _assign_ids(transaction, seen, stored, ["cust_id", "sold_at"], "invoice_id")
     details = {**date_parts(F.col("sold_at")), "load_no": F.lit(transaction.version)}
     transaction.write("invoice", invoices.new_rows.withColumns(details))
-    return invoices.rows
+    return invoices.rows.select(*INVOICE, "invoice_id")
 
 
 def _assign_ids(

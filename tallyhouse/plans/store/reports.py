@@ -1,5 +1,7 @@
 """Sales reports. Money is summed in cents and only turned into dollars at the end."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from tallyhouse.operators.skew import lookup
 from tallyhouse.plans.store.feed import CUSTOMER
 from tallyhouse.plans.store.sales import Sales
 from tallyhouse.plans.store.warehouse import Warehouse
+from tallyhouse.session import run_together
 from tallyhouse.sources.folders import checkpoint
 
 MONTH = ["year", "month"]
@@ -163,12 +166,19 @@ def latest_invoice_totals(sales: Sales) -> DataFrame:
 
 def weakest_state_gaps(sales: Sales) -> DataFrame:
     """The products that did not sell in the latest month's weakest state among those with sales."""
-    recent = sales.with_places(sales.with_customers(sales.lines.where(_in_latest_month(sales))))
-    sold = checkpoint(recent.groupBy("state_id", "prod_id").agg(F.sum("qty").alias("qty")))
-    per_state = sales.with_products(sold).groupBy("state_id").agg(_cents())
+
+    def recent_quantities() -> DataFrame:
+        latest = latest_period(sales.visits, MONTH)
+        is_recent = in_months(F.col("year"), F.col("month"), [Month(*latest)] if latest else [])
+        recent = sales.with_places(sales.with_customers(sales.lines.where(is_recent)))
+        return checkpoint(recent.groupBy("state_id", "prod_id").agg(F.sum("qty").alias("qty")))
+
+    steps = [recent_quantities, partial(checkpoint, sales.products)]
+    sold, products = run_together(sales.products.sparkSession, steps)
+    per_state = sold.join(products, "prod_id").groupBy("state_id").agg(_cents())
     weakest = per_state.agg(F.min(F.struct("cents", "state_id"))["state_id"]).scalar()
     return (
-        sales.products.select("prod_id", "prod_desc", weakest.alias("state_id"))
+        products.select("prod_id", "prod_desc", weakest.alias("state_id"))
         .join(sold, ["prod_id", "state_id"], "left_anti")
         .select("prod_id", "prod_desc", "state_id")
         .orderBy("prod_id")
@@ -206,15 +216,11 @@ def _dollars(cents: str) -> Column:
     return F.col(cents) / CENTS_PER_DOLLAR
 
 
-def _in_latest_month(sales: Sales) -> Column:
-    latest = latest_period(sales.visits, MONTH)
-    return in_months(F.col("year"), F.col("month"), [Month(*latest)] if latest else [])
-
-
 def _mailing_list(sales: Sales, bought_lately: bool) -> DataFrame:
-    lately = F.bool_or(_in_latest_month(sales)).alias("lately")
-    chosen = sales.visits.groupBy(*sales.customer_key).agg(lately)
-    chosen = chosen.where(F.col("lately") == bought_lately)
+    last_month = F.max(F.col("year") * 12 + F.col("month")).alias("last_month")
+    customers = sales.visits.groupBy(*sales.customer_key).agg(last_month)
+    lately = F.col("last_month").eqNullSafe(customers.agg(F.max("last_month")).scalar())
+    chosen = customers.where(lately == bought_lately)
     return (
         sales.with_places(sales.with_customers(chosen))
         .select("first_name", "last_name", "address", "city", "state_id", "zip")

@@ -83,7 +83,8 @@ class FeedSales(Sales):
         valid = feed.valid_rows(checked)
         months = month_parts(F.col("sold_at"))
         self._masters = masters
-        self.products, self.zips = feed.first_products(valid), feed.first_zips(checked)
+        self.products = feed.first_products(valid)
+        self.zips = feed.first_zips(feed.first_places(checked))
         self.visits = self.purchases = valid.select(*feed.LINE).withColumns(months)
         self.lines = feed.first_lines(valid).withColumns(
             {**months, "load_order": F.struct(*feed.LOAD_ORDER)}

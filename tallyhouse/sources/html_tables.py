@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.markup import rows_with_data, table_grid
+from tallyhouse.functions.markup import cell_texts, has_data_cell, row_markup
 from tallyhouse.functions.names import unique_headers
 
 
@@ -17,20 +17,18 @@ def extract_tables(pages: DataFrame, table: Column, html: str = "html") -> DataF
     struct of ``cells`` and ``has_data``; and ``failed``, true for a page without any such row.
     A bad page never stops the job.
     """
-    markup, grid = F.col("_markup"), F.col("_grid")
-    body = F.zip_with(
-        F.slice(grid, 2, F.size(grid)),
-        rows_with_data(markup),
-        lambda cells, has_data: F.struct(cells.alias("cells"), has_data.alias("has_data")),
-    )
-    rows = F.filter(body, lambda row: F.size(row["cells"]) > 0)
+
+    def parse_row(row: Column) -> Column:
+        return F.struct(cell_texts(row).alias("cells"), has_data_cell(row).alias("has_data"))
+
+    parsed = F.transform(row_markup(F.col("_table")), parse_row)
+    body = F.filter("_parsed", lambda row, position: (position > 0) & (F.size(row["cells"]) > 0))
     return (
-        pages.withColumn("_markup", _computed_once(F.coalesce(table, F.lit(""))))
-        .withColumn("_grid", _computed_once(table_grid(markup)))
-        .withColumn("headers", grid[0])
-        .withColumn("rows", _computed_once(rows))
+        pages.withColumn("_table", _computed_once(F.coalesce(table, F.lit(""))))
+        .withColumn("_parsed", _computed_once(parsed))
+        .withColumns({"headers": F.col("_parsed")[0]["cells"], "rows": body})
         .withColumn("failed", F.size("rows") == 0)
-        .drop(html, "_markup", "_grid")
+        .drop(html, "_table", "_parsed")
     )
 
 
@@ -77,9 +75,10 @@ def cells_by_position(names: Sequence[str]) -> list[Column]:
 
 def cells_by_name(names: Sequence[str]) -> list[Column]:
     """Like :func:`cells_by_position`, but each table's own ``names`` say where a cell belongs."""
-    own = F.map_from_arrays("names", F.transform("names", lambda _, at: F.get("cells", at)))
-    rest = F.map_filter(own, lambda name, _: ~name.isin(list(names)))
-    named = [F.get("cells", F.array_position("names", name) - 1).alias(name) for name in names]
+    positions = {name: F.array_position("names", name).cast("int") - 1 for name in names}
+    own = F.zip_with("names", "cells", lambda n, c: F.struct(n.alias("name"), c.alias("cell")))
+    rest = F.filter(own, lambda _, position: ~position.isin(list(positions.values())))
+    named = [F.get("cells", position).alias(name) for name, position in positions.items()]
     return [*named, _extra_cells(rest)]
 
 

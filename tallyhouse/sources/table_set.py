@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.operators.groups import last_per_key
+from tallyhouse.operators.loading import absent_from
 from tallyhouse.session import in_session_thread
 from tallyhouse.sources.folders import create_text, list_files, read_text
 from tallyhouse.sources.tables import empty_frame
@@ -106,7 +107,7 @@ class Transaction:
         rows = rows.select(*[F.col(f.name).cast(f.dataType) for f in fields])
         kept = self._batches.get(name, [])
         if table.upsert_key and len(kept) >= _MAX_UPSERT_FOLDERS:
-            unchanged = self.before.read(name).join(rows, list(table.upsert_key), "left_anti")
+            unchanged = absent_from(self.before.read(name), rows, table.upsert_key)
             rows, kept = rows.unionByName(unchanged), []
         self._batches[name] = [*kept, self._batch]
 

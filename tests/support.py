@@ -3,14 +3,15 @@
 import math
 import os
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -71,6 +72,15 @@ def assert_rows(df: DataFrame, expected: Iterable[Sequence]) -> None:
     assert_same_rows(rows_of(df), [tuple(row) for row in expected])
 
 
+def assert_maps(
+    spark: SparkSession, data_type: str, function: Callable[[Column], Column], cases: Mapping
+) -> None:
+    """Assert that a column function turns each key of ``cases`` into its value."""
+    inputs = frame(spark, f"value {data_type}", [(value,) for value in cases])
+    outputs = [row[0] for row in inputs.select(function(inputs["value"])).collect()]
+    assert dict(zip(cases, outputs)) == cases, f"got {dict(zip(cases, outputs))}"
+
+
 def assert_same_rows(actual: list[tuple], expected: list[tuple], ordered: bool = False) -> None:
     """Assert that two lists of rows agree up to floating-point noise."""
     if not ordered:
@@ -109,6 +119,12 @@ def assert_matches_sql(
         assert_same_rows(*keys, ordered=True)
 
 
+def largest_partition_share(df: DataFrame) -> float:
+    """The share of all rows that the fullest partition holds."""
+    sizes = [size for _, size in df.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
 def physical_plan(df: DataFrame) -> str:
     """The text of the plan that Spark would start with."""
     return df._jdf.queryExecution().executedPlan().toString()
