@@ -70,17 +70,18 @@ def fit(points: DataFrame, trials: Sequence[Trial], seed: int) -> dict[Trial, Cl
     unknown = {trial.start for trial in trials} - {RANDOM, SPREAD}
     if unknown:
         raise ValueError(f"a start is either {RANDOM} or {SPREAD}, not {unknown.pop()}")
-    pool = _random_points(points, sum(trial.k * trial.runs for trial in trials), seed)
-    if len(pool) == 0:
+    drawn = _random_points(points, sum(trial.k * trial.runs for trial in trials), seed)
+    if len(drawn) == 0:
         return {}
 
-    generator = np.random.default_rng(seed)
-    spread = [trial for trial in trials if trial.start == SPREAD]
     # The first k points of a k-means++ sequence are a k-means++ start, so all k share the draws.
-    sequences = [generator.choice(pool, 1) for _ in range(max((t.runs for t in spread), default=0))]
+    spread = [trial for trial in trials if trial.start == SPREAD]
+    spread_runs = max((trial.runs for trial in spread), default=0)
+    sequences = [drawn[[run % len(drawn)]] for run in range(spread_runs)]
     for _ in range(1, max((trial.k for trial in spread), default=0)):
         sequences = _add_distant_point(points, sequences, seed)
 
+    generator, pool = np.random.default_rng(seed), np.unique(drawn, axis=0)
     runs = [(trial, run) for trial in trials for run in range(trial.runs)]
     starts = [
         sequences[run][: trial.k]
@@ -154,9 +155,9 @@ def _uniform(points: DataFrame, *seeds: int) -> Column:
 
 
 def _random_points(points: DataFrame, count: int, seed: int) -> np.ndarray:
-    """The distinct vectors among ``count`` rows drawn evenly from all points."""
+    """The vectors of ``count`` rows drawn evenly from all points."""
     drawn = points.orderBy(_uniform(points, seed)).limit(count).select("features").collect()
-    return np.unique([row.features for row in drawn], axis=0)
+    return np.array([row.features for row in drawn])
 
 
 def _add_distant_point(

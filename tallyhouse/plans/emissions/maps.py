@@ -68,8 +68,9 @@ def regional_fuel_snapshot(
 ) -> DataFrame:
     """The points and fuels of some states' units in some months, as far as a map shows them."""
     in_region = F.col("state_id").isin(*states)
-    located = _locate_months(emissions.where(in_region), facilities.where(in_region), months)
-    shown = located.where(in_box(F.col("longitude"), F.col("latitude"), viewport))
+    in_view = in_region & in_box(F.col("longitude"), F.col("latitude"), viewport)
+    located = _locate_months(emissions.where(in_region), facilities.where(in_view), months)
+    shown = located.where(F.col("match_type") == "both")
     return shown.select("month_start", "state_id", *_UNIT, "primary_fuel_type", *COORDINATES)
 
 
