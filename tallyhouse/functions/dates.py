@@ -3,6 +3,7 @@
 import operator
 from collections import defaultdict
 from collections.abc import Iterable
+from datetime import date
 from functools import reduce
 from typing import NamedTuple
 
@@ -36,7 +37,7 @@ def month_parts(moment: Column) -> dict[str, Column]:
 
 
 def date_parts(moment: Column) -> dict[str, Column]:
-    """``year``, ``month``, ``day`` and ``time_of_day`` (``HH:mm:ss``), ready for ``withColumns``."""
+    """``year``, ``month``, ``day`` and ``time_of_day`` (``HH:mm:ss``), for ``withColumns``."""
     # date_format would pass through the session's zone and move times in a daylight-saving gap.
     clock = F.substring_index(moment.cast("string"), " ", -1).substr(1, 8)
     return {**month_parts(moment), "day": F.dayofmonth(moment), "time_of_day": clock}
@@ -47,6 +48,12 @@ def month_start(year: Column, month: Column) -> Column:
     return F.when(year.between(1, 9999) & month.between(1, 12), F.make_date(year, month, F.lit(1)))
 
 
+def in_month(day: Column, month: Month) -> Column:
+    """Whether a date lies in the month, as a range that can be pushed down to the scan."""
+    first = F.lit(date(*month, 1))
+    return (day >= first) & (day < F.add_months(first, 1))
+
+
 def in_months(year: Column, month: Column, months: Iterable[Month]) -> Column:
     """Whether year and month are among ``months``, in a form that prunes files and row groups."""
     by_year = defaultdict(list)

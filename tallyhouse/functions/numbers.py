@@ -62,8 +62,11 @@ def percent(part: Column, whole: Column) -> Column:
 
 
 def int_divide(numerator: Column, denominator: Column | int) -> Column:
-    """Integer division that truncates toward zero; null for a zero denominator."""
-    return F.call_function("div", numerator, F.nullif(F.lit(denominator), F.lit(0)))
+    """Integer division that truncates toward zero; null for a zero denominator or on overflow."""
+    divisor = F.lit(denominator)
+    negated = F.try_subtract(F.lit(0), numerator.cast("bigint"))
+    quotient = F.call_function("div", numerator, divisor)
+    return F.when(divisor == -1, negated).when(divisor != 0, quotient)
 
 
 def abs_diff(first: Column, second: Column, digits: int = 2) -> Column:

@@ -11,6 +11,11 @@ def empty_to_null(text: Column) -> Column:
     return F.when(text != "", text)
 
 
+def fold_case(text: Column) -> Column:
+    """A key under which texts compare as in a case-insensitive database: trailing spaces aside."""
+    return F.upper(F.rtrim(text))
+
+
 def is_digits(text: Column) -> Column:
     """Whether the text consists of ASCII digits only."""
     return text.rlike(r"\A[0-9]+\z")

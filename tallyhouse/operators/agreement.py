@@ -45,8 +45,8 @@ def match_greedily(
     unmatched = min(clusters.count(), labels.count())
     while unmatched:
         free = overlaps.join(matches, "cluster_id", "left_anti").join(matches, "label", "left_anti")
-        ranked = free.select(*matches.columns).orderBy(F.desc("overlap_count"), "cluster_id", "label")
-        best = ranked.limit(pairs_per_step).collect()
+        ranked = free.orderBy(F.desc("overlap_count"), "cluster_id", "label")
+        best = ranked.select(*matches.columns).limit(pairs_per_step).collect()
         taken = _take_in_order(best)
         matches = matches.unionByName(small_frame(spark, taken, _MATCHES_SCHEMA))
         unmatched -= len(taken)

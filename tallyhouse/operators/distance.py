@@ -45,7 +45,7 @@ def _by_feature(vectors: pa.Array, dimensions: int) -> np.ndarray:
 
 
 def _nearest(coordinates: np.ndarray, centroids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Differences are squared directly, so equal points are at exactly 0 and ties go to the first."""
+    """Squares the differences, so that equal points are at exactly 0. Ties go to the first."""
     positions = np.zeros(coordinates.shape[1], np.intp)
     least = np.full(coordinates.shape[1], np.inf)
     for position, centroid in enumerate(centroids):

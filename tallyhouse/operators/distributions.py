@@ -13,7 +13,7 @@ from tallyhouse.operators.joins import align_on_key
 def value_counts(
     df: DataFrame, keys: Sequence[str], name: str = "value_count", dropna: bool = True
 ) -> DataFrame:
-    """The number of rows per value of ``keys``. With ``dropna``, rows with a null key are left out."""
+    """The number of rows per value of ``keys``. ``dropna`` leaves out rows with a null key."""
     if dropna:
         df = df.dropna(subset=[quote(key) for key in keys])
     return df.groupBy(*columns(keys)).agg(F.count("*").alias(name))

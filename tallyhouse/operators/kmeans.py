@@ -5,7 +5,7 @@ turn, and it neither takes given centroids nor fits k = 1. Here one Spark aggreg
 centroids of all unfinished models, so a whole sweep costs as many scans as its slowest fit. Every
 pass sees all points, and only centroids are collected.
 
-The iteration is Lloyd's (1982), and spread-out starts are k-means++ (Arthur and Vassilvitskii, 2007).
+The iteration is Lloyd's (1982). Spread-out starts are k-means++ (Arthur and Vassilvitskii, 2007).
 """
 
 from collections.abc import Iterator, Sequence
@@ -29,6 +29,9 @@ RANDOM, SPREAD = "random", "spread"
 DEFAULT_TOLERANCE = 1e-3
 DEFAULT_MAX_ITERATIONS = 300
 
+# Candidates kept per random point wanted. For distinct rows, too few is a one-in-a-trillion event.
+_SPARE_LOTS = 30
+
 
 class Trial(NamedTuple):
     """A model to fit: the cheapest of ``runs`` fits with ``k`` clusters and this kind of start."""
@@ -65,7 +68,8 @@ def held_for_passes(points: DataFrame) -> Iterator[DataFrame]:
 def fit(points: DataFrame, trials: Sequence[Trial], seed: int) -> dict[Trial, Clustering]:
     """Fit all trials together. Without points the result is empty.
 
-    Starts depend on the seed and the rows' content, not on their order or partitioning.
+    Starts depend on the seed and the rows' content, not on their order or partitioning. Keep an id
+    in ``points``, so that equal vectors are distinct rows.
     """
     unknown = {trial.start for trial in trials} - {RANDOM, SPREAD}
     if unknown:
@@ -156,7 +160,10 @@ def _uniform(points: DataFrame, *seeds: int) -> Column:
 
 def _random_points(points: DataFrame, count: int, seed: int) -> np.ndarray:
     """The vectors of ``count`` rows drawn evenly from all points."""
-    drawn = points.orderBy(_uniform(points, seed)).limit(count).select("features").collect()
+    lot = _uniform(points, seed)
+    # Ruling out hopeless lots first keeps each task from handing on its own best candidates.
+    hopeful = points.where(lot * points.count() < _SPARE_LOTS * count)
+    drawn = hopeful.orderBy(lot).limit(count).select("features").collect()
     return np.array([row.features for row in drawn])
 
 

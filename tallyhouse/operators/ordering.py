@@ -8,14 +8,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.names import column, columns
-from tallyhouse.operators.skew import lookup
+from tallyhouse.operators.skew import lookup, row_salt
 from tallyhouse.sources.folders import checkpoint
 
 # monotonically_increasing_id keeps a row's position within its partition in the low 33 bits.
 _POSITION_BITS = 33
 
 # A page that ends within this many rows is found by a top-k scan instead of a full sort.
-_TOP_K_ROWS = 10_000
+_TOP_K_ROWS = 1_000
+
+
+def sort_rows(df: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
+    """Sort by keys that may repeat. A plain sort would send all rows that tie to one task."""
+    return df.orderBy(*order_by, row_salt(df))
 
 
 def number_rows(df: DataFrame, order_by: Sequence[Column], name: str = "row_no") -> DataFrame:

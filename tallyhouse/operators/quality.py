@@ -39,7 +39,7 @@ def profile_columns(df: DataFrame) -> DataFrame:
 
 
 def count_duplicates(df: DataFrame) -> DataFrame:
-    """One row: ``row_count``, and ``duplicate_rows`` that repeat another. Missing values are equal."""
+    """One row: ``row_count`` and ``duplicate_rows``. Missing values are equal to each other."""
     copies = nans_to_null(df).groupBy(*columns(df.columns)).agg(F.count("*").alias("_copies"))
     rows = _sum_or_zero(F.col("_copies"))
     return copies.agg(rows.alias("row_count"), (rows - F.count("*")).alias("duplicate_rows"))

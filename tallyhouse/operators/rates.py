@@ -30,8 +30,7 @@ def with_rate_gap(
     counts: DataFrame, first: str, second: str, absent_as_null: bool = False
 ) -> DataFrame:
     """Add both sides' ``<side>_rate`` to :func:`outcome_counts`, and ``rate_gap`` between them."""
-    rates = {
-        f"{side}_rate": outcome_rate(counts[f"{side}_wins"], counts[f"{side}_losses"], absent_as_null)
-        for side in (first, second)
-    }
-    return counts.withColumns({**rates, "rate_gap": rates[f"{first}_rate"] - rates[f"{second}_rate"]})
+    for side in (first, second):
+        rate = outcome_rate(F.col(f"{side}_wins"), F.col(f"{side}_losses"), absent_as_null)
+        counts = counts.withColumn(f"{side}_rate", rate)
+    return counts.withColumn("rate_gap", F.col(f"{first}_rate") - F.col(f"{second}_rate"))

@@ -38,6 +38,15 @@ def fits_broadcast(df: DataFrame) -> bool:
     return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
 
 
+def row_salt(df: DataFrame) -> Column:
+    """A number that tells apart even identical rows, as long as they lie in different partitions.
+
+    Unlike a random number it does not depend on row order, so a retried task repeats it.
+    """
+    hashable = [name for name, data_type in df.dtypes if "map<" not in data_type]
+    return F.hash(F.spark_partition_id(), *columns(hashable))
+
+
 def balanced_join(
     left: DataFrame,
     right: DataFrame,
@@ -154,7 +163,7 @@ def _sliced_join(
 ) -> DataFrame:
     """Put each row of a hot bucket in one slice, and copy its partners to all of those slices."""
     bucket = _bucket(left, on)
-    left_salt, right_salt = _salt(left), _salt(right)
+    left_salt, right_salt = row_salt(left), row_salt(right)
     slice_keys = []
     if left_hot:
         slices = _slice_count(bucket, left_hot)
@@ -169,12 +178,6 @@ def _sliced_join(
     return _join(left, right, [*on, *slice_keys], how, null_equal).drop(*slice_keys)
 
 
-def _salt(df: DataFrame) -> Column:
-    """Spreads even identical rows, yet does not depend on row order, so a retry repeats it."""
-    hashable = [name for name, data_type in df.dtypes if "map<" not in data_type]
-    return F.hash(F.spark_partition_id(), *columns(hashable))
-
-
 def _slice_count(bucket: Column, hot: Mapping[int, int]) -> Column:
     slices = F.create_map(*map(F.lit, chain.from_iterable(hot.items())))
     return F.coalesce(F.try_element_at(slices, bucket.cast("int")), F.lit(1))

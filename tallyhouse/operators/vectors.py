@@ -110,7 +110,8 @@ def _assign_by_blocks(points: DataFrame, centroids: DataFrame, block_count: int)
     def ranked(centroid: Column) -> Column:
         squares = F.zip_with("features", centroid["features"], lambda a, b: (a - b) * (a - b))
         distance = F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
-        return F.struct(distance.alias("squared_distance"), centroid["cluster_id"].alias("cluster_id"))
+        cluster_id = centroid["cluster_id"].alias("cluster_id")
+        return F.struct(distance.alias("squared_distance"), cluster_id)
 
     every_block = F.explode(F.sequence(F.lit(0), F.lit(block_count - 1)))
     return (

@@ -39,10 +39,10 @@ _CLUSTER_SCHEMA = f"cluster_id int, point_count bigint, cost double, {_CENTROID_
 
 
 def hit_points(home_runs: DataFrame) -> DataFrame:
-    """``record_id``, ``hit_class`` and ``features`` of the hits whose four measures were tracked."""
+    """``record_id``, ``hit_class`` and ``features`` of the hits with all four measures."""
     tracked = [is_finite(F.col(name)) & (F.col(name) != 0) for name in FEATURES]
-    features = F.array(*FEATURES).alias("features")
-    return home_runs.where(reduce(operator.and_, tracked)).select("record_id", "hit_class", features)
+    hits = home_runs.where(reduce(operator.and_, tracked))
+    return hits.select("record_id", "hit_class", F.array(*FEATURES).alias("features"))
 
 
 def fit_and_assign(points: DataFrame, k: int, seed: int) -> DataFrame:
@@ -50,11 +50,12 @@ def fit_and_assign(points: DataFrame, k: int, seed: int) -> DataFrame:
     centroids = _fit_centroids(points, k, seed)
     centroid = F.lit(centroids.tolist())[F.col("cluster_id")]
     coordinates = [centroid[position].alias(name) for position, name in enumerate(CENTROID)]
-    return assign(points, centroids).select("record_id", "cluster_id", "squared_distance", *coordinates)
+    assigned = assign(points, centroids)
+    return assigned.select("record_id", "cluster_id", "squared_distance", *coordinates)
 
 
 def elbow_curve(points: DataFrame, ks: Sequence[int], seed: int) -> DataFrame:
-    """The clusters for each k, with that fit's ``score`` and its ``gain`` over the fit for k - 1."""
+    """The clusters for each k, with that fit's ``score`` and its ``gain`` over k - 1."""
     fits = _fit_table(points, [Trial(k, SPREAD, _RUNS) for k in ks], seed)
     gains = _gains(fits, [(k - 1, k) for k in ks]).select(F.col("to_k").alias("k"), "gain")
     curve = fits.join(gains, "k", "left")
@@ -68,7 +69,7 @@ def elbow_gains(points: DataFrame, steps: Sequence[tuple[int, int]], seed: int)
 
 
 def compare_starts(points: DataFrame, ks: Sequence[int], random_runs: int, seed: int) -> DataFrame:
-    """For each k, the best of several fits from random starts beside one from a spread-out start."""
+    """For each k, the best of several random starts beside one spread-out start."""
     trials = [trial for k in ks for trial in (Trial(k, RANDOM, random_runs), Trial(k, SPREAD))]
     return _fit_table(points, trials, seed).drop("cost")
 
@@ -126,8 +127,8 @@ def _fit_table(points: DataFrame, trials: Sequence[Trial], seed: int) -> DataFra
 
 
 def _cluster_rows(clustering: Clustering, ids: Sequence[int]) -> list[tuple]:
-    figures = [clustering.sizes.tolist(), clustering.costs.tolist(), *clustering.centroids.T.tolist()]
-    return list(zip(ids, *figures))
+    figures = [clustering.sizes, clustering.costs, *clustering.centroids.T]
+    return list(zip(ids, *[figure.tolist() for figure in figures]))
 
 
 def _gains(fits: DataFrame, steps: Sequence[tuple[int, int]]) -> DataFrame:

@@ -27,8 +27,8 @@ def label_centroids(points: DataFrame) -> DataFrame:
 
 def standardized_values(points: DataFrame) -> DataFrame:
     """One row per vector and feature, scaled to zero mean and unit population deviation."""
-    scaled = Scaling.fit(points).apply(points)
-    return scaled.select("vec_id", F.posexplode_outer("features").alias("feature_no", "scaled_value"))
+    values = F.posexplode_outer("features").alias("feature_no", "scaled_value")
+    return Scaling.fit(points).apply(points).select("vec_id", values)
 
 
 def assignments(points: DataFrame) -> DataFrame:
@@ -48,7 +48,8 @@ def aligned_labels(points: DataFrame) -> DataFrame:
     centroids = label_centroids(points)
     assigned = assign_to_table(points.dropna(subset="label"), centroids)
     overlaps = checkpoint(value_counts(assigned, ["cluster_id", "label"], "overlap_count"))
-    matches = match_greedily(overlaps, centroids, centroids.withColumnRenamed("cluster_id", "label"))
+    labels = centroids.withColumnRenamed("cluster_id", "label")
+    matches = match_greedily(overlaps, centroids, labels)
     sizes = overlaps.groupBy("cluster_id").agg(F.sum("overlap_count").alias("labelled_count"))
     aligned = matches.join(sizes, "cluster_id", "left").fillna(0, "labelled_count")
     return aligned.withColumnRenamed("label", "matched_label")

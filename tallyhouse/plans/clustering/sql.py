@@ -7,7 +7,8 @@ def _assigned(points: str, centroids: str) -> str:
     SELECT * EXCLUDE (all_centroids, best), best.cluster_id, best.squared_distance
     FROM (
         SELECT *, list_min([
-            {{'squared_distance': list_sum([(p[1] - p[2]) ** 2 FOR p IN list_zip(features, c.features)]),
+            {{'squared_distance':
+                  list_sum([(p[1] - p[2]) ** 2 FOR p IN list_zip(features, c.features)]),
               'cluster_id': c.cluster_id}}
             FOR c IN all_centroids]) AS best
         FROM (SELECT *, (SELECT list(c) FROM {centroids} c) AS all_centroids FROM {points})
@@ -53,7 +54,10 @@ FROM (
 WINDOW feature AS (PARTITION BY feature_no)
 """
 
-ASSIGN_NEAREST_CENTROID = f"WITH {_VECTORS} SELECT vec_id, cluster_id, squared_distance FROM assigned"
+ASSIGN_NEAREST_CENTROID = f"""
+WITH {_VECTORS}
+SELECT vec_id, cluster_id, squared_distance FROM assigned
+"""
 
 SCORE_CENTROIDS = f"""
 WITH {_VECTORS}
@@ -66,7 +70,8 @@ ALIGN_CLUSTER_LABELS = f"""
 WITH RECURSIVE {_VECTORS},
 cells AS (
     SELECT cluster_id, label, count(vec_id) AS n
-    FROM (SELECT cluster_id, unnest((SELECT list(cluster_id) FROM centroids)) AS label FROM centroids)
+    FROM (SELECT cluster_id, unnest((SELECT list(cluster_id) FROM centroids)) AS label
+          FROM centroids)
     LEFT JOIN assigned USING (cluster_id, label) GROUP BY cluster_id, label
 ),
 steps (free) AS (
@@ -112,7 +117,8 @@ _TEN_STEPS = ",".join(
 
 KMEANS_FROM_GIVEN_START = f"""
 WITH {_HITS}, {_TEN_STEPS}
-SELECT cluster_id, count(squared_distance) AS point_count, coalesce(sum(squared_distance), 0) AS cost,
+SELECT cluster_id, count(squared_distance) AS point_count,
+       coalesce(sum(squared_distance), 0) AS cost,
        c.features[1] AS c_velocity, c.features[2] AS c_angle, c.features[3] AS c_apex,
        c.features[4] AS c_distance
 FROM step_10 c LEFT JOIN ({_assigned("hits", "step_10")}) USING (cluster_id)

@@ -31,9 +31,10 @@ def coverage(facilities: DataFrame) -> DataFrame:
     state_counts = states.groupBy("op_year").agg(
         F.sum("count").alias("row_count"), F.count("*").alias("state_count")
     )
-    plants = facilities.groupBy("op_year", "facility_id").agg(F.count_distinct("unit_id").alias("n"))
+    units = F.count_distinct("unit_id").alias("units")
+    plants = facilities.groupBy("op_year", "facility_id").agg(units)
     plant_counts = plants.groupBy("op_year").agg(
-        F.count("*").alias("facility_count"), F.sum("n").alias("unit_count")
+        F.count("*").alias("facility_count"), F.sum("units").alias("unit_count")
     )
-    all_states = states.agg(F.count_distinct("state_id")).scalar()
-    return align_on_key([state_counts, plant_counts], ["op_year"]).withColumn("all_states", all_states)
+    years = align_on_key([state_counts, plant_counts], ["op_year"])
+    return years.withColumn("all_states", states.agg(F.count_distinct("state_id")).scalar())

@@ -42,7 +42,7 @@ def locate(emissions: DataFrame, facilities: DataFrame) -> DataFrame:
 
 
 def publish_map_layer(emissions: DataFrame, facilities: DataFrame, folder: str) -> DataFrame:
-    """Store all located rows with their points, log how many matched, and return the stored rows."""
+    """Store all located rows with their points, log how many matched, and return them."""
     layer = write_table(locate(emissions, facilities), folder)
     counts = dict(value_counts(layer, ["match_type"]).collect())
     level = logging.WARNING if "left_only" in counts else logging.INFO
@@ -112,6 +112,8 @@ def _reported_in(months: Sequence[Month]) -> Column:
     return in_months(F.col("op_year"), F.col("op_month"), months)
 
 
-def _locate_months(emissions: DataFrame, facilities: DataFrame, months: Sequence[Month]) -> DataFrame:
+def _locate_months(
+    emissions: DataFrame, facilities: DataFrame, months: Sequence[Month]
+) -> DataFrame:
     in_years = F.col("op_year").isin([month.year for month in months])
     return locate(emissions.where(_reported_in(months)), facilities.where(in_years))

@@ -28,7 +28,8 @@ located AS (
            if(isnan(gross_load_mwh), NULL, gross_load_mwh) AS gross_load_mwh,
            if(isnan(so2_mass_short_tons), NULL, so2_mass_short_tons) AS so2_mass_short_tons,
            if(isnan(co2_mass_short_tons), NULL, co2_mass_short_tons) AS co2_mass_short_tons,
-           if(isnan(longitude), NULL, longitude) AS longitude, if(isnan(latitude), NULL, latitude) AS latitude,
+           if(isnan(longitude), NULL, longitude) AS longitude,
+           if(isnan(latitude), NULL, latitude) AS latitude,
            CASE WHEN f.facility_id IS NULL THEN 'left_only' ELSE 'both' END AS match_type
     FROM unit_emissions e LEFT JOIN facility_units f USING (facility_id, unit_id, op_year, state_id)
 )

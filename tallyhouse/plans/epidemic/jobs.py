@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.operators.ordering import sort_rows
 from tallyhouse.plans.epidemic import metrics, vaccinations
 from tallyhouse.plans.epidemic.panel import (
     REPORT,
@@ -19,7 +20,7 @@ def epidemic_type_repair(
     """Store the whole panel with integer counts as a named table, and list its countries' rows."""
     panel = replace_table(repair_types(read_deaths(spark, data_dir)), table, parent=folder)
     figures = ["total_cases", "new_cases", "total_deaths", "population"]
-    return countries(panel).select(*REPORT, *figures).orderBy(*REPORT)
+    return sort_rows(countries(panel).select(*REPORT, *figures), REPORT)
 
 
 def fatality_rate(spark: SparkSession, data_dir: str, name_pattern: str = "%states%") -> DataFrame:
@@ -57,7 +58,7 @@ def vaccination_progress_view(
 ) -> DataFrame:
     """Publish each country's running vaccinations as a view, and read through it."""
     deaths, doses = read_deaths(spark, data_dir), read_vaccinations(spark, data_dir)
-    return vaccinations.progress_view(deaths, doses, view).orderBy(*REPORT)
+    return sort_rows(vaccinations.progress_view(deaths, doses, view), REPORT)
 
 
 def vaccination_progress_table(

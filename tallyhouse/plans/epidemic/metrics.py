@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import int_divide, percent, wide_sum
+from tallyhouse.operators.ordering import sort_rows
 from tallyhouse.plans.epidemic.panel import REPORT, countries, parse_counts, repair_types
 
 
@@ -22,13 +23,13 @@ def fatality_rate(deaths: DataFrame, name_pattern: str) -> DataFrame:
         percent(dead, cases).alias("death_percent"),
         F.try_multiply(int_divide(dead, cases), F.lit(100)).alias("death_percent_truncated"),
     )
-    return rates.orderBy(*REPORT)
+    return sort_rows(rates, REPORT)
 
 
 def infection_rate(deaths: DataFrame) -> DataFrame:
     """Cases to date as a percent of the population on the same report."""
     share = percent(F.col("total_cases"), F.col("population")).alias("percent_infected")
-    return parse_counts(deaths).select(*REPORT, "population", share).orderBy(*REPORT)
+    return sort_rows(parse_counts(deaths).select(*REPORT, "population", share), REPORT)
 
 
 def peak_infection(deaths: DataFrame) -> DataFrame:

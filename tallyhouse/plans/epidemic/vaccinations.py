@@ -10,6 +10,7 @@ from tallyhouse.functions.numbers import percent, wide_sum
 from tallyhouse.operators.ordering import running_total
 from tallyhouse.operators.skew import balanced_join
 from tallyhouse.plans.epidemic.panel import REPORT, countries, parse_counts
+from tallyhouse.sources.folders import checkpoint
 from tallyhouse.sources.table_set import Table, TableSet, Transaction
 from tallyhouse.sources.tables import create_view, replace_table
 from tallyhouse.streaming.batches import drain_into
@@ -60,12 +61,14 @@ class VaccinationTotals:
 
     def _apply(self, batch: DataFrame, transaction: Transaction) -> None:
         # Both sides are reduced to one row per day first, so repeats multiply as numbers, not rows.
-        doses = (
+        doses = checkpoint(
             parse_counts(batch)
             .groupBy(*REPORT)
             .agg(F.count("*").alias("reports"), wide_sum(F.col("new_vaccinations")).alias("doses"))
         )
-        days = self._country_days.groupBy(*REPORT).agg(F.count("*").alias("repeats"))
+        first, last = (doses.agg(end("report_date")).scalar() for end in (F.min, F.max))
+        spanned = self._country_days.where(F.col("report_date").between(first, last))
+        days = spanned.groupBy(*REPORT).agg(F.count("*").alias("repeats"))
         increments = (
             doses.join(days, REPORT)
             .groupBy("location_name")

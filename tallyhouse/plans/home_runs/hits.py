@@ -40,7 +40,7 @@ def read_home_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_hits(home_runs: DataFrame) -> DataFrame:
-    """The fully tracked hits with their ``contact_type``. The tracker writes 0 where it lost the ball."""
+    """The fully tracked hits with their ``contact_type``. An untracked measure is stored as 0."""
     hits = home_runs.drop("hit_class", "video_url", "path_url")
     hits = drop_sentinel_rows(hits.withColumnRenamed("elevation_angle", "launch_angle"), MEASURES)
     contact = classify_ranges(F.col("launch_angle"), CONTACT_BANDS, above=STEEPEST_CONTACT)

@@ -63,7 +63,9 @@ def attach_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     return weather.attach_weather(_hits(spark, data_dir), _games(spark, data_dir))
 
 
-def temperature_lift(spark: SparkSession, data_dir: str, low: int = 65, high: int = 75) -> DataFrame:
+def temperature_lift(
+    spark: SparkSession, data_dir: str, low: int = 65, high: int = 75
+) -> DataFrame:
     """Compare each mild temperature's share of home runs with its share of games."""
     return weather.temperature_lift(_hits(spark, data_dir), _games(spark, data_dir), low, high)
 

@@ -40,7 +40,8 @@ def temperature_lift(hits: DataFrame, games: DataFrame, low: int, high: int) ->
 
 def day_type_lift(hits: DataFrame, games: DataFrame, top: int) -> DataFrame:
     """Each type of day's percent of home runs and of games, for each side's commonest types."""
-    shares = compare_distributions(attach_weather(hits, games), games, "other_weather", _SHARES, top)
+    home_runs = attach_weather(hits, games)
+    shares = compare_distributions(home_runs, games, "other_weather", _SHARES, top)
     return shares.withColumnRenamed("other_weather", "day_type")
 
 

@@ -100,7 +100,7 @@ def _performance_counts(sheets: Sheets) -> DataFrame:
 
 
 def _pay_by_team(sheets: Sheets) -> DataFrame:
-    """Per known team and position: the merged rows' ``payroll``, ``paid`` count and ``highest`` pay."""
+    """Per known team and position: the sum, the number and the highest of the merged salaries."""
     pay = sheets.salary.groupBy("player_id", "player_position").agg(
         F.sum("salary").alias("payroll"),
         F.count("salary").alias("paid"),

@@ -1,12 +1,14 @@
-"""Cleaning property sales. Text is compared exactly and never trimmed."""
+"""Cleaning property sales. By default, text is compared exactly and never trimmed."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.text import part_from_right, recode, split_first
+from tallyhouse.functions.text import fold_case, part_from_right, recode, split_first
+from tallyhouse.operators.cleaning import update_where
 from tallyhouse.operators.groups import fill_from_siblings, first_per_key, later_copies
 from tallyhouse.operators.joins import join_siblings
 from tallyhouse.operators.reshape import union_tagged
+from tallyhouse.sources.folders import checkpoint
 
 SALES_SCHEMA = """
     unique_id bigint, parcel_id string, property_address string, sale_date timestamp_ntz,
@@ -26,14 +28,25 @@ def fill_addresses(sales: DataFrame) -> DataFrame:
     return fill_from_siblings(sales, "parcel_id", "property_address", "unique_id")
 
 
-def clean(sales: DataFrame) -> DataFrame:
+def clean(sales: DataFrame, ignore_case: bool = False, trim: bool = False) -> DataFrame:
     """Fill addresses, keep the first copy of each sale, split both addresses and recode vacancy.
 
-    Filling comes first because it can reveal that two rows are the same sale.
+    Filling comes first because it can reveal that two rows are the same sale. ``ignore_case``
+    compares text as a case-insensitive database does, and ``trim`` trims the address parts.
     """
-    kept = first_per_key(fill_addresses(sales.drop("tax_district")), SAME_SALE, ["unique_id"])
+    sales = sales.drop("tax_district")
+    if ignore_case:
+        kept = _first_copies_in_any_case(sales)
+    else:
+        kept = first_per_key(fill_addresses(sales), SAME_SALE, ["unique_id"])
     street, city = split_first(F.col("property_address"))
-    owner = F.col("owner_address")
+    parts = {
+        "property_street": street,
+        "property_city": city,
+        "owner_street": part_from_right(F.col("owner_address"), 3),
+        "owner_city": part_from_right(F.col("owner_address"), 2),
+        "owner_state": part_from_right(F.col("owner_address"), 1),
+    }
     return kept.select(
         "unique_id",
         "parcel_id",
@@ -41,11 +54,7 @@ def clean(sales: DataFrame) -> DataFrame:
         "legal_reference",
         recode(F.col("sold_as_vacant"), VACANCY_SPELLINGS).alias("sold_as_vacant"),
         F.col("sale_date").cast("date").alias("sale_date_converted"),
-        street.alias("property_street"),
-        city.alias("property_city"),
-        part_from_right(owner, 3).alias("owner_street"),
-        part_from_right(owner, 2).alias("owner_city"),
-        part_from_right(owner, 1).alias("owner_state"),
+        *[(F.trim(part) if trim else part).alias(name) for name, part in parts.items()],
     )
 
 
@@ -53,7 +62,8 @@ def address_fills(sales: DataFrame) -> DataFrame:
     """Each sale without an address, with the one that cleaning gives it, if any."""
     marked = sales.withColumn("was_missing", F.col("property_address").isNull())
     filled = fill_addresses(marked).where("was_missing")
-    return filled.select("unique_id", "parcel_id", F.col("property_address").alias("filled_address"))
+    address = F.col("property_address").alias("filled_address")
+    return filled.select("unique_id", "parcel_id", address)
 
 
 def address_candidates(sales: DataFrame) -> DataFrame:
@@ -68,7 +78,7 @@ def address_candidates(sales: DataFrame) -> DataFrame:
 
 def duplicate_report(sales: DataFrame) -> DataFrame:
     """The sales that cleaning deletes, each with its number among its copies and the survivor."""
-    filled = fill_addresses(sales.select("unique_id", *SAME_SALE))
+    filled = checkpoint(fill_addresses(sales.select("unique_id", *SAME_SALE)))
     copies = later_copies(filled, SAME_SALE, "unique_id")
     return copies.select("unique_id", "parcel_id", F.col("copy_no").cast("int"), "kept_id")
 
@@ -82,3 +92,14 @@ def vacancy_counts(sales: DataFrame) -> DataFrame:
     )
     stages = union_tagged({"raw": raw, "recoded": recoded}, "stage")
     return stages.orderBy("stage", "value_count", "sold_as_vacant")
+
+
+def _first_copies_in_any_case(sales: DataFrame) -> DataFrame:
+    """Fill and de-duplicate on folded keys, and fold the vacancy flags that are to be recoded."""
+    keyed = sales.withColumn("_parcel", fold_case(F.col("parcel_id")))
+    filled = fill_from_siblings(keyed, "_parcel", "property_address", "unique_id")
+    texts = [name for name, kind in sales.dtypes if kind == "string"]
+    same_sale = F.struct(*[fold_case(F.col(name)) if name in texts else name for name in SAME_SALE])
+    kept = first_per_key(filled.withColumn("_sale", same_sale), ["_sale"], ["unique_id"])
+    flag = fold_case(F.col("sold_as_vacant"))
+    return update_where(kept, {"sold_as_vacant": flag}, where=flag.isin(*VACANCY_SPELLINGS))

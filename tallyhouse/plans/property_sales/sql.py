@@ -7,7 +7,8 @@ filled AS (
     FROM property_sales
 ),
 copies AS (
-    SELECT *, (row_number() OVER same_sale)::INT AS copy_no, min(unique_id) OVER same_sale AS kept_id
+    SELECT *, (row_number() OVER same_sale)::INT AS copy_no,
+           min(unique_id) OVER same_sale AS kept_id
     FROM filled
     WINDOW same_sale AS (
         PARTITION BY parcel_id, address, sale_price, sale_date, legal_reference ORDER BY unique_id)

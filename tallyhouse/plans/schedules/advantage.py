@@ -68,7 +68,7 @@ def advantage_vs_elevation(games: DataFrame, teams: DataFrame) -> DataFrame:
 
 
 def advantage_by_name(games: DataFrame, teams: DataFrame) -> DataFrame:
-    """Home advantage per team name. Codes that share a name are pooled; unnamed ones are left out."""
+    """Home advantage per team name. Codes with one name are pooled; unnamed ones are left out."""
     names = teams.select(*TEAM, "team_name").dropna()
     pooled = (
         lookup(team_records(games), names, TEAM, "inner")
@@ -80,7 +80,7 @@ def advantage_by_name(games: DataFrame, teams: DataFrame) -> DataFrame:
 
 
 def advantage_by_sport(games: DataFrame) -> DataFrame:
-    """Per sport and season: how many teams did better at home, and the teams' mean rates and gap."""
+    """Per sport and season: how many teams did better at home, and the mean rates and gap."""
     return (
         team_records(games)
         .where(F.col("rate_gap").isNotNull())

@@ -30,7 +30,8 @@ def label_by_position(pages: DataFrame, teams: DataFrame) -> DataFrame:
     rows = data_rows(parse_pages(_of_kind(pages, "attendance")))
     rows = rows.select("url", "row_no", *league, F.get("cells", 0).alias("page_label"))
     names = teams.select(*league, "team_name", "team_code").dropna()
-    labelled = zip_by_position(rows, names, league, "row_no", [F.col("team_name"), F.col("team_code")])
+    by_name = [F.col("team_name"), F.col("team_code")]
+    labelled = zip_by_position(rows, names, league, "row_no", by_name)
     agrees = F.coalesce(F.col("team_name") == F.col("page_label"), F.lit(False)).alias("agrees")
     return labelled.select("url", F.col("row_no").cast("int"), "team_name", "page_label", agrees)
 
@@ -38,7 +39,7 @@ def label_by_position(pages: DataFrame, teams: DataFrame) -> DataFrame:
 def attach_crowds(pages: DataFrame, teams: DataFrame, folder: str) -> DataFrame:
     """Each football game, byes included, with the crowds listed for its team, season and week.
 
-    The wide tables are stored in ``<folder>/attendance`` and bad pages in ``<folder>/failed_pages``.
+    The wide tables go to ``<folder>/attendance``, and bad pages to ``<folder>/failed_pages``.
     """
     needed = (F.col("page_kind") == "attendance") | (F.col("sport") == "football")
     tables = parse_and_report(pages.where(needed), f"{folder}/failed_pages")

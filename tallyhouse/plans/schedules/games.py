@@ -44,7 +44,7 @@ LAYOUTS = {
     ),
 }
 
-_TAGS = {"url": "string", "row_no": "int", "sport": "string", "season": "int", "team_code": "string"}
+_TAGS = ["url", "row_no", "sport", "season", "team_code"]
 
 
 def read_games(pages: DataFrame, sports: Sequence[str] = tuple(LAYOUTS)) -> DataFrame:
@@ -55,7 +55,7 @@ def read_games(pages: DataFrame, sports: Sequence[str] = tuple(LAYOUTS)) -> Data
 def publish_games(
     pages: DataFrame, folder: str, sports: Sequence[str] = tuple(LAYOUTS), keep_raw: bool = False
 ) -> DataFrame:
-    """Store the games as CSV per sport and season in ``<folder>/games``, and return them from there.
+    """Store the games as CSV per sport and season in ``<folder>/games``, and read them back.
 
     Pages without a table are listed in ``<folder>/failed_pages``. With ``keep_raw``, each sport's
     tables are first stacked, uncleaned, in ``<folder>/raw/<sport>``, and cleaned from those files.
@@ -90,8 +90,8 @@ def _cell(position: int | None) -> Column:
 
 
 def _by_sport(expression: Callable[[Layout], Column]) -> Column:
-    sport = F.col("sport")
-    return F.coalesce(*[F.when(sport == name, expression(layout)) for name, layout in LAYOUTS.items()])
+    cases = [F.when(F.col("sport") == sport, expression(LAYOUTS[sport])) for sport in LAYOUTS]
+    return F.coalesce(*cases)
 
 
 def _is_game(layout: Layout) -> Column:
@@ -111,12 +111,12 @@ def _through_raw_stacks(tables: DataFrame, sports: Sequence[str], folder: str) -
     def through_stack(sport: str) -> DataFrame:
         names = usual.get(sport, [])
         rows = table_rows(tables.where(F.col("sport") == sport))
-        write_csv(rows.select(*_TAGS, *cells_by_position(names)), f"{folder}/{sport}")
+        path = f"{folder}/{sport}"
+        write_csv(rows.select(*_TAGS, *cells_by_position(names)), path)
 
         positions = [f"cell_{position}" for position in range(len(names))]
-        types = {**_TAGS, **dict.fromkeys([*positions, "extra_cells"], "string")}
-        schema = ", ".join(f"{name} {data_type}" for name, data_type in types.items())
-        stack = read_csv_positional(rows.sparkSession, f"{folder}/{sport}", schema, keep_empty_text=True)
+        schema = rows.select(*_TAGS, *cells_by_position(positions)).schema
+        stack = read_csv_positional(rows.sparkSession, path, schema, keep_empty_text=True)
         extra = F.from_json(F.coalesce("extra_cells", F.lit("[]")), "array<string>")
         return stack.select(*_TAGS, F.concat(F.array(*positions), extra).alias("cells"))
 

@@ -37,7 +37,9 @@ def clean_schedules(spark: SparkSession, data_dir: str, folder: str | None = Non
     return _published_games(spark, data_dir, folder, list(LAYOUTS), keep_raw=True)
 
 
-def home_advantage_vs_fill(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def home_advantage_vs_fill(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Store the baseball games, and set each team's home advantage beside its stadium's fill."""
     games = _published_games(spark, data_dir, folder, ["baseball"])
     return advantage.advantage_vs_fill(games, read_teams(spark, data_dir))
@@ -51,7 +53,9 @@ def home_advantage_vs_elevation(
     return advantage.advantage_vs_elevation(games, read_teams(spark, data_dir))
 
 
-def football_home_advantage(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def football_home_advantage(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Store the raw and cleaned football schedules, and give each named team's home advantage."""
     games = _published_games(spark, data_dir, folder, ["football"], keep_raw=True)
     return advantage.advantage_by_name(games, read_teams(spark, data_dir))

@@ -33,7 +33,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
 
 
 def parse_and_report(pages: DataFrame, folder: str) -> DataFrame:
-    """Parse the pages once for several uses, and list those without a table as CSV in ``folder``."""
+    """Parse the pages once for several uses, and list those without a table in ``folder``."""
     tables = checkpoint(parse_pages(pages))
     failed = tables.where("failed").select("url", "sport", "page_kind", "season", "team_code")
     failures = failed.count()

@@ -35,11 +35,11 @@ chosen AS (
         CASE WHEN page_kind = 'attendance' THEN '(?is)<table[^>]*\sid=\Wattendance\W.*?</table>'
              WHEN sport = 'football' THEN '(?is)<table[^>]*\sid=\Wgames\W.*?</table>'
              ELSE '(?is)<table\b.*?</table>' END) AS markup,
-        regexp_extract_all(regexp_extract(markup, '(?is)<thead.*</thead>'), '(?is)<tr\b.*?</tr>')[-1]
-            AS header_row,
-        list_filter(
-            regexp_extract_all(regexp_extract(markup, '(?is)<tbody.*</tbody>'), '(?is)<tr\b.*?</tr>'),
-            lambda tr: regexp_matches(tr, '(?i)<t[dh]\b')) AS body_rows
+        regexp_extract(markup, '(?is)<thead.*</thead>') AS head,
+        regexp_extract(markup, '(?is)<tbody.*</tbody>') AS body,
+        regexp_extract_all(head, '(?is)<tr\b.*?</tr>')[-1] AS header_row,
+        list_filter(regexp_extract_all(body, '(?is)<tr\b.*?</tr>'),
+                    lambda tr: regexp_matches(tr, '(?i)<t[dh]\b')) AS body_rows
     FROM schedule_pages
 ),
 page_rows AS (
@@ -97,7 +97,8 @@ records AS (
            avg(won) FILTER (side = 'home') AS home_rate,
            avg(won) FILTER (side = 'away') AS away_rate,
            home_rate - away_rate AS rate_gap,
-           avg(100 * attendance::DOUBLE / nullif(capacity, 0)) FILTER (side = 'home') AS fill_percent,
+           avg(100 * attendance::DOUBLE / nullif(capacity, 0)) FILTER (side = 'home')
+               AS fill_percent,
            max(elevation_ft) FILTER (side = 'home') AS elevation_ft,
            bool_or(side = 'home') AS has_hosted
     FROM outcomes GROUP BY sport, season, team_code
@@ -109,7 +110,8 @@ crowd_rows AS (
 crowds AS (
     SELECT url, row_no, try_cast(header[6:] AS INT) AS week, season, cells[1] AS team_name,
            if(cells[place] = 'Bye', 0, {_count("cells[place]", "BIGINT")}) AS attendance
-    FROM (SELECT *, unnest(headers) AS header, generate_subscripts(headers, 1) AS place FROM crowd_rows)
+    FROM (SELECT *, unnest(headers) AS header, generate_subscripts(headers, 1) AS place
+          FROM crowd_rows)
     WHERE header SIMILAR TO 'Week [0-9]+'
 )
 """
@@ -170,7 +172,8 @@ FROM records WHERE sport = 'baseball' AND has_hosted ORDER BY season, home_rate
 
 HOME_ADVANTAGE_BY_SPORT = f"""
 WITH {_GAMES}
-SELECT sport, season, count(*) AS team_count, count(*) FILTER (rate_gap > 0) AS teams_better_at_home,
+SELECT sport, season, count(*) AS team_count,
+       count(*) FILTER (rate_gap > 0) AS teams_better_at_home,
        avg(home_rate) AS mean_home_rate, avg(away_rate) AS mean_away_rate, avg(rate_gap) AS mean_gap
 FROM records WHERE rate_gap IS NOT NULL GROUP BY sport, season
 """

@@ -20,7 +20,7 @@ from tallyhouse.sources.tables import write_table
 
 
 def quarantine(rows: DataFrame, masters: MasterLists, folder: str) -> DataFrame:
-    """Split the feed, in one pass, into ``status=accepted`` and ``status=rejected`` under ``folder``.
+    """Split the feed, in one pass, into ``status=accepted`` and ``status=rejected`` in a folder.
 
     Returns the stored rejects, with all their fields and the ``reason``.
     """
@@ -31,7 +31,7 @@ def quarantine(rows: DataFrame, masters: MasterLists, folder: str) -> DataFrame:
 
 
 def file_report(rows: DataFrame, masters: MasterLists) -> DataFrame:
-    """Per file: rows read, rejected, stored and ignored as repeats, and new customers and invoices."""
+    """Per file: rows read, rejected, stored and ignored, and its new customers and invoices."""
     checked = feed.check_feed(rows, masters)
     counts = [
         checked.groupBy("file_name").agg(
@@ -39,7 +39,8 @@ def file_report(rows: DataFrame, masters: MasterLists) -> DataFrame:
         )
     ]
     firsts = feed.valid_rows(checked)
-    for name, key in {"rows_stored": LINE, "new_invoices": INVOICE, "new_customers": CUSTOMER}.items():
+    ever_coarser = {"rows_stored": LINE, "new_invoices": INVOICE, "new_customers": CUSTOMER}
+    for name, key in ever_coarser.items():
         firsts = first_per_key(firsts.select(*key, *LOAD_ORDER), key, LOAD_ORDER)
         counts.append(firsts.groupBy("file_name").agg(F.count("*").alias(name)))
 

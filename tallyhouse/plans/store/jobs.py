@@ -47,7 +47,9 @@ def store_customer_ids(spark: SparkSession, data_dir: str, folder: str | None =
     return loader.warehouse.table("customer")
 
 
-def store_warehouse_audit(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def store_warehouse_audit(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Load the feed and check the keys and not-null rules of all six stored tables."""
     return _loaded_warehouse(spark, data_dir, folder).audit()
 

@@ -95,7 +95,7 @@ def ingest_folder(
     archive: str,
     max_bytes: int | None = None,
 ) -> list[str]:
-    """Stream new ``Sales_*.csv`` files from ``inbox`` into the warehouse and move them to ``archive``.
+    """Stream new ``Sales_*.csv`` files from ``inbox`` into the warehouse, and archive them.
 
     Call it whenever files may have arrived; it resumes after any stop. Unreadable files stay in
     ``inbox``, and their names are returned.

@@ -41,7 +41,7 @@ class ProductTotals:
         self._masters = masters
 
     def catch_up(self, stream: DataFrame) -> None:
-        """Count what has arrived since the last call: resent lines once, late ones in their month."""
+        """Count what has arrived since the last call: resends once, late lines in their month."""
         drain_into(stream, self._tables, self._apply)
 
     def read(self) -> DataFrame:

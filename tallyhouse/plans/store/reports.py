@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import Month, in_months
 from tallyhouse.functions.numbers import int_divide, ratio
 from tallyhouse.operators.groups import first_per_key, latest_period
-from tallyhouse.operators.joins import missing_combinations
+from tallyhouse.operators.joins import missing_combinations, not_in
 from tallyhouse.operators.skew import lookup
 from tallyhouse.plans.store.feed import CUSTOMER
 from tallyhouse.plans.store.sales import Sales
@@ -155,7 +155,10 @@ def latest_invoice_totals(sales: Sales) -> DataFrame:
     latest = (
         sales.with_invoice_ids(invoices)
         .groupBy(*sales.customer_key)
-        .agg(F.max("invoice_id").alias("invoice_id"), F.max_by("cents", "invoice_id").alias("cents"))
+        .agg(
+            F.max("invoice_id").alias("invoice_id"),
+            F.max_by("cents", "invoice_id").alias("cents"),
+        )
     )
     return (
         sales.with_customers(latest)
@@ -176,13 +179,10 @@ def weakest_state_gaps(sales: Sales) -> DataFrame:
     steps = [recent_quantities, partial(checkpoint, sales.products)]
     sold, products = run_together(sales.products.sparkSession, steps)
     per_state = sold.join(products, "prod_id").groupBy("state_id").agg(_cents())
-    weakest = per_state.agg(F.min(F.struct("cents", "state_id"))["state_id"]).scalar()
-    return (
-        products.select("prod_id", "prod_desc", weakest.alias("state_id"))
-        .join(sold, ["prod_id", "state_id"], "left_anti")
-        .select("prod_id", "prod_desc", "state_id")
-        .orderBy("prod_id")
-    )
+    (state_id,) = per_state.agg(F.min(F.struct("cents", "state_id"))["state_id"]).first()
+    weakest = F.lit(state_id).cast("string")
+    unsold = not_in(products, "prod_id", sold.where(F.col("state_id") == weakest))
+    return unsold.select("prod_id", "prod_desc", weakest.alias("state_id")).orderBy("prod_id")
 
 
 def buyers_by_state(warehouse: Warehouse, month: Month | None = None) -> DataFrame:

@@ -16,9 +16,9 @@ from tallyhouse.plans.store.warehouse import Warehouse
 class Sales(ABC):
     """A sales history. ``customer_key`` identifies a customer, ``invoice_key`` one of theirs.
 
-    ``visits``: customer key, ``year``, ``month``; at least one row per invoice.
+    ``visits``: both keys, ``year`` and ``month``; at least one row per invoice.
     ``purchases``: the same and ``prod_id``; at least one row per line.
-    ``lines``: the same and the invoice key, ``qty`` and ``load_order``; exactly one row per line.
+    ``lines``: the same, ``qty`` and ``load_order``; exactly one row per line.
     ``products`` and ``zips``: one row for each that the history uses.
     """
 
@@ -36,7 +36,7 @@ class Sales(ABC):
 
     @abstractmethod
     def with_invoice_ids(self, invoices: DataFrame) -> DataFrame:
-        """Make sure that all invoices, each with its least ``load_order``, have an ``invoice_id``."""
+        """Make sure that all invoices, given with their least ``load_order``, have their id."""
 
     def with_products(self, rows: DataFrame) -> DataFrame:
         """Add the description and price to rows with a ``prod_id``."""

@@ -39,7 +39,7 @@ class Delivery:
     the declared fields, and the ``unparsed`` text of a row that did not fit them. A value of the
     wrong type is null, and so are all values of a row with too many.
 
-    ``files`` has one row per file, as in ``FILE_LOG_SCHEMA``; ``problem`` says why it is unreadable.
+    ``files`` follows ``FILE_LOG_SCHEMA``; a file's ``problem`` says why it is unreadable.
     """
 
     rows: DataFrame
@@ -89,7 +89,8 @@ def read_delivery(spark: SparkSession, files: Sequence[FileInfo], schema: str) -
         (file.name, file.size, file.modified_ms, 0, "read error" if file in damaged else "empty")
         for file in files
     ]
-    unseen = small_frame(spark, fallbacks, FILE_LOG_SCHEMA).join(parsed.files, "file_name", "left_anti")
+    listed = small_frame(spark, fallbacks, FILE_LOG_SCHEMA)
+    unseen = listed.join(parsed.files, "file_name", "left_anti")
     return Delivery(parsed.rows, parsed.files.unionByName(unseen))
 
 
@@ -146,7 +147,7 @@ def _with_origin(records: DataFrame) -> DataFrame:
 
 
 def _stage(records: DataFrame) -> DataFrame:
-    """Parse the files once, noting each record's position and the shape of those that did not fit."""
+    """Parse the files once, noting each record's position and the shape of the misfits."""
     unquoted = F.regexp_replace("unparsed", _QUOTED_FIELD, "")
     shaped = records.withColumns(
         {

@@ -21,7 +21,7 @@ from tallyhouse.operators.groups import last_per_key
 from tallyhouse.operators.loading import absent_from
 from tallyhouse.session import in_session_thread
 from tallyhouse.sources.folders import create_text, list_files, read_text
-from tallyhouse.sources.tables import empty_frame
+from tallyhouse.sources.tables import empty_frame, write_table
 
 # An upserted table is rewritten as one folder once its rows are spread over this many.
 _MAX_UPSERT_FOLDERS = 16
@@ -70,7 +70,7 @@ class Snapshot:
     marks: Mapping[str, int] = field(default_factory=dict)
 
     def has_rows(self, name: str) -> bool:
-        """False if the table is certainly empty, because nothing was ever written to it."""
+        """Whether any row was ever committed to the table."""
         return name in self.batches
 
     def read(self, name: str) -> DataFrame:
@@ -101,7 +101,7 @@ class Transaction:
         self._writes: list[Future] = []
 
     def write(self, name: str, rows: DataFrame) -> None:
-        """Start to append rows to a table, or to upsert them. Each table is written at most once."""
+        """Start to append rows to a table, or to upsert them. Write each table at most once."""
         table = self._table_set.tables[name]
         fields = StructType.fromDDL(table.schema)
         rows = rows.select(*[F.col(f.name).cast(f.dataType) for f in fields])
@@ -109,11 +109,11 @@ class Transaction:
         if table.upsert_key and len(kept) >= _MAX_UPSERT_FOLDERS:
             unchanged = absent_from(self.before.read(name), rows, table.upsert_key)
             rows, kept = rows.unionByName(unchanged), []
-        self._batches[name] = [*kept, self._batch]
 
         def store() -> None:
             folder = f"{self._table_set.root}/{name}/batch={self._batch}"
-            rows.write.partitionBy(*table.partition_by).parquet(folder)
+            if not write_table(rows, folder, table.partition_by).isEmpty():
+                self._batches[name] = [*kept, self._batch]
 
         self._writes.append(self._writers.submit(in_session_thread(self._table_set.spark, store)))
 
@@ -121,7 +121,7 @@ class Transaction:
         """Wait for the writes and make them visible. Does nothing if nothing changed."""
         for write in self._writes:
             write.result()
-        if self._writes or self.marks != self.before.marks:
+        if (self._batches, self.marks) != (self.before.batches, self.before.marks):
             state = {"version": self.version, "batches": self._batches, "marks": self.marks}
             path = f"{self._table_set.root}/_commits/{self.version:010d}.json"
             create_text(self._table_set.spark, path, json.dumps(state))

@@ -13,7 +13,7 @@ _LAST_BATCH = "last_stream_batch"
 def stream_parquet(
     spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files that arrive in a folder, oldest first, as a stream with a declared schema."""
+    """The Parquet files that arrive in a folder as a stream with this schema, oldest first."""
     reader = spark.readStream.schema(schema).option("maxFileAge", MAX_FILE_AGE)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -37,7 +37,9 @@ MASTER_LISTS = [
 ]
 
 
-def sale(sold_at: str | None, first_name: str, prod_id: int, qty: int | None = 1, **changes) -> dict:
+def sale(
+    sold_at: str | None, first_name: str, prod_id: int, qty: int | None = 1, **changes
+) -> dict:
     """A feed row without its file and line. It is valid unless the arguments make it otherwise."""
     prod_desc, unit_price = PRODUCTS.get(prod_id, ("Unlisted", 1))
     row = {
@@ -126,6 +128,7 @@ _VACCINATIONS = [
     ("World of states", _day(1, 1), "80"),
 ]
 
+_ODD_TIME = datetime(2021, 3, 14, 2, 30, 1, 5)
 _PROPERTY_SALES = [
     (1, "p1", None, _day(1, 1), 10.0, "d1", "Y", "1 N. Elm, Avon, TN", "t"),
     (2, "p1", "1 Elm St, Avon, East", _day(1, 1), 10.0, "d1", "N", "1 Elm, Avon, TN", None),
@@ -133,11 +136,11 @@ _PROPERTY_SALES = [
     (4, "p1", None, _day(2, 1), None, None, None, "Avon,, TN", None),
     (5, None, None, None, None, None, "Yes", "TN", None),
     (6, None, None, None, None, None, "No", "", None),
-    (7, None, ' "Quoted", line\nbreak \\ ', datetime(2021, 3, 14, 2, 30, 1, 5), INF, "", "", ",", ""),
+    (7, None, ' "Quoted", line\nbreak \\ ', _ODD_TIME, INF, "", "", ",", ""),
     (8, "", "", _day(1, 1), 0.1 + 0.2, "d2", "N ", None, None),
     (9, "", None, _day(1, 2), 1e-7, "d2", "N", None, None),
     (10, "É", "Ends with,", _day(1, 2), 10.0, "d3", "N", None, None),
-    *[(90 - copy, "p2", "9 Oak, Avon", _day(5, 5), 7.0, "d4", "N", None, None) for copy in range(30)],
+    *[(90 - n, "p2", "9 Oak, Avon", _day(5, 5), 7.0, "d4", "N", None, None) for n in range(30)],
 ]
 
 
@@ -145,7 +148,8 @@ def table_page(headers: list[str], rows: list[list[str]], table_id: str = "games
     """A page with one plain table whose body rows start with a header cell."""
     head = "".join(f"<th>{header}</th>" for header in headers)
     body = "".join(
-        f"<tr><th>{row[0]}</th>{''.join(f'<td>{cell}</td>' for cell in row[1:])}</tr>" for row in rows
+        f"<tr><th>{row[0]}</th>{''.join(f'<td>{cell}</td>' for cell in row[1:])}</tr>"
+        for row in rows
     )
     return f'<table id="{table_id}"><thead><tr>{head}</tr></thead><tbody>{body}</tbody></table>'
 
@@ -172,6 +176,7 @@ _BASEBALL_PAGE = _schedule(
     "7|d||A|N|B|W|1|2|||99999999999999999999",
     "8|d||A|@|B|T",
 )
+_AWAY_ONLY_PAGE = _schedule(_BASKETBALL, "1|d||||@|X|W||||||1")
 _FOOTBALL_PAGE = table_page(["Split"], [["Own"]], "team_stats") + _schedule(
     _FOOTBALL,
     "1|S|d|||W||||X &amp; Y|1|2",
@@ -189,7 +194,7 @@ _PAGES = [
     ("u2", "baseball", "schedule", 2023, "", None, _BASEBALL_PAGE),
     ("u3", "baseball", "schedule", 2024, "B", None, _BASEBALL_PAGE),
     ("u4", "baseball", "schedule", 2023, None, None, _BASEBALL_PAGE),
-    ("u5", "basketball", "schedule", 2023, "A", None, _schedule(_BASKETBALL, "1|d||||@|X|W||||||1")),
+    ("u5", "basketball", "schedule", 2023, "A", None, _AWAY_ONLY_PAGE),
     ("u6", "hockey", "schedule", 2023, "A", None, _schedule(_HOCKEY, "1|d||X|||W||||1", "GP|Date")),
     ("u7", "football", "schedule", 2022, "a", None, _FOOTBALL_PAGE),
     ("u8", "football", "schedule", 2022, "a2", None, _FOOTBALL_PAGE),

@@ -27,9 +27,12 @@ def test_parsing_accepts_one_spelling_of_real_times_only(spark):
 
 
 def test_date_parts_keep_a_time_that_the_session_zone_skips(spark):
+    def parts(moment):
+        return F.struct(*dates.date_parts(moment).values())
+
     cases = {datetime(2024, 3, 10, 2, 30, 5, 120): (2024, 3, 10, "02:30:05")}
     with configured(spark, {"spark.sql.session.timeZone": "America/New_York"}):
-        assert_maps(spark, "timestamp_ntz", lambda t: F.struct(*dates.date_parts(t).values()), cases)
+        assert_maps(spark, "timestamp_ntz", parts, cases)
 
 
 def test_month_start_is_null_for_an_impossible_month(spark):
@@ -37,6 +40,11 @@ def test_month_start_is_null_for_an_impossible_month(spark):
     assert_maps(spark, "int", lambda month: dates.month_start(F.lit(2022), month), cases)
 
 
+def test_in_month_is_open_at_the_end(spark):
+    cases = {date(2022, 12, 1): True, date(2022, 12, 31): True, date(2023, 1, 1): False}
+    assert_maps(spark, "date", lambda day: dates.in_month(day, Month(2022, 12)), cases)
+
+
 def test_in_months_does_not_mix_years_and_months(spark):
     months = [Month(2000, 8), Month(2022, 8), Month(2010, 1)]
     cases = {(2000, 8): True, (2022, 8): True, (2010, 1): True, (2010, 8): False, (2000, 1): False}

@@ -29,6 +29,7 @@ def test_division_gives_null_instead_of_failing(spark):
     assert_maps(spark, "double", lambda whole: numbers.percent(F.lit(5), whole), cases)
     cases = {100: 19, -100: -19, 0: None}
     assert_maps(spark, "bigint", lambda divisor: numbers.int_divide(F.lit(1999), divisor), cases)
+    assert_maps(spark, "bigint", lambda n: numbers.int_divide(n, -1), {7: -7, -(2**63): None})
 
 
 def test_classify_ranges_respects_each_bound(spark):

@@ -29,7 +29,8 @@ def test_recode_can_swap_values(spark):
 
 def test_decode_marker_passes_unknown_marks_through_unless_told_otherwise(spark):
     def both_ways(marker):
-        return F.array(*[text.decode_marker(marker, "home", {"@": "away"}, d) for d in (None, "away")])
+        passed_through = text.decode_marker(marker, "home", {"@": "away"})
+        return F.array(passed_through, text.decode_marker(marker, "home", {"@": "away"}, "away"))
 
     cases = {None: ["home", "home"], "@": ["away", "away"], "N": ["N", "away"]}
     assert_maps(spark, "string", both_ways, cases)

@@ -4,7 +4,14 @@ from tallyhouse.operators import groups
 from tests.support import assert_rows, frame, physical_plan
 
 SCHEMA = "`id ` int, `the.key` string, value string"
-ROWS = [(3, "p", "B"), (1, "p", None), (2, "p", "A"), (5, None, "C"), (4, None, None), (6, "q", None)]
+ROWS = [
+    (3, "p", "B"),
+    (1, "p", None),
+    (2, "p", "A"),
+    (5, None, "C"),
+    (4, None, None),
+    (6, "q", None),
+]
 
 
 def test_first_and_last_per_key_group_nulls_together(spark):

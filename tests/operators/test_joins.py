@@ -13,7 +13,8 @@ RIGHT = [("a", None), ("c", "6"), (None, "7"), (None, "8")]
 
 @pytest.mark.parametrize("how", ["inner", "left", "right", "full"])
 def test_merge_with_equal_nulls_agrees_with_pandas(spark, any_scale, how):
-    left, right = frame(spark, "k string, v string", LEFT), frame(spark, "r string, v string", RIGHT)
+    left = frame(spark, "k string, v string", LEFT)
+    right = frame(spark, "r string, v string", RIGHT)
     merged = joins.merge(left, right, ["k"], how, right_on=["r"], null_equal=True, indicator="m")
     expected = pd.DataFrame(LEFT, columns=["k", "v"]).merge(
         pd.DataFrame(RIGHT, columns=["k", "v"]), how.replace("full", "outer"), "k", indicator="m"
@@ -23,7 +24,8 @@ def test_merge_with_equal_nulls_agrees_with_pandas(spark, any_scale, how):
 
 
 def test_null_keys_match_nothing_by_default(spark):
-    left, right = frame(spark, "k string, v string", LEFT), frame(spark, "k string, w string", RIGHT)
+    left = frame(spark, "k string, v string", LEFT)
+    right = frame(spark, "k string, w string", RIGHT)
     merged = joins.merge(left, right, ["k"], "full", indicator="m").where("k IS NULL")
     assert bag(merged, "m") == {("left_only",): 1, ("right_only",): 2}
 

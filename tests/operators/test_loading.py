@@ -5,7 +5,8 @@ from tests.support import assert_rows, frame
 
 
 def test_the_first_failed_check_is_the_reason(spark, any_scale):
-    rows = frame(spark, "qty int, id int, price int", [(1, 1, 5), (None, 9, 9), (1, 1, 6), (1, None, 5)])
+    sales = [(1, 1, 5), (None, 9, 9), (1, 1, 6), (1, None, 5)]
+    rows = frame(spark, "qty int, id int, price int", sales)
     listed = frame(spark, "id int, price int", [(1, 5), (1, 5), (2, 6), (None, 5)])
     checked = validate_against(rows, {"quantity": F.col("qty") > 0, "product": listed})
     assert_rows(

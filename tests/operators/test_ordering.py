@@ -1,3 +1,4 @@
+from collections import Counter
 from datetime import datetime, timedelta
 
 from hypothesis import example, given
@@ -9,9 +10,18 @@ from tallyhouse.operators import ordering
 from tests.support import bag, frame, largest_partition_share, rows_of
 
 keys = st.sampled_from(["hot", "hot", "hot", "cold", None])
+amounts = st.none() | st.integers(-9, 9)
 times = st.none() | st.integers(0, 6).map(lambda n: datetime(2020, 12, 1) + timedelta(days=15 * n))
 
 
+def test_sort_rows_spreads_rows_that_tie(spark, at_scale):
+    key = F.when(F.col("id") % 3 == 0, F.col("id")).otherwise(1500).alias("key")
+    rows = spark.range(3000, numPartitions=40).select(key)
+    ordered = ordering.sort_rows(rows, ["key"]).withColumn("task", F.spark_partition_id()).collect()
+    assert [row.key for row in ordered] == sorted(row.key for row in rows.collect())
+    assert max(Counter(row.task for row in ordered).values()) < 900
+
+
 def test_number_rows_is_dense_and_sorted_across_partitions(spark, any_scale):
     shuffled = spark.range(500).select((F.col("id") * 7 % 500).alias("n")).repartition(5)
     numbered = ordering.number_rows(shuffled, [F.desc("n")])
@@ -27,7 +37,7 @@ def test_number_within_spreads_a_hot_key_and_equals_a_window(spark, at_scale):
     assert largest_partition_share(numbered.where("row_no > 0")) < 0.5
 
 
-@given(rows=st.lists(st.tuples(keys, times, st.none() | st.integers(-9, 9)), min_size=20, max_size=40))
+@given(rows=st.lists(st.tuples(keys, times, amounts), min_size=20, max_size=40))
 @example(rows=[])
 def test_running_total_equals_a_range_window(spark, at_scale, rows):
     df = frame(spark, "key string, at timestamp_ntz, n int", rows)

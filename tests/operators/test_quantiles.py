@@ -40,7 +40,8 @@ def test_an_infinite_value_does_not_spoil_other_quantiles(spark):
 
 
 def test_a_value_on_a_cut_takes_the_lower_tier(spark):
-    tiers = quantiles.quantile_tiers(numbers(spark, [1.0, 2.0, 3.0, 4.0, 5.0]), "x.y", "abcd", "tier")
+    rows = numbers(spark, [1.0, 2.0, 3.0, 4.0, 5.0])
+    tiers = quantiles.quantile_tiers(rows, "x.y", "abcd", "tier")
     assert [tier for _, tier in sorted(rows_of(tiers))] == list("aabcd")
 
 

@@ -22,7 +22,8 @@ def test_an_absent_combination_is_null_and_skipped_by_the_total(results):
 
 
 def test_pivot_names_columns_by_aggregate_and_label(results):
-    table = reshape.pivot(results, ["team"], "W/L", LABELS, {"n": F.count("*"), "max": F.max("runs")})
+    aggregates = {"n": F.count("*"), "max": F.max("runs")}
+    table = reshape.pivot(results, ["team"], "W/L", LABELS, aggregates)
     assert table.columns == ["team", "n_wins", "n_losses", "max_wins", "max_losses"]
     assert_rows(table.dropna(subset="team"), [("a", 2, 1, 3, None)])
 
@@ -41,15 +42,16 @@ def test_names_that_collide_once_normalized_are_refused(spark):
 
 def test_promote_header_uses_and_removes_the_first_row(spark):
     rows = [(7, "x", "y", "z"), (4, "Opp", None, "Opp")]
-    promoted = reshape.promote_header(frame(spark, "n int, a string, b string, c string", rows), "n")
+    table = frame(spark, "n int, a string, b string, c string", rows)
+    promoted = reshape.promote_header(table, "n")
     assert promoted.columns == ["n", "Opp", "Unnamed: 1", "Opp.1"]
     assert_rows(promoted, rows[:1])
 
 
 def test_infer_types_looks_at_every_value(spark):
     schema = ", ".join(f"{name} string" for name in ("whole", "real", "crowd", "blank", "zip"))
-    rows = frame(spark, schema, [("-1", "1", "1", None, "02134"), (None, "2.5", "1,000", None, "1")])
-    typed = reshape.infer_types(rows, keep_text=["zip"])
+    rows = [("-1", "1", "1", None, "02134"), (None, "2.5", "1,000", None, "1")]
+    typed = reshape.infer_types(frame(spark, schema, rows), keep_text=["zip"])
     assert [kind for _, kind in typed.dtypes] == ["bigint", "double", "string", "string", "string"]
 
 

@@ -36,4 +36,5 @@ def test_an_unbeaten_side_has_a_rate_unless_absent_outcomes_are_null(spark):
     aggregates = outcome_counts(sides, F.col("result") == "W", F.col("result") == "L")
     counts = games.agg(*[count.alias(name) for name, count in aggregates.items()])
     assert_rows(with_rate_gap(counts, "h", "a"), [(2, 0, 1, 1, 1.0, 0.5, 0.5)])
-    assert_rows(with_rate_gap(counts, "h", "a", absent_as_null=True), [(2, 0, 1, 1, None, 0.5, None)])
+    strict = with_rate_gap(counts, "h", "a", absent_as_null=True)
+    assert_rows(strict, [(2, 0, 1, 1, None, 0.5, None)])

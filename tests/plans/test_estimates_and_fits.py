@@ -53,7 +53,8 @@ def check_settled(points, centroids):
     nearest, costs = distances.argmin(axis=1), distances.min(axis=1)
     assert len(set(nearest)) == min(len(centroids), len(np.unique(points, axis=0)))
     groups = [points[nearest == cluster] for cluster in set(nearest)]
-    assert sum(np.square(group - group.mean(axis=0)).sum() for group in groups) >= 0.998 * costs.sum()
+    cost_after_moving = sum(np.square(group - group.mean(axis=0)).sum() for group in groups)
+    assert cost_after_moving >= 0.998 * costs.sum()
     return nearest, costs
 
 
@@ -75,7 +76,8 @@ def cost_of_class_means(points, classes):
 def test_every_hit_gets_its_nearest_centroid(fitted, hits):
     result = fitted[clustering.kmeans_fit_and_assign].sort_values("record_id")
     points = hits[list(FEATURES)].to_numpy()
-    nearest, costs = check_settled(points, result.groupby("cluster_id")[CENTROID].first().to_numpy())
+    centroids = result.groupby("cluster_id")[CENTROID].first().to_numpy()
+    nearest, costs = check_settled(points, centroids)
     assert result.record_id.tolist() == hits.record_id.tolist()
     assert result.cluster_id.tolist() == nearest.tolist()
     np.testing.assert_allclose(result.squared_distance, costs, atol=1e-9)
@@ -109,7 +111,8 @@ def test_clusters_are_named_for_the_best_agreement(fitted, hits, scaling):
     points = hits[list(FEATURES)].to_numpy()
     centroids = rows.groupby("predicted")[CENTROID].first().to_numpy()
     if scaling == "standardized":
-        points, centroids = ((x - points.mean(axis=0)) / points.std(axis=0) for x in (points, centroids))
+        mean, deviation = points.mean(axis=0), points.std(axis=0)
+        points, centroids = (points - mean) / deviation, (centroids - mean) / deviation
     nearest, costs = check_settled(points, centroids)
     assert costs.sum() <= 1.1 * cost_of_class_means(points, hits.hit_class)
 
@@ -123,7 +126,8 @@ def test_clusters_are_named_for_the_best_agreement(fitted, hits, scaling):
 
 @pytest.mark.parametrize("job", FITS)
 def test_fits_cope_without_points(spark, empty_dir, job):
-    assert job(spark, empty_dir).count() == (18 if job is clustering.kmeans_raw_vs_standardized else 0)
+    is_matrix = job is clustering.kmeans_raw_vs_standardized
+    assert job(spark, empty_dir).count() == (18 if is_matrix else 0)
 
 
 def test_monthly_estimates_are_within_five_percent(spark, folder):
@@ -135,8 +139,9 @@ def test_monthly_estimates_are_within_five_percent(spark, folder):
 
 
 def test_sketched_quartiles_are_within_one_percent_of_their_rank(spark, folder):
-    table = pd.read_parquet(f"{folder}/unit_emissions.parquet").fillna({"primary_fuel_type": "none"})
-    groups = table.melt("primary_fuel_type", MEASURES).dropna().groupby(["primary_fuel_type", "variable"])
+    table = pd.read_parquet(f"{folder}/unit_emissions.parquet")
+    table["fuel"] = table.primary_fuel_type.fillna("none")
+    groups = table.melt("fuel", MEASURES).dropna().groupby(["fuel", "variable"])
     summaries = approx_emissions_quartiles(spark, folder).fillna("none").collect()
     assert len(summaries) == len(groups)
     for fuel, name, count, least, *quartiles, greatest in summaries:

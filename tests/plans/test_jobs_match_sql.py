@@ -57,8 +57,11 @@ ORDERS = {
 @pytest.fixture(scope="module", params=["sample", "awkward_at_scale", "empty"])
 def finished(spark, awkward_dir, empty_dir, request):
     """An input folder and every job's outcome on it. Jobs run side by side to save time."""
-    folder = {"sample": SAMPLE_DIR, "awkward_at_scale": awkward_dir, "empty": empty_dir}[request.param]
-    settings = AT_SCALE if request.param == "awkward_at_scale" else {}
+    folder, settings = {
+        "sample": (SAMPLE_DIR, {}),
+        "awkward_at_scale": (awkward_dir, AT_SCALE),
+        "empty": (empty_dir, {}),
+    }[request.param]
 
     def run(job):
         return job(spark, folder).toArrow()

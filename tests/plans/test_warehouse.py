@@ -61,7 +61,7 @@ def test_rejected_rows_still_feed_the_tables_before_their_failed_check(loaded):
 def test_the_first_row_decides_ids_prices_and_quantities(loaded):
     names = ["Bea", "Al", "al", "Zoë", "Dee"]
     assert_rows(loaded.table("customer").select("cust_id", "first_name"), enumerate(names, 1))
-    assert_rows(loaded.table("product").select("prod_id", "unit_price"), [(1, 100), (2, 1999), (3, 300)])
+    assert_rows(loaded.table("product").drop("prod_desc"), [(1, 100), (2, 1999), (3, 300)])
     first_two = loaded.table("invoice_line").where("invoice_id <= 2").drop("year", "month")
     assert_rows(first_two, [(1, 2, 1), (1, 1, 1), (2, 3, 2)])
 
@@ -94,6 +94,7 @@ def test_deliveries_in_order_and_a_replay_equal_one_load(
     for delivery in (rows.where(early), rows.where(f"NOT {early}"), rows):
         loader.load(delivery)
     assert contents(loader.warehouse) == contents(loaded)
+    assert loader.warehouse.table_set.snapshot().version == 2
 
 
 def test_a_later_load_keeps_stored_customers_and_zips(spark, awkward_dir, masters, tmp_path):
@@ -169,5 +170,6 @@ def test_command_line_from_files_to_report(spark, tmp_path, capsys):
     assert Warehouse(spark, warehouse).table_set.snapshot().version == 1
     main(["report", "monthly_sales_summary", warehouse, "--parquet", result])
     assert rows_of(spark.read.parquet(result)) == [(2020, 1, 19, 2, 2, 1.0, 9.5, 9.5)]
-    main(["sql", "SELECT first_name FROM customer WHERE cust_id = :id", warehouse, "--param", "id=2"])
+    by_id = "SELECT first_name FROM customer WHERE cust_id = :id"
+    main(["sql", by_id, warehouse, "--param", "id=2"])
     assert "|Bea " in capsys.readouterr().out

@@ -12,14 +12,16 @@ from tallyhouse.plans.epidemic import jobs as epidemic
 from tallyhouse.plans.home_runs import jobs as home_runs
 from tallyhouse.plans.payroll import jobs as payroll
 from tallyhouse.plans.property_sales import jobs as property_sales
+from tallyhouse.plans.property_sales.cleaning import SALES_SCHEMA, clean
 from tallyhouse.plans.schedules import jobs as schedules
 from tallyhouse.plans.store import jobs as store
 from tallyhouse.sources.csv_files import read_csv
-from tests.support import SAMPLE_DIR, assert_rows, bag, configured, physical_plan, rows_of
+from tests.support import SAMPLE_DIR, assert_rows, bag, configured, frame, physical_plan, rows_of
 
 
 def test_sales_are_truncated_toward_zero_and_recency_goes_by_id(spark, awkward_dir):
-    assert rows_of(store.lowest_month_per_year(spark, awkward_dir)) == [(2023, 11, -13), (2024, 1, 21)]
+    lowest = store.lowest_month_per_year(spark, awkward_dir)
+    assert rows_of(lowest) == [(2023, 11, -13), (2024, 1, 21)]
     latest = store.latest_invoice_totals(spark, awkward_dir).where("first_name = 'Al'")
     assert rows_of(latest, "invoice_id", "total_sales") == [(15, 1.0)]
 
@@ -43,6 +45,18 @@ def test_cleaning_twice_leaves_one_cleaned_table(spark, awkward_dir, tmp_path):
     assert_rows(first_two, [(1, "p1", 10.0, "d1", "Yes", date(2021, 1, 1), *addresses)])
 
 
+def test_cleaning_can_ignore_case_and_trim(spark):
+    rows = [
+        {"unique_id": 1, "parcel_id": "p1 ", "sold_as_vacant": "y"},
+        {"unique_id": 2, "parcel_id": "P1", "property_address": "1 Elm, Avon"},
+        {"unique_id": 3, "parcel_id": "p1", "property_address": "1 ELM, AVON"},
+    ]
+    sales = frame(spark, SALES_SCHEMA, rows)
+    shown = ["parcel_id", "sold_as_vacant", "property_city"]
+    assert clean(sales).count() == 3
+    assert rows_of(clean(sales, ignore_case=True, trim=True), *shown) == [("p1 ", "Yes", "Avon")]
+
+
 def test_exported_files_are_in_sort_order(spark, at_scale, awkward_dir, tmp_path):
     property_sales.property_sorted_export(spark, awkward_dir, str(tmp_path / "export"))
     files = sorted(tmp_path.glob("export/*.csv"))
@@ -67,9 +81,9 @@ def test_walk_off_wins_count_at_home_and_walk_off_losses_nowhere(spark, awkward_
 
 
 def test_a_repeated_crowd_row_repeats_the_game(spark, awkward_dir, tmp_path):
-    games = schedules.attach_weekly_attendance(spark, awkward_dir, str(tmp_path)).where("url = 'u7'")
+    games = schedules.attach_weekly_attendance(spark, awkward_dir, str(tmp_path))
     expected = [(1, 61250), (1, 5), (2, 0), (2, None), (3, None), (3, None)]
-    assert_rows(games.select("week", "attendance"), expected)
+    assert_rows(games.where("url = 'u7'").select("week", "attendance"), expected)
     assert ("61,250",) in rows_of(read_csv(spark, str(tmp_path / "attendance")), "Week 1")
 
 
@@ -120,7 +134,7 @@ def test_counties_do_not_multiply_a_states_points(spark, awkward_dir, tmp_path):
 @pytest.mark.parametrize(
     ("name", "pushed_down", "not_read"),
     [
-        ("regional_fuel_snapshot", ["EqualTo(op_month,8)", "LessThanOrEqual(longitude"], "so2_mass"),
+        ("regional_fuel_snapshot", ["EqualTo(op_month,8)", "LessThanOrEqual(longitude"], "so2"),
         ("contact_summary", ["Not(EqualTo(apex,0.0))"], "video_url"),
         ("melt_weekly_attendance", ["EqualTo(page_kind,attendance)"], "league"),
         ("peak_deaths_by_continent", ["IsNotNull(continent)"], "location_name"),

@@ -15,10 +15,10 @@ def test_line_numbers_hold_when_files_are_split_and_packed(spark, any_scale, tmp
     sizes = {"big.csv": 700, "odd name+[1]%.csv": 3, "small.csv": 40}
     for name, size in sizes.items():
         (tmp_path / name).write_text("a,b\n" + "".join(f"{name},{n}\n" for n in range(1, size + 1)))
-    small_splits = {"spark.sql.files.maxPartitionBytes": "999", "spark.sql.files.openCostInBytes": "1"}
-    with configured(spark, small_splits):
+    splits = {"spark.sql.files.maxPartitionBytes": "999", "spark.sql.files.openCostInBytes": "1"}
+    with configured(spark, splits):
         rows = deliver(spark, tmp_path).rows
-    expected = [(name, n, name, n, None) for name, size in sizes.items() for n in range(1, size + 1)]
+    expected = [(name, n, name, n, None) for name in sizes for n in range(1, sizes[name] + 1)]
     assert_rows(rows, expected)
 
 

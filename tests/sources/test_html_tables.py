@@ -64,7 +64,7 @@ DECOY = table_page(["no"], [["no"]])
 TRICKY_PAGES = [
     None,
     "",
-    "<table id=games><thead><tr><th>only a header</th></tr></thead><tbody><tr></tr></tbody></table>",
+    "<table id=games><thead><tr><th>only this</th></tr></thead><tbody><tr></tr></tbody></table>",
     f"<!-- {DECOY} --><script>'{DECOY}'</script>" + table_page(["a"], [["1 < 2", "a<!-- b -->c"]]),
     table_page(["x"], [["x"]], "games_playoffs") + table_page(["y"], [["y"]], "GAMES") + DECOY,
     DECOY.replace(" id=", " data-id=") + DECOY.replace(' id="games"', " title=' id=\"games\"'"),
@@ -74,7 +74,7 @@ TRICKY_PAGES = [
        <TD colspan="0"> z </TD><TD colspan="x" data-colspan="4">&lt;b&gt;</TD></TR></TBODY>
        <tbody><tr></tr><tr><td colspan="2"><track>two<br/>lines</td></tr></tbody>
        <tfoot><tr><td>foot</td></tr></tfoot></TABLE>""",
-    "<table id='games'><tbody><tr><td>" + "long <b>text</b> " * 20_000 + "</td></tr></tbody></table>",
+    f"<table id='games'><tbody><tr><td>{'long <b>text</b> ' * 20_000}</td></tr></tbody></table>",
     table_page(["n"], [[str(n), "&amp;amp;"] for n in range(5000)]),
 ]
 
@@ -86,7 +86,9 @@ def parsed(spark, pages, table_id="games"):
 
 def test_tricky_pages_agree_with_pythons_parser(spark):
     cells = html_tables.table_cells(parsed(spark, TRICKY_PAGES))
-    expected = [c for url, page in enumerate(TRICKY_PAGES) for c in expected_cells(url, page, "games")]
+    expected = []
+    for url, page in enumerate(TRICKY_PAGES):
+        expected += expected_cells(url, page, "games")
     assert_rows(cells.select("url", "row_no", "col_no", "header", "cell", "failed"), expected)
 
 
@@ -115,7 +117,8 @@ def test_entities_are_decoded_as_a_browser_does(spark):
 def test_data_rows_are_numbered_without_the_header_rows(spark):
     tables = parsed(spark, [table_page(["a", "b"], [["a"], ["x", "1"]])])
     assert_rows(html_tables.data_rows(tables).select("row_no", "cells"), [(1, ["x", "1"])])
-    assert_rows(html_tables.table_rows(tables).select("row_no", "has_data"), [(1, False), (2, True)])
+    all_rows = html_tables.table_rows(tables)
+    assert_rows(all_rows.select("row_no", "has_data"), [(1, False), (2, True)])
 
 
 def test_stacking_loses_no_cell(spark):

@@ -36,10 +36,12 @@ def test_resent_lines_count_once_and_late_lines_in_their_month(spark, awkward_di
 
 
 @pytest.mark.parametrize("committed", [False, True], ids=["before_commit", "after_commit"])
-def test_a_batch_interrupted_at_its_commit_counts_once(spark, inbox, tmp_path, monkeypatch, committed):
-    days = [("A", MONDAY, "X"), ("A", MONDAY, "X"), ("A", TUESDAY, "X"), ("B", MONDAY, "X")]
+def test_a_batch_interrupted_at_its_commit_counts_once(
+    spark, inbox, tmp_path, monkeypatch, committed
+):
+    days = [*[("A", MONDAY, "X")] * 2, ("A", TUESDAY, "X"), ("B", MONDAY, "X"), ("All", MONDAY)]
     fields = ("location_name", "report_date", "continent")
-    deaths = frame(spark, DEATHS_SCHEMA, [dict(zip(fields, day)) for day in [*days, ("All", MONDAY)]])
+    deaths = frame(spark, DEATHS_SCHEMA, [dict(zip(fields, day)) for day in days])
     totals = VaccinationTotals(deaths, str(tmp_path / "totals"))
     reports = stream_parquet(spark, str(inbox), VACCINATIONS_SCHEMA, files_per_batch=1)
     write_input(inbox, "first", VACCINATIONS_SCHEMA, [("A", TUESDAY, "7"), ("B", MONDAY, "n/a")])

@@ -97,7 +97,8 @@ def run_duckdb(sql: str, data_dir: str | Path) -> pa.Table:
         for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
             # Parquet statistics leave out NaN; by default DuckDB concludes that there is none.
-            connection.sql(f"FROM read_parquet('{files}', can_have_nan=true)").create_view(path.stem)
+            table = connection.sql(f"FROM read_parquet('{files}', can_have_nan=true)")
+            table.create_view(path.stem)
         return pa.table(connection.sql(sql))
 
 
