@@ -114,7 +114,7 @@ def refine(
     """
     results: dict[int, Clustering] = {}
     moving = dict(enumerate(starts))
-    for _ in range(max_iterations + 1):
+    for iteration in range(max_iterations + 1):
         if not moving:
             break
         tallies = _tally(points, list(moving.values()))
@@ -129,7 +129,7 @@ def refine(
                 continue
             if reseed_with is not None and not used.all():
                 short[model] = np.delete(means, np.argmin(used), axis=0)
-            elif saving > tolerance * costs.sum():
+            elif iteration == 0 or saving > tolerance * costs.sum():
                 moving[model] = means
         if short:
             moving.update(zip(short, _add_distant_point(points, list(short.values()), reseed_with)))

@@ -84,9 +84,20 @@ def running_total(
     """Add each key's sum of ``amount`` up to and including each row's time.
 
     Rows with the same time share a total. Nulls are skipped, and the total is null until the
-    first amount. Amounts are first summed per time; one window then runs within a month and a
-    second over the months, so neither sees all rows of a key. Nothing is checkpointed, which
-    makes the result fit to be kept as a view.
+    first amount.
+    """
+    totals = totals_to_date(df, keys, time, amount, name)
+    return lookup(df, totals, [*keys, time], null_equal=True)
+
+
+def totals_to_date(
+    df: DataFrame, keys: Sequence[str], time: str, amount: Column, name: str
+) -> DataFrame:
+    """The values of :func:`running_total`, in one row per key and time.
+
+    Amounts are first summed per time. One window then runs over the months and a second within
+    each month, so neither sees all rows of a key. Nothing is checkpointed, which makes the result
+    fit to be kept as a view.
     """
     steps = (
         df.groupBy(*columns([*keys, time]))
@@ -100,14 +111,14 @@ def running_total(
         .agg(F.sum("_step").alias("_step"))
         .withColumns({"_step": F.sum("_step").over(earlier_months), "_opening": F.lit(True)})
     )
+    # An opening balance has no time, so it sorts ahead of its month's steps.
     within_month = Window.partitionBy(*columns(keys), "_month").orderBy(column(time))
-    totals = (
+    return (
         steps.unionByName(opening_balances, allowMissingColumns=True)
         .withColumn(name, F.sum("_step").over(within_month))
         .where(F.col("_opening").isNull())
         .select(*columns([*keys, time, name]))
     )
-    return lookup(df, totals, [*keys, time], null_equal=True)
 
 
 def top_ranked(df: DataFrame, order_by: Sequence[Column], k: int, name: str) -> DataFrame:

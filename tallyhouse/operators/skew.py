@@ -41,10 +41,13 @@ def fits_broadcast(df: DataFrame) -> bool:
 def row_salt(df: DataFrame) -> Column:
     """A number that tells apart even identical rows, as long as they lie in different partitions.
 
-    Unlike a random number it does not depend on row order, so a retried task repeats it.
+    Unlike a random number it does not depend on row order, so a retried task repeats it. For the
+    same reason it ignores floating-point and nested columns, which an aggregate may compute a
+    little differently each time.
     """
-    hashable = [name for name, data_type in df.dtypes if "map<" not in data_type]
-    return F.hash(F.spark_partition_id(), *columns(hashable))
+    unstable = ("float", "double", "array", "map", "struct")
+    stable = [name for name, data_type in df.dtypes if not data_type.startswith(unstable)]
+    return F.hash(F.spark_partition_id(), *columns(stable))
 
 
 def balanced_join(
@@ -89,19 +92,22 @@ def lookup(
     *,
     null_equal: bool = False,
     no_larger_than: DataFrame | None = None,
+    keys_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join rows whose keys may be hot to a table that has one row per key.
 
     The table is broadcast if it fits the threshold; otherwise hot keys are salted. Spark
     overestimates the size of an aggregate, so a caller that knows a frame which bounds the table
-    may pass it as ``no_larger_than`` to have that frame's size checked instead.
+    may pass it as ``no_larger_than`` to have that frame's size checked instead. Where ``rows`` is
+    costly to compute, hot keys can be looked for in the cheaper ``keys_like``.
     """
     if how not in _JOIN_TYPES:
         raise ValueError(f"how must be one of {', '.join(_JOIN_TYPES)}, not {how}")
     rows, table = _with_common_key_types(rows, table, on)
     if fits_broadcast(table if no_larger_than is None else no_larger_than):
         return _join(rows, F.broadcast(table), on, how, null_equal)
-    return _sliced_join(rows, table, on, how, null_equal, _hot_buckets(rows, on), {})
+    hot = _hot_buckets(rows if keys_like is None else keys_like, on)
+    return _sliced_join(rows, table, on, how, null_equal, hot, {})
 
 
 def _with_common_key_types(

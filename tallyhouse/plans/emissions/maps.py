@@ -17,6 +17,7 @@ from tallyhouse.operators.groups import attach_group_count
 from tallyhouse.operators.joins import merge
 from tallyhouse.operators.reshape import nans_to_null, pivot
 from tallyhouse.operators.skew import lookup
+from tallyhouse.sources.folders import checkpoint
 from tallyhouse.sources.tables import write_table
 
 logger = logging.getLogger(__name__)
@@ -56,7 +57,7 @@ def units_per_state(
     """One month's points, each with its state's number of points; null for uncounted states."""
     points = _locate_months(emissions, facilities, [month]).select(*_UNIT, "state_id", *COORDINATES)
     counted = ~F.col("state_id").isin(*uncounted_states)
-    return attach_group_count(points, ["state_id"], "state_count", where=counted)
+    return attach_group_count(checkpoint(points), ["state_id"], "state_count", where=counted)
 
 
 def regional_fuel_snapshot(
@@ -89,12 +90,12 @@ def facility_fuel_counts(
     emissions, facilities = (
         lookup(rows, states, ["state_id"], "left_semi") for rows in (emissions, facilities)
     )
+    shown = ["month_start", *_UNIT, "primary_fuel_type", *COORDINATES]
+    points = _locate_months(emissions, facilities, months).select(*shown, "gross_load_mwh")
     group = ["month_start", "facility_id", "primary_fuel_type"]
-    counted = attach_group_count(_locate_months(emissions, facilities, months), group, "fuel_count")
+    counted = attach_group_count(checkpoint(points), group, "fuel_count")
     load = (F.col("gross_load_mwh") / 1000).alias("load_scaled")
-    return counted.select(
-        "month_start", *_UNIT, "primary_fuel_type", *COORDINATES, "fuel_count", load
-    )
+    return counted.select(*shown, "fuel_count", load)
 
 
 def fuel_mix_shift(emissions: DataFrame, earlier: Month, later: Month) -> DataFrame:

@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import percent, wide_sum
-from tallyhouse.operators.ordering import running_total
-from tallyhouse.operators.skew import balanced_join
+from tallyhouse.operators.distributions import value_counts
+from tallyhouse.operators.ordering import totals_to_date
+from tallyhouse.operators.reshape import union_all
+from tallyhouse.operators.skew import balanced_join, lookup
 from tallyhouse.plans.epidemic.panel import REPORT, countries, parse_counts
 from tallyhouse.sources.folders import checkpoint
 from tallyhouse.sources.table_set import Table, TableSet, Transaction
@@ -60,33 +62,35 @@ class VaccinationTotals:
         return stored.select("location_name", "reports", "last_date", doses)
 
     def _apply(self, batch: DataFrame, transaction: Transaction) -> None:
-        # Both sides are reduced to one row per day first, so repeats multiply as numbers, not rows.
-        doses = checkpoint(
-            parse_counts(batch)
-            .groupBy(*REPORT)
-            .agg(F.count("*").alias("reports"), wide_sum(F.col("new_vaccinations")).alias("doses"))
-        )
-        first, last = (doses.agg(end("report_date")).scalar() for end in (F.min, F.max))
+        daily = checkpoint(_daily_doses(batch))
+        first, last = (daily.agg(end("report_date")).scalar() for end in (F.min, F.max))
         spanned = self._country_days.where(F.col("report_date").between(first, last))
-        days = spanned.groupBy(*REPORT).agg(F.count("*").alias("repeats"))
-        increments = (
-            doses.join(days, REPORT)
-            .groupBy("location_name")
-            .agg(
-                F.sum(F.col("reports") * F.col("repeats")).alias("reports"),
-                F.max("report_date").alias("last_date"),
-                F.sum(F.col("doses") * F.col("repeats")).alias("doses"),
-            )
-        )
+        increments = _paired_days(spanned, daily).withColumnRenamed("report_date", "last_date")
         combine = {"reports": F.sum, "last_date": F.max, "doses": F.sum}
         upsert_totals(transaction, "total", increments, combine)
 
 
+def _daily_doses(vaccinations: DataFrame) -> DataFrame:
+    doses = wide_sum(F.col("new_vaccinations")).alias("doses")
+    return parse_counts(vaccinations).groupBy(*REPORT).agg(F.count("*").alias("reports"), doses)
+
+
+def _paired_days(deaths: DataFrame, daily_doses: DataFrame) -> DataFrame:
+    """Each day's ``reports`` and ``doses`` over its pairs. Repeats multiply numbers, not rows."""
+    paired = daily_doses.join(value_counts(deaths, REPORT, "repeats"), REPORT)
+    figures = [(F.col(name) * F.col("repeats")).alias(name) for name in ("reports", "doses")]
+    return paired.select(*REPORT, *figures)
+
+
 def _progress(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
-    days = deaths.select("continent", *REPORT, "population")
-    pairs = balanced_join(days, parse_counts(vaccinations), REPORT)
-    doses = F.col("new_vaccinations").cast("decimal(38,0)")
-    return running_total(pairs, ["location_name"], "report_date", doses, "rolling_vaccinations")
+    days = _paired_days(deaths, _daily_doses(vaccinations))
+    totals = totals_to_date(
+        days, ["location_name"], "report_date", F.col("doses"), "rolling_vaccinations"
+    )
+    reports = deaths.select("continent", *REPORT, "population")
+    pairs = balanced_join(reports, parse_counts(vaccinations), REPORT)
+    both_sides = union_all([reports, vaccinations])
+    return lookup(pairs, totals, REPORT, no_larger_than=vaccinations, keys_like=both_sides)
 
 
 def _with_percent(progress: DataFrame) -> DataFrame:

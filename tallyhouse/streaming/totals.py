@@ -14,7 +14,7 @@ def upsert_totals(
     increments: DataFrame,
     combine: Mapping[str, Callable[[str], Column]],
 ) -> None:
-    """Fold a batch's per-key ``increments`` into the stored table ``name``.
+    """Fold a batch's ``increments``, any number per key, into the stored table ``name``.
 
     ``combine`` gives the aggregate that merges the old and new value of each column, such as
     ``F.sum`` or ``F.max``. Keys that the batch does not touch are not written again.

@@ -50,6 +50,11 @@ def test_refine_counts_iterations_and_leaves_an_unused_centroid(spark):
     assert (once.sizes.tolist(), once.costs.tolist()) == ([2, 1, 1], [5.0, 0.0, 9.0])
 
 
+def test_a_start_that_is_nearly_right_still_moves_to_the_mean(spark):
+    (fitted,) = kmeans.refine(points_of(spark, [[-100.0], [3.0], [100.0]]), [np.array([[3.0]])])
+    assert fitted.centroids.tolist() == [[1.0]]
+
+
 def test_scaling_uses_the_population_deviation_and_zeroes_a_constant(spark):
     points = points_of(spark, [[0.0, 0.1], [2.0, 0.1]] * 3)
     scaling = vectors.Scaling.fit(points)
