@@ -30,6 +30,7 @@ WAREHOUSE_REPORTS = {
         reports.top_customer_basket,
         reports.never_purchased_pairs,
         reports.latest_invoice_totals,
+        reports.sales_by_state,
         reports.weakest_state_gaps,
     )
 }
@@ -46,13 +47,26 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def required_parameters(job: Callable[..., DataFrame]) -> list[str]:
+    """What a job needs to be told besides the session and the data folder."""
+    parameters = list(inspect.signature(job).parameters.values())[2:]
+    return [parameter.name for parameter in parameters if parameter.default is parameter.empty]
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. The exit code is 1 if a load had to leave unreadable files behind."""
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
     if args.command == "jobs":
         for name, job in find_jobs().items():
-            print(f"{name:30} {inspect.getdoc(job).splitlines()[0]}")
+            needs = "".join(f" --param {needed}=..." for needed in required_parameters(job))
+            print(f"{name:30} {inspect.getdoc(job).splitlines()[0]}{needs}")
         return 0
+    if args.command == "run":
+        try:
+            inspect.signature(find_jobs()[args.job]).bind(None, args.data_dir, **dict(args.param))
+        except TypeError as mismatch:
+            parser.error(f"{args.job}: {mismatch}")
 
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO)

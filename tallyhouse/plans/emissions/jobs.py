@@ -7,7 +7,7 @@ from tallyhouse.functions.geo import Box
 from tallyhouse.operators.quality import audit_join, profile_columns
 from tallyhouse.operators.quantiles import describe_approximately, describe_numeric
 from tallyhouse.operators.reshape import union_tagged
-from tallyhouse.plans.emissions import audits, maps
+from tallyhouse.plans.emissions import audits, maps, records
 from tallyhouse.plans.emissions.records import MEASURES, read_emissions, read_facilities
 from tallyhouse.sources.folders import new_folder
 
@@ -18,6 +18,12 @@ FIRST_AUGUST, LAST_AUGUST = Month(2000, 8), Month(2022, 8)
 OUTLYING_STATES = ("AK", "HI")
 MID_ATLANTIC_STATES = ("PA", "DE", "MD", "VA", "WV", "NJ", "NY")
 MID_ATLANTIC_VIEWPORT = Box(west=-85, east=-65, south=30, north=50)
+VIRGINIA_FIPS = 51
+
+
+def import_emissions_files(spark: SparkSession, data_dir: str, *, files: str) -> DataFrame:
+    """Import published emissions CSV files, given by a path or pattern within the data folder."""
+    return records.import_emissions(spark, f"{data_dir}/{files}")
 
 
 def locate_emissions(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -48,6 +54,14 @@ def regional_fuel_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def state_fuel_counts(
+    spark: SparkSession, data_dir: str, *, counties_csv: str, state_fips: int = VIRGINIA_FIPS
+) -> DataFrame:
+    """Give one state's points in August 2000 and 2022, counted per facility and fuel."""
+    counties, months = records.read_counties(spark, counties_csv), [FIRST_AUGUST, LAST_AUGUST]
+    return maps.facility_fuel_counts(*_inputs(spark, data_dir), counties, state_fips, months)
+
+
 def fuel_mix_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how each state's units and load per fuel changed from August 2000 to August 2022."""
     return maps.fuel_mix_shift(read_emissions(spark, data_dir), FIRST_AUGUST, LAST_AUGUST)

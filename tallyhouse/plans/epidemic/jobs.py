@@ -6,12 +6,14 @@ from tallyhouse.operators.ordering import sort_rows
 from tallyhouse.plans.epidemic import metrics, vaccinations
 from tallyhouse.plans.epidemic.panel import (
     REPORT,
+    VACCINATIONS_SCHEMA,
     countries,
     read_deaths,
     read_vaccinations,
     repair_types,
 )
 from tallyhouse.sources.tables import replace_table
+from tallyhouse.streaming.batches import stream_parquet
 
 
 def epidemic_type_repair(
@@ -53,6 +55,15 @@ def global_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.global_totals(read_deaths(spark, data_dir))
 
 
+def update_vaccination_totals(
+    spark: SparkSession, data_dir: str, *, inbox: str, folder: str
+) -> DataFrame:
+    """Stream new Parquet files of dose reports into the stored totals per country."""
+    totals = vaccinations.VaccinationTotals(read_deaths(spark, data_dir), folder)
+    totals.catch_up(stream_parquet(spark, inbox, VACCINATIONS_SCHEMA))
+    return totals.read()
+
+
 def vaccination_progress_view(
     spark: SparkSession, data_dir: str, view: str = "country_vaccination_progress"
 ) -> DataFrame:

@@ -35,6 +35,11 @@ def team_sheet_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.team_sheet_matches(read_sheets(spark, data_dir))
 
 
+def merged_player_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the four sources into one row per salary, row of statistics and team."""
+    return reports.merged_sheets(read_sheets(spark, data_dir))
+
+
 def payroll_by_team(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the teams by pitcher payroll, split by position."""
     return reports.payroll_by_team(read_sheets(spark, data_dir))

@@ -36,6 +36,17 @@ LEAGUE_COLUMNS = {"American": "american", "National": "national"}
 SALARY_UNIT = 100_000
 
 
+def merged_sheets(sheets: Sheets) -> DataFrame:
+    """The rows behind the summaries: every salary row with its statistics, teams and leagues.
+
+    The sheets spell names differently, so the statistics sheet's spelling is kept as well.
+    """
+    suffixes = ("", "_in_statistics")
+    merged = merge(sheets.salary, sheets.performance, ["player_id"], suffixes=suffixes)
+    merged = merge(merged, sheets.team.drop("player_name"), ["player_id"])
+    return lookup(merged, sheets.team_names, ["team_code"])
+
+
 def payroll_by_team(sheets: Sheets) -> DataFrame:
     """Each team's pitcher payroll per position and in total, from the cheapest team up."""
     payrolls = _position_payrolls(_pitchers(sheets))

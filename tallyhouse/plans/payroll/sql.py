@@ -67,6 +67,14 @@ SELECT team.*, team_name, league,
 FROM team_names RIGHT JOIN team ON team_names.team_code = team.team_code
 """
 
+MERGED_PLAYER_SHEETS = f"""
+WITH {_SHEETS}
+SELECT s.*, p.player_name AS player_name_in_statistics, {", ".join(STATISTICS)},
+       team_code, team_name, league
+FROM salary s LEFT JOIN performance p USING (player_id) LEFT JOIN team USING (player_id)
+LEFT JOIN team_names USING (team_code)
+"""
+
 PAYROLL_BY_TEAM = f"WITH {_SHEETS} FROM payrolls ORDER BY total_salary"
 
 PAYROLL_BY_LEAGUE = f"""

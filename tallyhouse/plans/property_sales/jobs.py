@@ -17,6 +17,11 @@ def clean_property_sales(
     return replace_table(cleaning.clean(_sales(spark, data_dir)), table, parent=folder)
 
 
+def clean_property_sales_any_case(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the sales regardless of letter case and trailing spaces, with trimmed address parts."""
+    return cleaning.clean(_sales(spark, data_dir), ignore_case=True, trim=True)
+
+
 def property_address_fills(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the address that cleaning gives each sale that lacks one."""
     return cleaning.address_fills(_sales(spark, data_dir))

@@ -1,39 +1,54 @@
 """The results of the property jobs, stated in DuckDB SQL over the input table."""
 
-_NUMBERED_COPIES = """
-filled AS (
-    SELECT *, coalesce(property_address, CASE WHEN parcel_id IS NOT NULL THEN
-        arg_min(property_address, unique_id) OVER (PARTITION BY parcel_id) END) AS address
-    FROM property_sales
-),
-copies AS (
-    SELECT *, (row_number() OVER same_sale)::INT AS copy_no,
-           min(unique_id) OVER same_sale AS kept_id
-    FROM filled
-    WINDOW same_sale AS (
-        PARTITION BY parcel_id, address, sale_price, sale_date, legal_reference ORDER BY unique_id)
-)
-"""
 
-CLEAN_PROPERTY_SALES = f"""
-WITH {_NUMBERED_COPIES},
-kept AS (
-    SELECT *, string_split_regex(owner_address, '[,.]') AS pieces,
-           CASE WHEN len(pieces) <= 4 THEN pieces END AS owner
-    FROM copies WHERE copy_no = 1
-)
-SELECT unique_id, parcel_id, sale_price, legal_reference,
-       CASE sold_as_vacant WHEN 'Y' THEN 'Yes' WHEN 'N' THEN 'No' ELSE sold_as_vacant END
-           AS sold_as_vacant,
-       sale_date::DATE AS sale_date_converted,
-       string_split(address, ',')[1] AS property_street,
-       CASE WHEN contains(address, ',') THEN address[strpos(address, ',') + 1:] END
-           AS property_city,
-       nullif(owner[-3], '') AS owner_street,
-       nullif(owner[-2], '') AS owner_city,
-       nullif(owner[-1], '') AS owner_state
-FROM kept
-"""
+def _numbered_copies(key: str) -> str:
+    """``key`` is a template for the form in which text is compared."""
+    return f"""
+    filled AS (
+        SELECT *, coalesce(property_address, CASE WHEN parcel_id IS NOT NULL THEN
+            arg_min(property_address, unique_id) OVER (PARTITION BY {key.format("parcel_id")})
+            END) AS address
+        FROM property_sales
+    ),
+    copies AS (
+        SELECT *, (row_number() OVER same_sale)::INT AS copy_no,
+               min(unique_id) OVER same_sale AS kept_id
+        FROM filled
+        WINDOW same_sale AS (
+            PARTITION BY {key.format("parcel_id")}, {key.format("address")}, sale_price, sale_date,
+                         {key.format("legal_reference")}
+            ORDER BY unique_id)
+    )
+    """
+
+
+def _cleaned(key: str, part: str) -> str:
+    """``part`` is a template for the form in which address parts are returned."""
+    return f"""
+    WITH {_numbered_copies(key)},
+    kept AS (
+        SELECT *, string_split_regex(owner_address, '[,.]') AS pieces,
+               CASE WHEN len(pieces) <= 4 THEN [nullif(piece, '') FOR piece IN pieces] END AS owner,
+               string_split(address, ',')[1] AS street,
+               CASE WHEN contains(address, ',') THEN address[strpos(address, ',') + 1:] END AS city
+        FROM copies WHERE copy_no = 1
+    )
+    SELECT unique_id, parcel_id, sale_price, legal_reference,
+           CASE {key.format("sold_as_vacant")} WHEN 'Y' THEN 'Yes' WHEN 'N' THEN 'No'
+                ELSE sold_as_vacant END AS sold_as_vacant,
+           sale_date::DATE AS sale_date_converted,
+           {part.format("street")} AS property_street, {part.format("city")} AS property_city,
+           {part.format("owner[-3]")} AS owner_street, {part.format("owner[-2]")} AS owner_city,
+           {part.format("owner[-1]")} AS owner_state
+    FROM kept
+    """
+
+
+_NUMBERED_COPIES = _numbered_copies(key="{}")
+
+CLEAN_PROPERTY_SALES = _cleaned(key="{}", part="{}")
+
+CLEAN_PROPERTY_SALES_ANY_CASE = _cleaned(key="upper(rtrim({}, ' '))", part="trim({}, ' ')")
 
 PROPERTY_ADDRESS_FILLS = f"""
 WITH {_NUMBERED_COPIES}

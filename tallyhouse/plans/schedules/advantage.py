@@ -44,6 +44,16 @@ def team_records(games: DataFrame) -> DataFrame:
     return with_rate_gap(records, "home", "away")
 
 
+def home_advantage(games: DataFrame, absent_as_null: bool = False) -> DataFrame:
+    """Each team's win rate at home and away and the gap between them, largest gap first.
+
+    With ``absent_as_null``, a team that never won or never lost on a side has no rate there.
+    """
+    records = with_rate_gap(team_records(games), "home", "away", absent_as_null)
+    figures = records.select("sport", "season", "team_code", *_RATES)
+    return figures.orderBy("sport", "season", F.desc_nulls_last("rate_gap"), "team_code")
+
+
 def advantage_vs_fill(games: DataFrame, teams: DataFrame) -> DataFrame:
     """Each team's home advantage beside the mean percent of its seats that were filled."""
     figures = _with_fill(games, teams).select("season", "team_code", *_RATES, "fill_percent")

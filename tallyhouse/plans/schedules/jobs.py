@@ -61,6 +61,11 @@ def football_home_advantage(
     return advantage.advantage_by_name(games, read_teams(spark, data_dir))
 
 
+def home_advantage(spark: SparkSession, data_dir: str, absent_as_null: bool = False) -> DataFrame:
+    """Rank the teams of every sport and season by how much better they did at home."""
+    return advantage.home_advantage(read_games(_pages(spark, data_dir)), absent_as_null)
+
+
 def home_rate_vs_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each baseball team's home win rate with its own and the season's mean fill."""
     games = read_games(_pages(spark, data_dir), ["baseball"])

@@ -142,6 +142,12 @@ GROUP BY ALL
 
 CLEAN_SCHEDULES = f"WITH {_GAMES} FROM games"
 
+HOME_ADVANTAGE = f"""
+WITH {_GAMES}
+SELECT sport, season, team_code, home_rate, away_rate, rate_gap
+FROM records ORDER BY sport, season, rate_gap DESC NULLS LAST
+"""
+
 HOME_ADVANTAGE_VS_FILL = f"""
 WITH {_GAMES}
 SELECT season, team_code, home_rate, away_rate, rate_gap, fill_percent

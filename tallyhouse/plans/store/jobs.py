@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.skew import lookup
 from tallyhouse.plans.store import audits, reports
-from tallyhouse.plans.store.feed import read_feed, read_master_lists
+from tallyhouse.plans.store.feed import FEED_SCHEMA, read_feed, read_master_lists
 from tallyhouse.plans.store.loader import Loader
+from tallyhouse.plans.store.product_totals import ProductTotals
 from tallyhouse.plans.store.sales import FeedSales, StoredSales
 from tallyhouse.plans.store.warehouse import Warehouse
 from tallyhouse.sources.folders import new_folder
+from tallyhouse.streaming.batches import stream_parquet
 
 
 def store_feed_rejects(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -66,6 +68,15 @@ def buyers_by_state(spark: SparkSession, data_dir: str, folder: str | None = Non
     return reports.buyers_by_state(_loaded_warehouse(spark, data_dir, folder))
 
 
+def update_product_totals(
+    spark: SparkSession, data_dir: str, *, inbox: str, folder: str
+) -> DataFrame:
+    """Stream new Parquet files of feed rows into the stored monthly totals per product."""
+    totals = ProductTotals(spark, folder, read_master_lists(spark, data_dir))
+    totals.catch_up(stream_parquet(spark, inbox, FEED_SCHEMA))
+    return totals.read()
+
+
 def monthly_sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarize each month: sales, invoices, customers and their ratios."""
     return reports.monthly_sales_summary(_sales(spark, data_dir))
@@ -116,6 +127,11 @@ def latest_invoice_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.latest_invoice_totals(_sales(spark, data_dir))
 
 
+def sales_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank the states by their sales over all time, weakest first."""
+    return reports.sales_by_state(_sales(spark, data_dir))
+
+
 def weakest_state_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """List what did not sell in the latest month's weakest state."""
     return reports.weakest_state_gaps(_sales(spark, data_dir))

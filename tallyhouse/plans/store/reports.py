@@ -167,6 +167,18 @@ def latest_invoice_totals(sales: Sales) -> DataFrame:
     )
 
 
+def sales_by_state(sales: Sales) -> DataFrame:
+    """Each state's sales over all time, from the lowest. A sale belongs to its customer's state."""
+    per_customer = sales.with_products(sales.lines).groupBy(*sales.customer_key).agg(_cents())
+    return (
+        sales.with_places(sales.with_customers(per_customer))
+        .groupBy("state_id")
+        .agg(F.sum("cents").alias("cents"))
+        .orderBy("cents", "state_id")
+        .select("state_id", _dollars("cents").alias("total_sales"))
+    )
+
+
 def weakest_state_gaps(sales: Sales) -> DataFrame:
     """The products that did not sell in the latest month's weakest state among those with sales."""
 

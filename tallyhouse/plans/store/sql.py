@@ -198,6 +198,12 @@ FROM lines WHERE invoice_id IN (SELECT max(invoice_id) FROM lines GROUP BY cust_
 GROUP BY ALL ORDER BY ALL
 """
 
+SALES_BY_STATE = f"""
+WITH {SALES_HISTORY}
+SELECT state_id, sum(cents) / 100 AS total_sales FROM lines JOIN zips USING (zip)
+GROUP BY state_id ORDER BY total_sales, state_id
+"""
+
 WEAKEST_STATE_GAPS = f"""
 WITH {SALES_HISTORY},
 recent AS (SELECT state_id, prod_id, cents FROM lines JOIN zips USING (zip) WHERE in_latest_month),

@@ -5,7 +5,7 @@ from importlib import import_module
 
 import pytest
 
-from tallyhouse.cli import find_jobs
+from tallyhouse.cli import find_jobs, required_parameters
 from tests.support import AT_SCALE, SAMPLE_DIR, assert_matches_sql, configured
 
 # These are estimates, fits from random starts or self-checks, and have tests of their own.
@@ -19,7 +19,11 @@ WITHOUT_SQL = {
     "kmeans_compare_starts",
     "kmeans_raw_vs_standardized",
 }
-JOBS = {name: job for name, job in find_jobs().items() if name not in WITHOUT_SQL}
+JOBS = {
+    name: job
+    for name, job in find_jobs().items()
+    if name not in WITHOUT_SQL and not required_parameters(job)
+}
 
 _CUSTOMER = ["first_name", "last_name", "address", "zip"]
 _REPORT = ["location_name", "report_date"]
@@ -34,6 +38,7 @@ ORDERS = {
     "top_customer_basket": ["total_sales"],
     "never_purchased_pairs": [*_CUSTOMER, "prod_id"],
     "latest_invoice_totals": _CUSTOMER,
+    "sales_by_state": ["state_id"],
     "weakest_state_gaps": ["prod_id"],
     "epidemic_type_repair": _REPORT,
     "fatality_rate": _REPORT,
@@ -44,6 +49,7 @@ ORDERS = {
     "peak_deaths_by_continent": ["total_death_count"],
     "vacancy_value_counts": ["stage", "value_count"],
     "property_sorted_slice": ["row_no"],
+    "home_advantage": ["sport", "season", "rate_gap"],
     "home_advantage_vs_fill": ["season", "rate_gap"],
     "home_advantage_vs_elevation": ["sport", "season", "rate_gap"],
     "football_home_advantage": ["season", "rate_gap"],

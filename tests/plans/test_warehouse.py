@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyhouse.cli import WAREHOUSE_REPORTS, main
+from tallyhouse.functions.dates import Month
 from tallyhouse.plans.store import feed, jobs, reports, sql
 from tallyhouse.plans.store.loader import Loader, ingest_folder
 from tallyhouse.plans.store.sales import StoredSales
@@ -80,7 +81,7 @@ def test_sql_parameters_are_values_and_prune_partitions(loaded):
     by_name = "SELECT cust_id FROM customer WHERE first_name = :name"
     assert_rows(loaded.sql(by_name, {"name": "al"}), [(3,)])
     assert_rows(loaded.sql(by_name, {"name": "al' OR '1' = '1"}), [])
-    october = reports.buyers_by_state(loaded, reports.Month(2023, 10))
+    october = reports.buyers_by_state(loaded, Month(2023, 10))
     assert_rows(october, [("VA", 3, 1, 2), ("MA", 2, 0, 2)])
     assert "PartitionFilters: [isnotnull(year" in physical_plan(october)
 

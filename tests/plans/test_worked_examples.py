@@ -7,7 +7,6 @@ import pytest
 
 from tallyhouse.cli import find_jobs, main
 from tallyhouse.plans.emissions import jobs as emissions
-from tallyhouse.plans.emissions import maps, records
 from tallyhouse.plans.epidemic import jobs as epidemic
 from tallyhouse.plans.home_runs import jobs as home_runs
 from tallyhouse.plans.payroll import jobs as payroll
@@ -114,21 +113,15 @@ def test_emissions_are_imported_by_their_headers(spark, tmp_path):
         "SO2 Mass (short tons),CO2 Mass (short tons),Primary Fuel Type\n"
         'VA,01,7," A, ""B""",8,2022,NaN,0.25,,3.5,NA\n'
     )
-    (row,) = records.import_emissions(spark, str(tmp_path)).collect()
+    (row,) = emissions.import_emissions_files(spark, str(tmp_path), files="*.csv").collect()
     assert row == ("VA", "01", 7, ' A, "B"', 8, 2022, None, 0.25, None, 3.5, "NA", date(2022, 8, 1))
     assert (row.unit_id, row.nox_rate, row.co2_mass_short_tons) == ("01", 0.25, 3.5)
 
 
 def test_counties_do_not_multiply_a_states_points(spark, awkward_dir, tmp_path):
     (tmp_path / "counties.csv").write_text("VA,51,001,A,H1\nVA,51,003,B,H1\nAK,02,013,C,H1\n")
-    counts = maps.facility_fuel_counts(
-        records.read_emissions(spark, awkward_dir),
-        records.read_facilities(spark, awkward_dir),
-        records.read_counties(spark, str(tmp_path)),
-        state_fips=51,
-        months=[emissions.LAST_AUGUST],
-    )
-    assert bag(counts, "fuel_count", "load_scaled") == {(20, 1.5): 20, (None, None): 1}
+    counts = emissions.state_fuel_counts(spark, awkward_dir, counties_csv=str(tmp_path))
+    assert bag(counts, "fuel_count", "load_scaled") == {(20, 1.5): 20, (None, None): 2}
 
 
 @pytest.mark.parametrize(
@@ -148,6 +141,12 @@ def test_filters_and_columns_reach_the_scan(spark, name, pushed_down, not_read):
     assert not_read not in plan
 
 
+def test_command_line_names_a_missing_parameter(capsys):
+    with pytest.raises(SystemExit):
+        main(["run", "state_fuel_counts", "anywhere"])
+    assert "counties_csv" in capsys.readouterr().err
+
+
 def test_command_line_lists_and_runs_jobs(spark, awkward_dir, tmp_path, capsys):
     assert main(["jobs"]) == 0
     assert len(capsys.readouterr().out.splitlines()) == len(find_jobs())

@@ -3,10 +3,11 @@ from datetime import datetime
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tallyhouse.plans.epidemic.jobs import update_vaccination_totals
 from tallyhouse.plans.epidemic.panel import DEATHS_SCHEMA, VACCINATIONS_SCHEMA
 from tallyhouse.plans.epidemic.vaccinations import VaccinationTotals
-from tallyhouse.plans.store.feed import FEED_SCHEMA, read_master_lists
-from tallyhouse.plans.store.product_totals import ProductTotals
+from tallyhouse.plans.store.feed import FEED_SCHEMA
+from tallyhouse.plans.store.jobs import update_product_totals
 from tallyhouse.sources.table_set import Transaction
 from tallyhouse.streaming.batches import drain, stream_parquet
 from tests.awkward_tables import feed_rows, sale
@@ -22,7 +23,7 @@ def inbox(tmp_path):
 
 
 def test_resent_lines_count_once_and_late_lines_in_their_month(spark, awkward_dir, inbox, tmp_path):
-    totals = ProductTotals(spark, str(tmp_path / "totals"), read_master_lists(spark, awkward_dir))
+    folder = str(tmp_path / "totals")
     january, february = "2024-01-05 10:00:00", "2024-02-05 10:00:00"
     deliveries = {
         "a": [sale(january, "Al", 3, 2, unit_price=300), sale(january, "Al", 3, 50)],
@@ -31,8 +32,18 @@ def test_resent_lines_count_once_and_late_lines_in_their_month(spark, awkward_di
     }
     for name, rows in deliveries.items():
         write_input(inbox, name, FEED_SCHEMA, feed_rows({name: rows})[::-1])
-        totals.catch_up(stream_parquet(spark, str(inbox), FEED_SCHEMA))
-    assert_rows(totals.read(), [(2024, 1, 3, 2, 1, 300), (2024, 2, 3, 1, 1, 300)])
+        totals = update_product_totals(spark, awkward_dir, inbox=str(inbox), folder=folder)
+    assert_rows(totals, [(2024, 1, 3, 2, 1, 300), (2024, 2, 3, 1, 1, 300)])
+
+
+def test_only_the_totals_that_a_batch_touches_are_written(spark, awkward_dir, inbox, tmp_path):
+    folder, day = tmp_path / "totals", datetime(2021, 1, 1)
+    deliveries = {"a": [("ESTATES", day, "1"), ("Nowhere", day, "2")], "b": [("Nowhere", day, "5")]}
+    for name, rows in deliveries.items():
+        write_input(inbox, name, VACCINATIONS_SCHEMA, rows)
+        totals = update_vaccination_totals(spark, awkward_dir, inbox=str(inbox), folder=str(folder))
+    assert_rows(totals, [("ESTATES", 1, day, 1), ("Nowhere", 2, day, 7)])
+    assert spark.read.parquet(str(max(folder.glob("total/batch=*")))).count() == 1
 
 
 @pytest.mark.parametrize("committed", [False, True], ids=["before_commit", "after_commit"])
