@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.names import column, columns, quote
 from tallyhouse.functions.numbers import band_start, bin_center, ratio
 from tallyhouse.operators.joins import align_on_key
+from tallyhouse.sources.folders import checkpoint
 
 
 def value_counts(
@@ -20,11 +21,8 @@ def value_counts(
 
 
 def proportions(df: DataFrame, key: str, name: str, scale: float = 1.0) -> DataFrame:
-    """Each non-null value's share of the rows that have one, times ``scale``.
-
-    The total is summed from the same shuffle as the counts, so the input is scanned once.
-    """
-    counts = value_counts(df, [key], name)
+    """Each non-null value's share of the rows that have one, times ``scale``."""
+    counts = checkpoint(value_counts(df, [key], name))
     total = counts.agg(F.sum(column(name))).scalar()
     return counts.withColumn(name, ratio(float(scale) * column(name), total))
 

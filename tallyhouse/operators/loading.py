@@ -1,15 +1,50 @@
 """Set-based steps of an incremental load: validation, insert-if-absent and surrogate keys."""
 
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.dates import Month, in_months
 from tallyhouse.functions.names import column, columns, quote
 from tallyhouse.operators.ordering import number_rows
 from tallyhouse.operators.skew import lookup
 
+# The most key hashes, of 8 bytes each, that are broadcast to thin out a stored table.
+_MAX_BROADCAST_HASHES = 1_000_000
+
+
+class TouchedMonths(NamedTuple):
+    """The months in which a batch has rows, and so the only ones in which it can repeat a row.
+
+    The ``quiet`` months hold few batch rows between them, as is typical of late arrivals.
+    """
+
+    busy: Sequence[Month] = ()
+    quiet: Sequence[Month] = ()
+
+    @classmethod
+    def of(cls, batch: DataFrame, max_quiet_rows: int = _MAX_BROADCAST_HASHES) -> "TouchedMonths":
+        """Count a batch by its ``year`` and ``month``."""
+        counts = sorted(batch.groupBy("year", "month").count().collect(), key=lambda row: row[2])
+        months = [Month(year, month) for year, month, _ in counts]
+        quiet = sum(rows <= max_quiet_rows for rows in accumulate(row[2] for row in counts))
+        return cls(busy=months[quiet:], quiet=months[:quiet])
+
+    def candidates(self, stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+        """A part of ``stored`` that has every row whose ``key`` is in the counted batch.
+
+        Other months are not read. Quiet ones are scanned against the batch's key hashes, so that
+        one late row does not drag a whole month of history into a shuffle.
+        """
+        busy, quiet = (in_months(F.col("year"), F.col("month"), months) for months in self)
+        key_hash = F.xxhash64(*[column(name).cast(stored.schema[name].dataType) for name in key])
+        hashes = F.broadcast(batch.where(quiet).select(key_hash.alias("_hash")))
+        thinned = stored.where(quiet).join(hashes, key_hash == F.col("_hash"), "left_semi")
+        return stored.where(busy).unionByName(thinned)
+
 
 class KeyAssignment(NamedTuple):
     """The outcome of :func:`assign_surrogate_keys`."""

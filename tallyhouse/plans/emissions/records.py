@@ -49,13 +49,13 @@ def read_facilities(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "facility_units", FACILITIES_SCHEMA)
 
 
-def import_emissions(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+def import_emissions(spark: SparkSession, path: str) -> DataFrame:
     """Read emissions files with headers such as ``Gross Load (MWh)`` as a typed table.
 
     Names are normalized by rule, and headers that would collide are refused. Known columns get
     their declared type and any others the narrowest that fits. ``month_start`` is added.
     """
-    texts = normalize_names(read_csv(spark, path, multiline=multiline), UNIT_SUFFIXES)
+    texts = normalize_names(read_csv(spark, path), UNIT_SUFFIXES)
     typed = infer_types(texts, keep_text=list(_IMPORT_TYPES)).withColumns(
         {name: F.col(name).try_cast(data_type) for name, data_type in _IMPORT_TYPES.items()}
     )

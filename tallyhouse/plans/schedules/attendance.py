@@ -11,6 +11,7 @@ from tallyhouse.plans.schedules.pages import parse_and_report, parse_pages
 from tallyhouse.plans.teams import TEAM
 from tallyhouse.sources.csv_files import write_csv
 from tallyhouse.sources.html_tables import cells_by_name, data_rows, table_rows, with_column_names
+from tallyhouse.sources.tables import settle
 
 # A team that has a bye draws no crowd that week.
 _CROWD_WORDS = {"Bye": 0}
@@ -51,7 +52,8 @@ def attach_crowds(pages: DataFrame, teams: DataFrame, folder: str) -> DataFrame:
         "url", "row_no", "season", "team_name", F.col("game_no").alias("week"), "side", "result"
     )
     team_week = ["season", "team_name", "week"]
-    return balanced_join(games, _melt(wide).select(*team_week, "attendance"), team_week, "left")
+    crowds = settle(_melt(wide).select(*team_week, "attendance"), "crowds")
+    return balanced_join(games, crowds, team_week, "left")
 
 
 def _of_kind(pages: DataFrame, kind: str) -> DataFrame:

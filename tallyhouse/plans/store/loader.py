@@ -7,12 +7,17 @@ the last load stopped, and loading the same rows again adds nothing. A load is o
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import Month, date_parts, in_months, month_parts
+from tallyhouse.functions.dates import date_parts, month_parts
 from tallyhouse.operators.groups import first_per_key
-from tallyhouse.operators.loading import KeyAssignment, absent_from, assign_surrogate_keys
+from tallyhouse.operators.loading import (
+    KeyAssignment,
+    TouchedMonths,
+    absent_from,
+    assign_surrogate_keys,
+)
 from tallyhouse.operators.skew import lookup
 from tallyhouse.plans.store import feed
 from tallyhouse.plans.store.feed import CUSTOMER, INVOICE, LOAD_ORDER, MasterLists
@@ -66,7 +71,7 @@ class Loader:
 
     def _load(self, transaction: Transaction, rows: DataFrame) -> None:
         checked = feed.check_feed(rows, self.masters)
-        _insert(transaction, "quarantine", feed.rejected_rows(checked), [*LOAD_ORDER, *feed.FIELDS])
+        _quarantine(transaction, feed.rejected_rows(checked), rows.select("file_name"))
         places = partial(self._add_places, transaction, checked)
         sales = partial(_add_sales, transaction, feed.valid_rows(checked))
         run_together(self.warehouse.spark, [sales, places])
@@ -104,12 +109,6 @@ def ingest_folder(
     return folder.ingest(archive, f"{warehouse_dir}/_stream", max_bytes)
 
 
-def months_of(lines: DataFrame) -> Column:
-    """A filter on ``year`` and ``month`` for the only stored rows that these lines can repeat."""
-    months = lines.select(*month_parts(F.col("sold_at")).values()).distinct().collect()
-    return in_months(F.col("year"), F.col("month"), [Month(*month) for month in months])
-
-
 def _drop_folder(
     spark: SparkSession, inbox: str, warehouse_dir: str, masters: MasterLists
 ) -> DropFolder:
@@ -121,6 +120,13 @@ def _insert(transaction: Transaction, table: str, rows: DataFrame, key: list[str
     transaction.write(table, absent_from(rows, transaction.before.read(table), key))
 
 
+def _quarantine(transaction: Transaction, rejected: DataFrame, file_names: DataFrame) -> None:
+    """Store the rejects, unless they are there already. Only their files' range is compared."""
+    first, last = (file_names.agg(end("file_name")).scalar() for end in (F.min, F.max))
+    stored = transaction.before.read("quarantine").where(F.col("file_name").between(first, last))
+    transaction.write("quarantine", absent_from(rejected, stored, [*LOAD_ORDER, *feed.FIELDS]))
+
+
 def _add_sales(transaction: Transaction, valid: DataFrame) -> None:
     """Store the new products, customers, invoices and lines.
 
@@ -130,14 +136,15 @@ def _add_sales(transaction: Transaction, valid: DataFrame) -> None:
     lines = checkpoint(feed.first_lines(valid, "prod_desc", "unit_price"))
     _insert(transaction, "product", feed.first_products(lines), ["prod_id"])
 
-    seen = checkpoint(first_per_key(lines.select(*INVOICE, *LOAD_ORDER), INVOICE, LOAD_ORDER))
-    touched = months_of(seen) if transaction.before.has_rows("invoice") else F.lit(True)
+    seen = first_per_key(lines.select(*INVOICE, *LOAD_ORDER), INVOICE, LOAD_ORDER)
+    seen = checkpoint(seen).withColumns(month_parts(F.col("sold_at")))
+    touched = TouchedMonths.of(seen) if transaction.before.has_rows("invoice") else TouchedMonths()
     customers = _add_customers(transaction, seen)
     invoices = _add_invoices(transaction, lookup(seen, customers, CUSTOMER), touched)
 
     # An invoice has at most one line per product, so no invoice is a hot key here.
-    keyed = lines.join(invoices, INVOICE).withColumns(month_parts(F.col("sold_at")))
-    stored = transaction.before.read("invoice_line").where(touched)
+    keyed = lines.join(invoices, INVOICE)
+    stored = touched.candidates(transaction.before.read("invoice_line"), invoices, ["invoice_id"])
     new_lines = absent_from(keyed, stored, ["invoice_id", "prod_id"])
     transaction.write("invoice_line", new_lines.sortWithinPartitions("year", "month"))
 
@@ -151,13 +158,14 @@ def _add_customers(transaction: Transaction, valid: DataFrame) -> DataFrame:
     return customers.rows.select(*CUSTOMER, "cust_id")
 
 
-def _add_invoices(transaction: Transaction, seen: DataFrame, touched: Column) -> DataFrame:
+def _add_invoices(transaction: Transaction, seen: DataFrame, touched: TouchedMonths) -> DataFrame:
     """Store those of the invoices that are new, and return all of them with their ids."""
-    stored = transaction.before.read("invoice").where(touched)
-    invoices = _assign_ids(transaction, seen, stored, ["cust_id", "sold_at"], "invoice_id")
+    key = ["cust_id", "sold_at"]
+    stored = touched.candidates(transaction.before.read("invoice"), seen, key)
+    invoices = _assign_ids(transaction, seen, stored, key, "invoice_id")
     details = {**date_parts(F.col("sold_at")), "load_no": F.lit(transaction.version)}
     transaction.write("invoice", invoices.new_rows.withColumns(details))
-    return invoices.rows.select(*INVOICE, "invoice_id")
+    return invoices.rows.select(*INVOICE, "invoice_id", "year", "month")
 
 
 def _assign_ids(

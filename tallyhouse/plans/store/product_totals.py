@@ -9,11 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_parts
-from tallyhouse.operators.loading import absent_from
+from tallyhouse.operators.loading import TouchedMonths, absent_from
 from tallyhouse.operators.skew import lookup
 from tallyhouse.plans.store import feed, warehouse
 from tallyhouse.plans.store.feed import MasterLists
-from tallyhouse.plans.store.loader import months_of
 from tallyhouse.sources.folders import checkpoint
 from tallyhouse.sources.table_set import Table, TableSet, Transaction
 from tallyhouse.streaming.batches import drain_into
@@ -53,7 +52,8 @@ class ProductTotals:
         lines = feed.first_lines(valid, "prod_desc", "unit_price")
         lines = checkpoint(lines.withColumns(month_parts(F.col("sold_at"))))
         if transaction.before.has_rows("counted_line"):
-            counted = transaction.before.read("counted_line").where(months_of(lines))
+            counted = transaction.before.read("counted_line")
+            counted = TouchedMonths.of(lines).candidates(counted, lines, feed.LINE)
             lines = checkpoint(absent_from(lines, counted, feed.LINE))
         transaction.write("counted_line", lines.sortWithinPartitions("year", "month"))
 

@@ -56,14 +56,15 @@ def read_csv_positional(
     return reader.csv(path, schema, header=header, multiLine=multiline)
 
 
-def read_csv(
-    spark: SparkSession, path: str, na_values: Sequence[str] = (), multiline: bool = True
-) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, na_values: Sequence[str] = ()) -> DataFrame:
     """Read files as text columns named by their header; ``na_values`` and empty text are null.
 
     Blank and repeated headers are made unique. Unless there are such, a file whose header differs
     from the others' stops the job instead of having its values end up in the wrong columns.
+    Large files are split among tasks, unless a quote is left open at the end of some line.
     """
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
+    multiline = not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
     lines = spark.read.options(**DIALECT).csv(path, multiLine=multiline)
     names = header_names(lines) or []
     as_written = tuple(names) == lines.first() and len({*map(str.lower, names)}) == len(names)

@@ -26,7 +26,7 @@ def settle(df: DataFrame, label: str) -> DataFrame:
     """Compute ``df`` once into a table in the shared folder.
 
     Unlike a checkpoint, which keeps the estimate of the plan behind it, a table has a measured
-    size. Use this for a small aggregate of a large input that should be broadcast if it fits.
+    size. Use this where that estimate would be far off, ahead of a choice to broadcast.
     """
     return write_table(df, new_folder(df.sparkSession, label))
 

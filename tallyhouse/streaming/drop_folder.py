@@ -3,11 +3,13 @@
 import logging
 import uuid
 from dataclasses import dataclass
+from functools import partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.session import run_together
 from tallyhouse.sources.deliveries import (
     FILE_KEY,
     Delivery,
@@ -93,9 +95,12 @@ class DropFolder:
         return {FileInfo(*row) for row in listed.join(log, FILE_KEY, "left_semi").collect()}
 
     def _archive_loaded(self, archive: str) -> None:
-        make_folder(self.spark, archive)
-        for file in self._loaded(list_files(self.spark, self.inbox, self.pattern)):
+        def move(file: FileInfo) -> None:
             try:
                 move_file(self.spark, file.path, f"{archive}/{file.name}")
             except FileExistsError:
                 move_file(self.spark, file.path, f"{archive}/{file.name}.{uuid.uuid4().hex[:8]}")
+
+        make_folder(self.spark, archive)
+        loaded = self._loaded(list_files(self.spark, self.inbox, self.pattern))
+        run_together(self.spark, [partial(move, file) for file in loaded])

@@ -1,6 +1,11 @@
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.loading import absent_from, assign_surrogate_keys, validate_against
+from tallyhouse.operators.loading import (
+    TouchedMonths,
+    absent_from,
+    assign_surrogate_keys,
+    validate_against,
+)
 from tests.support import assert_rows, frame
 
 
@@ -21,6 +26,16 @@ def test_a_stored_key_is_not_inserted_again_even_if_null(spark):
     assert_rows(absent_from(batch, stored, ["k"]), [(2, "new")])
 
 
+def test_history_is_narrowed_to_busy_months_and_the_keys_of_quiet_ones(spark):
+    schema = "year int, month int, key string"
+    stored = frame(spark, schema, [(2024, month, key) for month in (1, 2, 3) for key in "ab"])
+    batch = frame(spark, schema, [(2024, 1, "a"), *[(2024, 3, key) for key in "axy"]])
+    touched = TouchedMonths.of(batch, max_quiet_rows=3)
+    assert touched == ([(2024, 3)], [(2024, 1)])
+    candidates = touched.candidates(stored, batch, ["key"])
+    assert_rows(candidates, [(2024, 1, "a"), (2024, 3, "a"), (2024, 3, "b")])
+
+
 def test_new_keys_continue_from_the_stored_maximum_in_order_of_arrival(spark, any_scale):
     stored = frame(spark, "id bigint, name string", [(1, "B"), (7, "A")])
     batch = frame(spark, "name string, seen int", [("C", 3), ("B", 2), ("D", 1)])

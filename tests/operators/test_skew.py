@@ -3,7 +3,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.skew import balanced_join, lookup
+from tallyhouse.operators.skew import balanced_join, lookup, row_salt
 from tests.support import bag, frame, largest_partition_share, physical_plan
 
 # Key 1 is hot on the left, 2 on the right, 3 and null on both sides; 4 and 5 have no partner.
@@ -45,6 +45,14 @@ def test_identical_rows_of_a_hot_key_are_spread_over_tasks(spark, at_scale, hot_
     assert largest_partition_share(balanced_join(left, right, ["k"], "left")) < 0.3
 
 
+def test_a_retry_that_sees_rows_in_another_order_salts_them_alike(spark):
+    rows = [(number, 0.1 + 0.2) for number in range(20)]
+    retried = [(number, 0.3) for number, _ in reversed(rows)]
+    attempts = [frame(spark, "k int, total double", each).coalesce(1) for each in (rows, retried)]
+    first, second = (bag(attempt.select("k", row_salt(attempt))) for attempt in attempts)
+    assert first == second
+
+
 def test_broadcast_depends_on_the_size_check(spark, request):
     rows, table = frame(spark, "k int, a int", LEFT), frame(spark, "k int, b int", [(1, 1)])
     assert "BroadcastHashJoin" in physical_plan(lookup(rows, table, ["k"]))

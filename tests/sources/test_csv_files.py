@@ -7,7 +7,7 @@ from pyspark.errors import AnalysisException
 
 from tallyhouse.sources.csv_files import read_csv, read_csv_positional, through_csv, write_csv
 from tallyhouse.sources.folders import new_folder
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, configured, frame
 
 texts = st.none() | st.text(' ,"\\\n\r\t#é😀a', max_size=6)
 moments = st.none() | st.datetimes(datetime(1500, 1, 1), datetime(9999, 1, 1))
@@ -34,6 +34,17 @@ def test_blank_and_repeated_headers_get_names(spark, tmp_path):
     assert_rows(rows, [("02134", "@", None, None), ("zip", None, "Opp", "Opp")])
 
 
+def test_a_file_is_split_unless_a_value_spans_lines(spark, tmp_path):
+    plain = "n,text\n" + "".join(f'{n},"a,""b"""\n' for n in range(300))
+    (tmp_path / "plain.csv").write_text(plain)
+    (tmp_path / "wrapped.csv").write_text(plain.replace("a,", "a\n"))
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+        split, whole = (read_csv(spark, f"{tmp_path}/{name}.csv") for name in ("plain", "wrapped"))
+        assert split.rdd.getNumPartitions() > 1
+        assert_rows(split, [(str(n), 'a,"b"') for n in range(300)])
+        assert_rows(whole, [(str(n), 'a\n"b"') for n in range(300)])
+
+
 def test_a_file_with_other_headers_stops_the_read(spark, tmp_path):
     (tmp_path / "a.csv").write_text("x,y\n1,2\n")
     (tmp_path / "b.csv").write_text("y,x\n2,1\n")
