@@ -21,19 +21,20 @@ def is_digits(text: Column) -> Column:
     return text.rlike(r"\A[0-9]+\z")
 
 
-def repeats_header(cell: Column, header: str) -> Column:
+def repeats_header(cell: Column, header: Column | str) -> Column:
     """Whether a body cell contains its column's header. A null cell does not."""
     return cell.isNotNull() & cell.contains(header)
 
 
 def recode(value: Column, mapping: Mapping[object, object], default: object = None) -> Column:
-    """Replace the listed values. Others become ``default``, or pass through if there is none."""
+    """Replace the listed values. Others become ``default``, or pass through if that is null."""
     replacements = [F.when(value == old, F.lit(new)) for old, new in mapping.items()]
-    return F.coalesce(*replacements, value if default is None else F.lit(default))
+    fallbacks = [value] if default is None else [F.lit(default), value]
+    return F.coalesce(*replacements, *fallbacks)
 
 
 def decode_marker(
-    marker: Column, if_null: str, mapping: Mapping[str, str], default: str | None = None
+    marker: Column, if_null: str, mapping: Mapping[str, str], default: Column | str | None = None
 ) -> Column:
     """Like :func:`recode`, for a column in which the absence of a mark has a meaning too."""
     return F.when(marker.isNull(), if_null).otherwise(recode(marker, mapping, default))

@@ -62,16 +62,15 @@ def validate_against(
     A check is either a condition, which must be true, or a list of allowed values, one row of
     which must equal the row in all of the list's columns. No row is dropped or multiplied.
     """
-    failures, marks = [], []
+    marks = {reason: f"_passed_{position}" for position, reason in enumerate(checks)}
     for reason, check in checks.items():
         if isinstance(check, DataFrame):
-            mark = f"_listed_{len(marks)}"
-            marks.append(mark)
-            allowed = check.distinct().withColumn(mark, F.lit(True))
+            allowed = check.distinct().withColumn(marks[reason], F.lit(True))
             df = lookup(df, allowed, check.columns, no_larger_than=check)
-            check = F.col(mark)
-        failures.append(F.when(~check.eqNullSafe(True), reason))
-    return df.withColumn(name, F.coalesce(*failures)).drop(*marks)
+        else:
+            df = df.withColumn(marks[reason], check)
+    failures = [F.when(~F.col(mark).eqNullSafe(True), reason) for reason, mark in marks.items()]
+    return df.withColumn(name, F.coalesce(*failures)).drop(*marks.values())
 
 
 def absent_from(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:

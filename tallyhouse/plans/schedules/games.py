@@ -1,6 +1,6 @@
 """From four layouts of schedule table to one tidy table of games."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -21,7 +21,7 @@ from tallyhouse.sources.html_tables import cells_by_position, table_rows, with_c
 class Layout:
     """Where a sport's table keeps what, by position from 0.
 
-    ``header_cell`` is a position and the header by which a repeated header row is recognized there.
+    A repeated header row is recognized by the text ``header`` at position ``header_at``.
     With ``numbered_only``, a game's row starts with a number, which also leaves out playoffs.
     ``other_side`` is what a marker other than blank or ``@`` means; by default it passes through.
     """
@@ -30,14 +30,15 @@ class Layout:
     opponent: int
     result: int
     attendance: int | None
-    header_cell: tuple[int, str] | None = None
+    header: str | None = None
+    header_at: int | None = None
     numbered_only: bool = False
     other_side: str | None = None
 
 
 LAYOUTS = {
-    "baseball": Layout(marker=4, opponent=5, result=6, attendance=11, header_cell=(3, "Tm")),
-    "basketball": Layout(marker=5, opponent=6, result=7, attendance=13, header_cell=(1, "Date")),
+    "baseball": Layout(marker=4, opponent=5, result=6, attendance=11, header="Tm", header_at=3),
+    "basketball": Layout(marker=5, opponent=6, result=7, attendance=13, header="Date", header_at=1),
     "hockey": Layout(marker=2, opponent=3, result=6, attendance=10),
     "football": Layout(
         marker=8, opponent=9, result=5, attendance=None, numbered_only=True, other_side="away"
@@ -67,17 +68,13 @@ def publish_games(
 
 def tidy_games(rows: DataFrame) -> DataFrame:
     """Drop the table rows that are no games, and pick each game's fields out of its ``cells``."""
-
-    def side(layout: Layout) -> Column:
-        return decode_marker(_cell(layout.marker), "home", {"@": "away"}, layout.other_side)
-
-    return rows.where(_by_sport(_is_game)).select(
+    return rows.where(_is_game()).select(
         *_TAGS,
-        parse_count(_cell(0), "int").alias("game_no"),
-        _by_sport(side).alias("side"),
-        _by_sport(lambda layout: _cell(layout.opponent)).alias("opponent"),
-        _by_sport(lambda layout: _cell(layout.result)).alias("result"),
-        parse_count(_by_sport(lambda layout: _cell(layout.attendance))).alias("attendance"),
+        parse_count(F.get("cells", 0), "int").alias("game_no"),
+        decode_marker(_cell("marker"), "home", {"@": "away"}, _setting("other_side")).alias("side"),
+        _cell("opponent").alias("opponent"),
+        _cell("result").alias("result"),
+        parse_count(_cell("attendance")).alias("attendance"),
     )
 
 
@@ -85,22 +82,19 @@ def _schedules_of(pages: DataFrame, sports: Sequence[str]) -> DataFrame:
     return pages.where((F.col("page_kind") == "schedule") & F.col("sport").isin(*sports))
 
 
-def _cell(position: int | None) -> Column:
-    return F.get("cells", F.lit(position).cast("int"))
+def _setting(name: str) -> Column:
+    """One field of the layout of the row's sport."""
+    cases = [F.when(F.col("sport") == sport, getattr(LAYOUTS[sport], name)) for sport in LAYOUTS]
+    return F.coalesce(*cases)
 
 
-def _by_sport(expression: Callable[[Layout], Column]) -> Column:
-    cases = [F.when(F.col("sport") == sport, expression(LAYOUTS[sport])) for sport in LAYOUTS]
-    return F.coalesce(*cases)
+def _cell(name: str) -> Column:
+    return F.get("cells", _setting(name))
 
 
-def _is_game(layout: Layout) -> Column:
-    if layout.numbered_only:
-        return is_digits(_cell(0))
-    if layout.header_cell:
-        position, header = layout.header_cell
-        return ~repeats_header(_cell(position), header)
-    return F.lit(True)
+def _is_game() -> Column:
+    numbered_if_needed = ~_setting("numbered_only") | is_digits(F.get("cells", 0))
+    return numbered_if_needed & ~repeats_header(_cell("header_at"), _setting("header"))
 
 
 def _through_raw_stacks(tables: DataFrame, sports: Sequence[str], folder: str) -> DataFrame:

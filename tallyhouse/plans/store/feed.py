@@ -95,19 +95,19 @@ def read_master_lists(spark: SparkSession, data_dir: str) -> MasterLists:
 
 
 def check_feed(feed: DataFrame, masters: MasterLists) -> DataFrame:
-    """Add ``reason``: the first check that a row fails, or null for a valid row."""
+    """Add ``reason``, the first check that a row fails, and ``sold_time``, its parsed time."""
     filled = [
         F.col(name) != "" if FIELDS[name] == "string" else F.col(name).isNotNull()
         for name in REQUIRED_FIELDS
     ]
-    well_formed = reduce(operator.and_, filled) & parse_timestamp(F.col("sold_at")).isNotNull()
+    well_formed = reduce(operator.and_, filled) & F.col("sold_time").isNotNull()
     checks = {
         "malformed": well_formed,
         "state": masters.states.select("state_id"),
         "zip": masters.zips,
         "product": masters.products,
     }
-    return validate_against(feed, checks)
+    return validate_against(feed.withColumn("sold_time", parse_timestamp(F.col("sold_at"))), checks)
 
 
 def rejected_rows(checked: DataFrame) -> DataFrame:
@@ -118,7 +118,7 @@ def rejected_rows(checked: DataFrame) -> DataFrame:
 def valid_rows(checked: DataFrame) -> DataFrame:
     """The rows that passed every check, with ``sold_at`` as a timestamp."""
     valid = checked.where(F.col("reason").isNull())
-    return valid.withColumn("sold_at", F.col("sold_at").try_cast("timestamp_ntz"))
+    return valid.withColumn("sold_at", F.col("sold_time"))
 
 
 def first_places(checked: DataFrame) -> DataFrame:

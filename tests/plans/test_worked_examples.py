@@ -1,6 +1,7 @@
 """Results on the hand-written tables, worked out by hand, and what the jobs leave behind."""
 
 import logging
+import re
 from datetime import date
 
 import pytest
@@ -141,6 +142,14 @@ def test_filters_and_columns_reach_the_scan(spark, name, pushed_down, not_read):
     assert not_read not in plan
 
 
+@pytest.mark.parametrize("name", ["sales_by_state", "home_advantage"])
+def test_generated_code_is_short_enough_for_the_jvm_to_compile(spark, capsys, name):
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+        find_jobs()[name](spark, SAMPLE_DIR).explain("codegen")
+    method_sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, method_sizes)) < 8000
+
+
 def test_command_line_names_a_missing_parameter(capsys):
     with pytest.raises(SystemExit):
         main(["run", "state_fuel_counts", "anywhere"])
