@@ -18,7 +18,7 @@ _WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
 _NAME_END = r"(?=[\s/>])"
 _QUOTED = r"""(?:"[^"]*+"|'[^']*+')"""
-_TAG_REST = rf"(?>>|(?:[^>=]++|=\s*+{_QUOTED}?+)*+>)"
+_TAG_REST = rf"(?>>|(?:[^<>=]++|=\s*+{_QUOTED}?+)*+>)"
 _GRID_TAG = rf"/?t[dhr]{_NAME_END}"
 _HIDDEN = rf"(?is)<(?:!--.*?(?:-->|\z)|(script|style){_NAME_END}.*?(?:</\1\s*>|\z))"
 _INLINE_TAG = rf"(?i)<(?!{_GRID_TAG})/?[a-z]{_TAG_REST}"
@@ -96,7 +96,7 @@ def _element(tag: str, condition: str = "") -> str:
 
 def _has_attribute(name: str, value: str) -> str:
     """A lookahead, placed after a tag's name, for an attribute whose value matches a pattern."""
-    other = rf"\s*+(?!{name}\s*+=)[^\s=>]++(?:\s*+=\s*+(?:{_QUOTED}|[^\s>]*+))?+"
+    other = rf"\s*+(?!{name}\s*+=)[^\s=<>]++(?:\s*+=\s*+(?:{_QUOTED}|[^\s>]*+))?+"
     return rf"(?=(?:{other})*+\s*+{name}\s*+=\s*+{value})"
 
 

@@ -96,15 +96,13 @@ def read_delivery(spark: SparkSession, files: Sequence[FileInfo], schema: str) -
 
 def parse_delivery(records: DataFrame, schema: str) -> Delivery:
     """Number the raw records of some files, and set aside files with the wrong header width."""
-    spark = records.sparkSession
     fields = records.columns[: records.columns.index("unparsed")]
     staged = _stage(records)
     blocks = _count_blocks(staged)
 
-    wrapped = blocks.where("_open_quote").agg(F.collect_set("_path")).first()[0]
-    if wrapped:
-        whole = _read_records(spark, [unquote(path) for path in wrapped], schema, multiline=True)
-        staged = staged.where(~F.col("_path").isin(wrapped)).unionByName(_stage(whole))
+    suspects = blocks.where("_open_quote").agg(F.collect_set("_path")).first()[0]
+    if suspects:
+        staged = _join_wrapped_lines(staged, suspects, schema)
         blocks = _count_blocks(staged)
 
     header_width = F.coalesce("_header_width", F.lit(len(fields)))
@@ -164,6 +162,21 @@ def _stage(records: DataFrame) -> DataFrame:
         raise
 
 
+def _join_wrapped_lines(staged: DataFrame, suspects: Sequence[str], schema: str) -> DataFrame:
+    """Read the files with an open quote again, this time letting values span lines.
+
+    If such a record still has a loose quote, the file is damaged rather than wrapped. It keeps its
+    first reading, in which a stray quote spoils one line instead of swallowing those after it.
+    """
+    paths = [unquote(path) for path in suspects]
+    whole = _stage(_read_records(staged.sparkSession, paths, schema, multiline=True))
+    loose_quote = F.regexp_replace("unparsed", _QUOTED_FIELD, "").contains('"')
+    swallowed = whole.where(loose_quote & F.col("unparsed").rlike(r"\S\s*\R\s*\S"))
+    damaged = swallowed.agg(F.collect_set("_path")).first()[0]
+    is_wrapped = F.col("_path").isin(sorted(set(suspects) - set(damaged)))
+    return staged.where(~is_wrapped).unionByName(whole.where(is_wrapped))
+
+
 def _count_blocks(staged: DataFrame) -> DataFrame:
     """One row per split of a file, with the ``_shift`` from a record's slot to its line number."""
     blocks = staged.groupBy(*_BLOCK, "file_size", "modified_ms").agg(

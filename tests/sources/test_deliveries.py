@@ -40,6 +40,14 @@ def test_bad_rows_keep_their_text_and_quoted_line_breaks_their_row(spark, tmp_pa
     assert_rows(delivery.files.select("file_name", "rows"), [("a.csv", 4), ("b.csv", 2)])
 
 
+def test_a_stray_quote_spoils_only_its_own_line(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('a,b\n"never closed,1\nx,2\ny,3\n')
+    (tmp_path / "b.csv").write_text('a,b\n"closed by chance,1\nx,2\n"y, z",3\n')
+    rows = deliver(spark, tmp_path).rows.select("file_name", "line_no", "n")
+    lines = [(1, None), (2, 2), (3, 3)]
+    assert_rows(rows, [(name, *line) for name in ("a.csv", "b.csv") for line in lines])
+
+
 def test_unreadable_files_are_reported_and_give_no_rows(spark, tmp_path):
     (tmp_path / "good.csv").write_text("a,b\nx,1\n")
     (tmp_path / "bare.csv").write_text("a,b\n")

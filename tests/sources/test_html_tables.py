@@ -104,6 +104,13 @@ def test_stored_pages_agree_with_pythons_parser_without_running_python(spark):
     assert len(found) == len(expected) and set(found) == expected
 
 
+def test_a_flood_of_unfinished_tags_is_read_in_linear_time(spark):
+    links = "<a " * 100_000
+    page = "<table " * 100_000 + table_page(["x"], [["1", links + "<td " * 100_000]])
+    cells = html_tables.table_cells(parsed(spark, [page]))
+    assert_rows(cells.select("cell"), [("1",), (links.strip(),)])
+
+
 def test_entities_are_decoded_as_a_browser_does(spark):
     texts = [
         "&Eacute;&eacute; &ccaron; &apos; &amp;lt; &nbsp x",
