@@ -6,9 +6,9 @@ to their own aggregate, so these joins find and salt hot keys themselves.
 """
 
 import operator
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from functools import reduce
-from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +24,9 @@ _DEFAULT_MIN_SLICE_ROWS = 20_000
 _SLICES_PER_PARTITION = 4
 _BUCKETS_PER_PARTITION = 64
 
+# Repeated rows compress to almost nothing, so a side that may have them is counted as well.
+_MAX_BROADCAST_ROWS = 1_000_000
+
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
 
@@ -60,17 +63,22 @@ def balanced_join(
 ) -> DataFrame:
     """An inner or left join in which a key may be hot on either side.
 
-    A side that fits the broadcast threshold is broadcast. Otherwise the rows of each hot key are
-    cut into slices, and every pair of a left and a right slice is joined on its own. With
-    ``null_equal``, null keys match each other.
+    A side within both the broadcast threshold and a million rows is broadcast. Otherwise the rows
+    of each hot key are cut into slices, and every left slice meets every right slice in a task of
+    its own. With ``null_equal``, null keys match each other.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"how must be inner or left, not {how}")
     left, right = _with_common_key_types(left, right, on)
-    if fits_broadcast(right):
+    right_looks_small = fits_broadcast(right)
+    if right_looks_small and right.count() <= _MAX_BROADCAST_ROWS:
         return _join(left, F.broadcast(right), on, how, null_equal)
-    if how == "inner" and fits_broadcast(left):
+    left_looks_small = how == "inner" and fits_broadcast(left)
+    if left_looks_small and left.count() <= _MAX_BROADCAST_ROWS:
         return _join(F.broadcast(left), right, on, how, null_equal)
+    if right_looks_small or left_looks_small:
+        # Spark would go by the same estimate and broadcast after all.
+        right = right.hint("merge")
 
     if not null_equal:
         right = right.where(reduce(operator.and_, [key.isNotNull() for key in columns(on)]))
@@ -185,5 +193,9 @@ def _sliced_join(
 
 
 def _slice_count(bucket: Column, hot: Mapping[int, int]) -> Column:
-    slices = F.create_map(*map(F.lit, chain.from_iterable(hot.items())))
-    return F.coalesce(F.try_element_at(slices, bucket.cast("int")), F.lit(1))
+    """Raised to a power of two, so that a few set lookups serve any number of hot buckets."""
+    by_count = defaultdict(list)
+    for number, needed in hot.items():
+        by_count[1 << (needed - 1).bit_length()].append(number)
+    counts = [F.when(bucket.isin(numbers), count) for count, numbers in by_count.items()]
+    return F.coalesce(*counts, F.lit(1))

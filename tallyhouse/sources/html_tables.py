@@ -61,9 +61,8 @@ def with_column_names(tables: DataFrame) -> DataFrame:
     """Add ``names``: a unique name for every position that the header or any row fills."""
     width = F.greatest(F.size("headers"), F.array_max(F.transform("rows.cells", F.size)))
     padding = F.array_repeat(F.lit(None).cast("string"), width - F.size("headers"))
-    return tables.withColumn("names", _computed_once(F.concat("headers", padding))).withColumn(
-        "names", _computed_once(unique_headers(F.col("names")))
-    )
+    padded = tables.withColumn("names", _computed_once(F.concat("headers", padding)))
+    return padded.withColumn("names", _computed_once(unique_headers(F.col("names"))))
 
 
 def cells_by_position(names: Sequence[str]) -> list[Column]:

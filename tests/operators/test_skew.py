@@ -3,7 +3,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.skew import balanced_join, lookup, row_salt
+from tallyhouse.operators.skew import balanced_join, fits_broadcast, lookup, row_salt
+from tallyhouse.sources.tables import write_table
 from tests.support import bag, frame, largest_partition_share, physical_plan
 
 # Key 1 is hot on the left, 2 on the right, 3 and null on both sides; 4 and 5 have no partner.
@@ -60,6 +61,13 @@ def test_broadcast_depends_on_the_size_check(spark, request):
     assert "Broadcast" not in physical_plan(lookup(rows, table, ["k"]))
 
 
+def test_copies_that_compress_well_are_not_broadcast(spark, tmp_path):
+    copies = write_table(spark.range(1_500_000).select(F.lit(1).alias("k")), f"{tmp_path}/copies")
+    joined = balanced_join(frame(spark, "k int", [(1,), (2,)]), copies, ["k"], "left")
+    assert fits_broadcast(copies) and "Broadcast" not in physical_plan(joined)
+    assert joined.count() == 1_500_001
+
+
 def test_join_types_that_slices_would_get_wrong_are_refused(spark):
     rows = frame(spark, "k int", [])
     for join in (balanced_join, lookup):
