@@ -24,7 +24,9 @@ _TYPES = {
 LOCATED_ROWS = """
 located AS (
     SELECT e.facility_id, e.unit_id, e.state_id,
-           try(make_date(e.op_year, op_month, 1)) AS month_start, primary_fuel_type,
+           if(e.op_year BETWEEN 1 AND 9999, try(make_date(e.op_year, op_month, 1)), NULL)
+               AS month_start,
+           primary_fuel_type,
            if(isnan(gross_load_mwh), NULL, gross_load_mwh) AS gross_load_mwh,
            if(isnan(so2_mass_short_tons), NULL, so2_mass_short_tons) AS so2_mass_short_tons,
            if(isnan(co2_mass_short_tons), NULL, co2_mass_short_tons) AS co2_mass_short_tons,
