@@ -163,7 +163,9 @@ def _random_points(points: DataFrame, count: int, seed: int) -> np.ndarray:
     lot = _uniform(points, seed)
     # Ruling out hopeless lots first keeps each task from handing on its own best candidates.
     hopeful = points.where(lot * points.count() < _SPARE_LOTS * count)
-    drawn = hopeful.orderBy(lot).limit(count).select("features").collect()
+    # Copies of a row share one lot, so a table of few distinct rows may have no hopeful one.
+    candidates = points if hopeful.isEmpty() else hopeful
+    drawn = candidates.orderBy(lot).limit(count).select("features").collect()
     return np.array([row.features for row in drawn])
 
 

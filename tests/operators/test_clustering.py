@@ -43,6 +43,12 @@ def test_no_cluster_stays_empty_while_distinct_points_suffice(spark):
     assert kmeans.fit(points.limit(0), [Trial(2)], seed=2) == {}
 
 
+def test_many_copies_without_an_id_still_give_a_start(spark):
+    points = spark.range(100_000).selectExpr("array(double(id % 2)) AS features")
+    (clustering,) = kmeans.fit(points, [Trial(2)], seed=3).values()
+    assert sorted(clustering.centroids.tolist()) == [[0.0], [1.0]]
+
+
 def test_refine_counts_iterations_and_leaves_an_unused_centroid(spark):
     points, start = points_of(spark, [[0.0], [2.0], [3.0], [9.0]]), np.array([[0.0], [0.0], [4.0]])
     (once,) = kmeans.refine(points, [start], max_iterations=1, tolerance=0)
