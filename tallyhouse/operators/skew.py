@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.names import column, columns
+from tallyhouse.session import shuffle_partitions
 
 # A key with fewer rows than this setting is never split.
 MIN_SLICE_ROWS_SETTING = "spark.tallyhouse.skew.minSliceRows"
@@ -142,14 +143,8 @@ def _join(
     return left.join(right.withColumnsRenamed(aliases), tests, how).drop(*aliases.values())
 
 
-def _shuffle_partitions(df: DataFrame) -> int:
-    settings = df.sparkSession.conf
-    initial = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(initial or settings.get("spark.sql.shuffle.partitions"))
-
-
 def _bucket(df: DataFrame, on: Sequence[str]) -> Column:
-    return F.pmod(F.xxhash64(*columns(on)), _shuffle_partitions(df) * _BUCKETS_PER_PARTITION)
+    return F.pmod(F.xxhash64(*columns(on)), shuffle_partitions(df.sparkSession) * _BUCKETS_PER_PARTITION)
 
 
 def _hot_buckets(df: DataFrame, on: Sequence[str]) -> dict[int, int]:
@@ -161,7 +156,7 @@ def _hot_buckets(df: DataFrame, on: Sequence[str]) -> dict[int, int]:
     least = min_slice_rows(df.sparkSession)
     sizes = df.groupBy(_bucket(df, on).alias("bucket")).count()
     total = sizes.agg(F.sum("count")).scalar()
-    slice_rows = F.greatest(total / (_shuffle_partitions(df) * _SLICES_PER_PARTITION), F.lit(least))
+    slice_rows = F.greatest(total / (shuffle_partitions(df.sparkSession) * _SLICES_PER_PARTITION), F.lit(least))
     slices = sizes.select("bucket", F.ceil(F.col("count") / slice_rows).alias("slices"))
     return dict(slices.where(F.col("slices") > 1).collect())
 

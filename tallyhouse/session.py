@@ -31,6 +31,12 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts with."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def in_session_thread(spark: SparkSession, action: Callable[[], T]) -> Callable[[], T]:
     """Wrap ``action`` so that another thread runs it with the caller's job group and tags."""
     return inheritable_thread_target(spark)(action)

@@ -98,11 +98,16 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small text file that readers see either whole or not at all."""
+    create_file(spark, path, text.encode())
+
+
+def create_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file that readers see either whole or not at all."""
     draft = f"{path}.{uuid.uuid4().hex}.draft"
     file_system, (location,) = _resolve(spark, draft)
     stream = file_system.create(location, False)
     try:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(content))
     finally:
         stream.close()
     move_file(spark, draft, path)
