@@ -6,9 +6,9 @@ import pytest
 from hypothesis import HealthCheck, Phase, settings
 from pyspark.sql import SparkSession
 
-from tallyhouse.session import build_session
+from tallyhouse.session import build_session, configured
 from tests.awkward_tables import TABLES
-from tests.support import AT_SCALE, configured, write_input
+from tests.support import AT_SCALE, write_input
 
 # Every example is a Spark job, so examples are few and failures are not shrunk.
 settings.register_profile(

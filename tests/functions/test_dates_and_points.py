@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions import dates
 from tallyhouse.functions.dates import Month
 from tallyhouse.functions.geo import Box, in_box, make_point
-from tests.support import assert_maps, configured
+from tallyhouse.session import configured
+from tests.support import assert_maps
 
 
 def test_parsing_accepts_one_spelling_of_real_times_only(spark):

@@ -3,8 +3,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import numbers
 from tallyhouse.functions.numbers import Band
+from tallyhouse.session import configured
 from tests.awkward_tables import INF, NAN
-from tests.support import assert_maps, configured, frame, rows_of
+from tests.support import assert_maps, frame, rows_of
 
 
 @pytest.fixture(autouse=True, params=["true", "false"], ids=["ansi", "lenient"])

@@ -6,7 +6,8 @@ from importlib import import_module
 import pytest
 
 from tallyhouse.cli import find_jobs, required_parameters
-from tests.support import AT_SCALE, SAMPLE_DIR, assert_matches_sql, configured
+from tallyhouse.session import configured
+from tests.support import AT_SCALE, SAMPLE_DIR, assert_matches_sql
 
 # These are estimates, fits from random starts or self-checks, and have tests of their own.
 WITHOUT_SQL = {

@@ -15,8 +15,9 @@ from tallyhouse.plans.property_sales import jobs as property_sales
 from tallyhouse.plans.property_sales.cleaning import SALES_SCHEMA, clean
 from tallyhouse.plans.schedules import jobs as schedules
 from tallyhouse.plans.store import jobs as store
+from tallyhouse.session import configured
 from tallyhouse.sources.csv_files import read_csv
-from tests.support import SAMPLE_DIR, assert_rows, bag, configured, frame, physical_plan, rows_of
+from tests.support import SAMPLE_DIR, assert_rows, bag, frame, physical_plan, rows_of
 
 
 def test_sales_are_truncated_toward_zero_and_recency_goes_by_id(spark, awkward_dir):

@@ -5,9 +5,10 @@ from hypothesis import example, given
 from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 
+from tallyhouse.session import configured
 from tallyhouse.sources.csv_files import read_csv, read_csv_positional, through_csv, write_csv
 from tallyhouse.sources.folders import new_folder
-from tests.support import assert_rows, configured, frame
+from tests.support import assert_rows, frame
 
 texts = st.none() | st.text(' ,"\\\n\r\t#é😀a', max_size=6)
 moments = st.none() | st.datetimes(datetime(1500, 1, 1), datetime(9999, 1, 1))

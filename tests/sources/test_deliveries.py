@@ -1,8 +1,9 @@
 """The files here are made up for the tests, and several are deliberately damaged."""
 
+from tallyhouse.session import configured
 from tallyhouse.sources.deliveries import read_delivery
 from tallyhouse.sources.folders import create_text, list_files
-from tests.support import assert_rows, configured
+from tests.support import assert_rows
 
 SCHEMA = "name string, n bigint"
 
