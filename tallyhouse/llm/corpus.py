@@ -12,6 +12,10 @@ DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 LABELS = "doc_id long, quality int, toxic int"
 BENCHMARK = "item_id long, text string"
 
+WORD_BPE = "word_bpe_49k.json"
+BYTE_BPE = "byte_bpe_50k.json"
+SENTENCE_PIECES = "piece_bpe_32k.model"
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents, in at least as many partitions as there are cores."""
@@ -28,9 +32,9 @@ def read_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "benchmark", BENCHMARK)
 
 
-def tokenizer_path(name: str, folder: str | None = None) -> str:
-    """A vocabulary file in ``folder``, or else in the one that ``TOKENIZER_DIR`` names."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+def tokenizer_path(name: str) -> str:
+    """A vocabulary file. A relative name is taken from the folder in ``TOKENIZER_DIR``, if set."""
+    return os.path.join(os.environ.get("TOKENIZER_DIR", ""), name)
 
 
 def in_fold(folds: int, fold: int) -> Column:

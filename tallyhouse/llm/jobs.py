@@ -3,8 +3,31 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import decontamination, fingerprints, language, quality
-from tallyhouse.llm.corpus import in_fold, read_benchmark, read_documents, read_labels
+from tallyhouse.llm import (
+    bpe,
+    decontamination,
+    fingerprints,
+    jaccard_join,
+    language,
+    likelihood,
+    pii,
+    quality,
+    toxicity,
+)
+from tallyhouse.llm.corpus import (
+    BYTE_BPE,
+    SENTENCE_PIECES,
+    WORD_BPE,
+    in_fold,
+    read_benchmark,
+    read_documents,
+    read_labels,
+    tokenizer_path,
+)
+from tallyhouse.llm.lattice import Pieces
+from tallyhouse.llm.pii_candidates import BASE_KINDS
+from tallyhouse.llm.token_counts import count_tokens
+from tallyhouse.llm.vocabulary import Vocabulary
 
 
 def phrase_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -13,6 +36,11 @@ def phrase_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs.select("doc_id", fingerprints.fingerprint("text").alias("fingerprint"))
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str, threshold: float = 0.75) -> DataFrame:
+    """Every document's group of near duplicates, by the Jaccard similarity of five-word shingles."""
+    return jaccard_join.near_duplicate_groups(read_documents(spark, data_dir), threshold)
+
+
 def quality_scores(spark: SparkSession, data_dir: str, threshold: float = 0.3) -> DataFrame:
     """Every document's quality, learned from the labels outside a held-out fifth."""
     docs, held_out = read_documents(spark, data_dir), in_fold(5, 0)
@@ -20,6 +48,24 @@ def quality_scores(spark: SparkSession, data_dir: str, threshold: float = 0.3) -
     return _predictions(docs, held_out, model.assess()["score"], threshold)
 
 
+def bpe_digests(spark: SparkSession, data_dir: str, tokenizer: str = WORD_BPE) -> DataFrame:
+    """Every document encoded and decoded again, as digests that two runs can be compared by."""
+    vocabulary = Vocabulary.load(tokenizer_path(tokenizer))
+    return bpe.encode(read_documents(spark, data_dir), vocabulary).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(bpe.decode("ids", vocabulary), 256).alias("decoded_sha256"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str, threshold: float = 0.3) -> DataFrame:
+    """Every document's toxicity, learned from the labels outside a held-out quarter."""
+    docs, held_out = read_documents(spark, data_dir), in_fold(4, 2)
+    model = toxicity.fit_toxicity(docs, read_labels(spark, data_dir).where(~held_out))
+    return _predictions(docs, held_out, model.assess()["score"], threshold)
+
+
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's language, learned from the documents outside a held-out fifth."""
     docs, held_out = read_documents(spark, data_dir), in_fold(5, 0)
@@ -44,6 +90,52 @@ def benchmark_overlap(spark: SparkSession, data_dir: str, window: int = 10) -> D
     )
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document has personal data, with counts and a digest of what holds by rule."""
+    docs = read_documents(spark, data_dir)
+    found = docs.select("doc_id", pii.fit_span_classifier(docs).spans().alias("found"))
+    base = F.filter("found", lambda span: span["base"])
+
+    def count_of(kind: str) -> Column:
+        return F.size(F.filter("found", lambda span: span["kind"] == kind)).cast("long")
+
+    def listed(spans: Column) -> Column:
+        places = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(places, ",")
+
+    return found.select(
+        "doc_id",
+        *[count_of(kind).alias(f"n_{kind}") for kind in BASE_KINDS],
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("found")).alias("spans"),
+    )
+
+
+def lattice_likelihoods(
+    spark: SparkSession, data_dir: str, tokenizer: str = SENTENCE_PIECES
+) -> DataFrame:
+    """Every document's log probability, learned from the documents outside a held-out tenth."""
+    pieces, held_out = Pieces.load(tokenizer_path(tokenizer)), in_fold(10, 0)
+    return likelihood.score_documents(read_documents(spark, data_dir), ~held_out, pieces).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        "train_tokens",
+        F.col("word_score").alias("base_score"),
+        F.col("lattice_score").alias("score"),
+    )
+
+
+def token_counts(
+    spark: SparkSession, data_dir: str, tokenizer: str = BYTE_BPE, limit: int = 512
+) -> DataFrame:
+    """Every document's size in bytes and tokens, and whether it exceeds a model's context."""
+    vocabulary = Vocabulary.load(tokenizer_path(tokenizer))
+    counted = count_tokens(read_documents(spark, data_dir), vocabulary)
+    return counted.withColumn("over_limit", F.col("n_tokens") > limit)
+
+
 def _predictions(docs: DataFrame, held_out: Column, score: Column, threshold: float) -> DataFrame:
     scored = docs.select("doc_id", held_out.alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

@@ -99,10 +99,12 @@ def _zipped_library() -> bytes:
 
 
 def _slices(arrays: list[pa.Array]) -> list[slice]:
-    """Consecutive rows whose strings together have about ``BATCH_BYTES``."""
+    """Consecutive rows whose strings and lists together have about ``BATCH_BYTES``."""
     sizes = np.zeros(len(arrays[0]), np.int64)
     for array in arrays:
         if array.type in (pa.string(), pa.large_string(), pa.binary(), pa.large_binary()):
             sizes += pc.binary_length(array).fill_null(0).to_numpy()
+        elif pa.types.is_list(array.type):
+            sizes += 8 * array.value_lengths().fill_null(0).to_numpy().astype(np.int64)
     cuts = run_offsets((np.cumsum(sizes) - sizes) // BATCH_BYTES)
     return [slice(start, end) for start, end in pairwise(cuts.tolist())]
