@@ -6,6 +6,7 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,9 +37,8 @@ WAREHOUSE_REPORTS = {
 }
 
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of every subject's ``jobs`` module, by name."""
-    modules = [import_module(f"tallyhouse.plans.{subject}.jobs") for subject in SUBJECTS]
+def jobs_of(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions of these modules, by name."""
     return {
         name: job
         for module in modules
@@ -47,6 +47,11 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def find_jobs() -> dict[str, Callable[..., DataFrame]]:
+    """The jobs of every subject, by name."""
+    return jobs_of(*[import_module(f"tallyhouse.plans.{subject}.jobs") for subject in SUBJECTS])
+
+
 def required_parameters(job: Callable[..., DataFrame]) -> list[str]:
     """What a job needs to be told besides the session and the data folder."""
     parameters = list(inspect.signature(job).parameters.values())[2:]
@@ -74,14 +79,30 @@ def main(argv: Sequence[str] | None = None) -> int:
     if args.command == "load":
         return 1 if _load(spark, args) else 0
 
-    result = _result(spark, args)
+    deliver(_result(spark, args), args)
+    return 0
+
+
+def result_options() -> argparse.ArgumentParser:
+    """The options of every command that computes a table."""
+    options = argparse.ArgumentParser(add_help=False)
+    options.add_argument(
+        "--param", type=_parameter, action="append", default=[], metavar="NAME=VALUE"
+    )
+    output = options.add_mutually_exclusive_group()
+    output.add_argument("--csv", metavar="FOLDER", help="write the result to this new folder")
+    output.add_argument("--parquet", metavar="FOLDER", help="write the result to this new folder")
+    return options
+
+
+def deliver(result: DataFrame, args: argparse.Namespace) -> None:
+    """Write a result where ``result_options`` say, or else show its first rows."""
     if args.csv:
         write_csv(result, args.csv)
     elif args.parquet:
         result.write.parquet(args.parquet)
     else:
         result.show(truncate=False)
-    return 0
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> list[str]:
@@ -113,14 +134,7 @@ def _parameter(text: str) -> tuple[str, object]:
 
 
 def _parser() -> argparse.ArgumentParser:
-    with_result = argparse.ArgumentParser(add_help=False)
-    with_result.add_argument(
-        "--param", type=_parameter, action="append", default=[], metavar="NAME=VALUE"
-    )
-    output = with_result.add_mutually_exclusive_group()
-    output.add_argument("--csv", metavar="FOLDER", help="write the result to this new folder")
-    output.add_argument("--parquet", metavar="FOLDER", help="write the result to this new folder")
-
+    with_result = result_options()
     parser = argparse.ArgumentParser(prog="tallyhouse", description=__doc__)
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
     commands = parser.add_subparsers(dest="command", required=True)
