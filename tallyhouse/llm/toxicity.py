@@ -30,8 +30,10 @@ _SEED_WEIGHT = 0.8
 
 _STEM_LENGTHS = (4, 5, 6)
 # A document vouches for a stem once per distinct word that has it, up to this many times.
-_MOST_FORMS = 3
-_MIN_TOXIC_DOCS, _MIN_PRECISION = 2, 0.7
+_MOST_FORMS = 8
+# About this many of all terms are expected to be insults, which sets the evidence that one needs.
+_EXPECTED_INSULTS = 100
+_MIN_TOXIC_DOCS, _MIN_LEAN = 2, 1 / 3
 _PRIOR_CALIBRATION = (-4.0, 2.0, 2.0)
 
 _ROLES = {word: role for role, words in ROLE_WORDS.items() for word in words.split()}
@@ -137,10 +139,11 @@ def _learn_insults(sample: DataFrame, max_insults: int) -> dict[str, float]:
     toxic, clean, usual = F.col("toxic"), F.col("clean"), all_toxic / (all_toxic + all_clean)
     precision = (toxic + usual) / (toxic + clean + 1)
     gain = toxic * F.log(precision / usual) + clean * F.log((1 - precision) / (1 - usual))
+    lean = (precision - usual) / (1 - usual)
     telling = (
         (F.col("docs") >= _MIN_TOXIC_DOCS)
-        & (precision > max(usual, _MIN_PRECISION))
-        & (gain >= math.log(n_terms))
+        & (lean > _MIN_LEAN)
+        & (gain >= math.log(max(n_terms / _EXPECTED_INSULTS, 100)))
     )
     is_seed = F.col("term").isin(SEED_INSULTS)
     believed = (toxic + 2 * _SEED_WEIGHT) / (toxic + clean + 2)
@@ -148,7 +151,7 @@ def _learn_insults(sample: DataFrame, max_insults: int) -> dict[str, float]:
         terms.where(telling | is_seed)
         .orderBy(is_seed.desc(), gain.desc(), "term")
         .limit(max_insults)
-        .select("term", F.when(is_seed, believed).otherwise(precision**3))
+        .select("term", F.when(is_seed, believed).otherwise(lean**2))
     )
     return insults | dict(chosen.collect())
 
