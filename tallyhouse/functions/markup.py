@@ -21,6 +21,12 @@ _QUOTED = r"""(?:"[^"]*+"|'[^']*+')"""
 _TAG_REST = rf"(?>>|(?:[^<>=]++|=\s*+{_QUOTED}?+)*+>)"
 _GRID_TAG = rf"/?t[dhr]{_NAME_END}"
 _HIDDEN = rf"(?is)<(?:!--.*?(?:-->|\z)|(script|style){_NAME_END}.*?(?:</\1\s*>|\z))"
+# A tag, or its rest after such a match, up to a quoted attribute value with a "<" in it.
+_TAG_BEFORE_MARKUP_VALUE = (
+    r"""(?<tag>(?:<[a-z]|\G(?<=["']))(?:[^<>=]++|=\s*+(?:"[^"<]*+"|'[^'<]*+'|(?!["'])))*+)"""
+    rf"=\s*+{_QUOTED}"
+)
+_MAYBE_MARKUP_VALUE = r"""=\s*+(?:"[^"<]*+|'[^'<]*+)<"""
 _INLINE_TAG = rf"(?i)<(?!{_GRID_TAG})/?[a-z]{_TAG_REST}"
 _ROW_START = rf"(?i)<tr{_NAME_END}{_TAG_REST}"
 _CELL_START = rf"(?i)<t[dh]{_NAME_END}"
@@ -32,8 +38,10 @@ _WINDOWS_CHARACTERS = {
     chr(code): bytes([code]).decode("cp1252", "ignore") or chr(code) for code in range(128, 160)
 }
 
-# The HTML standard's upper limit for colspan.
-_MAX_COLSPAN = 1000
+# The entities that need no semicolon and may run into the text after them, longest first.
+_OPEN_ENTITY = "^&(?:{})".format(
+    "|".join(sorted((name for name in html5 if not name.endswith(";")), key=len, reverse=True))
+)
 
 
 def table_markup(page: Column, table_id: str | None = None) -> Column:
@@ -45,7 +53,12 @@ def table_markup(page: Column, table_id: str | None = None) -> Column:
     if table_id is not None:
         exact = f"(?-i:{re.escape(table_id)})"
         wanted = _has_attribute("id", rf"""(?:"{exact}"|'{exact}'|{exact}(?=[\s>]))""")
-    return F.regexp_extract(F.regexp_replace(page, _HIDDEN, ""), _element("table", wanted), 1)
+    return F.regexp_extract(_visible(page), _element("table", wanted), 1)
+
+
+def all_table_markups(page: Column) -> Column:
+    """Like :func:`table_markup`, with the contents of all of a page's tables in an array."""
+    return F.regexp_extract_all(_visible(page), F.lit(_element("table")), 1)
 
 
 def row_markup(table: Column) -> Column:
@@ -56,6 +69,24 @@ def row_markup(table: Column) -> Column:
     return F.concat(F.slice(_rows_in(table, "thead"), -1, 1), _rows_in(table, "tbody"))
 
 
+def bare_row_markup(table: Column) -> Column:
+    """Like :func:`row_markup` without sections: the header ends at the first row with a ``td``."""
+
+    def from_last_header(rows: Column) -> Column:
+        first_data = F.array_position(F.transform(rows, has_data_cell), True).cast("int")
+        kept = F.slice(F.array_prepend(rows, ""), first_data, F.size(rows) + 1)
+        return F.when(first_data > 0, kept).otherwise(F.lit([""]))
+
+    rows = F.split(F.regexp_replace(table, _INLINE_TAG, ""), _ROW_START)
+    return F.transform(F.array(_having_cells(rows)), from_last_header)[0]
+
+
+def header_markup(table: Column, rows_up: int) -> Column:
+    """The header row so many rows above the last one, or empty text."""
+    found = F.try_element_at(_having_cells(_rows_in(table, "thead")), F.lit(-1 - rows_up))
+    return F.coalesce(found, F.lit(""))
+
+
 def cell_texts(row: Column) -> Column:
     """A row's trimmed and decoded cells. Each is repeated over its colspan; a blank one is null."""
     contents = F.regexp_extract_all(row, F.lit(_CELL), 1)
@@ -78,16 +109,29 @@ def decode_entities(text: Column) -> Column:
     named = F.from_json(F.lit(json.dumps(names)), "map<string,string>")
 
     def decode(piece: Column) -> Column:
+        start = F.regexp_extract(piece, _OPEN_ENTITY, 0)
+        run_on = F.concat(F.try_element_at(named, start), F.substr(piece, F.length(start) + 1))
         return (
             F.when(~piece.startswith("&"), piece)
             .when(piece.startswith("&#"), _numbered_character(piece))
-            .otherwise(F.coalesce(F.try_element_at(named, piece), piece))
+            .otherwise(F.coalesce(F.try_element_at(named, piece), run_on, piece))
         )
 
     pieces = F.regexp_extract_all(text, F.lit(_ENTITY_OR_TEXT), 0)
     return F.when(text.contains("&"), F.array_join(F.transform(pieces, decode), "")).otherwise(text)
 
 
+def _visible(page: Column) -> Column:
+    """A page without comments, scripts and styles, nor attribute values that look like markup."""
+    careful = F.regexp_replace(page, f"{_HIDDEN}|{_TAG_BEFORE_MARKUP_VALUE}", "${tag}")
+    quick = F.regexp_replace(page, _HIDDEN, "")
+    return F.when(page.rlike(_MAYBE_MARKUP_VALUE), careful).otherwise(quick)
+
+
+def _having_cells(rows: Column) -> Column:
+    return F.filter(rows, lambda row: row.rlike(_CELL_START))
+
+
 def _element(tag: str, condition: str = "") -> str:
     """A pattern whose first group is the content of an element."""
     content = rf"[^<]*+(?:<(?!/{tag}{_NAME_END})[^<]*+)*+"
@@ -107,8 +151,7 @@ def _rows_in(table: Column, section: str) -> Column:
 
 
 def _repeat_over_span(content: Column, span: Column) -> Column:
-    width = F.least(F.greatest(span.try_cast("double"), F.lit(1)), F.lit(_MAX_COLSPAN))
-    return F.array_repeat(content, width.cast("int"))
+    return F.array_repeat(content, F.greatest(span.try_cast("int"), F.lit(1)))
 
 
 def _numbered_character(entity: Column) -> Column:

@@ -5,23 +5,32 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.markup import cell_texts, has_data_cell, row_markup
+from tallyhouse.functions.markup import (
+    all_table_markups,
+    bare_row_markup,
+    cell_texts,
+    has_data_cell,
+    row_markup,
+)
 from tallyhouse.functions.names import unique_headers
 
 
-def extract_tables(pages: DataFrame, table: Column, html: str = "html") -> DataFrame:
+def extract_tables(
+    pages: DataFrame, table: Column, html: str = "html", sections: bool = True
+) -> DataFrame:
     """Replace each page's ``html`` by the parsed content of one of its tables.
 
     ``table`` picks the table, usually through :func:`tallyhouse.functions.markup.table_markup`.
     Adds ``headers``, the last header row; ``rows``, the body rows that have cells, each as a
     struct of ``cells`` and ``has_data``; and ``failed``, true for a page without any such row.
-    A bad page never stops the job.
+    A bad page never stops the job. Without ``sections``, the table need not mark its head and body:
+    its leading rows of ``th`` cells are the header.
     """
 
     def parse_row(row: Column) -> Column:
         return F.struct(cell_texts(row).alias("cells"), has_data_cell(row).alias("has_data"))
 
-    parsed = F.transform(row_markup(F.col("_table")), parse_row)
+    parsed = F.transform((row_markup if sections else bare_row_markup)(F.col("_table")), parse_row)
     body = F.filter("_parsed", lambda row, position: (position > 0) & (F.size(row["cells"]) > 0))
     return (
         pages.withColumn("_table", _computed_once(F.coalesce(table, F.lit(""))))
@@ -32,6 +41,21 @@ def extract_tables(pages: DataFrame, table: Column, html: str = "html") -> DataF
     )
 
 
+def extract_bare_tables(pages: DataFrame, html: str = "html") -> DataFrame:
+    """Like :func:`extract_tables` without sections, with a row for each table that holds data.
+
+    ``table_no`` counts all of a page's tables from 0. A page without any data is one failed row.
+    """
+
+    def numbered(markup: Column, number: Column) -> Column:
+        return F.struct(number.alias("table_no"), markup.alias("_markup"))
+
+    tables = F.transform(all_table_markups(F.col(html)), numbered)
+    filled = F.filter(tables, lambda table: has_data_cell(table["_markup"]))
+    found = pages.select("*", F.inline_outer(filled)).drop(html).fillna({"table_no": 0})
+    return extract_tables(found, F.col("_markup"), "_markup", sections=False)
+
+
 def table_rows(tables: DataFrame) -> DataFrame:
     """One row per body row, with ``row_no`` from 1, ``cells`` and ``has_data``."""
     return _numbered_rows(tables, F.col("rows"))

@@ -76,6 +76,10 @@ TRICKY_PAGES = [
        <tfoot><tr><td>foot</td></tr></tfoot></TABLE>""",
     f"<table id='games'><tbody><tr><td>{'long <b>text</b> ' * 20_000}</td></tr></tbody></table>",
     table_page(["n"], [[str(n), "&amp;amp;"] for n in range(5000)]),
+    "<table id=games><tbody><tr><td colspan='1500'>wide</td><td>last</td></tr></tbody></table>",
+    """<p title='<table id="games">'><table id="games"><tbody><tr>
+       <td title="<!--" alt='</table>' colspan="2">a="<!-- b -->"</td>
+       <td>&nbsp12</td></tr></table>""",
 ]
 
 
@@ -116,6 +120,7 @@ def test_entities_are_decoded_as_a_browser_does(spark):
         "&Eacute;&eacute; &ccaron; &apos; &amp;lt; &nbsp x",
         "&#39;&#x27;&#X1F600;&#128512; &#150; &#065",
         "&#0; &#xD800; &#99999999999999999999; &#xFFFFFFFFFFFFFFFFFFFF;",
+        "&nbsp12 &copy2020; &notit; &notin; &ampere",
         "AT&T & &; &#; &#x; &unknown; &",
     ]
     assert_maps(spark, "string", decode_entities, {text: unescape(text) for text in texts})
@@ -128,6 +133,27 @@ def test_data_rows_are_numbered_without_the_header_rows(spark):
     assert_rows(all_rows.select("row_no", "has_data"), [(1, False), (2, True)])
 
 
+def test_bare_tables_end_their_header_at_the_first_data_cell(spark):
+    page = """<table><tr><th>only a header</th></tr></table>
+        <!-- <table><tr><td>no</td></tr></table> -->
+        <table><tr><th colspan=2>over</th></tr><tr><th>a</th></tr><tr></tr>
+        <tr><th>1</th><td>2</td></tr><tr><th>a</th></tr></table>
+        <TABLE><TR><TD>x</TD></TR></TABLE>"""
+    pages = frame(spark, "url int, html string", [(1, page), (2, None), (3, "<table></table>")])
+    cells = html_tables.table_cells(html_tables.extract_bare_tables(pages))
+    assert_rows(
+        cells.select("url", "table_no", "row_no", "col_no", "header", "cell", "failed"),
+        [
+            (1, 1, 1, 0, "a", "1", False),
+            (1, 1, 1, 1, None, "2", False),
+            (1, 1, 2, 0, "a", "a", False),
+            (1, 2, 1, 0, None, "x", False),
+            (2, 0, 0, 0, None, None, True),
+            (3, 0, 0, 0, None, None, True),
+        ],
+    )
+
+
 def test_stacking_loses_no_cell(spark):
     tables = parsed(spark, [table_page(["b", "a", "a", "a.1"], [["1", "2", "3", "4", "5"]])])
     rows = html_tables.table_rows(html_tables.with_column_names(tables))
