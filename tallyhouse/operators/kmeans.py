@@ -8,9 +8,10 @@ pass sees all points, and only centroids are collected.
 The iteration is Lloyd's (1982). Spread-out starts are k-means++ (Arthur and Vassilvitskii, 2007).
 """
 
+import logging
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import NamedTuple
 
@@ -23,6 +24,8 @@ from tallyhouse.operators.distance import cluster_tallies
 from tallyhouse.operators.vectors import nearest
 from tallyhouse.sources.tables import use_all_cores
 
+logger = logging.getLogger(__name__)
+
 RANDOM, SPREAD = "random", "spread"
 
 # A fit is done once moving its centroids would lower its cost by no more than this share.
@@ -43,11 +46,15 @@ class Trial(NamedTuple):
 
 @dataclass(frozen=True)
 class Clustering:
-    """Centroids, with the number of points nearest to each and their summed squared distance."""
+    """Centroids, with the number of points nearest to each and their summed squared distance.
+
+    A fit that was still improving when its iterations ran out is not ``settled``.
+    """
 
     centroids: np.ndarray
     sizes: np.ndarray
     costs: np.ndarray
+    settled: bool = True
 
     @property
     def cost(self) -> float:
@@ -133,7 +140,9 @@ def refine(
                 moving[model] = means
         if short:
             moving.update(zip(short, _add_distant_point(points, list(short.values()), reseed_with)))
-    return [results[model] for model in range(len(starts))]
+    if moving:
+        logger.warning("%d fits had not settled after %d iterations", len(moving), max_iterations)
+    return [replace(results[model], settled=model not in moving) for model in range(len(starts))]
 
 
 def _is_exact(clustering: Clustering) -> bool:

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.names import columns
 from tallyhouse.operators.distance import nearest_centroids
-from tallyhouse.operators.skew import lookup
 from tallyhouse.sources.folders import checkpoint
 
 # The most coordinates, 8 MB of them, that are sent to every task or packed into one row.
@@ -80,14 +79,24 @@ def assign_to_table(
 ) -> DataFrame:
     """Like :func:`assign`, for a frame of ``(cluster_id, features)``. Ties go to the lowest id.
 
-    Centroids are sent to every task if they are few enough. More are joined to the points a block
-    at a time, which needs the rows of ``points`` to be distinct. No centroids give no rows.
+    Every point gives one row and is never shuffled. The centroids are sent to the tasks in blocks
+    of about ``max_shared_values`` coordinates, with one pass over the points per block. No
+    centroids give no rows.
     """
-    values = centroids.agg(F.sum(F.size("features"))).first()[0]
-    if values is None or values > max_shared_values:
-        return _assign_by_blocks(points, centroids, math.ceil((values or 1) / max_shared_values))
-    ids, vectors = zip(*sorted(centroids.select("cluster_id", "features").collect()))
-    return assign(points, np.array(vectors), ids)
+    values = centroids.agg(F.sum(F.size("features"))).first()[0] or 0
+    blocks = math.ceil(values / max_shared_values)
+    unassigned = F.lit(None).cast("struct<squared_distance: double, cluster_id: int>")
+    assigned = points.withColumn("_best", unassigned)
+    for block in range(blocks):
+        in_block = centroids.where(F.pmod(F.hash("cluster_id"), blocks) == block)
+        if rows := sorted(in_block.select("cluster_id", "features").collect()):
+            ids, vectors = zip(*rows)
+            found = nearest(np.array(vectors), ids)
+            ranked = F.struct(*[found[n].alias(n) for n in ("squared_distance", "cluster_id")])
+            so_far = checkpoint(assigned) if block else assigned
+            assigned = so_far.withColumn("_best", F.least("_best", ranked))
+    best = ["_best.cluster_id", "_best.squared_distance"]
+    return assigned.where(F.lit(blocks > 0)).select(*columns(points.columns), *best)
 
 
 def cluster_costs(assigned: DataFrame, centroids: DataFrame) -> DataFrame:

@@ -70,12 +70,18 @@ def test_scaling_uses_the_population_deviation_and_zeroes_a_constant(spark):
 
 @pytest.mark.parametrize("max_shared_values", [vectors.MAX_SHARED_VALUES, 6])
 def test_assignment_is_exact_for_any_number_of_centroids(spark, at_scale, max_shared_values):
-    chosen = np.concatenate([BLOBS[::20], BLOBS[::20]])
+    chosen, points = np.concatenate([BLOBS[::20], BLOBS[::20]]), points_of(spark, BLOBS)
     centroids = points_of(spark, chosen).withColumnRenamed("id", "cluster_id")
-    assigned = vectors.assign_to_table(points_of(spark, BLOBS), centroids, max_shared_values)
+    assigned = vectors.assign_to_table(points.union(points), centroids, max_shared_values)
     distances = np.square(BLOBS[:, None] - chosen).sum(axis=2)
     expected = zip(range(len(BLOBS)), distances.argmin(axis=1), distances.min(axis=1))
-    assert_rows(assigned.drop("features"), expected)
+    assert_rows(assigned.drop("features"), [*expected] * 2)
+
+
+def test_a_fit_says_whether_it_has_settled(spark):
+    points, start = points_of(spark, BLOBS), BLOBS[:3] + 1000
+    assert not kmeans.refine(points, [start], max_iterations=0)[0].settled
+    assert kmeans.refine(points, [start])[0].settled
 
 
 def test_best_renaming_beats_the_greedy_choice():
