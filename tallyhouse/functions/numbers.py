@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 # The types that a text column can be given, from the narrowest to the widest.
 TEXT_TYPES = ("bigint", "double", "string")
 
+INTEGER_PATTERN = r"\A *[+-]?[0-9]+ *\z"
+
 
 def nan_to_null(value: Column) -> Column:
     """Null for NaN, which Spark would otherwise count, sort highest and spread through sums."""
@@ -22,7 +24,7 @@ def is_finite(value: Column) -> Column:
 
 def parse_integer(text: Column) -> Column:
     """Read an optional sign and ASCII digits, padded with spaces or not, as a bigint."""
-    return F.when(text.rlike(r"\A *[+-]?[0-9]+ *\z"), text.try_cast("bigint"))
+    return F.when(text.rlike(INTEGER_PATTERN), text.try_cast("bigint"))
 
 
 def parse_count(

@@ -20,15 +20,26 @@ def value_counts(
     return df.groupBy(*columns(keys)).agg(F.count("*").alias(name))
 
 
-def proportions(df: DataFrame, key: str, name: str, scale: float = 1.0) -> DataFrame:
-    """Each non-null value's share of the rows that have one, times ``scale``."""
-    counts = checkpoint(value_counts(df, [key], name))
+def proportions(
+    df: DataFrame, key: str, name: str, scale: float = 1.0, weight: str | None = None
+) -> DataFrame:
+    """Each non-null value's share of the rows that have one, times ``scale``.
+
+    With a ``weight`` column, each row stands for that many.
+    """
+    rows = F.count("*") if weight is None else F.sum(column(weight))
+    counts = checkpoint(df.dropna(subset=[quote(key)]).groupBy(column(key)).agg(rows.alias(name)))
     total = counts.agg(F.sum(column(name))).scalar()
     return counts.withColumn(name, ratio(float(scale) * column(name), total))
 
 
 def compare_distributions(
-    first: DataFrame, second: DataFrame, key: str, names: tuple[str, str], top: int | None = None
+    first: DataFrame,
+    second: DataFrame,
+    key: str,
+    names: tuple[str, str],
+    top: int | None = None,
+    weights: tuple[str | None, str | None] = (None, None),
 ) -> DataFrame:
     """Each value's percent of two tables, under ``names``, and the ``difference`` between them.
 
@@ -36,8 +47,8 @@ def compare_distributions(
     value. A value that only one side has is null on the other, and so is its difference.
     """
     sides = []
-    for df, name in zip((first, second), names):
-        shares = proportions(df, key, name, scale=100)
+    for df, name, weight in zip((first, second), names, weights):
+        shares = proportions(df, key, name, scale=100, weight=weight)
         if top is not None:
             shares = shares.orderBy(column(name).desc(), column(key)).limit(top)
         sides.append(shares)

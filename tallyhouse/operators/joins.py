@@ -11,7 +11,7 @@ from tallyhouse.operators.ordering import number_rows, number_within
 from tallyhouse.operators.reshape import union_all
 from tallyhouse.operators.skew import balanced_join, lookup
 from tallyhouse.sources.folders import checkpoint
-from tallyhouse.sources.tables import settle, use_all_cores
+from tallyhouse.sources.tables import settle
 
 # Items are handled in blocks that fit the bits of one bigint.
 _BLOCK_ITEMS = 64
@@ -100,8 +100,7 @@ def join_siblings(
     :func:`tallyhouse.operators.groups.fill_from_siblings`, which is linear.
     """
     renamed = [column(name).alias(f"sibling_{name}") for name in (row_id, *carry)]
-    selected = use_all_cores(df.where(where))
-    paired = balanced_join(selected, df.select(column(key), *renamed), [key])
+    paired = balanced_join(df.where(where), df.select(column(key), *renamed), [key])
     return paired.where(column(row_id) != column(f"sibling_{row_id}"))
 
 
@@ -117,7 +116,7 @@ def zip_by_position(
     Rows beyond the end of their list get nulls, and spare labels are unused.
     """
     numbered = number_within(labels, keys, label_order, position)
-    return lookup(rows, numbered, [*keys, position], no_larger_than=labels)
+    return lookup(rows, numbered, [*keys, position])
 
 
 def missing_combinations(

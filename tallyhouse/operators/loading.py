@@ -10,10 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import Month, in_months
 from tallyhouse.functions.names import column, columns, quote
 from tallyhouse.operators.ordering import number_rows
-from tallyhouse.operators.skew import lookup
-
-# The most key hashes, of 8 bytes each, that are broadcast to thin out a stored table.
-_MAX_BROADCAST_HASHES = 1_000_000
+from tallyhouse.operators.skew import MAX_BROADCAST_HASHES, having_key_hashes, lookup
 
 
 class TouchedMonths(NamedTuple):
@@ -26,7 +23,7 @@ class TouchedMonths(NamedTuple):
     quiet: Sequence[Month] = ()
 
     @classmethod
-    def of(cls, batch: DataFrame, max_quiet_rows: int = _MAX_BROADCAST_HASHES) -> "TouchedMonths":
+    def of(cls, batch: DataFrame, max_quiet_rows: int = MAX_BROADCAST_HASHES) -> "TouchedMonths":
         """Count a batch by its ``year`` and ``month``."""
         counts = sorted(batch.groupBy("year", "month").count().collect(), key=lambda row: row[2])
         months = [Month(year, month) for year, month, _ in counts]
@@ -40,9 +37,7 @@ class TouchedMonths(NamedTuple):
         one late row does not drag a whole month of history into a shuffle.
         """
         busy, quiet = (in_months(F.col("year"), F.col("month"), months) for months in self)
-        key_hash = F.xxhash64(*[column(name).cast(stored.schema[name].dataType) for name in key])
-        hashes = F.broadcast(batch.where(quiet).select(key_hash.alias("_hash")))
-        thinned = stored.where(quiet).join(hashes, key_hash == F.col("_hash"), "left_semi")
+        thinned = having_key_hashes(stored.where(quiet), batch.where(quiet), key)
         return stored.where(busy).unionByName(thinned)
 
 
@@ -59,14 +54,14 @@ def validate_against(
 ) -> DataFrame:
     """Add the name of the first check that a row fails, or null if it passes all.
 
-    A check is either a condition, which must be true, or a list of allowed values, one row of
-    which must equal the row in all of the list's columns. No row is dropped or multiplied.
+    A check is either a condition, which must be true, or a fixed list of allowed values, one row
+    of which must equal the row in all of the list's columns. No row is dropped or multiplied.
     """
     marks = {reason: f"_passed_{position}" for position, reason in enumerate(checks)}
     for reason, check in checks.items():
         if isinstance(check, DataFrame):
             allowed = check.distinct().withColumn(marks[reason], F.lit(True))
-            df = lookup(df, allowed, check.columns, no_larger_than=check)
+            df = lookup(df, allowed, check.columns, fixed_list=check)
         else:
             df = df.withColumn(marks[reason], check)
     failures = [F.when(~F.col(mark).eqNullSafe(True), reason) for reason, mark in marks.items()]

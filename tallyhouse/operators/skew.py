@@ -1,34 +1,60 @@
-"""Equi-joins that stay balanced when one key holds a large share of the rows.
+"""Equi-joins that stay balanced when one key holds a large share of the rows or of the result.
 
-Adaptive execution splits a skewed join only when both inputs come straight from a shuffle, and
-never on the optional side of an outer join. That leaves out the common case of joining rows back
-to their own aggregate, so these joins find and salt hot keys themselves.
+Adaptive execution splits a skewed join only when both inputs come straight from a shuffle, never on
+the optional side of an outer join, and never for the size of its output. So these joins find and
+split hot keys themselves. They also measure a side before they broadcast it, because Spark's own
+estimate goes by compressed files and can be a thousand times too low.
 """
 
+import math
 import operator
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.names import column, columns
 from tallyhouse.session import shuffle_partitions
+from tallyhouse.sources.folders import checkpoint
 
 # A key with fewer rows than this setting is never split.
 MIN_SLICE_ROWS_SETTING = "spark.tallyhouse.skew.minSliceRows"
 _DEFAULT_MIN_SLICE_ROWS = 20_000
 
 # Per shuffle partition: how many slices of a hot key make up a fair share of the rows, and into
-# how many hash buckets the keys are counted. Only a bucket of 16 times the mean size is hot.
-_SLICES_PER_PARTITION = 4
-_BUCKETS_PER_PARTITION = 64
+# how many hash buckets the keys are counted. Only a bucket of 8 times the mean size is hot.
+_SLICES_PER_PARTITION = 16
+_BUCKETS_PER_PARTITION = 128
+_SKETCH_SIGNS = 4
 
-# Repeated rows compress to almost nothing, so a side that may have them is counted as well.
-_MAX_BROADCAST_ROWS = 1_000_000
+# The most that is broadcast: measured bytes of rows, or key hashes of 8 bytes each.
+MAX_BROADCAST_BYTES = 32 << 20
+MAX_BROADCAST_HASHES = 1_000_000
+# Beyond this many broadcast rows with one key, the other side is spread over tasks first.
+_MAX_UNSPREAD_FAN_OUT = 64
 
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
+_STORED_ROWS = ("LogicalRelation", "LocalRelation", "Range")
+_ROW_BY_ROW_STEPS = ("Project", "Filter", "Generate", "Union")
+
+
+class _Side(NamedTuple):
+    """A join input, a frame in which its keys are cheap to count, and a number to slice it by."""
+
+    rows: DataFrame
+    keys: DataFrame
+    salt: Column
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys_like: DataFrame | None = None) -> "_Side":
+        if keys_like is not None:
+            return cls(rows, keys_like, row_salt(rows))
+        # Stored rows come in the same order on every attempt, so they can be dealt out in turn.
+        stored = computed_once(rows)
+        return cls(stored, stored, F.monotonically_increasing_id() + F.hash(F.spark_partition_id()))
 
 
 def min_slice_rows(spark: SparkSession) -> int:
@@ -36,12 +62,25 @@ def min_slice_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(_DEFAULT_MIN_SLICE_ROWS)))
 
 
-def fits_broadcast(df: DataFrame) -> bool:
+def looks_small(df: DataFrame) -> bool:
     """Whether Spark's size estimate for ``df`` is within the session's broadcast threshold."""
     threshold = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
 
 
+def computed_once(df: DataFrame) -> DataFrame:
+    """``df`` itself if it only filters and reshapes stored rows, and otherwise its checkpoint."""
+
+    def reads_stored_rows(plan) -> bool:
+        name = plan.nodeName()
+        if name in _ROW_BY_ROW_STEPS:
+            inputs = plan.children()
+            return all(reads_stored_rows(inputs.apply(at)) for at in range(inputs.size()))
+        return name in _STORED_ROWS or (name == "LogicalRDD" and plan.rdd().isCheckpointed())
+
+    return df if reads_stored_rows(df._jdf.queryExecution().optimizedPlan()) else checkpoint(df)
+
+
 def row_salt(df: DataFrame) -> Column:
     """A number that tells apart even identical rows, as long as they lie in different partitions.
 
@@ -54,6 +93,28 @@ def row_salt(df: DataFrame) -> Column:
     return F.hash(F.spark_partition_id(), *columns(stable))
 
 
+def shuffle_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join sides that have few rows per key, such as aggregates. Neither is probed or broadcast."""
+    return _join(left, right.hint("merge"), on, how, null_equal=False)
+
+
+def thin_out(stored: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame:
+    """A part of ``stored`` with every row whose key is in ``batch``, which should be a checkpoint.
+
+    A small batch filters the table during the scan, so that only what it touches is shuffled.
+    """
+    return having_key_hashes(stored, batch, on) if batch.count() <= MAX_BROADCAST_HASHES else stored
+
+
+def having_key_hashes(stored: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Like :func:`thin_out`, for a batch known to have at most ``MAX_BROADCAST_HASHES`` rows."""
+    key_hash = F.xxhash64(*[column(name).cast(stored.schema[name].dataType) for name in on])
+    hashes = F.broadcast(batch.select(key_hash.alias("_hash")))
+    return stored.join(hashes, key_hash == F.col("_hash"), "left_semi")
+
+
 def balanced_join(
     left: DataFrame,
     right: DataFrame,
@@ -61,34 +122,38 @@ def balanced_join(
     how: str = "inner",
     *,
     null_equal: bool = False,
+    right_keys_like: DataFrame | None = None,
 ) -> DataFrame:
-    """An inner or left join in which a key may be hot on either side.
+    """An inner or left join in which a key may be hot on either side, or only in the result.
 
-    A side within both the broadcast threshold and a million rows is broadcast. Otherwise the rows
-    of each hot key are cut into slices, and every left slice meets every right slice in a task of
-    its own. With ``null_equal``, null keys match each other.
+    A side that is measured to be small is broadcast. Otherwise the rows of each hot key are cut
+    into slices, and every left slice meets every right slice in a task of its own. With
+    ``null_equal``, null keys match each other.
+
+    A side that takes work is computed once. To keep ``right`` a mere query instead, as a view
+    needs, name a stored frame with the same keys as ``right_keys_like``; nothing is broadcast then.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"how must be inner or left, not {how}")
     left, right = _with_common_key_types(left, right, on)
-    right_looks_small = fits_broadcast(right)
-    if right_looks_small and right.count() <= _MAX_BROADCAST_ROWS:
-        return _join(left, F.broadcast(right), on, how, null_equal)
-    left_looks_small = how == "inner" and fits_broadcast(left)
-    if left_looks_small and left.count() <= _MAX_BROADCAST_ROWS:
-        return _join(F.broadcast(left), right, on, how, null_equal)
-    if right_looks_small or left_looks_small:
-        # Spark would go by the same estimate and broadcast after all.
-        right = right.hint("merge")
-
     if not null_equal:
         right = right.where(reduce(operator.and_, [key.isNotNull() for key in columns(on)]))
-    left_hot, right_hot = _hot_buckets(left, on), _hot_buckets(right, on)
+    if right_keys_like is None and looks_small(right):
+        right = computed_once(right)
+        if (fan_out := _fan_out_if_small(right, on)) is not None:
+            return _join(_spread(left, fan_out), F.broadcast(right), on, how, null_equal)
+    if right_keys_like is None and how == "inner" and looks_small(left):
+        left = computed_once(left)
+        if (fan_out := _fan_out_if_small(left, on)) is not None:
+            return _join(F.broadcast(left), _spread(right, fan_out), on, how, null_equal)
+
+    left, right = _Side.of(left), _Side.of(right, right_keys_like)
+    left_hot, right_hot = _hot_buckets(left.keys, right.keys, on, how)
     if how == "inner" or not right_hot:
-        return _sliced_join(left, right, on, how, null_equal, left_hot, right_hot)
+        return _sliced_join(left, right, on, how, null_equal, left_hot, right_hot, fans_out=True)
     # A left row is sent to every right slice, so no single slice can tell that it is unmatched.
-    matched = _sliced_join(left, right, on, "inner", null_equal, left_hot, right_hot)
-    right_keys = right.select(*columns(on)).distinct()
+    matched = _sliced_join(left, right, on, "inner", null_equal, left_hot, right_hot, fans_out=True)
+    right_keys = right._replace(rows=right.rows.select(*columns(on)).distinct())
     unmatched = _sliced_join(left, right_keys, on, "left_anti", null_equal, left_hot, {})
     return matched.unionByName(unmatched, allowMissingColumns=True)
 
@@ -100,23 +165,27 @@ def lookup(
     how: str = "left",
     *,
     null_equal: bool = False,
-    no_larger_than: DataFrame | None = None,
-    keys_like: DataFrame | None = None,
+    fixed_list: DataFrame | None = None,
+    may_broadcast: bool = True,
 ) -> DataFrame:
     """Join rows whose keys may be hot to a table that has one row per key.
 
-    The table is broadcast if it fits the threshold; otherwise hot keys are salted. Spark
-    overestimates the size of an aggregate, so a caller that knows a frame which bounds the table
-    may pass it as ``no_larger_than`` to have that frame's size checked instead. Where ``rows`` is
-    costly to compute, hot keys can be looked for in the cheaper ``keys_like``.
+    The table is broadcast if it is measured to be small; otherwise hot keys are split. A table that
+    is drawn from a ``fixed_list``, one that does not grow with the data, is not measured: it is
+    broadcast if that list looks small. Turn ``may_broadcast`` off for a table as large as the rows.
     """
     if how not in _JOIN_TYPES:
         raise ValueError(f"how must be one of {', '.join(_JOIN_TYPES)}, not {how}")
     rows, table = _with_common_key_types(rows, table, on)
-    if fits_broadcast(table if no_larger_than is None else no_larger_than):
+    if fixed_list is not None and looks_small(fixed_list):
         return _join(rows, F.broadcast(table), on, how, null_equal)
-    hot = _hot_buckets(rows if keys_like is None else keys_like, on)
-    return _sliced_join(rows, table, on, how, null_equal, hot, {})
+    if may_broadcast and looks_small(table):
+        table = computed_once(table)
+        if _fan_out_if_small(table, []) is not None:
+            return _join(rows, F.broadcast(table), on, how, null_equal)
+    side = _Side.of(rows)
+    hot, _ = _hot_buckets(side.keys, None, on, how)
+    return _sliced_join(side, _Side.of(table, table), on, how, null_equal, hot, {})
 
 
 def _with_common_key_types(
@@ -143,48 +212,107 @@ def _join(
     return left.join(right.withColumnsRenamed(aliases), tests, how).drop(*aliases.values())
 
 
+def _fan_out_if_small(df: DataFrame, on: Sequence[str]) -> int | None:
+    """The most rows with one key, or None if all rows together are too large to broadcast."""
+    varying = ("string", "binary", "array", "map", "struct")
+    lengths = [
+        F.zeroifnull(F.octet_length(column(name).cast("string")))
+        for name, data_type in df.dtypes
+        if data_type.startswith(varying)
+    ]
+    row_bytes = sum(lengths, F.lit(24 + 8 * len(df.columns)).cast("bigint"))
+    # The frame looks small, so one task without a shuffle reads it faster than many with one.
+    keys = df.coalesce(1).groupBy(*columns(on))
+    sizes = keys.agg(F.sum(row_bytes).alias("_bytes"), F.count("*").alias("_rows"))
+    ((total, most),) = sizes.agg(F.sum("_bytes"), F.max("_rows")).collect()
+    return (most or 0) if (total or 0) <= MAX_BROADCAST_BYTES else None
+
+
+def _spread(streamed: DataFrame, fan_out: int) -> DataFrame:
+    if fan_out <= _MAX_UNSPREAD_FAN_OUT:
+        return streamed
+    return streamed.repartition(shuffle_partitions(streamed.sparkSession))
+
+
 def _bucket(df: DataFrame, on: Sequence[str]) -> Column:
-    return F.pmod(F.xxhash64(*columns(on)), shuffle_partitions(df.sparkSession) * _BUCKETS_PER_PARTITION)
+    buckets = shuffle_partitions(df.sparkSession) * _BUCKETS_PER_PARTITION
+    return F.pmod(F.xxhash64(*columns(on)), buckets)
 
 
-def _hot_buckets(df: DataFrame, on: Sequence[str]) -> dict[int, int]:
-    """The hash buckets of the key that exceed one slice, with the number of slices they need.
+def _hot_buckets(
+    left: DataFrame, right: DataFrame | None, on: Sequence[str], how: str
+) -> tuple[dict[int, int], dict[int, int]]:
+    """For each side, the hash buckets of the key that need several slices, and how many.
 
-    Counting buckets, not keys, keeps this pass's shuffle small. The result cannot have more
-    entries than there are slices in the whole table, a few per shuffle partition.
+    Counting buckets, not keys, keeps this pass's shuffle small. To estimate the pairs in a bucket,
+    each key gets a random sign: in the product of the two sides' signed counts, different keys
+    cancel out and equal ones add up (Alon, Gibbons, Matias and Szegedy, 1999). There cannot be more
+    hot buckets than slices in the whole join, a few per shuffle partition.
     """
-    least = min_slice_rows(df.sparkSession)
-    sizes = df.groupBy(_bucket(df, on).alias("bucket")).count()
-    total = sizes.agg(F.sum("count")).scalar()
-    slice_rows = F.greatest(total / (shuffle_partitions(df.sparkSession) * _SLICES_PER_PARTITION), F.lit(least))
-    slices = sizes.select("bucket", F.ceil(F.col("count") / slice_rows).alias("slices"))
-    return dict(slices.where(F.col("slices") > 1).collect())
+    spark, key_hash = left.sparkSession, F.hash(*columns(on))
+    terms = [F.lit(1)]
+    if right is not None:
+        terms += [2 * F.getbit(key_hash, F.lit(bit)) - 1 for bit in range(_SKETCH_SIGNS)]
+    keys = left.select(*columns(on), F.lit(0).alias("_side"))
+    if right is not None:
+        keys = keys.union(right.select(*columns(on), F.lit(1)))
+    (lefts, *left_signs), (rights, *right_signs) = (
+        [F.sum(F.when(F.col("_side") == side, term).otherwise(0.0)) for term in terms]
+        for side in (0, 1)
+    )
+    pairs = sum(map(operator.mul, left_signs, right_signs), F.lit(0)) / _SKETCH_SIGNS
+    sizes = keys.groupBy(_bucket(left, on).alias("bucket")).agg(
+        lefts.alias("lefts"),
+        rights.alias("rights"),
+        F.greatest(lefts + rights, pairs).alias("work"),
+    )
+    fair = sizes.agg(F.sum("work")).scalar() / (shuffle_partitions(spark) * _SLICES_PER_PARTITION)
+    sizes = sizes.withColumn("slice_rows", F.greatest(fair, F.lit(min_slice_rows(spark))))
+
+    left_hot, right_hot = {}, {}
+    for bucket, n_left, n_right, work, slice_rows in sizes.where("work > slice_rows").collect():
+        pieces = work / slice_rows
+        # Square tiles copy the fewest rows, but an outer join is simpler with its right side whole.
+        square = math.sqrt(pieces * n_right / max(n_left, 1)) if how == "inner" else 1
+        right_slices = max(math.floor(min(square, pieces)), math.ceil(n_right / slice_rows), 1)
+        if right_slices > 1:
+            right_hot[bucket] = right_slices
+        if pieces > right_slices:
+            left_hot[bucket] = math.ceil(max(pieces / right_slices, n_left / slice_rows))
+    return left_hot, right_hot
 
 
 def _sliced_join(
-    left: DataFrame,
-    right: DataFrame,
+    left: _Side,
+    right: _Side,
     on: Sequence[str],
     how: str,
     null_equal: bool,
     left_hot: Mapping[int, int],
     right_hot: Mapping[int, int],
+    fans_out: bool = False,
 ) -> DataFrame:
     """Put each row of a hot bucket in one slice, and copy its partners to all of those slices."""
-    bucket = _bucket(left, on)
-    left_salt, right_salt = row_salt(left), row_salt(right)
-    slice_keys = []
-    if left_hot:
-        slices = _slice_count(bucket, left_hot)
-        left = left.withColumn("_left_slice", F.pmod(left_salt, slices))
-        right = right.withColumn("_left_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
-        slice_keys.append("_left_slice")
-    if right_hot:
-        slices = _slice_count(bucket, right_hot)
-        right = right.withColumn("_right_slice", F.pmod(right_salt, slices))
-        left = left.withColumn("_right_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
-        slice_keys.append("_right_slice")
-    return _join(left, right, [*on, *slice_keys], how, null_equal).drop(*slice_keys)
+    sides, slice_keys = [left.rows, right.rows], []
+    counts = [hot and _slice_count(_bucket(left.rows, on), hot) for hot in (left_hot, right_hot)]
+    sliced = [own for own, hot in enumerate((left_hot, right_hot)) if hot]
+    for own in sliced:
+        slice_keys.append(f"_slice_{own}")
+        number = F.pmod((left, right)[own].salt, counts[own]).cast("int")
+        sides[own] = sides[own].withColumn(slice_keys[-1], number)
+    for own, name in zip(sliced, slice_keys):
+        every_slice = F.explode(F.sequence(F.lit(0), counts[own] - 1))
+        sides[1 - own] = sides[1 - own].withColumn(name, every_slice)
+
+    keys = [*on, *slice_keys]
+    if fans_out and sliced:
+        # Adaptive execution would merge these small inputs again, unless their number is fixed.
+        tile_type = sides[0].select(*columns(keys)).schema.toNullable()
+        tile = F.struct(*columns(keys)).cast(tile_type)
+        tasks = shuffle_partitions(left.rows.sparkSession)
+        sides = [side.withColumn("_tile", tile).repartition(tasks, "_tile") for side in sides]
+        sides[1], keys, null_equal = sides[1].drop(*on, *slice_keys), ["_tile"], False
+    return _join(sides[0], sides[1].hint("merge"), keys, how, null_equal).drop("_tile", *slice_keys)
 
 
 def _slice_count(bucket: Column, hot: Mapping[int, int]) -> Column:

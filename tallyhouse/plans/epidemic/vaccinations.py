@@ -3,18 +3,17 @@
 A dose report counts only on a day that the deaths table has too, and once for each such row.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import percent, wide_sum
+from tallyhouse.functions.numbers import INTEGER_PATTERN, percent, wide_sum
 from tallyhouse.operators.distributions import value_counts
 from tallyhouse.operators.ordering import totals_to_date
-from tallyhouse.operators.reshape import union_all
-from tallyhouse.operators.skew import balanced_join, lookup
+from tallyhouse.operators.skew import balanced_join, lookup, shuffle_join, thin_out
 from tallyhouse.plans.epidemic.panel import REPORT, countries, parse_counts
 from tallyhouse.sources.folders import checkpoint
 from tallyhouse.sources.table_set import Table, TableSet, Transaction
-from tallyhouse.sources.tables import create_view, replace_table
+from tallyhouse.sources.tables import catalog_name, create_lasting_view, create_view, replace_table
 from tallyhouse.streaming.batches import drain_into
 from tallyhouse.streaming.totals import upsert_totals
 
@@ -28,6 +27,46 @@ _TOTALS = Table(
     upsert_key=["location_name"],
 )
 
+# The rows of _progress as SQL text, which is what a catalog can keep. It measures nothing ahead of
+# time: no join is broadcast, and adaptive execution splits hot keys on every read.
+_PROGRESS_QUERY = """
+WITH reports AS (
+    SELECT continent, location_name, report_date, population
+    FROM {deaths} WHERE continent IS NOT NULL
+),
+doses AS (
+    SELECT location_name, report_date,
+           if(new_vaccinations RLIKE r'{integer}', try_cast(new_vaccinations AS BIGINT), NULL)
+               AS new_vaccinations
+    FROM {vaccinations}
+),
+days AS (
+    SELECT location_name, report_date, trunc(CAST(report_date AS DATE), 'month') AS month,
+           sum(repeats) * sum(CAST(given AS DECIMAL(38, 0))) AS step
+    FROM (SELECT location_name, report_date, 1 AS repeats, NULL AS given FROM reports
+          UNION ALL SELECT location_name, report_date, NULL, new_vaccinations FROM doses)
+    GROUP BY location_name, report_date
+),
+openings AS (
+    SELECT location_name, NULL AS report_date, month,
+           sum(sum(step)) OVER (PARTITION BY location_name ORDER BY month
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS step
+    FROM days GROUP BY location_name, month
+),
+totals AS (
+    SELECT location_name, report_date,
+           sum(step) OVER (PARTITION BY location_name, month ORDER BY report_date) AS so_far
+    FROM (TABLE days UNION ALL TABLE openings)
+),
+running AS (
+    SELECT /*+ MERGE(totals), REBALANCE */ *
+    FROM doses JOIN totals USING (location_name, report_date)
+)
+SELECT /*+ MERGE(running) */ continent, location_name, report_date, population, new_vaccinations,
+       try_cast(so_far AS BIGINT) AS rolling_vaccinations
+FROM reports JOIN running USING (location_name, report_date)
+"""
+
 
 def progress_view(deaths: DataFrame, vaccinations: DataFrame, name: str) -> DataFrame:
     """Publish the countries' running doses and their percent of population as a view."""
@@ -36,6 +75,18 @@ def progress_view(deaths: DataFrame, vaccinations: DataFrame, name: str) -> Data
     return create_view(_with_percent(progress.withColumn("rolling_vaccinations", rolling)), name)
 
 
+def lasting_progress_view(
+    spark: SparkSession, deaths_table: str, vaccinations_table: str, name: str
+) -> DataFrame:
+    """Publish the countries' running doses as a catalog view that follows two catalog tables."""
+    query = _PROGRESS_QUERY.format(
+        deaths=catalog_name(deaths_table),
+        vaccinations=catalog_name(vaccinations_table),
+        integer=INTEGER_PATTERN,
+    )
+    return create_lasting_view(spark, name, query)
+
+
 def progress_table(
     deaths: DataFrame, vaccinations: DataFrame, name: str, folder: str | None = None
 ) -> DataFrame:
@@ -65,9 +116,10 @@ class VaccinationTotals:
         daily = checkpoint(_daily_doses(batch))
         first, last = (daily.agg(end("report_date")).scalar() for end in (F.min, F.max))
         spanned = self._country_days.where(F.col("report_date").between(first, last))
-        increments = _paired_days(spanned, daily).withColumnRenamed("report_date", "last_date")
+        paired = _paired_days(thin_out(spanned, daily, REPORT), daily)
+        increments = paired.withColumnRenamed("report_date", "last_date")
         combine = {"reports": F.sum, "last_date": F.max, "doses": F.sum}
-        upsert_totals(transaction, "total", increments, combine)
+        upsert_totals(transaction, "total", increments, combine, daily)
 
 
 def _daily_doses(vaccinations: DataFrame) -> DataFrame:
@@ -77,7 +129,7 @@ def _daily_doses(vaccinations: DataFrame) -> DataFrame:
 
 def _paired_days(deaths: DataFrame, daily_doses: DataFrame) -> DataFrame:
     """Each day's ``reports`` and ``doses`` over its pairs. Repeats multiply numbers, not rows."""
-    paired = daily_doses.join(value_counts(deaths, REPORT, "repeats"), REPORT)
+    paired = shuffle_join(daily_doses, value_counts(deaths, REPORT, "repeats"), REPORT)
     figures = [(F.col(name) * F.col("repeats")).alias(name) for name in ("reports", "doses")]
     return paired.select(*REPORT, *figures)
 
@@ -88,9 +140,9 @@ def _progress(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
         days, ["location_name"], "report_date", F.col("doses"), "rolling_vaccinations"
     )
     reports = deaths.select("continent", *REPORT, "population")
-    pairs = balanced_join(reports, parse_counts(vaccinations), REPORT)
-    both_sides = union_all([reports, vaccinations])
-    return lookup(pairs, totals, REPORT, no_larger_than=vaccinations, keys_like=both_sides)
+    # Every side has a row per location and day, so none is broadcast.
+    doses = lookup(parse_counts(vaccinations), totals, REPORT, "inner", may_broadcast=False)
+    return balanced_join(reports, doses, REPORT, right_keys_like=vaccinations)
 
 
 def _with_percent(progress: DataFrame) -> DataFrame:

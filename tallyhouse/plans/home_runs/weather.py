@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import parse_date
-from tallyhouse.operators.distributions import compare_distributions
-from tallyhouse.operators.skew import balanced_join
+from tallyhouse.operators.distributions import compare_distributions, value_counts
+from tallyhouse.operators.skew import balanced_join, shuffle_join
 
 WEATHER_SCHEMA = """
     game_date string, venue_name string, temperature int, other_weather string, wind string
@@ -34,17 +34,26 @@ def attach_weather(hits: DataFrame, games: DataFrame) -> DataFrame:
 
 def temperature_lift(hits: DataFrame, games: DataFrame, low: int, high: int) -> DataFrame:
     """Each temperature's percent of all home runs and of all games, shown from low to high."""
-    shares = compare_distributions(attach_weather(hits, games), games, "temperature", _SHARES)
+    shares = _compare_shares(hits, games, "temperature")
     return shares.where(F.col("temperature").between(low, high))
 
 
 def day_type_lift(hits: DataFrame, games: DataFrame, top: int) -> DataFrame:
     """Each type of day's percent of home runs and of games, for each side's commonest types."""
-    home_runs = attach_weather(hits, games)
-    shares = compare_distributions(home_runs, games, "other_weather", _SHARES, top)
+    shares = _compare_shares(hits, games, "other_weather", top)
     return shares.withColumnRenamed("other_weather", "day_type")
 
 
+def _compare_shares(
+    hits: DataFrame, games: DataFrame, weather: str, top: int | None = None
+) -> DataFrame:
+    """Count the rows of :func:`attach_weather` as hits times reports, without building them."""
+    per_game = value_counts(_keyed(hits, "ballpark"), _GAME, "hits")
+    reports = value_counts(_keyed(games, "venue_name"), [*_GAME, weather], "reports")
+    pairs = shuffle_join(per_game, reports, _GAME).withColumn("pairs", F.expr("hits * reports"))
+    return compare_distributions(pairs, games, weather, _SHARES, top, weights=("pairs", None))
+
+
 def _keyed(rows: DataFrame, park: str) -> DataFrame:
     """The rows without a null, under the key that both sources share."""
     key = {"game_date": parse_date(F.col("game_date")), "ballpark": F.lower(park)}

@@ -60,6 +60,11 @@ def pay_vs_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.pay_vs_performance(read_sheets(spark, data_dir))
 
 
+def pitcher_pay_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlate salary, velocity, spin and runs allowed with each other."""
+    return reports.pay_correlations(read_sheets(spark, data_dir))
+
+
 def minimum_pay_count(spark: SparkSession, data_dir: str, floor: int = MINIMUM_SALARY) -> DataFrame:
     """Count the players on minimum pay; the sheet leaves most of their salaries blank."""
     return reports.minimum_pay_count(read_sheets(spark, data_dir), floor)

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import ratio
 from tallyhouse.functions.text import recode
+from tallyhouse.operators.correlation import correlate_over_join
 from tallyhouse.operators.distributions import value_counts
 from tallyhouse.operators.joins import merge
 from tallyhouse.operators.reshape import pivot, with_row_total
-from tallyhouse.operators.skew import balanced_join, lookup
+from tallyhouse.operators.skew import lookup, shuffle_join
 from tallyhouse.plans.payroll.sheets import Sheets
 from tallyhouse.sources.folders import checkpoint
 
@@ -34,6 +35,7 @@ LEAGUE_COLUMNS = {"American": "american", "National": "national"}
 
 # Dollars per unit of scaled salary, which sizes the dots of a scatter plot.
 SALARY_UNIT = 100_000
+KEY_STATISTICS = ["velocity_mean", "spin_mean", "runs_scored"]
 
 
 def merged_sheets(sheets: Sheets) -> DataFrame:
@@ -94,10 +96,15 @@ def minimum_pay_count(sheets: Sheets, floor: float) -> DataFrame:
 
 def pay_vs_performance(sheets: Sheets) -> DataFrame:
     """Each listed salary, scaled, beside each of the player's rows of pitching statistics."""
-    scaled = (F.col("salary") / SALARY_UNIT).alias("salary_scaled")
-    paid = sheets.salary.dropna(subset="salary").select("player_id", "player_name", scaled)
-    statistics = sheets.performance.select("player_id", "velocity_mean", "spin_mean", "runs_scored")
-    return merge(paid, statistics, ["player_id"])
+    statistics = sheets.performance.select("player_id", *KEY_STATISTICS)
+    return merge(_scaled_pay(sheets), statistics, ["player_id"])
+
+
+def pay_correlations(sheets: Sheets) -> DataFrame:
+    """How salary and the statistics go together, over the rows of :func:`pay_vs_performance`."""
+    paid = _scaled_pay(sheets).select("player_id", "salary_scaled")
+    statistics = sheets.performance.select("player_id", *KEY_STATISTICS)
+    return correlate_over_join(paid, statistics, "player_id")
 
 
 def team_sheet_matches(sheets: Sheets) -> DataFrame:
@@ -106,6 +113,11 @@ def team_sheet_matches(sheets: Sheets) -> DataFrame:
     return matched.select(*sheets.team.columns, "team_name", "league", "match_type")
 
 
+def _scaled_pay(sheets: Sheets) -> DataFrame:
+    scaled = (F.col("salary") / SALARY_UNIT).alias("salary_scaled")
+    return sheets.salary.dropna(subset="salary").select("player_id", "player_name", scaled)
+
+
 def _performance_counts(sheets: Sheets) -> DataFrame:
     return value_counts(sheets.performance, ["player_id"], "performances")
 
@@ -118,10 +130,10 @@ def _pay_by_team(sheets: Sheets) -> DataFrame:
         F.max("salary").alias("highest"),
     )
     stints = value_counts(sheets.team, ["player_id", "team_code"], "stints")
-    merged = lookup(pay, _performance_counts(sheets), ["player_id"])
+    merged = shuffle_join(pay, _performance_counts(sheets), ["player_id"], "left")
     repeats = F.coalesce("performances", F.lit(1)) * F.col("stints")
     per_team = (
-        balanced_join(merged, stints, ["player_id"])
+        shuffle_join(merged, stints, ["player_id"])
         .groupBy("team_code", "player_position")
         .agg(
             F.sum(repeats * F.col("payroll")).alias("payroll"),
@@ -129,7 +141,7 @@ def _pay_by_team(sheets: Sheets) -> DataFrame:
             F.max("highest").alias("highest"),
         )
     )
-    return lookup(per_team, sheets.team_names, ["team_code"], "inner")
+    return shuffle_join(per_team, sheets.team_names, ["team_code"])
 
 
 def _pitchers(sheets: Sheets) -> DataFrame:

@@ -110,3 +110,18 @@ SELECT min(salary) AS min_salary, count(*) FILTER (salary = 570500) AS at_floor,
        count(*) FILTER (salary IS NULL) AS no_salary, at_floor + no_salary AS on_minimum
 FROM merged
 """
+
+PITCHER_PAY_CORRELATIONS = f"""
+WITH observed AS (
+    SELECT [salary_scaled, velocity_mean, spin_mean, runs_scored] AS v FROM ({PAY_VS_PERFORMANCE})
+),
+measures(place, name) AS (
+    VALUES (1, 'salary_scaled'), (2, 'velocity_mean'), (3, 'spin_mean'), (4, 'runs_scored')
+)
+SELECT a.name AS measure_a, b.name AS measure_b, count(v) AS observations,
+       CASE WHEN min(v[a.place]) < max(v[a.place]) AND min(v[b.place]) < max(v[b.place])
+            THEN corr(v[a.place], v[b.place]) END AS correlation
+FROM measures a JOIN measures b ON a.place < b.place
+LEFT JOIN observed ON isfinite(v[a.place]) AND isfinite(v[b.place])
+GROUP BY a.name, b.name
+"""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.numbers import percent
 from tallyhouse.operators.rates import outcome_counts, with_rate_gap
 from tallyhouse.operators.reshape import crosstab
-from tallyhouse.operators.skew import lookup
+from tallyhouse.operators.skew import lookup, shuffle_join
 from tallyhouse.plans.teams import TEAM
 from tallyhouse.sources.folders import checkpoint
 
@@ -71,7 +71,7 @@ def home_rate_vs_fill(games: DataFrame, teams: DataFrame) -> DataFrame:
 
 def advantage_vs_elevation(games: DataFrame, teams: DataFrame) -> DataFrame:
     """Each team's home advantage beside the elevation at which it played its home games."""
-    records = lookup(team_records(games), teams.select(*TEAM, "elevation_ft"), TEAM)
+    records = shuffle_join(team_records(games), teams.select(*TEAM, "elevation_ft"), TEAM, "left")
     elevation = F.when(F.col("home_games") > 0, F.col("elevation_ft")).alias("elevation_ft")
     figures = records.select("sport", "season", "team_code", *_RATES, elevation)
     return figures.orderBy("sport", "season", F.desc_nulls_last("rate_gap"), "team_code")
@@ -81,7 +81,7 @@ def advantage_by_name(games: DataFrame, teams: DataFrame) -> DataFrame:
     """Home advantage per team name. Codes with one name are pooled; unnamed ones are left out."""
     names = teams.select(*TEAM, "team_name").dropna()
     pooled = (
-        lookup(team_records(games), names, TEAM, "inner")
+        shuffle_join(team_records(games), names, TEAM)
         .groupBy("season", "team_name")
         .agg(*[F.sum(name).alias(name) for name in _outcome_counts()])
     )
@@ -119,5 +119,5 @@ def _outcome_counts() -> dict[str, Column]:
 
 
 def _with_fill(games: DataFrame, teams: DataFrame) -> DataFrame:
-    records = lookup(team_records(games), teams.select(*TEAM, "capacity"), TEAM)
+    records = shuffle_join(team_records(games), teams.select(*TEAM, "capacity"), TEAM, "left")
     return records.withColumn("fill_percent", percent(F.col("mean_home_crowd"), F.col("capacity")))

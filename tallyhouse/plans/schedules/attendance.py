@@ -10,6 +10,7 @@ from tallyhouse.plans.schedules.games import tidy_games
 from tallyhouse.plans.schedules.pages import parse_and_report, parse_pages
 from tallyhouse.plans.teams import TEAM
 from tallyhouse.sources.csv_files import write_csv
+from tallyhouse.sources.folders import checkpoint
 from tallyhouse.sources.html_tables import cells_by_name, data_rows, table_rows, with_column_names
 
 # A team that has a bye draws no crowd that week.
@@ -28,7 +29,7 @@ def label_by_position(pages: DataFrame, teams: DataFrame) -> DataFrame:
     """
     league = ["sport", "league"]
     rows = data_rows(parse_pages(_of_kind(pages, "attendance")))
-    rows = rows.select("url", "row_no", *league, F.get("cells", 0).alias("page_label"))
+    rows = checkpoint(rows.select("url", "row_no", *league, F.get("cells", 0).alias("page_label")))
     names = teams.select(*league, "team_name", "team_code").dropna()
     by_name = [F.col("team_name"), F.col("team_code")]
     labelled = zip_by_position(rows, names, league, "row_no", by_name)

@@ -9,13 +9,15 @@ import operator
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import parse_timestamp
 from tallyhouse.operators.groups import first_per_key
 from tallyhouse.operators.loading import validate_against
+from tallyhouse.operators.skew import lookup
 from tallyhouse.sources.csv_files import read_csv_positional
+from tallyhouse.sources.deliveries import Layout
 from tallyhouse.sources.tables import read_table
 
 FILE_PATTERN = "Sales_*.csv"
@@ -36,6 +38,7 @@ FIELDS = {
     "total": "bigint",
 }
 FILE_SCHEMA = ", ".join(f"{name} {data_type}" for name, data_type in FIELDS.items())
+FILE_LAYOUT = Layout(FILE_SCHEMA, is_data=lambda sold_at: parse_timestamp(sold_at).isNotNull())
 FEED_SCHEMA = f"file_name string, line_no bigint, {FILE_SCHEMA}"
 MASTER_LISTS_SCHEMA = """
     list_name string, state_id string, state_name string, zip string,
@@ -96,20 +99,18 @@ def read_master_lists(spark: SparkSession, data_dir: str) -> MasterLists:
 
 def check_feed(feed: DataFrame, masters: MasterLists) -> DataFrame:
     """Add ``reason``, the first check that a row fails, and ``sold_time``, its parsed time."""
-    filled = [
-        F.col(name) != "" if FIELDS[name] == "string" else F.col(name).isNotNull()
-        for name in REQUIRED_FIELDS
-    ]
-    well_formed = reduce(operator.and_, filled) & F.col("sold_time").isNotNull()
-    checks = {
-        "malformed": well_formed,
-        "state": masters.states.select("state_id"),
-        "zip": masters.zips,
-        "product": masters.products,
-    }
+    checks = {"malformed": _is_filled() & F.col("sold_time").isNotNull(), **_listed(masters)}
     return validate_against(feed.withColumn("sold_time", parse_timestamp(F.col("sold_at"))), checks)
 
 
+def only_valid(feed: DataFrame, masters: MasterLists) -> DataFrame:
+    """The :func:`valid_rows` of a feed. With no reasons to give, the checks reach the scan."""
+    rows = feed.where(_is_filled() & parse_timestamp(F.col("sold_at")).isNotNull())
+    for allowed in _listed(masters).values():
+        rows = lookup(rows, allowed, allowed.columns, "left_semi", fixed_list=allowed)
+    return rows.withColumn("sold_at", F.col("sold_at").try_cast("timestamp_ntz"))
+
+
 def rejected_rows(checked: DataFrame) -> DataFrame:
     """The rows that failed a check, with all their fields."""
     return checked.where(F.col("reason").isNotNull())
@@ -153,3 +154,16 @@ def first_products(valid: DataFrame) -> DataFrame:
 def first_lines(valid: DataFrame, *carry: str) -> DataFrame:
     """The first row per invoice and product. A repeat is a resend: its quantity is not added."""
     return first_per_key(valid.select(*LINE, "qty", *LOAD_ORDER, *carry), LINE, LOAD_ORDER)
+
+
+def _is_filled() -> Column:
+    filled = [
+        F.col(name) != "" if FIELDS[name] == "string" else F.col(name).isNotNull()
+        for name in REQUIRED_FIELDS
+    ]
+    return reduce(operator.and_, filled)
+
+
+def _listed(masters: MasterLists) -> dict[str, DataFrame]:
+    states = masters.states.select("state_id")
+    return {"state": states, "zip": masters.zips, "product": masters.products}

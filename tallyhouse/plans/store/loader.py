@@ -18,7 +18,7 @@ from tallyhouse.operators.loading import (
     absent_from,
     assign_surrogate_keys,
 )
-from tallyhouse.operators.skew import lookup
+from tallyhouse.operators.skew import lookup, shuffle_join, thin_out
 from tallyhouse.plans.store import feed
 from tallyhouse.plans.store.feed import CUSTOMER, INVOICE, LOAD_ORDER, MasterLists
 from tallyhouse.plans.store.warehouse import Warehouse
@@ -70,8 +70,8 @@ class Loader:
         return self.warehouse.table("file_log")
 
     def _load(self, transaction: Transaction, rows: DataFrame) -> None:
-        checked = feed.check_feed(rows, self.masters)
-        _quarantine(transaction, feed.rejected_rows(checked), rows.select("file_name"))
+        checked = checkpoint(feed.check_feed(rows, self.masters))
+        _quarantine(transaction, feed.rejected_rows(checked), checked.select("file_name"))
         places = partial(self._add_places, transaction, checked)
         sales = partial(_add_sales, transaction, feed.valid_rows(checked))
         run_together(self.warehouse.spark, [sales, places])
@@ -83,13 +83,21 @@ class Loader:
 
 
 def load_folder(
-    spark: SparkSession, inbox: str, warehouse_dir: str, masters: MasterLists
+    spark: SparkSession,
+    inbox: str,
+    warehouse_dir: str,
+    masters: MasterLists,
+    archive: str | None = None,
+    max_bytes: int | None = None,
+    parts: DataFrame | None = None,
 ) -> list[str]:
     """Load the ``Sales_*.csv`` files of ``inbox`` that the warehouse has not seen, in name order.
 
-    The files stay where they are. Returns the names of those that could not be read.
+    Loaded files move to ``archive``, if there is one. Returns the names of those that could not be
+    read. See :class:`DropFolder` for the other parameters.
     """
-    return _drop_folder(spark, inbox, warehouse_dir, masters).load_waiting()
+    folder = _drop_folder(spark, inbox, warehouse_dir, masters, parts)
+    return folder.load_waiting(archive, max_bytes)
 
 
 def ingest_folder(
@@ -99,21 +107,22 @@ def ingest_folder(
     masters: MasterLists,
     archive: str,
     max_bytes: int | None = None,
+    parts: DataFrame | None = None,
 ) -> list[str]:
     """Stream new ``Sales_*.csv`` files from ``inbox`` into the warehouse, and archive them.
 
     Call it whenever files may have arrived; it resumes after any stop. Unreadable files stay in
     ``inbox``, and their names are returned.
     """
-    folder = _drop_folder(spark, inbox, warehouse_dir, masters)
+    folder = _drop_folder(spark, inbox, warehouse_dir, masters, parts)
     return folder.ingest(archive, f"{warehouse_dir}/_stream", max_bytes)
 
 
 def _drop_folder(
-    spark: SparkSession, inbox: str, warehouse_dir: str, masters: MasterLists
+    spark: SparkSession, inbox: str, folder: str, masters: MasterLists, parts: DataFrame | None
 ) -> DropFolder:
-    loader = Loader(Warehouse(spark, warehouse_dir), masters)
-    return DropFolder(spark, inbox, feed.FILE_PATTERN, feed.FILE_SCHEMA, loader)
+    loader = Loader(Warehouse(spark, folder), masters)
+    return DropFolder(spark, inbox, feed.FILE_PATTERN, feed.FILE_LAYOUT, loader, parts)
 
 
 def _insert(transaction: Transaction, table: str, rows: DataFrame, key: list[str]) -> None:
@@ -143,7 +152,7 @@ def _add_sales(transaction: Transaction, valid: DataFrame) -> None:
     invoices = _add_invoices(transaction, lookup(seen, customers, CUSTOMER), touched)
 
     # An invoice has at most one line per product, so no invoice is a hot key here.
-    keyed = lines.join(invoices, INVOICE)
+    keyed = shuffle_join(lines, invoices, INVOICE)
     stored = touched.candidates(transaction.before.read("invoice_line"), invoices, ["invoice_id"])
     new_lines = absent_from(keyed, stored, ["invoice_id", "prod_id"])
     transaction.write("invoice_line", new_lines.sortWithinPartitions("year", "month"))
@@ -153,6 +162,9 @@ def _add_customers(transaction: Transaction, valid: DataFrame) -> DataFrame:
     """Store the new customers, and return all customers of these rows with their ids."""
     seen = first_per_key(valid.select(*CUSTOMER, *LOAD_ORDER), CUSTOMER, LOAD_ORDER)
     stored = transaction.before.read("customer")
+    if transaction.before.has_rows("customer"):
+        seen = checkpoint(seen)
+        stored = thin_out(stored, seen, CUSTOMER)
     customers = _assign_ids(transaction, seen, stored, CUSTOMER, "cust_id")
     transaction.write("customer", customers.new_rows)
     return customers.rows.select(*CUSTOMER, "cust_id")

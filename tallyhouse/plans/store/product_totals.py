@@ -48,7 +48,7 @@ class ProductTotals:
         return self._tables.snapshot().read("total")
 
     def _apply(self, batch: DataFrame, transaction: Transaction) -> None:
-        valid = feed.valid_rows(feed.check_feed(batch, self._masters))
+        valid = feed.only_valid(batch, self._masters)
         lines = feed.first_lines(valid, "prod_desc", "unit_price")
         lines = checkpoint(lines.withColumns(month_parts(F.col("sold_at"))))
         if transaction.before.has_rows("counted_line"):
@@ -65,7 +65,7 @@ class ProductTotals:
             F.count("*").alias("line_count"), F.sum("qty").alias("qty")
         )
         products = known.unionByName(new)
-        priced = lookup(quantities, products, ["prod_id"], no_larger_than=self._masters.products)
+        priced = lookup(quantities, products, ["prod_id"], fixed_list=self._masters.products)
         cents = (F.col("qty") * F.col("unit_price")).alias("cents")
         sums = {"line_count": F.sum, "qty": F.sum, "cents": F.sum}
-        upsert_totals(transaction, "total", priced.select(*quantities.columns, cents), sums)
+        upsert_totals(transaction, "total", priced.select(*quantities.columns, cents), sums, lines)

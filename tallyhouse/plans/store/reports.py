@@ -7,14 +7,17 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import Month, in_months
 from tallyhouse.functions.numbers import int_divide, ratio
+from tallyhouse.operators.distributions import value_counts
 from tallyhouse.operators.groups import first_per_key, latest_period
-from tallyhouse.operators.joins import missing_combinations, not_in
-from tallyhouse.operators.skew import lookup
+from tallyhouse.operators.joins import align_on_key, missing_combinations, not_in
+from tallyhouse.operators.skew import lookup, shuffle_join
 from tallyhouse.plans.store.feed import CUSTOMER
 from tallyhouse.plans.store.sales import Sales
 from tallyhouse.plans.store.warehouse import Warehouse
 from tallyhouse.session import run_together
-from tallyhouse.sources.folders import checkpoint
+from tallyhouse.sources.deliveries import LISTING_SCHEMA
+from tallyhouse.sources.folders import checkpoint, list_files
+from tallyhouse.sources.tables import small_frame
 
 MONTH = ["year", "month"]
 CENTS_PER_DOLLAR = 100
@@ -152,16 +155,8 @@ def latest_invoice_totals(sales: Sales) -> DataFrame:
         .groupBy(sales.invoice_key, *sales.customer_key)
         .agg(_cents(), F.min("load_order").alias("load_order"))
     )
-    latest = (
-        sales.with_invoice_ids(invoices)
-        .groupBy(*sales.customer_key)
-        .agg(
-            F.max("invoice_id").alias("invoice_id"),
-            F.max_by("cents", "invoice_id").alias("cents"),
-        )
-    )
     return (
-        sales.with_customers(latest)
+        sales.with_customers(sales.last_invoices(invoices))
         .select(*CUSTOMER, "invoice_id", _dollars("cents").alias("total_sales"))
         .orderBy(*CUSTOMER)
     )
@@ -206,7 +201,7 @@ def buyers_by_state(warehouse: Warehouse, month: Month | None = None) -> DataFra
 def invoice_lines(warehouse: Warehouse) -> DataFrame:
     """The stored tables joined again: every line with its invoice and product."""
     lines, invoices, products = warehouse.tables("invoice_line", "invoice", "product").values()
-    return lookup(lines.drop(*MONTH), products, ["prod_id"]).join(invoices, "invoice_id")
+    return shuffle_join(lookup(lines.drop(*MONTH), products, ["prod_id"]), invoices, ["invoice_id"])
 
 
 def invoice_totals(warehouse: Warehouse) -> DataFrame:
@@ -217,7 +212,27 @@ def invoice_totals(warehouse: Warehouse) -> DataFrame:
         .groupBy("invoice_id")
         .agg(F.count("*").alias("line_count"), F.sum("qty").alias("qty"), _cents())
     )
-    return invoices.join(totals, "invoice_id")
+    return shuffle_join(invoices, totals, ["invoice_id"])
+
+
+def file_statuses(warehouse: Warehouse, archive: str) -> DataFrame:
+    """Per file name: its latest status, whether it is in ``archive``, and its rows' fate."""
+    log, rejects, lines = warehouse.tables("file_log", "quarantine", "invoice_line").values()
+    archived = small_frame(warehouse.spark, list_files(warehouse.spark, archive), LISTING_SCHEMA)
+    attempt = F.struct("modified_ms", F.col("problem").isNull())
+    figures = [
+        log.groupBy("file_name").agg(
+            F.coalesce(F.max_by("problem", attempt), F.lit("loaded")).alias("status"),
+            F.sum("rows").alias("rows_read"),
+        ),
+        archived.select("file_name", F.lit(True).alias("archived")),
+        value_counts(rejects, ["file_name"], "rows_rejected"),
+        value_counts(lines, ["file_name"], "rows_stored"),
+    ]
+    aligned = align_on_key(figures, ["file_name"]).dropna(subset="status").fillna(0).fillna(False)
+    return aligned.select(
+        "file_name", "status", "archived", "rows_read", "rows_rejected", "rows_stored"
+    )
 
 
 def _cents() -> Column:

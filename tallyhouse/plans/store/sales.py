@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_parts
+from tallyhouse.operators.groups import last_per_key
 from tallyhouse.operators.ordering import number_rows
-from tallyhouse.operators.skew import lookup
+from tallyhouse.operators.skew import lookup, shuffle_join
 from tallyhouse.plans.store import feed
 from tallyhouse.plans.store.feed import MasterLists
 from tallyhouse.plans.store.warehouse import Warehouse
@@ -35,8 +36,8 @@ class Sales(ABC):
         """Make sure that rows with a customer key also have the customer's four fields."""
 
     @abstractmethod
-    def with_invoice_ids(self, invoices: DataFrame) -> DataFrame:
-        """Make sure that all invoices, given with their least ``load_order``, have their id."""
+    def last_invoices(self, invoices: DataFrame) -> DataFrame:
+        """Of all invoices, given with their least ``load_order``, each customer's last, with id."""
 
     def with_products(self, rows: DataFrame) -> DataFrame:
         """Add the description and price to rows with a ``prod_id``."""
@@ -64,8 +65,8 @@ class StoredSales(Sales):
     def with_customers(self, rows: DataFrame) -> DataFrame:
         return lookup(rows, self._customers, ["cust_id"])
 
-    def with_invoice_ids(self, invoices: DataFrame) -> DataFrame:
-        return invoices
+    def last_invoices(self, invoices: DataFrame) -> DataFrame:
+        return last_per_key(invoices, self.customer_key, ["load_order"])
 
 
 class FeedSales(Sales):
@@ -79,25 +80,31 @@ class FeedSales(Sales):
     invoice_key = "sold_at"
 
     def __init__(self, rows: DataFrame, masters: MasterLists) -> None:
-        checked = feed.check_feed(rows, masters)
-        valid = feed.valid_rows(checked)
-        months = month_parts(F.col("sold_at"))
+        valid, months = feed.only_valid(rows, masters), month_parts(F.col("sold_at"))
         self._masters = masters
+        self._first_lines = feed.first_lines(valid, "prod_desc", "unit_price")
         self.products = feed.first_products(valid)
-        self.zips = feed.first_zips(feed.first_places(checked))
+        self.zips = feed.first_zips(feed.first_places(feed.check_feed(rows, masters)))
         self.visits = self.purchases = valid.select(*feed.LINE).withColumns(months)
-        self.lines = feed.first_lines(valid).withColumns(
+        self.lines = self._first_lines.drop("prod_desc", "unit_price").withColumns(
             {**months, "load_order": F.struct(*feed.LOAD_ORDER)}
         )
 
     def with_customers(self, rows: DataFrame) -> DataFrame:
         return rows
 
-    def with_invoice_ids(self, invoices: DataFrame) -> DataFrame:
-        return number_rows(invoices, [F.col("load_order")], "invoice_id")
+    def last_invoices(self, invoices: DataFrame) -> DataFrame:
+        # All invoices must be counted, but only the last ones take their customer through the sort.
+        last = last_per_key(invoices, self.customer_key, ["load_order"])
+        places = shuffle_join(invoices.select("load_order"), last, ["load_order"], "left")
+        in_load_order = [F.col("load_order")[name] for name in feed.LOAD_ORDER]
+        ranked = number_rows(places, in_load_order, "invoice_id")
+        return ranked.dropna(subset=self.invoice_key)
 
     def with_products(self, rows: DataFrame) -> DataFrame:
-        return lookup(rows, self.products, ["prod_id"], no_larger_than=self._masters.products)
+        # A product's first row is the first row of a line, so its price needs no scan of its own.
+        products = feed.first_products(self._first_lines)
+        return lookup(rows, products, ["prod_id"], fixed_list=self._masters.products)
 
     def with_places(self, rows: DataFrame) -> DataFrame:
-        return lookup(rows, self.zips, ["zip"], no_larger_than=self._masters.zips)
+        return lookup(rows, self.zips, ["zip"], fixed_list=self._masters.zips)

@@ -8,9 +8,9 @@ from tallyhouse.operators.quality import TableRules, check_constraints
 from tallyhouse.plans.store.feed import CUSTOMER, FEED_SCHEMA
 from tallyhouse.sources.deliveries import FILE_LOG_SCHEMA
 from tallyhouse.sources.table_set import Table, TableSet
-from tallyhouse.sources.tables import create_view
 
 # Lines repeat their invoice's year and month, so that both large tables can be pruned by time.
+# They also name the file that they came from.
 TABLES = {
     "state": Table("state_id string, state_name string"),
     "zip": Table("zip string, city string, state_id string"),
@@ -24,7 +24,7 @@ TABLES = {
         partition_by=["year"],
     ),
     "invoice_line": Table(
-        "invoice_id bigint, prod_id bigint, qty bigint, year int, month int",
+        "invoice_id bigint, prod_id bigint, qty bigint, year int, month int, file_name string",
         partition_by=["year"],
     ),
     "quarantine": Table(f"{FEED_SCHEMA}, unparsed string, reason string"),
@@ -66,13 +66,14 @@ class Warehouse:
         return self.table_set.snapshot().read(name)
 
     def sql(self, text: str, parameters: Mapping[str, object] | None = None) -> DataFrame:
-        """Run Spark SQL over the tables, which become temporary views under their names.
+        """Run a Spark SQL query in which the tables go by their names, for this call only.
 
         Each ``:name`` in the text is bound to a parameter as a value, never as query text.
         """
-        for name, table in self.tables().items():
-            create_view(table, name)
-        return self.spark.sql(text, args=dict(parameters or {}))
+        tables = self.tables()
+        bindings = ", ".join(f"{name} AS (TABLE {{{name}}})" for name in tables)
+        query = text.strip().removesuffix(";").replace("{", "{{").replace("}", "}}")
+        return self.spark.sql(f"WITH {bindings} (\n{query}\n)", dict(parameters or {}), **tables)
 
     def audit(self) -> DataFrame:
         """The number of violations of each primary key, foreign key and not-null rule."""

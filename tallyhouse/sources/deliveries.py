@@ -1,19 +1,22 @@
-"""Reading a delivery of CSV files so that every row keeps its file name and line number.
+"""Reading a delivery of CSV files so that every row keeps its file name and record number.
 
-Fields are taken by position. Files are read line by line, so Spark can split a large one; only a
-file that turns out to have line breaks inside quotes is read again in one piece.
+Files are read as lines, so Spark can split a large one, and fields are taken by position. Where a
+quoted value spans lines, these are joined again by a scan over the splits; no file is read twice or
+by a single task.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-from urllib.parse import unquote
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tallyhouse.operators.ordering import cumulative_sum
 from tallyhouse.operators.skew import lookup
+from tallyhouse.session import configured
 from tallyhouse.sources.csv_files import DIALECT
 from tallyhouse.sources.folders import FileInfo, checkpoint, literal_path
 from tallyhouse.sources.tables import settle, small_frame
@@ -22,121 +25,130 @@ FILE_KEY = ["file_name", "file_size", "modified_ms"]
 FILE_LOG_SCHEMA = """
     file_name string, file_size bigint, modified_ms bigint, rows bigint, problem string
 """
+LISTING_SCHEMA = "file_name string, file_size bigint, modified_ms bigint, path string"
 
-_READER_OPTIONS = {**DIALECT, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "unparsed"}
-_QUOTED_FIELD = r'(?<![^,])"(?:[^"]++|"")*+"'
-_BLOCK = ["_path", "_block"]
+# The only problem that may go away while the file stays as it is.
+READ_ERROR = "read_error"
 
 # The file source skips files that are this much older than the newest one. None should be.
 MAX_FILE_AGE = "36500d"
 
+_PARSER_OPTIONS = {**DIALECT, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "unparsed"}
+_QUOTED_FIELD = r'(?<![^,])"(?:[^"]++|"")*+"'
+_BYTE_ORDER_MARK_BYTES = 3
+_FILE = ["_path", "file_size", "modified_ms"]
+_BLOCK = ["_path", "_block"]
+
+
+@dataclass(frozen=True)
+class Layout:
+    """The fields of a file, and a test that tells a row's first field from a header's."""
+
+    schema: str
+    is_data: Callable[[Column], Column] = lambda first_field: F.lit(False)
+
 
 @dataclass(frozen=True)
 class Delivery:
     """What a set of files holds.
 
-    ``rows`` has the readable files' rows: ``file_name``, ``line_no`` (from 1, after the header),
-    the declared fields, and the ``unparsed`` text of a row that did not fit them. A value of the
-    wrong type is null, and so are all values of a row with too many.
+    ``rows`` has the readable files' rows: ``file_name``, ``line_no`` (from 1, after the header,
+    without empty lines), the declared fields, and the ``unparsed`` text of a row that did not fit
+    them. A missing value, or one of the wrong type, is null.
 
-    ``files`` follows ``FILE_LOG_SCHEMA``; a file's ``problem`` says why it is unreadable.
+    ``files`` follows ``FILE_LOG_SCHEMA``. An unreadable file has no rows and the first ``problem``
+    that applies: ``read_error``, ``damaged`` (not UTF-8, or ending inside quotes), ``empty``,
+    ``wrong_shape`` (a header with too few fields, or any record with too many) or ``no_header``.
     """
 
     rows: DataFrame
     files: DataFrame
 
+    def reassembled(self, parts: DataFrame) -> "Delivery":
+        """Put the rows of files that were sent in parts back under their whole file and line.
+
+        ``parts`` has a row of ``file_name``, ``whole_name`` and ``lines_before`` per part.
+        """
+        origin = {
+            "file_name": F.coalesce("whole_name", "file_name"),
+            "line_no": F.col("line_no") + F.zeroifnull("lines_before"),
+        }
+        rows = lookup(self.rows, parts, ["file_name"]).withColumns(origin)
+        return replace(self, rows=rows.select(*self.rows.columns))
+
 
 class FileReadError(Exception):
     """The bytes of one of the files could not be read."""
 
-    def concerns(self, file: FileInfo) -> bool:
-        """Whether Spark's message names this file."""
-        return f"/{file.name}. " in unquote(str(self))
-
 
-def stream_records(
-    spark: SparkSession, folder: str, pattern: str, schema: str, max_bytes: int | None = None
-) -> DataFrame:
+def stream_lines(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     """New matching files of a folder as a stream, whose batches :func:`parse_delivery` takes."""
-    options = {
-        **_READER_OPTIONS,
-        "pathGlobFilter": pattern,
-        "maxFileAge": MAX_FILE_AGE,
-        "ignoreMissingFiles": True,
-    }
-    if max_bytes is not None:
-        options["maxBytesPerTrigger"] = max_bytes
-    reader = spark.readStream.schema(_record_schema(schema)).options(**options)
-    return _with_origin(reader.csv(folder))
-
-
-def read_delivery(spark: SparkSession, files: Sequence[FileInfo], schema: str) -> Delivery:
-    """Read the listed files. Empty and damaged ones are reported in the result, not raised."""
-    intact, damaged = list(files), []
-    while True:
-        try:
-            paths = [file.path for file in intact]
-            parsed = parse_delivery(_read_records(spark, paths, schema, multiline=False), schema)
-            break
-        except FileReadError as error:
-            culprits = [file for file in intact if error.concerns(file)]
-            if not culprits:
-                raise
-            damaged += culprits
-            intact = [file for file in intact if file not in culprits]
-
-    fallbacks = [
-        (file.name, file.size, file.modified_ms, 0, "read error" if file in damaged else "empty")
-        for file in files
-    ]
-    listed = small_frame(spark, fallbacks, FILE_LOG_SCHEMA)
+    reader = spark.readStream.options(maxFileAge=MAX_FILE_AGE, ignoreMissingFiles=True)
+    return _with_origin(reader.text(folder, lineSep="\n", pathGlobFilter=pattern))
+
+
+def read_delivery(spark: SparkSession, files: Sequence[FileInfo], layout: Layout) -> Delivery:
+    """Read the listed files. However many cannot be read, they cost one more pass in all."""
+    listed = small_frame(spark, files, LISTING_SCHEMA)
+    try:
+        staged, unread = _stage(_read_lines(spark, files)), F.lit(False)
+    except FileReadError:
+        staged = _stage(_read_lines(spark, files, ignoreCorruptFiles=True))
+        read = staged.groupBy(*_FILE).agg(F.sum(F.octet_length("_line") + 1).alias("_bytes"))
+        whole = read.where(~_lacks_bytes(F.col("_bytes")))
+        whole = settle(whole.select("_path", "_bytes"), "whole-files")
+        staged = lookup(staged, whole, ["_path"], "left_semi")
+        listed = listed.join(whole.select(_file_name(), "_bytes"), "file_name", "left")
+        unread = _lacks_bytes(F.zeroifnull("_bytes"))
+
+    parsed = _parse(staged, layout)
     unseen = listed.join(parsed.files, "file_name", "left_anti")
-    return Delivery(parsed.rows, parsed.files.unionByName(unseen))
+    reported = unreadable(unseen, F.when(unread, READ_ERROR).otherwise("empty"))
+    return replace(parsed, files=parsed.files.union(reported))
 
 
-def parse_delivery(records: DataFrame, schema: str) -> Delivery:
-    """Number the raw records of some files, and set aside files with the wrong header width."""
-    fields = records.columns[: records.columns.index("unparsed")]
-    staged = _stage(records)
-    blocks = _count_blocks(staged)
+def parse_delivery(lines: DataFrame, layout: Layout) -> Delivery:
+    """Turn the lines of some files into numbered rows, and set aside the unreadable files."""
+    return _parse(_stage(lines), layout)
 
-    suspects = blocks.where("_open_quote").agg(F.collect_set("_path")).first()[0]
-    if suspects:
-        staged = _join_wrapped_lines(staged, suspects, schema)
-        blocks = _count_blocks(staged)
 
-    header_width = F.coalesce("_header_width", F.lit(len(fields)))
-    problem = F.format_string(f"header has %d fields, not {len(fields)}", header_width)
-    files = blocks.groupBy(*FILE_KEY).agg(
-        (F.sum("_records") - 1).alias("rows"),
-        F.max(F.when(header_width != len(fields), problem)).alias("problem"),
-    )
+def unreadable(listed: DataFrame, problem: Column) -> DataFrame:
+    """Entries of the file log for listed files that give no rows."""
+    return listed.select(*FILE_KEY, F.lit(0).cast("bigint").alias("rows"), problem.alias("problem"))
 
-    shifts = blocks.where(header_width == len(fields)).select(*_BLOCK, "file_name", "_shift")
-    fits = F.coalesce(F.col("_width") <= len(fields), F.lit(True))
-    rows = lookup(staged, shifts, _BLOCK, "inner").select(
-        "file_name",
-        (F.col("_slot") + F.col("_shift")).alias("line_no"),
-        *[F.when(fits, F.col(name)).alias(name) for name in fields],
-        "unparsed",
-    )
-    return Delivery(rows.where(F.col("line_no") > 0), files)
 
+def _parse(staged: DataFrame, layout: Layout) -> Delivery:
+    blocks = _survey_blocks(staged, layout)
+    irregular = blocks.where("_irregular").select(*_BLOCK)
+    if not irregular.isEmpty():
+        mended = _stage(_join_wrapped_lines(lookup(staged, irregular, _BLOCK, "left_semi")))
+        staged = lookup(staged, irregular, _BLOCK, "left_anti").unionByName(mended)
+        blocks = blocks.where("NOT _irregular").union(_survey_blocks(mended, layout))
 
-def _record_schema(schema: str) -> str:
-    return f"{schema}, unparsed string"
+    shifts = blocks.where(F.col("problem").isNull()).select(*_BLOCK, "file_name", "_shift")
+    fields = f"{layout.schema}, unparsed string"
+    record = F.from_csv(_without_return("_line"), fields, _PARSER_OPTIONS)
+    rows = (
+        lookup(staged, shifts, _BLOCK, "inner")
+        .withColumn("line_no", F.col("_slot") + F.col("_shift"))
+        .where(F.col("line_no") > 0)
+        # As the input of a generator, the record is parsed once however many filters follow.
+        .select("file_name", "line_no", F.inline_outer(F.array(record)))
+    )
+    return Delivery(rows, blocks.where("_opens_file").select(*FILE_KEY, "rows", "problem"))
 
 
-def _read_records(
-    spark: SparkSession, paths: Sequence[str], schema: str, multiline: bool
-) -> DataFrame:
-    reader = spark.read.schema(_record_schema(schema)).options(**_READER_OPTIONS)
-    return _with_origin(reader.csv([literal_path(path) for path in paths], multiLine=multiline))
+def _read_lines(spark: SparkSession, files: Sequence[FileInfo], **options: bool) -> DataFrame:
+    # Spark would otherwise look up every path in a task of its own.
+    tasks = str(spark.sparkContext.defaultParallelism)
+    with configured(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}):
+        paths = [literal_path(file.path) for file in files]
+        return _with_origin(spark.read.options(**options).text(paths, lineSep="\n"))
 
 
-def _with_origin(records: DataFrame) -> DataFrame:
-    return records.select(
-        "*",
+def _with_origin(lines: DataFrame) -> DataFrame:
+    return lines.select(
+        F.col("value").alias("_line"),
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_block_start").alias("_block"),
         "_metadata.file_size",
@@ -144,55 +156,149 @@ def _with_origin(records: DataFrame) -> DataFrame:
     )
 
 
-def _stage(records: DataFrame) -> DataFrame:
-    """Parse the files once, noting each record's position and the shape of the misfits."""
-    unquoted = F.regexp_replace("unparsed", _QUOTED_FIELD, "")
-    shaped = records.withColumns(
-        {
-            "_slot": F.monotonically_increasing_id(),
-            "_width": F.regexp_count(unquoted, F.lit(",")) + 1,
-            "_open_quote": unquoted.rlike(r'(?<![^,])"'),
-        }
-    )
+def _stage(lines: DataFrame) -> DataFrame:
+    """Read the lines once, giving those of each block consecutive slots."""
     try:
-        return checkpoint(shaped)
+        return checkpoint(lines.withColumn("_slot", F.monotonically_increasing_id()))
     except (Py4JJavaError, PySparkException) as error:
         if "FAILED_READ_FILE" in str(error):
             raise FileReadError(str(error)) from error
         raise
 
 
-def _join_wrapped_lines(staged: DataFrame, suspects: Sequence[str], schema: str) -> DataFrame:
-    """Read the files with an open quote again, this time letting values span lines.
+def _survey_blocks(staged: DataFrame, layout: Layout) -> DataFrame:
+    """One row per split: its file's ``rows`` and ``problem``, and the ``_shift`` from slot to line.
 
-    If such a record still has a loose quote, the file is damaged rather than wrapped. It keeps its
-    first reading, in which a stray quote spoils one line instead of swallowing those after it.
+    All this holds only if every line is a record, and not for a file that is ``_irregular``.
     """
-    paths = [unquote(path) for path in suspects]
-    whole = _stage(_read_records(staged.sparkSession, paths, schema, multiline=True))
-    loose_quote = F.regexp_replace("unparsed", _QUOTED_FIELD, "").contains('"')
-    swallowed = whole.where(loose_quote & F.col("unparsed").rlike(r"\S\s*\R\s*\S"))
-    damaged = swallowed.agg(F.collect_set("_path")).first()[0]
-    is_wrapped = F.col("_path").isin(sorted(set(suspects) - set(damaged)))
-    return staged.where(~is_wrapped).unionByName(whole.where(is_wrapped))
-
-
-def _count_blocks(staged: DataFrame) -> DataFrame:
-    """One row per split of a file, with the ``_shift`` from a record's slot to its line number."""
-    blocks = staged.groupBy(*_BLOCK, "file_size", "modified_ms").agg(
+    line, width = F.col("_line"), len(StructType.fromDDL(layout.schema))
+    described = staged.withColumn("_unquoted", _unquoted(line)).withColumns(
+        {
+            "_width": _count_commas("_unquoted") + 1,
+            "_is_data": layout.is_data(F.btrim(F.substring_index(line, ",", 1), F.lit('"'))),
+        }
+    )
+    blocks = described.groupBy(*_FILE, "_block").agg(
         F.count("*").alias("_records"),
         F.min("_slot").alias("_first_slot"),
         F.min_by("_width", "_slot").alias("_first_width"),
-        F.bool_or("_open_quote").alias("_open_quote"),
+        F.min_by("_is_data", "_slot").alias("_starts_with_data"),
+        F.max("_width").alias("_widest"),
+        F.bool_and(F.is_valid_utf8(line).eqNullSafe(True)).alias("_intact"),
+        F.bool_or(_is_empty(line) | _opens_quote(F.col("_unquoted"))).alias("_irregular"),
+    )
+    file = Window.partitionBy("_path")
+    so_far, intact = file.orderBy("_block"), F.bool_and("_intact").over(file)
+    header_width, widest = F.first("_first_width").over(so_far), F.max("_widest").over(file)
+    misshapen = (header_width < width) | (widest > width)
+    problem = (
+        F.when(~intact, "damaged")
+        .when(misshapen, "wrong_shape")
+        .when(F.first("_starts_with_data").over(so_far), "no_header")
     )
-    so_far = Window.partitionBy("_path").orderBy("_block")
     records_before = F.sum("_records").over(so_far) - F.col("_records")
-    encoded_name = F.replace(F.substring_index("_path", "/", -1), F.lit("+"), F.lit("%2B"))
-    blocks = blocks.withColumns(
-        {
-            "file_name": F.url_decode(encoded_name),
-            "_shift": records_before - F.col("_first_slot"),
-            "_header_width": F.first("_first_width").over(so_far),
-        }
+    surveyed = blocks.select(
+        *_FILE,
+        "_block",
+        _file_name(),
+        F.when(problem.isNull(), F.sum("_records").over(file) - 1).otherwise(0).alias("rows"),
+        problem.alias("problem"),
+        (records_before - F.col("_first_slot")).alias("_shift"),
+        (records_before == 0).alias("_opens_file"),
+        (intact & F.bool_or("_irregular").over(file)).alias("_irregular"),
+    )
+    return settle(surveyed, "blocks")
+
+
+def _join_wrapped_lines(lines: DataFrame) -> DataFrame:
+    """The records of files with empty lines or open quotes, in order. A cut-off file is one null.
+
+    Lines that make a record with a loose quote were not wrapped after all. They stay apart, so that
+    a stray quote spoils one line instead of swallowing those after it.
+    """
+    line = F.col("_line")
+    exits = {
+        "_from_outside": _opens_quote(_unquoted(line)),
+        "_from_inside": _opens_quote(_unquoted(F.concat(F.lit('"'), line))),
+    }
+    in_block = Window.partitionBy(*_BLOCK).orderBy("_slot")
+    lines = checkpoint(_compose_exits(lines.withColumns(exits), in_block))
+
+    file = Window.partitionBy("_path")
+    blocks = lines.groupBy(*_FILE, "_block").agg(*[F.max_by(e, "_slot").alias(e) for e in exits])
+    blocks = _compose_exits(blocks, file.orderBy("_block")).select(
+        *_FILE,
+        "_block",
+        F.lag("_from_outside", 1, False).over(file.orderBy("_block")).alias("_entered_inside"),
+        F.max_by("_from_outside", "_block").over(file).alias("_cut_off"),
     )
-    return settle(blocks, "blocks")
+    blocks = settle(blocks, "quotes")
+
+    entries = blocks.where("NOT _cut_off").select(*_BLOCK, "_entered_inside")
+    ends_inside = F.when(F.col("_entered_inside"), F.col("_from_inside"))
+    ends_inside = ends_inside.otherwise(F.col("_from_outside"))
+    starts_record = ~F.coalesce(F.lag(ends_inside).over(in_block), "_entered_inside")
+    lines = lookup(lines, entries, _BLOCK, "inner").withColumn("_starts", starts_record.cast("int"))
+    place = [F.col("_block"), F.col("_slot")]
+    pieces = F.sort_array(F.collect_list(F.struct(*place, line)))["_line"]
+    records = (
+        cumulative_sum(lines, ["_path"], place, F.col("_starts"), "_record")
+        .groupBy(*_FILE, "_record")
+        .agg(pieces.alias("_pieces"))
+        .orderBy("_path", "_record")
+    )
+    joined = F.array_join("_pieces", "\n")
+    settled = F.when(_unquoted(joined).contains('"'), F.col("_pieces")).otherwise(F.array(joined))
+    return (
+        records.select(*_FILE, F.explode(settled).alias("_line"))
+        .where(~_is_empty(line))
+        .withColumn("_block", F.spark_partition_id().cast("bigint"))
+        .unionByName(blocks.where("_cut_off").select(*_FILE, "_block"), allowMissingColumns=True)
+    )
+
+
+def _compose_exits(steps: DataFrame, so_far: WindowSpec) -> DataFrame:
+    """Turn whether each step ends inside quotes into whether all steps so far do, for either start.
+
+    A step keeps the state, swaps it, or sets it whatever it was. So only the last one that sets it
+    matters, and the number of swaps since.
+    """
+    from_outside, from_inside, swapped = map(F.col, ["_from_outside", "_from_inside", "_odd"])
+    sets = F.when(from_outside == from_inside, from_outside != swapped)
+    last_set = F.last(sets, ignorenulls=True).over(so_far)
+    exits = {
+        "_from_outside": F.coalesce(last_set, F.lit(False)) != swapped,
+        "_from_inside": F.coalesce(last_set, F.lit(True)) != swapped,
+    }
+    swaps = F.count_if(from_outside & ~from_inside).over(so_far)
+    return steps.withColumn("_odd", swaps % 2 == 1).withColumns(exits).drop("_odd")
+
+
+def _unquoted(line: Column) -> Column:
+    return F.when(line.contains('"'), F.regexp_replace(line, _QUOTED_FIELD, "")).otherwise(line)
+
+
+def _count_commas(name: str) -> Column:
+    return F.octet_length(name) - F.octet_length(F.replace(name, F.lit(",")))
+
+
+def _opens_quote(unquoted: Column) -> Column:
+    return unquoted.startswith('"') | unquoted.contains(',"')
+
+
+def _is_empty(line: Column) -> Column:
+    return line.isin("", "\r")
+
+
+def _without_return(name: str) -> Column:
+    line = F.col(name)
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+
+
+def _lacks_bytes(read: Column) -> Column:
+    return F.col("file_size") > read + _BYTE_ORDER_MARK_BYTES
+
+
+def _file_name() -> Column:
+    encoded = F.replace(F.substring_index("_path", "/", -1), F.lit("+"), F.lit("%2B"))
+    return F.url_decode(encoded).alias("file_name")

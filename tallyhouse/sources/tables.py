@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.functions.names import column, quote
+from tallyhouse.functions.names import column, columns, quote
 from tallyhouse.sources.folders import new_folder
 
 
@@ -59,6 +59,22 @@ def create_view(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.table(quote(name))
 
 
+def create_lasting_view(spark: SparkSession, name: str, query: str) -> DataFrame:
+    """Store a query over catalog tables as a view that other sessions see too, and read it."""
+    spark.sql(f"CREATE OR REPLACE VIEW {catalog_name(name)} AS {query}")
+    return spark.table(catalog_name(name))
+
+
+def append_to_table(df: DataFrame, name: str) -> None:
+    """Add rows to a catalog table, matching its columns by name."""
+    df.select(*columns(df.sparkSession.table(name).columns)).write.insertInto(name)
+
+
+def catalog_name(name: str) -> str:
+    """A name such as ``reports.deaths``, quoted for use in SQL text."""
+    return ".".join(map(quote, name.split(".")))
+
+
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     """A frame that the optimizer knows to be empty, so that joins with it cost nothing."""
     nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in StructType.fromDDL(schema)]

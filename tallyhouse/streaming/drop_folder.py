@@ -1,22 +1,30 @@
-"""A folder into which CSV files are dropped, to be loaded once each and then archived."""
+"""A folder into which CSV files are dropped, to be loaded once each and then archived.
+
+Whichever way they are read, the files that wait together are loaded in the order of their names.
+"""
 
 import logging
 import uuid
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from fnmatch import fnmatchcase
 from functools import partial
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.session import run_together
 from tallyhouse.sources.deliveries import (
-    FILE_KEY,
+    LISTING_SCHEMA,
+    READ_ERROR,
     Delivery,
     FileReadError,
+    Layout,
     parse_delivery,
     read_delivery,
-    stream_records,
+    stream_lines,
+    unreadable,
 )
 from tallyhouse.sources.folders import FileInfo, list_files, make_folder, move_file
 from tallyhouse.sources.tables import small_frame
@@ -24,7 +32,8 @@ from tallyhouse.streaming.batches import drain
 
 logger = logging.getLogger(__name__)
 
-_LISTING_SCHEMA = "file_name string, file_size bigint, modified_ms bigint, path string"
+# The problem that is logged for a file whose name does not match.
+IGNORED = "ignored"
 
 
 class DeliveryTarget(Protocol):
@@ -37,64 +46,100 @@ class DeliveryTarget(Protocol):
         """The ``files`` of all deliveries committed so far."""
 
 
+class _Inventory(NamedTuple):
+    """The files in the inbox. ``resent`` says that one waits under a name that was met before."""
+
+    loaded: list[FileInfo]
+    waiting: list[FileInfo]
+    unlogged_others: list[FileInfo]
+    resent: bool
+
+
 @dataclass(frozen=True)
 class DropFolder:
-    """The files in ``inbox`` whose names match ``pattern``, read by position into ``schema``."""
+    """The files in ``inbox`` whose names match ``pattern``, read by position into ``layout``.
+
+    ``parts`` lists the files that are parts of larger ones; see :meth:`Delivery.reassembled`.
+    """
 
     spark: SparkSession
     inbox: str
     pattern: str
-    schema: str
+    layout: Layout
     target: DeliveryTarget
+    parts: DataFrame | None = None
 
     def ingest(self, archive: str, progress_dir: str, max_bytes: int | None = None) -> list[str]:
         """Stream new files into the target, archive those loaded, and name those that stay behind.
 
-        All waiting files form one batch, in which rows count in order of file name and line.
-        ``max_bytes`` cuts a large backlog into several batches, by modification time.
+        ``max_bytes`` cuts a large backlog into several loads, which store the same as one.
         """
         make_folder(self.spark, self.inbox)
-        records = stream_records(self.spark, self.inbox, self.pattern, self.schema, max_bytes)
-        drain(records, self._load_batch, progress_dir)
-        self._archive_loaded(archive)
-        # The stream offers a path only once. What is still here was unreadable, or was sent again
-        # under a name already used, so it gets a direct attempt.
-        left_behind = self.load_waiting()
-        self._archive_loaded(archive)
+        found = self._inventory()
+        # A stream offers each name only once, and would cut a backlog by age.
+        if found.resent or len(_cut(found.waiting, max_bytes)) > 1:
+            left_behind = self._load_listed(found, max_bytes)
+        else:
+            lines = stream_lines(self.spark, self.inbox, self.pattern)
+            drain(lines, self._load_batch, progress_dir)
+            found = self._inventory()
+            left_behind = self._load_listed(found, max_bytes)
+        self._archive(self._inventory().loaded if found.waiting else found.loaded, archive)
+        return left_behind
+
+    def load_waiting(self, archive: str | None = None, max_bytes: int | None = None) -> list[str]:
+        """Like :meth:`ingest`, without a stream. Files move only if there is an ``archive``."""
+        left_behind = self._load_listed(self._inventory(), max_bytes)
+        if archive is not None:
+            self._archive(self._inventory().loaded, archive)
         return left_behind
 
-    def load_waiting(self) -> list[str]:
-        """Load the files that the target has not loaded yet, and name those it cannot read."""
-        files = list_files(self.spark, self.inbox, self.pattern)
-        waiting = sorted(set(files) - self._loaded(files))
-        if not waiting:
+    def _load_listed(self, found: _Inventory, max_bytes: int | None) -> list[str]:
+        if not found.waiting and not found.unlogged_others:
             return []
-        delivery = read_delivery(self.spark, waiting, self.schema)
-        self.target.load_delivery(delivery)
-        unreadable = delivery.files.where(F.col("problem").isNotNull())
-        problems = sorted(unreadable.select("file_name", "problem").collect())
+        others = small_frame(self.spark, found.unlogged_others, LISTING_SCHEMA)
+        problems = []
+        for files in _cut(found.waiting, max_bytes):
+            delivery = read_delivery(self.spark, files, self.layout)
+            logged = delivery.files.union(unreadable(others, F.lit(IGNORED)))
+            self._load(replace(delivery, files=logged))
+            problems += sorted(delivery.files.select("file_name", "problem").dropna().collect())
         for name, problem in problems:
             logger.warning("%s was not loaded: %s", name, problem)
         return [name for name, _ in problems]
 
-    def _load_batch(self, records: DataFrame, batch_no: int) -> None:
+    def _load_batch(self, lines: DataFrame, batch_no: int) -> None:
         try:
-            delivery = parse_delivery(records, self.schema)
+            delivery = parse_delivery(lines, self.layout)
         except FileReadError:
-            logger.warning("batch %d has a damaged file; reading its files directly", batch_no)
-            self.load_waiting()
+            logger.warning("batch %d has a damaged file; its files will be read directly", batch_no)
         else:
-            self.target.load_delivery(delivery)
+            self._load(delivery)
 
-    def _loaded(self, files: list[FileInfo]) -> set[FileInfo]:
-        """Those of the listed files that were loaded with their present size and time."""
-        if not files:
-            return set()
-        log = self.target.file_log().where(F.col("problem").isNull())
-        listed = small_frame(self.spark, files, _LISTING_SCHEMA)
-        return {FileInfo(*row) for row in listed.join(log, FILE_KEY, "left_semi").collect()}
+    def _load(self, delivery: Delivery) -> None:
+        if self.parts is not None:
+            delivery = delivery.reassembled(self.parts)
+        self.target.load_delivery(delivery)
 
-    def _archive_loaded(self, archive: str) -> None:
+    def _inventory(self) -> _Inventory:
+        """Compare the listing with the log. Only the entries of listed names are fetched."""
+        files = list_files(self.spark, self.inbox)
+        names = small_frame(self.spark, files, LISTING_SCHEMA)
+        log = {*map(tuple, self.target.file_log().join(names, "file_name", "left_semi").collect())}
+        logged = {entry[:3] for entry in log}
+        loaded = {entry[:3] for entry in log if entry[-1] is None}
+        judged = {entry[:3] for entry in log if entry[-1] != READ_ERROR}
+        matching = {file for file in files if fnmatchcase(file.name, self.pattern)}
+        waiting = sorted(file for file in matching if file[:3] not in loaded)
+        promising = {file.name for file in waiting if file[:3] not in judged}
+        return _Inventory(
+            loaded=sorted(matching.difference(waiting)),
+            waiting=waiting,
+            unlogged_others=[f for f in files if f not in matching and f[:3] not in logged],
+            resent=any(name in promising for name, *_ in log),
+        )
+
+    def _archive(self, files: Sequence[FileInfo], archive: str) -> None:
         def move(file: FileInfo) -> None:
             try:
                 move_file(self.spark, file.path, f"{archive}/{file.name}")
@@ -102,5 +147,16 @@ class DropFolder:
                 move_file(self.spark, file.path, f"{archive}/{file.name}.{uuid.uuid4().hex[:8]}")
 
         make_folder(self.spark, archive)
-        loaded = self._loaded(list_files(self.spark, self.inbox, self.pattern))
-        run_together(self.spark, [partial(move, file) for file in loaded])
+        run_together(self.spark, [partial(move, file) for file in files])
+
+
+def _cut(files: Sequence[FileInfo], max_bytes: int | None) -> list[list[FileInfo]]:
+    """Consecutive files within ``max_bytes`` each; a larger file makes a load of its own."""
+    loads, size = [[]], 0
+    for file in files:
+        if loads[-1] and max_bytes is not None and size + file.size > max_bytes:
+            loads.append([])
+            size = 0
+        loads[-1].append(file)
+        size += file.size
+    return loads

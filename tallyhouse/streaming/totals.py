@@ -5,6 +5,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.skew import thin_out
 from tallyhouse.sources.table_set import Transaction
 
 
@@ -13,16 +14,21 @@ def upsert_totals(
     name: str,
     increments: DataFrame,
     combine: Mapping[str, Callable[[str], Column]],
+    batch: DataFrame,
 ) -> None:
     """Fold a batch's ``increments``, any number per key, into the stored table ``name``.
 
     ``combine`` gives the aggregate that merges the old and new value of each column, such as
-    ``F.sum`` or ``F.max``. Keys that the batch does not touch are not written again.
+    ``F.sum`` or ``F.max``. ``batch`` is a checkpoint with all keys of the increments. Other keys
+    are not written again, and unless the batch is large, they are not shuffled either.
     """
     keys = transaction.before.table_set.tables[name].upsert_key
-    stored = transaction.before.read(name).withColumn("_touched", F.lit(False))
+    stored = transaction.before.read(name)
+    if transaction.before.has_rows(name):
+        stored = thin_out(stored, batch, keys)
     merged = (
-        stored.unionByName(increments.withColumn("_touched", F.lit(True)))
+        stored.withColumn("_touched", F.lit(False))
+        .unionByName(increments.withColumn("_touched", F.lit(True)))
         .groupBy(*keys)
         .agg(
             F.bool_or("_touched").alias("_touched"),

@@ -3,7 +3,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.skew import balanced_join, fits_broadcast, lookup, row_salt
+from tallyhouse.operators.skew import balanced_join, looks_small, lookup, row_salt, thin_out
+from tallyhouse.session import configured, shuffle_partitions
 from tallyhouse.sources.tables import write_table
 from tests.support import bag, frame, largest_partition_share, physical_plan
 
@@ -64,10 +65,45 @@ def test_broadcast_depends_on_the_size_check(spark, request):
 def test_copies_that_compress_well_are_not_broadcast(spark, tmp_path):
     copies = write_table(spark.range(1_500_000).select(F.lit(1).alias("k")), f"{tmp_path}/copies")
     joined = balanced_join(frame(spark, "k int", [(1,), (2,)]), copies, ["k"], "left")
-    assert fits_broadcast(copies) and "Broadcast" not in physical_plan(joined)
+    assert looks_small(copies) and "Broadcast" not in physical_plan(joined)
     assert joined.count() == 1_500_001
 
 
+def test_a_table_that_compresses_well_is_not_broadcast(spark, tmp_path):
+    notes = spark.range(5000).select(F.col("id").alias("k"), F.lit("x" * 10_000).alias("note"))
+    table = write_table(notes, f"{tmp_path}/notes")
+    joined = lookup(frame(spark, "k long", [(1,), (-1,)]), table, ["k"], "inner")
+    assert looks_small(table) and "Broadcast" not in physical_plan(joined)
+    assert joined.count() == 1
+
+
+@pytest.mark.parametrize("threshold", ["-1", "10m"])
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_key_that_is_hot_only_in_the_result_is_spread(spark, threshold, how):
+    def side(copies: int, name: str):
+        key = F.greatest(F.col("id") - copies + 1, F.lit(0)).alias("k")
+        return spark.range(copies + 10, numPartitions=1).select(key, F.lit(0.5).alias(name))
+
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        pairs = balanced_join(side(1000, "a"), side(19_000, "b"), ["k"], how)
+        assert pairs.count() == 19_000_010
+        assert largest_partition_share(pairs) < 2 / shuffle_partitions(spark)
+
+
+@pytest.mark.parametrize("join", [balanced_join, lookup])
+def test_a_costly_input_is_computed_once(spark, at_scale, join):
+    calls = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda number: calls.add(1) or number % 2, "long")
+    rows = spark.range(20, numPartitions=1).select(counted("id").alias("k"))
+    assert len(join(rows, spark.range(2).toDF("k"), ["k"], "left").collect()) == calls.value == 20
+
+
+def test_a_small_batch_thins_a_stored_table_to_its_keys(spark, at_scale):
+    batch = frame(spark, "k int", [(7,), (7,), (-1,)])
+    thinned = thin_out(spark.range(1000).toDF("k"), batch, ["k"])
+    assert bag(thinned) == {(7,): 1} and "hashpartitioning" not in physical_plan(thinned)
+
+
 def test_join_types_that_slices_would_get_wrong_are_refused(spark):
     rows = frame(spark, "k int", [])
     for join in (balanced_join, lookup):

@@ -1,6 +1,8 @@
 """The sales files here are made up for the tests, and some are deliberately damaged."""
 
 import csv
+import os
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -63,7 +65,7 @@ def test_the_first_row_decides_ids_prices_and_quantities(loaded):
     names = ["Bea", "Al", "al", "Zoë", "Dee"]
     assert_rows(loaded.table("customer").select("cust_id", "first_name"), enumerate(names, 1))
     assert_rows(loaded.table("product").drop("prod_desc"), [(1, 100), (2, 1999), (3, 300)])
-    first_two = loaded.table("invoice_line").where("invoice_id <= 2").drop("year", "month")
+    first_two = loaded.sql("SELECT invoice_id, prod_id, qty FROM invoice_line WHERE invoice_id < 3")
     assert_rows(first_two, [(1, 2, 1), (1, 1, 1), (2, 3, 2)])
 
 
@@ -86,6 +88,14 @@ def test_sql_parameters_are_values_and_prune_partitions(loaded):
     assert "PartitionFilters: [isnotnull(year" in physical_plan(october)
 
 
+def test_sql_leaves_the_sessions_views_alone(spark, loaded, tmp_path):
+    spark.range(3).createOrReplaceTempView("customer")
+    query = "WITH c AS (TABLE customer) SELECT cust_id, '{x}' FROM c ORDER BY 1 DESC LIMIT 2;"
+    ours, theirs = loaded.sql(query), Warehouse(spark, str(tmp_path)).sql(query)
+    assert (rows_of(ours), rows_of(theirs)) == ([(5, "{x}"), (4, "{x}")], [])
+    assert spark.table("customer").count() == 3 and spark.catalog.dropTempView("customer")
+
+
 def test_deliveries_in_order_and_a_replay_equal_one_load(
     spark, awkward_dir, masters, loaded, tmp_path
 ):
@@ -141,7 +151,8 @@ def test_ingest_survives_a_stop_between_two_table_writes(
     assert contents(warehouse) == contents(loaded)
     assert names_in(archive) == FILE_NAMES
     assert names_in(inbox) == ["Returns.csv", "Sales_broken.csv"]
-    assert warehouse.table("file_log").count() == len(FILE_NAMES) + 1
+    logged = {(None,): len(FILE_NAMES), ("wrong_shape",): 1, ("ignored",): 1}
+    assert bag(warehouse.table("file_log"), "problem") == logged
 
 
 def test_ingest_gets_past_a_damaged_file_and_takes_reused_names(spark, masters, tmp_path):
@@ -158,6 +169,27 @@ def test_ingest_gets_past_a_damaged_file_and_takes_reused_names(spark, masters,
     assert len(names_in(archive)) == 2 and names_in(inbox) == ["Sales_0.csv"]
 
 
+@pytest.mark.parametrize("case", ["one_load", "cut_backlog", "repaired"])
+def test_files_that_wait_together_load_in_name_order(spark, masters, tmp_path, case):
+    inbox, warehouse = tmp_path / "inbox", Warehouse(spark, str(tmp_path / "warehouse"))
+    folders = str(inbox), warehouse.table_set.root
+    ingest = partial(ingest_folder, spark, *folders, masters, str(tmp_path / "archive"))
+    if case == "repaired":
+        inbox.mkdir()
+        (inbox / "Sales_1.csv").write_text("not,a\nsales,file\n")
+        assert ingest() == ["Sales_1.csv"]
+    noon = "2020-01-01 12:00:00"
+    drop_files(inbox, {"Sales_1.csv": [sale(noon, "Ann", 1, 1)]})
+    drop_files(inbox, {"Sales_2.csv": [sale(noon, "Bob", 1, 5), sale(noon, "Ann", 1, 9)]})
+    os.utime(inbox / "Sales_2.csv", (1e9, 1e9))
+
+    assert ingest(max_bytes=1 if case == "cut_backlog" else None) == names_in(inbox) == []
+    assert warehouse.table_set.snapshot().version == (1 if case == "one_load" else 2)
+    joined = "customer JOIN invoice USING (cust_id) JOIN invoice_line USING (invoice_id)"
+    sold = f"SELECT cust_id, first_name, qty FROM {joined}"
+    assert_rows(warehouse.sql(sold), [(1, "Ann", 1), (2, "Bob", 5)])
+
+
 def test_command_line_from_files_to_report(spark, tmp_path, capsys):
     inbox, warehouse, result = (str(tmp_path / name) for name in ("inbox", "warehouse", "result"))
     (tmp_path / "states.csv").write_text("state_id,state\nVA,Virginia\n")

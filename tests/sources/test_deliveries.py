@@ -1,15 +1,20 @@
 """The files here are made up for the tests, and several are deliberately damaged."""
 
+import csv
+import random
+from unittest.mock import Mock
+
 from tallyhouse.session import configured
-from tallyhouse.sources.deliveries import read_delivery
+from tallyhouse.sources import deliveries
+from tallyhouse.sources.deliveries import Layout, read_delivery
 from tallyhouse.sources.folders import create_text, list_files
 from tests.support import assert_rows
 
-SCHEMA = "name string, n bigint"
+LAYOUT = Layout("name string, n bigint", is_data=lambda first_field: first_field == "x")
 
 
 def deliver(spark, folder):
-    return read_delivery(spark, list_files(spark, str(folder), "*.csv"), SCHEMA)
+    return read_delivery(spark, list_files(spark, str(folder), "*.csv"), LAYOUT)
 
 
 def test_line_numbers_hold_when_files_are_split_and_packed(spark, any_scale, tmp_path):
@@ -24,7 +29,7 @@ def test_line_numbers_hold_when_files_are_split_and_packed(spark, any_scale, tmp
 
 
 def test_bad_rows_keep_their_text_and_quoted_line_breaks_their_row(spark, tmp_path):
-    (tmp_path / "a.csv").write_bytes(b'a,b\r\nx,many\r\nshort\r\n"x,y",1,000\r\n"say ""hi""",4')
+    (tmp_path / "a.csv").write_bytes(b'a,b\r\nx,many\r\nshort\r\n"x,y",1.5\r\n"say ""hi""",4')
     (tmp_path / "b.csv").write_text('a,b\n"two\nlines",1\nlast,2\n')
     delivery = deliver(spark, tmp_path)
     assert_rows(
@@ -32,7 +37,7 @@ def test_bad_rows_keep_their_text_and_quoted_line_breaks_their_row(spark, tmp_pa
         [
             ("a.csv", 1, "x", None, "x,many"),
             ("a.csv", 2, "short", None, "short"),
-            ("a.csv", 3, None, None, '"x,y",1,000'),
+            ("a.csv", 3, "x,y", None, '"x,y",1.5'),
             ("a.csv", 4, 'say "hi"', 4, None),
             ("b.csv", 1, "two\nlines", 1, None),
             ("b.csv", 2, "last", 2, None),
@@ -41,8 +46,21 @@ def test_bad_rows_keep_their_text_and_quoted_line_breaks_their_row(spark, tmp_pa
     assert_rows(delivery.files.select("file_name", "rows"), [("a.csv", 4), ("b.csv", 2)])
 
 
+def test_wrapped_records_and_empty_lines_may_straddle_any_split(spark, tmp_path):
+    draw = random.Random(3)
+    pieces = ["é", " ", ",", '"', "\n", "\n\n", "\r\n"]
+    names = ["v" + "".join(draw.choices(pieces, k=draw.choice([0, 3, 90]))) for _ in range(80)]
+    rows = [(name, n) for n, name in enumerate(names, 1)]
+    with open(tmp_path / "a.csv", "w", newline="", encoding="utf-8-sig") as file:
+        for row in [(), ("a", "b"), *rows]:
+            csv.writer(file).writerows([row, *[()] * draw.randint(0, 2)])
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "99"}):
+        found = deliver(spark, tmp_path).rows
+    assert_rows(found, [("a.csv", n, name, n, None) for name, n in rows])
+
+
 def test_a_stray_quote_spoils_only_its_own_line(spark, tmp_path):
-    (tmp_path / "a.csv").write_text('a,b\n"never closed,1\nx,2\ny,3\n')
+    (tmp_path / "a.csv").write_text('a,b\n5" nail,\nx,2\ny,3\n')
     (tmp_path / "b.csv").write_text('a,b\n"closed by chance,1\nx,2\n"y, z",3\n')
     rows = deliver(spark, tmp_path).rows.select("file_name", "line_no", "n")
     lines = [(1, None), (2, 2), (3, 3)]
@@ -54,6 +72,11 @@ def test_unreadable_files_are_reported_and_give_no_rows(spark, tmp_path):
     (tmp_path / "bare.csv").write_text("a,b\n")
     (tmp_path / "empty.csv").write_text("")
     (tmp_path / "wide.csv").write_text("a,b,c\nx,1\n")
+    (tmp_path / "blank.csv").write_bytes(b"\xef\xbb\xbf\r\n\n\n")
+    (tmp_path / "narrow.csv").write_text("a\nx,1\n")
+    (tmp_path / "ragged.csv").write_text('a,b\nx,1\n"x,y",1,000\n')
+    (tmp_path / "headless.csv").write_text('\n"x",1\ny,2\n')
+    (tmp_path / "cut.csv").write_text('a,b\n"never closed,1\nx,2\ny,3\n')
     (tmp_path / "binary.csv").write_bytes(b"\xff\xfe\x01\x02\n\x03")
     create_text(spark, str(tmp_path / "rotten.csv"), "a,b\nx,1\n")
     # Changing the bytes behind Hadoop's back breaks the checksum that it stored for them.
@@ -65,15 +88,24 @@ def test_unreadable_files_are_reported_and_give_no_rows(spark, tmp_path):
         "good.csv": None,
         "bare.csv": None,
         "empty.csv": "empty",
-        "wide.csv": "header has 3 fields, not 2",
-        "binary.csv": "header has 1 fields, not 2",
-        "rotten.csv": "read error",
+        "blank.csv": "empty",
+        "wide.csv": "wrong_shape",
+        "narrow.csv": "wrong_shape",
+        "ragged.csv": "wrong_shape",
+        "headless.csv": "no_header",
+        "cut.csv": "damaged",
+        "binary.csv": "damaged",
+        "rotten.csv": "read_error",
     }
 
 
-def test_a_delivery_of_nothing_but_a_damaged_file(spark, tmp_path):
-    create_text(spark, str(tmp_path / "rotten.csv"), "a,b\nx,1\n")
-    (tmp_path / "rotten.csv").write_text("a,b\ny,2\n")
+def test_any_number_of_rotten_files_costs_one_more_pass(spark, tmp_path, monkeypatch):
+    names = [f"rotten{number}.csv" for number in range(4)]
+    for name in names:
+        create_text(spark, str(tmp_path / name), "a,b\nx,1\n")
+        (tmp_path / name).write_text("a,b\ny,2\n")
+    monkeypatch.setattr(deliveries, "_read_lines", passes := Mock(wraps=deliveries._read_lines))
     delivery = deliver(spark, tmp_path)
+    assert passes.call_count == 2
     assert_rows(delivery.rows, [])
-    assert_rows(delivery.files.select("file_name", "problem"), [("rotten.csv", "read error")])
+    assert_rows(delivery.files.select("file_name", "problem"), [(n, "read_error") for n in names])
