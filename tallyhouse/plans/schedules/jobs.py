@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.plans.schedules import advantage, attendance, pages
+from tallyhouse.plans.schedules import advantage, attendance, game_log, pages
 from tallyhouse.plans.schedules.games import LAYOUTS, publish_games, read_games
 from tallyhouse.plans.teams import read_teams
 from tallyhouse.sources.folders import new_folder
@@ -61,6 +61,12 @@ def football_home_advantage(
     return advantage.advantage_by_name(games, read_teams(spark, data_dir))
 
 
+def football_game_log(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Store each football season's raw tables and its full log, with scores and playoffs."""
+    folder = folder or new_folder(spark, "game-log")
+    return game_log.publish_game_logs(_pages(spark, data_dir), read_teams(spark, data_dir), folder)
+
+
 def home_advantage(spark: SparkSession, data_dir: str, absent_as_null: bool = False) -> DataFrame:
     """Rank the teams of every sport and season by how much better they did at home."""
     return advantage.home_advantage(read_games(_pages(spark, data_dir)), absent_as_null)

@@ -15,7 +15,8 @@ def _decoded(text: str) -> str:
     return reduce(lambda sql, e: f"replace({sql}, '{e}', chr({ord(unescape(e))}))", _ENTITIES, text)
 
 
-def _cell_texts(row: str) -> str:
+def cell_texts(row: str) -> str:
+    """An expression for the list of cells in the markup of a row."""
     text = _decoded("regexp_replace(cell, '<[^>]*>', '', 'g')")
     return rf"""flatten([
         repeat([nullif(regexp_replace({text}, '^[\s\xA0]+|[\s\xA0]+$', '', 'g'), '')],
@@ -43,10 +44,10 @@ chosen AS (
     FROM schedule_pages
 ),
 page_rows AS (
-    SELECT * EXCLUDE (tr), {_cell_texts("tr")} AS cells, regexp_matches(tr, '(?i)<td\b') AS has_data
+    SELECT * EXCLUDE (tr), {cell_texts("tr")} AS cells, regexp_matches(tr, '(?i)<td\b') AS has_data
     FROM (
         SELECT url, sport, page_kind, season, team_code, league,
-               {_cell_texts("header_row")} AS headers,
+               {cell_texts("header_row")} AS headers,
                unnest(body_rows) AS tr, generate_subscripts(body_rows, 1)::INT AS row_no
         FROM chosen
     )
@@ -215,3 +216,28 @@ FROM games g LEFT JOIN teams t USING (sport, team_code)
 LEFT JOIN crowds c ON c.season = g.season AND c.team_name = t.team_name AND c.week = g.game_no
 WHERE sport = 'football'
 """
+
+FOOTBALL_GAME_LOG = f"""
+WITH {_PAGE_ROWS},
+football AS (SELECT * FROM page_cells WHERE sport = 'football' AND page_kind = 'schedule'),
+first_pages AS (SELECT season, arg_min(headers, url) AS names FROM football GROUP BY season),
+named AS (
+    SELECT url, row_no, season, team_code, col_no, cell, names[col_no + 1] AS name,
+           len(list_filter(names[:col_no], lambda other: other = names[col_no + 1])) AS earlier,
+           CASE WHEN cell SIMILAR TO '[0-9]+' THEN try_cast(cell AS INT) END AS score
+    FROM football JOIN first_pages USING (season)
+)
+SELECT url, row_no, season, any_value(team_name) AS team_name,
+       max(cell) FILTER (name = 'Week' AND earlier = 0) AS week,
+       max(cell) FILTER (name = 'Day' AND earlier = 0) AS weekday,
+       max(cell) FILTER (name = 'Date' AND earlier = 0) AS game_date,
+       if(count(cell) FILTER (col_no = 8) = 0, 'home', 'away') AS side,
+       max(cell) FILTER (name = 'Opp' AND earlier = 0) AS opponent,
+       max(cell) FILTER (col_no = 5) AS result,
+       max(cell) FILTER (name = 'OT' AND earlier = 0) AS overtime,
+       max(cell) FILTER (name = 'Rec' AND earlier = 0) AS team_record,
+       max(score) FILTER (name = 'Tm' AND earlier = 0) AS points,
+       max(score) FILTER (name = 'Opp' AND earlier = 1) AS opponent_points
+FROM named LEFT JOIN (FROM teams WHERE sport = 'football') USING (team_code)
+GROUP BY url, row_no, season
+"""
