@@ -9,14 +9,20 @@ import pytest
 from tallyhouse.cli import find_jobs, main
 from tallyhouse.plans.emissions import jobs as emissions
 from tallyhouse.plans.epidemic import jobs as epidemic
+from tallyhouse.plans.epidemic.panel import read_deaths, read_vaccinations
+from tallyhouse.plans.epidemic.vaccinations import lasting_progress_view
 from tallyhouse.plans.home_runs import jobs as home_runs
 from tallyhouse.plans.payroll import jobs as payroll
+from tallyhouse.plans.payroll.reports import minimum_pay_count, pay_by_position_league
+from tallyhouse.plans.payroll.sheets import Sheets
 from tallyhouse.plans.property_sales import jobs as property_sales
 from tallyhouse.plans.property_sales.cleaning import SALES_SCHEMA, clean
 from tallyhouse.plans.schedules import jobs as schedules
+from tallyhouse.plans.schedules.advantage import advantage_by_name
 from tallyhouse.plans.store import jobs as store
 from tallyhouse.session import configured
 from tallyhouse.sources.csv_files import read_csv
+from tallyhouse.sources.tables import append_to_table, replace_table
 from tests.support import SAMPLE_DIR, assert_rows, bag, frame, physical_plan, rows_of
 
 
@@ -27,6 +33,112 @@ def test_sales_are_truncated_toward_zero_and_recency_goes_by_id(spark, awkward_d
     assert rows_of(latest, "invoice_id", "total_sales") == [(15, 1.0)]
 
 
+def test_monthly_ratios_use_whole_dollars_and_late_lines_their_own_month(spark, awkward_dir):
+    assert rows_of(store.monthly_sales_summary(spark, awkward_dir)) == [
+        (2023, 10, 7, 7, 1, 7.0, 7.0, 1.0),
+        (2023, 11, -13, 3, 3, 1.0, -13 / 3, -13 / 3),
+        (2023, 12, 2, 2, 2, 1.0, 1.0, 1.0),
+        (2024, 1, 21, 1, 1, 1.0, 21.0, 21.0),
+        (2024, 3, 21, 2, 2, 1.0, 10.5, 10.5),
+    ]
+
+
+def test_products_sell_at_their_first_price(spark, awkward_dir):
+    figures = ["prod_id", "total_qty", "total_sales"]
+    top = store.top_products(spark, awkward_dir)
+    assert rows_of(top, *figures) == [(3, 10, 30.0), (2, 1, 19.99), (1, -12, -12.0)]
+    basket = rows_of(store.top_customer_basket(spark, awkward_dir), "first_name", *figures)
+    assert basket == [("Bea", 3, 7, 21.0), ("Bea", 2, 1, 19.99), ("Bea", 1, 1, 1.0)]
+
+
+def test_a_zip_belongs_to_the_state_of_its_first_row(spark, awkward_dir):
+    gaps = store.weakest_state_gaps(spark, awkward_dir)
+    assert rows_of(gaps, "prod_id", "state_id") == [(1, "MA"), (2, "MA")]
+
+
+def test_every_row_of_a_file_is_rejected_stored_or_ignored(spark, awkward_dir):
+    assert_rows(
+        store.store_file_report(spark, awkward_dir),
+        [
+            ("Sales_202311_001.csv", 13, 9, 3, 1, 3, 3),
+            ("Sales_202312_001.csv", 15, 0, 4, 11, 1, 3),
+            ("Sales_202401_001.csv", 1, 1, 0, 0, 0, 0),
+            ("Sales_202403_001.csv", 10, 0, 9, 1, 1, 9),
+        ],
+    )
+
+
+def test_violations_of_the_raw_feed(spark, awkward_dir):
+    keys = {"not_null": 2, "zip_key": 2, "product_key": 2, "line_key": 3}
+    references = {"state_ref": 1, "zip_ref": 1, "product_ref": 1}
+    assert dict(store.store_constraint_audit(spark, awkward_dir).collect()) == keys | references
+
+
+@pytest.mark.parametrize("job", [store.monthly_sales_summary, store.top_products])
+def test_feed_reports_scan_the_feed_once_with_pushed_filters(spark, job):
+    report = job(spark, SAMPLE_DIR)
+    report.collect()
+    final_plan = physical_plan(report).partition("== Initial Plan ==")[0]
+    (scan,) = re.findall(r"FileScan parquet \[file_name.*", final_plan)
+    assert "PushedFilters: [IsNotNull(" in scan
+
+
+def test_a_salary_counts_once_per_team_and_row_of_statistics(spark):
+    pay = [(1, "lhp", 100.0), (2, "lhp", 400.0), (3, "lhp", None), (None, "c", 100.0)]
+    sheets = Sheets(
+        salary=frame(spark, "player_id long, player_position string, salary double", pay),
+        team=frame(spark, "player_id long, team_code string", [(1, "A"), (1, "N"), (2, "A")]),
+        performance=frame(spark, "player_id long", [(1,), (1,), (None,)]),
+        team_names=frame(
+            spark, "team_code string, league string", [("A", "American"), ("N", "National")]
+        ),
+    )
+    by_league = pay_by_position_league(sheets)
+    figures = ["position_label", "mean_american", "max_american", "mean_national"]
+    assert rows_of(by_league, *figures) == [("Reliever (L)", 200.0, 400.0, 100.0)]
+    assert rows_of(minimum_pay_count(sheets, floor=100.0)) == [(100.0, 5, 1, 6)]
+
+
+def test_team_codes_with_one_name_pool_their_games(spark):
+    results = [("OLD", "home", "W"), ("OLD", "away", "L"), ("NEW", "away", "W")]
+    results += [("NEW", "home", "T")]
+    results += [("NEW", "home", "W")] * 2 + [("NEW", "home", "L"), ("???", "home", "W")]
+    schema = """
+        sport string, season int, attendance int, team_code string, side string, result string
+    """
+    games = frame(spark, schema, [("football", 2020, None, *result) for result in results])
+    teams = [("football", code, "Movers") for code in ("OLD", "NEW")]
+    names = frame(spark, "sport string, team_code string, team_name string", teams)
+    assert rows_of(advantage_by_name(games, names)) == [(2020, "Movers", 0.75, 0.5, 0.25)]
+
+
+def test_the_progress_table_rounds_populations_and_nulls_what_does_not_fit(spark, awkward_dir):
+    table = epidemic.vaccination_progress_table(spark, awkward_dir, "worked_progress")
+    shown = table.where("location_name IN ('Nowhere', 'World of states') OR new_vaccinations = 1")
+    assert bag(shown, "population", "rolling_vaccinations", "percent_vaccinated") == {
+        (1001, 20, 2000 / 1001): 4,
+        (None, None, None): 1,
+        (-3, None, None): 1,
+        (8000, 80, 1.0): 1,
+    }
+
+
+def test_daily_reports_are_never_broadcast(spark):
+    assert "Broadcast" not in physical_plan(epidemic.vaccination_progress_view(spark, SAMPLE_DIR))
+
+
+def test_a_lasting_view_follows_its_tables_in_a_new_session(spark, awkward_dir):
+    doses = read_vaccinations(spark, awkward_dir)
+    replace_table(read_deaths(spark, awkward_dir), "kept_deaths")
+    replace_table(doses.where("month(report_date) > 1"), "kept_doses")
+    early = lasting_progress_view(spark, "kept_deaths", "default.kept_doses", "kept_progress")
+    assert bag(early, "rolling_vaccinations") == {(None,): 1, (-4,): 1}
+    append_to_table(doses.where("month(report_date) = 1"), "kept_doses")
+    late = spark.newSession().table("kept_progress").where("continent = 'America'")
+    assert "Broadcast" not in physical_plan(late)
+    assert bag(late, "rolling_vaccinations") == {(None,): 2, (20,): 17, (16,): 1}
+
+
 def test_reports_of_one_day_share_a_running_total(spark, awkward_dir):
     epidemic.vaccination_progress_view(spark, awkward_dir, view="progress")
     totals = spark.sql("SELECT rolling_vaccinations FROM progress WHERE continent = 'America'")
