@@ -1,5 +1,5 @@
 """Operators that prepare a text corpus for training language models.
 
-Each takes a DataFrame with the columns ``doc_id`` and ``text`` and ignores any others unless it says
-so. ``jobs`` binds them to stored tables. Nothing else in the library depends on this package.
+Each takes a DataFrame with the columns ``doc_id`` and ``text`` and ignores any others unless it
+says so. ``jobs`` binds them to stored tables. Nothing else in the library depends on this package.
 """

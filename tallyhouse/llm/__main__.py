@@ -12,7 +12,9 @@ JOBS = jobs_of(jobs)
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the command line names."""
-    parser = argparse.ArgumentParser("tallyhouse.llm", description=__doc__, parents=[result_options()])
+    parser = argparse.ArgumentParser(
+        prog="tallyhouse.llm", description=__doc__, parents=[result_options()]
+    )
     parser.add_argument("job", choices=JOBS)
     parser.add_argument("data_dir", help="folder of the input tables")
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")

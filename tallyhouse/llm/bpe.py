@@ -52,7 +52,7 @@ def encode(
         nodes = (
             nodes.groupBy("row", F.shiftright("place", levels_per_shuffle).alias("parent"))
             .agg(F.sort_array(F.collect_list(F.struct("place", "codes"))).alias("children"))
-            .select("row", F.col("parent").alias("place"), join_nodes("children.codes").alias("codes"))
+            .withColumns({"place": F.col("parent"), "codes": join_nodes("children.codes")})
         )
     ids = batch_function(_unpack_ids, "array<int>")("codes")
     return short.union(nodes.select("row.doc_id", ids))
@@ -65,7 +65,8 @@ def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
     and gives its token names with spaces between. Unknown and null ids are skipped; null is empty.
     """
     separator = b"" if vocabulary.keeps_spaces else b" "
-    spellings = vocabulary.spellings if vocabulary.keeps_spaces else map(str.encode, vocabulary.names)
+    names = map(str.encode, vocabulary.names)
+    spellings = vocabulary.spellings if vocabulary.keeps_spaces else names
     table = SparkSession.active().sparkContext.broadcast(
         pa.array([separator + spelling for spelling in spellings] + [b""], pa.large_binary())
     )

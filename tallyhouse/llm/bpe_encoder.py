@@ -1,12 +1,13 @@
 """The three steps of BPE encoding on a batch: marking pieces, merging, and joining encoded halves.
 
-A *marked* text is normalized UTF-8 with the byte ``END`` after each piece and a single spare byte for
-each special token. It can be cut before any byte but ``END``, also inside a word or a character. A
-*code* is twice a token's id, plus one if the token ends a piece.
-
-Joining rests on a property of BPE: a token sequence is the encoding of its text exactly if every two
-neighbouring tokens are the encoding of theirs. When a re-encoded window around a seam begins and ends
-with the same tokens as before, all pairs of the spliced sequence come from a true encoding.
+A *marked* text is normalized UTF-8 with the byte ``END`` after each piece and a single spare byte
+for each special token. It can be cut before any byte but ``END``, also inside a word or a
+character. A *code* is twice a token's id, plus one if the token ends a piece.
+
+Joining rests on a property of BPE: a token sequence is the encoding of its text exactly if every
+two neighbouring tokens are the encoding of theirs. When a re-encoded window around a seam begins
+and ends with the same tokens as before, all pairs of the spliced sequence come from a true
+encoding.
 """
 
 from collections.abc import Callable
@@ -79,7 +80,8 @@ class Encoder:
         special = pa.array(list(self._vocabulary.special_ids), pa.large_binary())
         rows = pc.index_in(words.vocabulary, special).fill_null(-1).to_numpy()
         rows = np.where(rows < 0, np.arange(len(marked)) + len(special), rows)
-        data, ends = flat_bytes(pa.concat_arrays([self._special_marks, marked]).take(rows[words.ids]))
+        marked = pa.concat_arrays([self._special_marks, marked])
+        data, ends = flat_bytes(marked.take(rows[words.ids]))
         return binary_array(data, ends[words.offsets])
 
     def encode(self, marked: pa.Array) -> pa.Array:

@@ -29,7 +29,8 @@ def merge_clusters(
     parts = math.ceil(bridges.count() / links_per_task)
     if not parts:
         return homes.toDF("node", "cluster")
-    merged = settle(_connect(bridges, parts, links_per_task, level).toDF("home", "merged"), "merged")
+    merged = _connect(bridges, parts, links_per_task, level)
+    merged = settle(merged.toDF("home", "merged"), "merged")
     named = lookup(homes, merged, ["home"]).select("node", F.coalesce("merged", "home"))
     return settle(named.toDF("node", "cluster"), "components")
 

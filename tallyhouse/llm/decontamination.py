@@ -1,8 +1,9 @@
 """Finding benchmark passages in a corpus by winnowing (Schleimer, Wilkerson and Aiken, 2003).
 
 Of the k-gram hashes inside each window of words, only the smallest is kept as a fingerprint. Two
-texts that share a window pick the same k-gram in it, so joining their fingerprints meets every shared
-window. Each meeting is then extended word by word to both sides, and counts if it spans a window.
+texts that share a window pick the same k-gram in it, so joining their fingerprints meets every
+shared window. Each meeting is then extended word by word to both sides, and counts if it spans a
+window.
 
 A Bloom filter of bounded size drops, during the scan, most fingerprints that no item has. Only the
 rest are joined, each with its few neighbouring words; the texts themselves are never shuffled.
@@ -35,9 +36,9 @@ def find_overlaps(
 ) -> DataFrame:
     """For each row of ``docs``, the words that it shares with the items of ``benchmark``.
 
-    Words are runs of ASCII letters, digits and non-ASCII characters, with A to Z lower-cased. A word
-    is hit if it lies in a run of ``window`` words that an item has too; a shorter item must occur
-    whole. ``gram`` affects only the speed.
+    Words are runs of ASCII letters, digits and non-ASCII characters, with A to Z lower-cased. A
+    word is hit if it lies in a run of ``window`` words that an item has too; a shorter item must
+    occur whole. ``gram`` affects only the speed.
 
     Returns ``doc_id``, ``n_words``, the ascending positions ``hit_words`` (from 0), and the
     ascending distinct ``item_ids``. Null texts have no words. Repeated rows and null ids each keep

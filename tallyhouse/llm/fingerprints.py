@@ -1,9 +1,9 @@
 """Lempel-Ziv phrase fingerprints, which measure how well one text would compress another.
 
-A text is parsed as LZ78 does: each phrase is the shortest stretch that is not yet in its dictionary.
-The set of phrases is reduced to a minimum-hash signature with one permutation: a phrase's hash picks
-one of ``SLOTS`` slots, and each slot keeps 16 bits of its smallest hash, or 0 while it has none. The
-share of equal slots estimates the Jaccard similarity of two dictionaries.
+A text is parsed as LZ78 does: each phrase is the shortest stretch that is not yet in its
+dictionary. The set of phrases is reduced to a minimum-hash signature with one permutation: a
+phrase's hash picks one of ``SLOTS`` slots, and each slot keeps 16 bits of its smallest hash, or 0
+while it has none. The share of equal slots estimates the Jaccard similarity of two dictionaries.
 """
 
 from collections.abc import Mapping

@@ -37,7 +37,7 @@ def phrase_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str, threshold: float = 0.75) -> DataFrame:
-    """Every document's group of near duplicates, by the Jaccard similarity of five-word shingles."""
+    """Every document's group of near duplicates, by Jaccard similarity of five-word shingles."""
     return jaccard_join.near_duplicate_groups(read_documents(spark, data_dir), threshold)
 
 

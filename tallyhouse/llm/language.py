@@ -35,7 +35,7 @@ _LETTERS_OR_SPACE = bytes(
 
 @dataclass(frozen=True)
 class SuffixAutomaton:
-    """The transitions of the automaton of a reference with ``length`` bytes. State 0 is the start."""
+    """The transitions for a reference of ``length`` bytes. State 0 is the start."""
 
     length: int
     sources: np.ndarray
@@ -144,7 +144,10 @@ class LanguageModel:
 
 
 def fit_languages(
-    docs: DataFrame, docs_per_language: int = 256, excerpt_chars: int = 192, max_languages: int = 256
+    docs: DataFrame,
+    docs_per_language: int = 256,
+    excerpt_chars: int = 192,
+    max_languages: int = 256,
 ) -> LanguageModel:
     """Learn from the rows that have a ``lang`` and a letter in their ``text``.
 
@@ -179,7 +182,7 @@ def fit_languages(
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.1) -> DataFrame:
-    """The rows, with all their columns, whose text has a learned language and at least this score."""
+    """The rows, with all columns, whose text has a learned language and at least this score."""
     found = model.identify()
     return docs.where((found["lang_pred"] != UNDETERMINED) & (found["score"] >= min_score))
 

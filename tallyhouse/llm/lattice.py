@@ -18,8 +18,9 @@ _RANK_OFFSET = 10
 class Pieces:
     """Byte strings with their ``probabilities``, and a trie over them.
 
-    A piece that begins a word begins with a space. Every single byte is a piece, so every word has a
-    segmentation. Edge ``n`` of the trie is keyed ``256 * parent + byte`` and leads to node ``n + 1``.
+    A piece that begins a word begins with a space. Every single byte is a piece, so every word has
+    a segmentation. Edge ``n`` of the trie is keyed ``256 * parent + byte`` and leads to node ``n +
+    1``.
     """
 
     spellings: list[bytes]
@@ -60,7 +61,7 @@ class Pieces:
 
 
 class Lattice:
-    """The lattices of a batch of words: a node between any two bytes, and an arc per piece found."""
+    """The lattices of a batch of words: a node between any two bytes, an arc per piece found."""
 
     def __init__(self, pieces: Pieces, words: pa.Array):
         data, offsets = flat_bytes(words)

@@ -1,12 +1,13 @@
 """The marginal probability of documents under a unigram model of subword pieces.
 
 No piece crosses white space, so a document's lattice is a chain of word lattices and its log
-probability the sum of theirs. Spark therefore counts the distinct words of the corpus, runs the forward
-recursion once per word, and adds the results up by document. The most frequent words, a bounded table,
-are looked up during the scan; only rare words, which make no hot keys, go through a shuffle.
+probability the sum of theirs. Spark therefore counts the distinct words of the corpus, runs the
+forward recursion once per word, and adds the results up by document. The most frequent words, a
+bounded table, are looked up during the scan; only rare words, which make no hot keys, go through a
+shuffle.
 
-Words are runs of characters other than ASCII white space, with A to Z lower-cased. Every text closes
-with an end token, which the tables hold as the empty word.
+Words are runs of characters other than ASCII white space, with A to Z lower-cased. Every text
+closes with an end token, which the tables hold as the empty word.
 """
 
 import math
@@ -42,7 +43,7 @@ class PieceModel:
 
     @classmethod
     def of(cls, pieces: Pieces, uses: np.ndarray | float = 0, ends: int = 0) -> "PieceModel":
-        """The vocabulary's own scores, updated with observed uses of the pieces and ends of texts."""
+        """The vocabulary's own scores, updated with observed uses of pieces and ends of texts."""
         counts = np.append(uses + _PRIOR_PIECES * pieces.probabilities, ends + 10)
         logs = np.log(counts / counts.sum())
         return cls(pieces, logs[:-1], float(logs[-1]))

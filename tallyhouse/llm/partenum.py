@@ -1,14 +1,16 @@
 """PartEnum signatures (Arasu, Ganti and Kaushik, 2006): similar sets always share one.
 
-Sizes are cut into bands so that two similar sets lie in the same or in neighbouring bands. They meet
-in the band of the larger, where their similarity bounds the number ``k`` of elements in which they
-differ. The band partitions the domain into more than ``k / 2`` groups and each group into three
-cells. Some group then holds at most one difference, so the sets agree on two of its cells. The
-signatures enumerate these subsets: each is a hash of a set's elements in two cells of one group.
-
-Plain PartEnum would pair all sets that have two empty cells, or only boilerplate in them. Here there
-are spare groups, and a set keeps its signatures, rarest first, only until ``k`` differences could
-not spoil them all. All sets rank a signature alike, so both keep the first one that they share.
+Sizes are cut into bands so that two similar sets lie in the same or in neighbouring bands. They
+meet in the band of the larger, where their similarity bounds the number ``k`` of elements in which
+they differ. The band partitions the domain into more than ``k / 2`` groups and each group into
+three cells. Some group then holds at most one difference, so the sets agree on two of its cells.
+The signatures enumerate these subsets: each is a hash of a set's elements in two cells of one
+group.
+
+Plain PartEnum would pair all sets that have two empty cells, or only boilerplate in them. Here
+there are spare groups, and a set keeps its signatures, rarest first, only until ``k`` differences
+could not spoil them all. All sets rank a signature alike, so both keep the first one that they
+share.
 """
 
 from fractions import Fraction

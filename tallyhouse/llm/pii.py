@@ -2,9 +2,9 @@
 
 Regex, gazetteer and context labelers vote on every candidate span of the corpus. Spark counts the
 patterns of votes, and expectation-maximization estimates from them how reliable each labeler is and
-how often each kind of candidate is personal (Dawid and Skene, 1979). The resulting soft labels train
-a naive Bayes classifier that adds a span's shape, its first word and the word before it to the votes,
-and so reaches spans on which every labeler abstains.
+how often each kind of candidate is personal (Dawid and Skene, 1979). The resulting soft labels
+train a naive Bayes classifier that adds a span's shape, its first word and the word before it to
+the votes, and so reaches spans on which every labeler abstains.
 """
 
 import json
@@ -21,8 +21,8 @@ from tallyhouse.llm.pii_labelers import LABELERS
 from tallyhouse.llm.workers import batch_function, whole_text
 from tallyhouse.sources.tables import settle
 
-# Before any votes are seen, a labeler is taken to be this reliable and a candidate this likely to be
-# personal. Each belief is worth so many spans.
+# Before any votes are seen, a labeler is taken to be this reliable and a candidate this likely to
+# be personal. Each belief is worth so many spans.
 _PRIOR_RELIABILITY, _PRIOR_SHARE, _PRIOR_SPANS = 0.9, 0.3, 20
 _FEATURE_SLOTS = 1 << 14
 
@@ -36,7 +36,7 @@ class SpanClassifier:
     feature_weights: list[float]
 
     def spans(self, text: Column | str = "text") -> Column:
-        """An array of the personal data in a whole text, by start and then in the order of ``KINDS``.
+        """An array of the personal data in a whole text, by start and then as in ``KINDS``.
 
         Each has ``kind``, ``start`` and ``end`` (code points, end exclusive) and ``probability``.
         Spans of a ``base`` kind hold by rule and always stay. Null is empty.
@@ -65,7 +65,8 @@ class SpanClassifier:
 def fit_span_classifier(docs: DataFrame) -> SpanClassifier:
     """Learn from the candidates in all texts. Only votes and hashes are stored, never the spans."""
     span = F.col("span")
-    voted = docs.select(_candidates("text").alias("spans")).select(F.explode_outer("spans").alias("span"))
+    # A plain explode would add a filter, and with it a second search for candidates.
+    voted = docs.select(F.explode_outer(_candidates("text")).alias("span"))
     voted = voted.where(span.isNotNull()).select(
         span["kind"].alias("kind"),
         F.array(*_votes(span)).alias("votes"),
@@ -80,7 +81,7 @@ def fit_span_classifier(docs: DataFrame) -> SpanClassifier:
         np.array([row["votes"] for row in patterns], int).reshape(-1, len(LABELERS)),
         np.array([row["count"] for row in patterns], float),
     )
-    # The shares describe spans that got a vote. One without any must earn its place by its features.
+    # The shares describe spans that got a vote. One without any must pass on its features.
     kind_log_odds = _log_odds(np.minimum(shares, _PRIOR_SHARE)).clip(min=-2).tolist()
     by_votes = SpanClassifier(kind_log_odds, dict(zip(LABELERS, reliabilities.tolist())), [])
 
@@ -111,7 +112,8 @@ def estimate_reliabilities(
         shares /= np.bincount(kinds, counts, len(KINDS)) + _PRIOR_SPANS
         right = personal @ (votes > 0) + (counts - personal) @ (votes < 0)
         cast = counts @ (votes != 0)
-        reliabilities = ((right + _PRIOR_SPANS * _PRIOR_RELIABILITY) / (cast + _PRIOR_SPANS)).clip(0.5)
+        believed = _PRIOR_SPANS * _PRIOR_RELIABILITY
+        reliabilities = np.maximum((right + believed) / (cast + _PRIOR_SPANS), 0.5)
     return shares, reliabilities
 
 

@@ -23,12 +23,14 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 _CAPITALIZED = r"[A-ZÀ-ÖØ-Þ](?<!\w\w)[a-zß-öø-ÿ]{1,20}\b"
-_NAME = re.compile(rf"{_CAPITALIZED}(?:(?:(?<=\b[MD]r)|(?<=\bMs)|(?<=\bMrs))\.)?(?: {_CAPITALIZED}){{1,2}}")
+_TITLE_DOT = r"(?:(?<=\b[MD]r)|(?<=\bMs)|(?<=\bMrs))\."
+_NAME = re.compile(rf"{_CAPITALIZED}(?:{_TITLE_DOT})?(?: {_CAPITALIZED}){{1,2}}")
+_DIGIT_AND_LETTER_AHEAD = r"(?=[A-Za-z_-]*+[0-9])(?=[0-9_-]*+[A-Za-z])"
 
 # Loose shapes of the voted kinds that have a digit. Where two overlap, the earlier is proposed.
 _SHAPES = {
     "iban": r"[A-Z](?<!\w\w)[A-Z][0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[0-9]{1,3})?\b",
-    "secret": r"(?<![\w-])(?=[\w-]{20})(?=[A-Za-z_-]*+[0-9])(?=[0-9_-]*+[A-Za-z])[\w-]{20,200}(?![\w-])",
+    "secret": rf"(?<![\w-])(?=[\w-]{{20}}){_DIGIT_AND_LETTER_AHEAD}[\w-]{{20,200}}(?![\w-])",
     "national_id": r"[0-9](?<![\w-].)[0-9]{2}-[0-9]{2}-[0-9]{4}(?![\w-])",
     "account": r"[0-9](?<!\w\w)(?:[0-9]{11,18}|[0-9]{3}(?:[ -][0-9]{4}){3})\b",
     "local_phone": r"[(0-9](?<![\w-].)[0-9]{2,4}\)?[ ./-][0-9]{3}[ .-]?[0-9]{4}(?![\w-])",

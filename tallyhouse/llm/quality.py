@@ -1,9 +1,9 @@
 """Document quality from a linear-chain conditional random field over lines.
 
 Every line is good or bad. A labelling scores the evidence of each good line, a linear function of
-its own features and those of the lines before and after it, plus a bonus for each pair of neighbours
-that agree. Forward-backward gives each line's probability of being good, and a document's score is
-the mean of these, weighted by the lengths of the lines.
+its own features and those of the lines before and after it, plus a bonus for each pair of
+neighbours that agree. Forward-backward gives each line's probability of being good, and a
+document's score is the mean of these, weighted by the lengths of the lines.
 """
 
 from dataclasses import dataclass

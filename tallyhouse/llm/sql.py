@@ -11,7 +11,8 @@ WITH RECURSIVE
 texts AS (SELECT doc_id, {_WORDS} AS words FROM documents),
 shingles AS (
     SELECT DISTINCT doc_id, unnest(
-        [array_to_string(words[i:i + 4], ' ') FOR i IN generate_series(1, greatest(len(words) - 4, 1))]
+        [array_to_string(words[i:i + 4], ' ')
+         FOR i IN generate_series(1, greatest(len(words) - 4, 1))]
     ) AS shingle
     FROM texts WHERE len(words) > 0),
 sizes AS (SELECT doc_id, count(*) AS size FROM shingles GROUP BY doc_id),

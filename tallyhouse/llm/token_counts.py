@@ -1,9 +1,9 @@
 """Exact token counts from a finite-state transducer, without producing any token.
 
 A text of one chunk runs through the transducer where it is read. A longer one is cut into chunks at
-arbitrary places, and each chunk, on any executor, becomes a map from the state in which it is entered
-to the state in which it is left and the count between. Maps compose associatively, so a parallel
-prefix scan gives the state and the running count after every chunk.
+arbitrary places, and each chunk, on any executor, becomes a map from the state in which it is
+entered to the state in which it is left and the count between. Maps compose associatively, so a
+parallel prefix scan gives the state and the running count after every chunk.
 """
 
 import math
@@ -30,9 +30,9 @@ from tallyhouse.sources.tables import settle
 class StateMap(NamedTuple):
     """What a stretch of text does to any state of the transducer.
 
-    The transducer restarts with every piece, so the entry state matters only for ``head``, the bytes
-    before the first piece starts. The rest emits ``count`` and leaves in ``exit``, which is None if
-    no piece starts in the stretch.
+    The transducer restarts with every piece, so the entry state matters only for ``head``, the
+    bytes before the first piece starts. The rest emits ``count`` and leaves in ``exit``, which is
+    None if no piece starts in the stretch.
     """
 
     head: bytes
@@ -82,8 +82,8 @@ def count_tokens(
 def _prefix_scan(maps: DataFrame, width: int, fan_in: int, counter: Broadcast) -> DataFrame:
     """For each ``row`` and ``place``, the composed maps ``before`` it and the count through it.
 
-    Groups of maps are composed on the way up. On the way down, each group learns what lies before it
-    and hands that on to its members (Blelloch, 1990).
+    Groups of maps are composed on the way up. On the way down, each group learns what lies before
+    it and hands that on to its members (Blelloch, 1990).
     """
     groups = (
         maps.groupBy("row", F.floor(F.col("place") / fan_in).alias("group"))
@@ -140,7 +140,8 @@ class _Counter:
         first = cuts.searchsorted(starts)
         n_pieces = cuts.searchsorted(ends) - first
         own, offsets = ranges(first, n_pieces), offsets_of(n_pieces)
-        counts, states = self._run(text, cuts[own], np.minimum(cuts[own + 1], ends.repeat(n_pieces)))
+        piece_ends = np.minimum(cuts[own + 1], ends.repeat(n_pieces))
+        counts, states = self._run(text, cuts[own], piece_ends)
         heads = zip(text.places[starts], text.places[np.minimum(cuts[first], ends)])
         exits = [
             self._transducer.state(states[end - 1]) if end > start else None
@@ -148,7 +149,7 @@ class _Counter:
         ]
         maps = zip(heads, sums(counts, offsets, np.int64).tolist(), exits)
         return pa.array(
-            [pickle.dumps(StateMap(text.data[a:b].tobytes(), n, state)) for (a, b), n, state in maps]
+            [pickle.dumps(StateMap(text.data[a:b].tobytes(), *rest)) for (a, b), *rest in maps]
         )
 
     def fold(self, groups: pa.Array) -> pa.Array:
@@ -159,7 +160,8 @@ class _Counter:
         rows = []
         for before, maps in zip(befores.to_pylist(), groups.to_pylist()):
             prefixes = pairwise(accumulate(map(pickle.loads, [before, *maps]), self._compose))
-            rows.append([{"before": pickle.dumps(a), "running_count": b.count} for a, b in prefixes])
+            steps = [{"before": pickle.dumps(a), "running_count": b.count} for a, b in prefixes]
+            rows.append(steps)
         return pa.array(rows)
 
     def _compose(self, first: StateMap, second: StateMap) -> StateMap:

@@ -1,8 +1,9 @@
 """Toxicity from the clauses that a weighted grammar matches, with insults learned from labels.
 
-Spark counts in how many toxic and clean documents each word and word stem occurs. Those that clearly
-lean toxic become the insults of ``toxicity_grammar``, so the grammar works in any language that the
-labels cover. The weights of a document's matched clauses are then calibrated to a probability.
+Spark counts in how many toxic and clean documents each word and word stem occurs. Those that
+clearly lean toxic become the insults of ``toxicity_grammar``, so the grammar works in any language
+that the labels cover. The weights of a document's matched clauses are then calibrated to a
+probability.
 """
 
 import math
@@ -95,7 +96,8 @@ class ToxicityModel:
 
     def _look_up(self, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The role of each word, and its weight: that of its strongest term if it is an insult."""
-        strength = _values(_terms(vocabulary), self.insults, 0.0).reshape(-1, len(vocabulary)).max(0)
+        by_term = _values(_terms(vocabulary), self.insults, 0.0)
+        strength = by_term.reshape(-1, len(vocabulary)).max(axis=0)
         roles = _values(vocabulary.cast(pa.string()), _ROLES, Role.WORD)
         insulting = (roles == Role.WORD) & (strength > 0)
         return np.where(insulting, Role.INSULT, roles), np.where(insulting, strength, 1)
@@ -128,7 +130,9 @@ def _learn_insults(sample: DataFrame, max_insults: int) -> dict[str, float]:
         F.max("toxic").alias("toxic"), F.sum("clean").alias("clean")
     )
     terms = by_family.groupBy("term").agg(
-        F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"), F.count("family").alias("docs")
+        F.sum("toxic").alias("toxic"),
+        F.sum("clean").alias("clean"),
+        F.count("family").alias("docs"),
     )
     terms = settle(terms, "terms")
     n_terms, all_toxic, all_clean = terms.agg(F.count("*"), F.sum("toxic"), F.sum("clean")).first()
@@ -159,7 +163,8 @@ def _learn_insults(sample: DataFrame, max_insults: int) -> dict[str, float]:
 def _count_terms(batch: pa.RecordBatch) -> dict:
     """Clean evidence summed over the batch, and toxic evidence by ``family`` of near copies.
 
-    Counting a family once keeps the rare words of a much-copied toxic page from looking like insults.
+    Counting a family once keeps the rare words of a much-copied toxic page from looking like
+    insults.
     """
     words = _tokenize(batch["text"]).words
     families = np.minimum.reduceat(_trigrams(words), words.offsets[:-1]).view(np.int64)
@@ -175,7 +180,9 @@ def _count_terms(batch: pa.RecordBatch) -> dict:
     in_clean, n_toxic = np.flatnonzero(clean), toxic.sum()
     return {
         "term": terms.dictionary.take(np.append(term[toxic], in_clean)),
-        "family": pa.concat_arrays([pa.array(families[doc[toxic]]), pa.nulls(len(in_clean), "int64")]),
+        "family": pa.concat_arrays(
+            [pa.array(families[doc[toxic]]), pa.nulls(len(in_clean), "int64")]
+        ),
         "toxic": np.pad(forms[toxic], (0, len(in_clean))),
         "clean": np.pad(clean[in_clean], (n_toxic, 0)),
     }

@@ -1,8 +1,8 @@
 """A weighted finite-state grammar of abusive clauses, composed from five small transducers.
 
-Each transducer reads the roles of a text's words, writes a role for each, and multiplies the weight of
-that word. The first three recognize abuse and write ``MATCH``; the last two weaken the matches that
-are denied or only reported. Their composition is one deterministic table.
+Each transducer reads the roles of a text's words, writes a role for each, and multiplies the weight
+of that word. The first three recognize abuse and write ``MATCH``; the last two weaken the matches
+that are denied or only reported. Their composition is one deterministic table.
 """
 
 from collections.abc import Callable, Hashable

@@ -28,7 +28,12 @@ _SPLIT_KEEPING_SPACES = {**_BYTE_LEVEL, "use_regex": True}
 _SPLIT_INTO_WORDS = {
     "type": "Sequence",
     "pretokenizers": [
-        {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
+        {
+            "type": "Split",
+            "pattern": {"Regex": _WORD_PATTERN},
+            "behavior": "Removed",
+            "invert": True,
+        },
         {**_BYTE_LEVEL, "use_regex": False},
     ],
 }
@@ -40,8 +45,8 @@ _kinds = np.full(0x110000, _UNSEEN, np.uint8)
 class Vocabulary:
     """Tokens by id, as ``names`` in the file and as the bytes that they spell.
 
-    ``merges`` has a row of left, right and resulting id per merge, in order. ``byte_ids`` has the id
-    of each byte inside a piece (row 0) and at its end (row 1).
+    ``merges`` has a row of left, right and resulting id per merge, in order. ``byte_ids`` has the
+    id of each byte inside a piece (row 0) and at its end (row 1).
     """
 
     names: list[str]
@@ -135,7 +140,10 @@ def _is_supported(settings: dict) -> bool:
         model["type"] == "BPE"
         and not any(map(model.get, model_options))
         and not any(token[option] for token in settings["added_tokens"] for option in token_options)
-        and (lossless if split == _SPLIT_KEEPING_SPACES else split == _SPLIT_INTO_WORDS and not decoder)
+        and (
+            (split == _SPLIT_KEEPING_SPACES and lossless)
+            or (split == _SPLIT_INTO_WORDS and not decoder)
+        )
     )
 
 
@@ -152,7 +160,9 @@ def _marks(length: int, *positions: np.ndarray) -> np.ndarray:
     return marks
 
 
-def _continuing(starts: np.ndarray, literal: str, text: Characters, edges: np.ndarray) -> np.ndarray:
+def _continuing(
+    starts: np.ndarray, literal: str, text: Characters, edges: np.ndarray
+) -> np.ndarray:
     """Those starts at which the rest of ``literal`` follows, without crossing an edge."""
     for distance, character in enumerate(literal[1:], 1):
         starts = starts[~edges[starts + distance]]

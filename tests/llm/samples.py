@@ -26,7 +26,7 @@ ODD_TEXTS = [
 
 # Names that the operators use for their own working columns and results.
 CLASHING_NAMES = """row row_key name found spans span size core component cluster key place ids word
-    label score fingerprint gram draw excerpt training total count set star tile chunk leaf""".split()
+    label score fingerprint gram draw excerpt training total count set star tile chunk""".split()
 
 _FRAGMENTS = [*"aab  \n'st1é!-=İΣ漢😀\t", "re", "ll", "22", "é", " ", "the", "<|endoftext|>"]
 

@@ -46,7 +46,8 @@ def test_every_shared_window_is_found_in_repetitive_text(spark, any_scale, windo
     texts = [babble(draw.randint(0, 60)) for _ in range(80)] + items + ODD_TEXTS
     benchmark = frame(spark, BENCHMARK, [*enumerate(items)] * 2)
     found = find_overlaps(documents(spark, texts), benchmark, window, gram).orderBy("doc_id")
-    assert rows_of(found) == [(n, *brute_force(text, items, window)) for n, text in enumerate(texts)]
+    expected = [(n, *brute_force(text, items, window)) for n, text in enumerate(texts)]
+    assert rows_of(found) == expected
 
 
 def test_job_matches_sql(spark):

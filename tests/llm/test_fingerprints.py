@@ -23,7 +23,8 @@ def test_equal_texts_have_equal_fingerprints_in_any_partition(spark):
 def test_likeness_estimates_the_similarity_of_the_dictionaries(spark):
     texts = [row["text"] for row in sample_rows("documents")[:60] if row["text"]]
     pairs = [(a, a[: len(a) // 2] + b) for a, b in zip(texts, texts[1:])] + [*zip(texts, texts[1:])]
-    docs = frame(spark, "doc_id long, text string, `v.2` string", [(n, *p) for n, p in enumerate(pairs)])
+    rows = [(doc_id, *pair) for doc_id, pair in enumerate(pairs)]
+    docs = frame(spark, "doc_id long, text string, `v.2` string", rows)
     found = by_id(compare_versions(docs, {"second": "v.2"}), "near_second")
     exact = [len(phrases(a) & phrases(b)) / len(phrases(a) | phrases(b)) for a, b in pairs]
     assert found == pytest.approx(exact, abs=0.17)

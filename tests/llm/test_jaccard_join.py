@@ -40,7 +40,7 @@ def brute_force(texts: list, threshold: float, width: int) -> list[tuple]:
 
 
 def tangled_corpus() -> list:
-    """Drifting chains, a crowd of near copies, exact copies and texts that are mostly boilerplate."""
+    """Drifting chains, a crowd of near copies, exact copies, and texts of mostly boilerplate."""
     draw = random.Random(5)
 
     def fresh(count: int) -> list[str]:
@@ -61,12 +61,13 @@ def tangled_corpus() -> list:
     return texts
 
 
-@pytest.mark.parametrize("threshold", [Fraction(3, 4), Fraction(1, 2), Fraction(9, 10), Fraction(1)])
+@pytest.mark.parametrize("threshold", [*map(Fraction, ["3/4", "1/2", "9/10", "1"])])
 def test_sets_at_the_threshold_share_a_signature(threshold):
     draw, rows = random.Random(1), []
 
     def elements(count: int) -> list[int]:
-        return [draw.randrange(-(2**59), 2**59) << 4 | draw.choice([2, 3, 15]) for _ in range(count)]
+        hashes = [draw.randrange(-(2**59), 2**59) for _ in range(count)]
+        return [shingle << 4 | draw.choice([2, 3, 15]) for shingle in hashes]
 
     for n_shared in [*range(1, 120)] * 12:
         shared, spare = elements(n_shared), int(n_shared / threshold) - n_shared
@@ -89,7 +90,8 @@ def test_groups_equal_brute_force_when_stars_span_many_blocks(spark, at_scale):
 
 def test_other_thresholds_and_widths(spark):
     texts = tangled_corpus()
-    assert_rows(near_duplicate_groups(documents(spark, texts), 0.875, 2), brute_force(texts, 0.875, 2))
+    found = near_duplicate_groups(documents(spark, texts), threshold=0.875, width=2)
+    assert_rows(found, brute_force(texts, 0.875, 2))
 
 
 def test_job_matches_sql(spark):

@@ -55,7 +55,8 @@ def test_held_out_accuracy(spark):
 
 def test_only_texts_without_a_letter_are_undetermined(spark, lessons):
     texts = ["THE CHILDREN ARE NICE", "Die Kinder sind draußen", "ДЕТИ ИГРАЮТ", *ODD_TEXTS]
-    named = documents(spark, texts).withColumn("lang", fit_languages(lessons).identify()["lang_pred"])
+    prediction = fit_languages(lessons).identify()
+    named = documents(spark, texts).withColumn("lang", prediction["lang_pred"])
     found = by_id(named, "lang")
     assert found[:3] == ["en", "de", "ru"] and set(found) == {"en", "de", "ru", "und"}
     assert [t for t, lang in zip(texts, found) if lang == "und"] == [*ODD_TEXTS[:3], "12345 !!!"]
@@ -69,7 +70,8 @@ def test_unknown_scripts_and_letterless_texts_are_rejected(spark, lessons):
 
 
 def test_a_tie_goes_to_the_first_name(spark):
-    docs = documents(spark, ["same text"] * 2).withColumn("lang", F.get(F.lit(["b", "a"]), "doc_id"))
+    names = F.lit(["b", "a"])
+    docs = documents(spark, ["same text"] * 2).withColumn("lang", F.get(names, "doc_id"))
     found = docs.select(fit_languages(docs).identify()).first()[0]
     assert found.lang_pred == "a" and found.score < 0.5
 

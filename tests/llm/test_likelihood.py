@@ -15,7 +15,9 @@ from tallyhouse.llm.likelihood import PieceModel, score_documents
 from tests.llm.samples import ODD_TEXTS, by_id, documents, fold_of, sample_rows
 from tests.support import SAMPLE_DIR, assert_matches_sql, assert_rows, write_input
 
-PIECES = Pieces.of({b" ": 3, b" a": 5, b"a": 4, b"b": 4, b"ab": 6, b"aba": 2, "é".encode(): 1, b"z": 0.01})
+PIECES = Pieces.of(
+    {b" ": 3, b" a": 5, b"a": 4, b"b": 4, b"ab": 6, b"aba": 2, "é".encode(): 1, b"z": 0.01}
+)
 
 
 def segmentations(word: bytes) -> Iterator[list[int]]:
@@ -34,7 +36,8 @@ def marginal(word: bytes, scale: float = 1.0) -> float:
 def test_lattice_equals_enumerating_all_segmentations():
     words, occurrences = ["ababab", "a", "éab", "漢", "baaba"], np.array([2, 1, 5, 1, 3])
     lattice, logs = Lattice(PIECES, pa.array(words)), np.log(PIECES.probabilities)
-    assert lattice.log_likelihoods(logs) == pytest.approx([math.log(marginal(w.encode())) for w in words])
+    expected = [math.log(marginal(word.encode())) for word in words]
+    assert lattice.log_likelihoods(logs) == pytest.approx(expected)
     uses = np.zeros(len(logs))
     for word, count in zip(map(str.encode, words), occurrences):
         for path in segmentations(b" " + word):

@@ -71,7 +71,8 @@ def test_base_spans_equal_their_plain_definitions():
 
 
 def test_very_long_runs_yield_nothing():
-    runs = [unit * 200_000 for unit in ("a", "1", "1 ", "a@", "a1", "+1(", "A")] + ["9" * 9000 + ".1.1.1"]
+    runs = [unit * 200_000 for unit in ("a", "1", "1 ", "a@", "a1", "+1(", "A")]
+    runs.append("9" * 9000 + ".1.1.1")
     assert find_candidates(pa.array(runs)).to_pylist() == [[]] * len(runs)
 
 
@@ -79,7 +80,8 @@ def test_reliabilities_are_recovered_from_votes_alone():
     draw, reliabilities = np.random.default_rng(1), np.array([0.95, 0.85, 0.7, 0.55])
     truth = np.where(draw.random((20_000, 1)) < 0.2, 1, -1)
     votes = np.where(draw.random((20_000, 4)) < reliabilities, truth, -truth)
-    patterns, counts = np.unique(votes * (draw.random(votes.shape) < 0.7), axis=0, return_counts=True)
+    cast = votes * (draw.random(votes.shape) < 0.7)
+    patterns, counts = np.unique(cast, axis=0, return_counts=True)
     shares, found = estimate_reliabilities(np.zeros(len(counts), int), patterns, counts)
     assert [shares[0], *found] == pytest.approx([0.2, *reliabilities], abs=0.02)
 
@@ -104,7 +106,8 @@ def test_the_classifier_reaches_spans_on_which_all_labelers_abstain(spark):
 def test_job_on_the_sample_documents(spark):
     found = jobs.personal_data_spans(spark, SAMPLE_DIR).toArrow().sort_by("doc_id").to_pylist()
     for row, doc in zip(found, sample_rows("documents"), strict=True):
-        base = [f"{BASE_KINDS[kind]}:{start}:{end}" for start, kind, end in base_spans(doc["text"] or "")]
+        spans = base_spans(doc["text"] or "")
+        base = [f"{BASE_KINDS[kind]}:{start}:{end}" for start, kind, end in spans]
         assert row["base_sha256"] == sha256(",".join(base))
         assert [s for s in row["spans"].split(",") if s.partition(":")[0] in BASE_KINDS] == base
         assert all(row[f"n_{kind}"] == sum(s.startswith(kind) for s in base) for kind in BASE_KINDS)

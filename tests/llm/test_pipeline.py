@@ -66,5 +66,6 @@ def test_every_job_copes_with_an_empty_corpus(spark, tmp_path, texts):
     def count(job) -> int:
         return job(spark, folder).toArrow().num_rows
 
-    counts = run_together(spark, [partial(count, job) for job in [*JOBS.values(), corpus_pipeline.run]])
+    every_job = [*JOBS.values(), corpus_pipeline.run]
+    counts = run_together(spark, [partial(count, job) for job in every_job])
     assert counts == [len(texts)] * len(JOBS) + [0]

@@ -33,7 +33,8 @@ def test_forward_backward_equals_summing_over_all_labellings():
 def test_held_out_accuracy(spark, model):
     docs = read_documents(spark, SAMPLE_DIR)
     scores = dict(docs.select("doc_id", model.assess()["score"]).collect())
-    tests = [r for r in sample_rows("labels") if fold_of(r["doc_id"], 5) == 0 and r["quality"] in (0, 1)]
+    marked = [row for row in sample_rows("labels") if row["quality"] is not None]
+    tests = [row for row in marked if fold_of(row["doc_id"], 5) == 0]
     assert np.mean([(scores[row["doc_id"]] >= 0.3) == row["quality"] for row in tests]) > 0.97
 
 

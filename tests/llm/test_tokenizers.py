@@ -40,7 +40,8 @@ def test_any_tree_of_halves_gives_the_same_ids_and_text(spark, name, leaf_bytes)
     found = encoded.withColumn("text", bpe.decode("ids", vocabulary)).toArrow().sort_by("doc_id")
     expected = library_ids(name, TEXTS)
     assert found["ids"].to_pylist() == expected
-    assert found["text"].to_pylist() == library(name).decode_batch(expected, skip_special_tokens=False)
+    decoded = library(name).decode_batch(expected, skip_special_tokens=False)
+    assert found["text"].to_pylist() == decoded
     if vocabulary.keeps_spaces:
         assert found["text"].to_pylist() == [text or "" for text in TEXTS]
 
@@ -57,7 +58,8 @@ def test_decoding_skips_unknown_ids_and_mends_cut_characters(spark, byte_bpe):
 def test_any_chunks_give_the_same_counts(spark, byte_bpe, chunk_chars, fan_in):
     counted = count_tokens(documents(spark, TEXTS), byte_bpe, chunk_chars, fan_in)
     expected = zip(TEXTS, library_ids(BYTE_BPE, TEXTS))
-    assert_rows(counted, [(n, len((t or "").encode()), len(ids)) for n, (t, ids) in enumerate(expected)])
+    sizes = [(len((text or "").encode()), len(ids)) for text, ids in expected]
+    assert_rows(counted, [(doc_id, *size) for doc_id, size in enumerate(sizes)])
 
 
 def test_transducer_counts_each_token_as_one_and_survives_a_full_table(byte_bpe, monkeypatch):
@@ -71,10 +73,11 @@ def test_transducer_counts_each_token_as_one_and_survives_a_full_table(byte_bpe,
 
 
 def test_repeated_and_null_ids_keep_their_own_rows(spark, byte_bpe):
-    texts, ids = ["one long text", "one long text", "another, longer text", "no id at all"], [1, 1, 1, None]
+    texts, ids = ["one long text", "one long text", "a longer text", "without id"], [1, 1, 1, None]
     docs, expected = documents(spark, texts, ids), library_ids(BYTE_BPE, texts)
     encoded = bpe.encode(docs, byte_bpe, leaf_bytes=4).collect()
-    assert Counter((i, tuple(found)) for i, found in encoded) == Counter(zip(ids, map(tuple, expected)))
+    found = Counter((doc_id, tuple(tokens)) for doc_id, tokens in encoded)
+    assert found == Counter(zip(ids, map(tuple, expected)))
     counted = count_tokens(docs, byte_bpe, chunk_chars=4)
     assert bag(counted, "doc_id", "n_tokens") == Counter(zip(ids, map(len, expected)))
 
@@ -84,7 +87,8 @@ def test_jobs_on_the_sample_documents(spark):
     tokens = library_ids(WORD_BPE, texts)
     decoded = library(WORD_BPE).decode_batch(tokens, skip_special_tokens=False)
     listed = [sha256(" ".join(map(str, each))) for each in tokens]
-    assert_rows(jobs.bpe_digests(spark, SAMPLE_DIR), zip(ids, map(len, tokens), listed, map(sha256, decoded)))
+    digests = zip(ids, map(len, tokens), listed, map(sha256, decoded))
+    assert_rows(jobs.bpe_digests(spark, SAMPLE_DIR), digests)
     counts = [len(each) for each in library_ids(BYTE_BPE, texts)]
     expected = [(i, len(text.encode()), n, n > 512) for i, text, n in zip(ids, texts, counts)]
     assert_rows(jobs.token_counts(spark, SAMPLE_DIR), expected)
