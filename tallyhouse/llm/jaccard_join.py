@@ -24,12 +24,16 @@ from tallyhouse.llm.components import merge_clusters
 from tallyhouse.llm.partenum import sign_cores
 from tallyhouse.llm.shingles import find_cores, measure_sets
 from tallyhouse.llm.workers import map_batches, map_groups
-from tallyhouse.operators.skew import lookup
+from tallyhouse.operators.skew import lookup, shuffle_join
+from tallyhouse.session import configured
 from tallyhouse.sources.tables import settle
 
 # A document takes one place in a block for so many shingles, and at least one.
 _SHINGLES_PER_PLACE = 512
 
+# Every step stores its result, so its shuffle files need not wait for a garbage collection.
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def near_duplicate_groups(
     docs: DataFrame, threshold: float = 0.75, width: int = 5, block_size: int = 192
@@ -49,24 +53,9 @@ def near_duplicate_groups(
     ratio = Fraction(threshold).limit_denominator(10_000)
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     sizes = measure_sets(docs, width)
-    cores = find_cores(docs, sizes, width, ratio)
-
-    shared = F.size("core").cast("long")
-    twins = cores.select(
-        "doc_id",
-        F.xxhash64("size", "core").alias("key"),
-        F.xxhash64("core", "size").alias("second_key"),
-        _is_similar(shared, 2 * F.col("size"), ratio).alias("linked"),
-    )
-    twins, keys = settle(twins, "twins"), ["key", "second_key"]
-    elders = settle(twins.groupBy(*keys, "linked").agg(F.min("doc_id").alias("doc_id")), "elders")
-
-    stars = _stars(cores.join(elders.hint("merge"), "doc_id", "left_semi"), ratio)
-    connected = _Verifier(cores, ratio, block_size).connect(stars).toDF("doc_id", "cluster")
-    component = F.coalesce("cluster", F.when(F.col("linked"), F.col("doc_id")))
-    of_twins = elders.join(connected.hint("merge"), "doc_id", "left")
-    grouped = lookup(twins, of_twins.select(*keys, component.alias("component")), keys)
-    return lookup(sizes, grouped.select("doc_id", "component").dropna(), ["doc_id"]).select(
+    with configured(docs.sparkSession, _FREE_SHUFFLE_FILES):
+        grouped = _group(find_cores(docs, sizes, width, ratio), ratio, block_size)
+    return lookup(sizes, grouped, ["doc_id"]).select(
         "doc_id",
         F.col("size").alias("n_shingles"),
         F.coalesce("component", "doc_id").alias("component_id"),
@@ -99,6 +88,25 @@ def _is_similar(shared, both_sizes, threshold: Fraction):
     return shared * threshold.denominator >= (both_sizes - shared) * threshold.numerator
 
 
+def _group(cores: DataFrame, threshold: Fraction, block_size: int) -> DataFrame:
+    """Store the ``component`` of every ``doc_id`` that has a link."""
+    twins = cores.select(
+        "doc_id",
+        F.xxhash64("size", "core").alias("key"),
+        F.xxhash64("core", "size").alias("second_key"),
+        _is_similar(F.size("core").cast("long"), 2 * F.col("size"), threshold).alias("linked"),
+    )
+    twins, keys = settle(twins, "twins"), ["key", "second_key"]
+    elders = settle(twins.groupBy(*keys, "linked").agg(F.min("doc_id").alias("doc_id")), "elders")
+
+    stars = _stars(shuffle_join(cores, elders, ["doc_id"], "left_semi"), threshold)
+    connected = _Verifier(cores, threshold, block_size).connect(stars).toDF("doc_id", "cluster")
+    component = F.coalesce("cluster", F.when(F.col("linked"), F.col("doc_id"))).alias("component")
+    of_twins = shuffle_join(elders, connected, ["doc_id"], "left").select(*keys, component)
+    grouped = lookup(twins, of_twins.dropna(), keys, "inner", may_broadcast=False)
+    return settle(grouped.select("doc_id", "component"), "groups")
+
+
 def _stars(cores: DataFrame, threshold: Fraction) -> DataFrame:
     """The members of every ``star``, each still a ``component`` of its own."""
     signed = map_batches(
@@ -159,9 +167,8 @@ class _Verifier:
 
     def _in_sides(self, members: DataFrame, connected: DataFrame) -> DataFrame:
         """Keep the stars of several components, and mark as ``outer`` who is not in the largest."""
-        members = members.select("star", "doc_id", "size").join(
-            connected.toDF("doc_id", "cluster").hint("merge"), "doc_id", "left"
-        )
+        members = members.select("star", "doc_id", "size")
+        members = shuffle_join(members, connected.toDF("doc_id", "cluster"), ["doc_id"], "left")
         members = settle(members.withColumn("component", F.coalesce("cluster", "doc_id")), "members")
         weights = members.groupBy("star", "component").agg(
             F.sum(F.greatest("size", F.lit(_SHINGLES_PER_PLACE))).alias("weight")
@@ -188,7 +195,7 @@ class _Verifier:
 
     def _compare(self, members: DataFrame) -> DataFrame:
         placed = members.select("star", "tile", "doc_id", "component")
-        loaded = placed.join(self.cores.hint("merge"), "doc_id")
+        loaded = shuffle_join(placed, self.cores, ["doc_id"])
         link = partial(_link_tile, threshold=self.threshold)
         return settle(map_groups(loaded, ["star", "tile"], link, "node long, cluster long"), "links")
 

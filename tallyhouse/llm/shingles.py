@@ -29,7 +29,7 @@ from tallyhouse.llm.arrays import (
 )
 from tallyhouse.llm.words import gram_hashes, split_words
 from tallyhouse.llm.workers import batch_function, map_batches, map_groups, whole_text
-from tallyhouse.session import configured, shuffle_partitions
+from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.tables import settle
 
 FREQUENCY_BITS = 4
@@ -37,7 +37,6 @@ COMMON = (1 << FREQUENCY_BITS) - 1
 
 _SHINGLES_PER_BUCKET = 1 << 20
 _REMEMBERED_SHINGLES = 1 << 20
-_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -83,6 +82,8 @@ def find_cores(docs: DataFrame, sizes: DataFrame, width: int, threshold: Fractio
         texts, _Router(width, buckets), "bucket long, common boolean, ids binary, shingles binary"
     )
     shared = map_groups(parcels, ["bucket"], _keep_shared, "doc_id long, shingle long")
+    # Storing this lets the largest shuffle of the join end before the next one begins.
+    shared = settle(shared, "shared-shingles")
     unambiguous = (
         sizes.groupBy("doc_id")
         .agg(F.max("size").alias("size"), (F.min("checksum") == F.max("checksum")).alias("alike"))
@@ -97,8 +98,7 @@ def find_cores(docs: DataFrame, sizes: DataFrame, width: int, threshold: Fractio
             >= F.col("size") * threshold.numerator
         )
     )
-    with configured(spark, _FREE_SHUFFLE_FILES):
-        return settle(cores, "cores")
+    return settle(cores, "cores")
 
 
 class _Router:
