@@ -118,12 +118,12 @@ def unreadable(listed: DataFrame, problem: Column) -> DataFrame:
 
 
 def _parse(staged: DataFrame, layout: Layout) -> Delivery:
-    blocks = _survey_blocks(staged, layout)
+    blocks = _describe_blocks(staged, layout)
     irregular = blocks.where("_irregular").select(*_BLOCK)
     if not irregular.isEmpty():
         mended = _stage(_join_wrapped_lines(lookup(staged, irregular, _BLOCK, "left_semi")))
         staged = lookup(staged, irregular, _BLOCK, "left_anti").unionByName(mended)
-        blocks = blocks.where("NOT _irregular").union(_survey_blocks(mended, layout))
+        blocks = blocks.where("NOT _irregular").union(_describe_blocks(mended, layout))
 
     shifts = blocks.where(F.col("problem").isNull()).select(*_BLOCK, "file_name", "_shift")
     fields = f"{layout.schema}, unparsed string"
@@ -166,7 +166,7 @@ def _stage(lines: DataFrame) -> DataFrame:
         raise
 
 
-def _survey_blocks(staged: DataFrame, layout: Layout) -> DataFrame:
+def _describe_blocks(staged: DataFrame, layout: Layout) -> DataFrame:
     """One row per split: its file's ``rows`` and ``problem``, and the ``_shift`` from slot to line.
 
     All this holds only if every line is a record, and not for a file that is ``_irregular``.
@@ -197,7 +197,7 @@ def _survey_blocks(staged: DataFrame, layout: Layout) -> DataFrame:
         .when(F.first("_starts_with_data").over(so_far), "no_header")
     )
     records_before = F.sum("_records").over(so_far) - F.col("_records")
-    surveyed = blocks.select(
+    summaries = blocks.select(
         *_FILE,
         "_block",
         _file_name(),
@@ -207,7 +207,7 @@ def _survey_blocks(staged: DataFrame, layout: Layout) -> DataFrame:
         (records_before == 0).alias("_opens_file"),
         (intact & F.bool_or("_irregular").over(file)).alias("_irregular"),
     )
-    return settle(surveyed, "blocks")
+    return settle(summaries, "blocks")
 
 
 def _join_wrapped_lines(lines: DataFrame) -> DataFrame:

@@ -128,10 +128,10 @@ class DropFolder:
         log = {*map(tuple, self.target.file_log().join(names, "file_name", "left_semi").collect())}
         logged = {entry[:3] for entry in log}
         loaded = {entry[:3] for entry in log if entry[-1] is None}
-        judged = {entry[:3] for entry in log if entry[-1] != READ_ERROR}
+        decided = {entry[:3] for entry in log if entry[-1] != READ_ERROR}
         matching = {file for file in files if fnmatchcase(file.name, self.pattern)}
         waiting = sorted(file for file in matching if file[:3] not in loaded)
-        promising = {file.name for file in waiting if file[:3] not in judged}
+        promising = {file.name for file in waiting if file[:3] not in decided}
         return _Inventory(
             loaded=sorted(matching.difference(waiting)),
             waiting=waiting,

@@ -70,8 +70,8 @@ def test_every_row_of_a_file_is_rejected_stored_or_ignored(spark, awkward_dir):
 
 def test_violations_of_the_raw_feed(spark, awkward_dir):
     keys = {"not_null": 2, "zip_key": 2, "product_key": 2, "line_key": 3}
-    references = {"state_ref": 1, "zip_ref": 1, "product_ref": 1}
-    assert dict(store.store_constraint_audit(spark, awkward_dir).collect()) == keys | references
+    orphans = {"state_ref": 1, "zip_ref": 1, "product_ref": 1}
+    assert dict(store.store_constraint_audit(spark, awkward_dir).collect()) == keys | orphans
 
 
 @pytest.mark.parametrize("job", [store.monthly_sales_summary, store.top_products])
