@@ -2,13 +2,14 @@
 
 1. Sets are reduced to their cores (``shingles``). Documents with equal size and core are twins,
    which no third document can tell apart, so one stands for all. Exact copies end here.
-2. The rest get PartEnum signatures (``partenum``). The documents with a signature join the *star* of
-   the smallest id among them, so every candidate pair lies within a star without being listed.
+2. The rest get PartEnum signatures (``partenum``). The documents with a signature join the *star*
+   of the smallest id among them, so every candidate pair lies within a star without being listed.
 3. Stars are checked exactly, in blocks of bounded size, which report only what they connect.
 4. A star of several blocks is then compared across blocks, but only where documents are not yet
    connected. A large group of near copies thus costs linear work, and no link is lost.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
@@ -24,7 +25,7 @@ from tallyhouse.llm.components import merge_clusters
 from tallyhouse.llm.partenum import sign_cores
 from tallyhouse.llm.shingles import find_cores, measure_sets
 from tallyhouse.llm.workers import map_batches, map_groups
-from tallyhouse.operators.skew import lookup, shuffle_join
+from tallyhouse.operators.skew import computed_once, lookup, shuffle_join
 from tallyhouse.session import configured
 from tallyhouse.sources.tables import settle
 
@@ -36,7 +37,11 @@ _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def near_duplicate_groups(
-    docs: DataFrame, threshold: float = 0.75, width: int = 5, block_size: int = 192
+    docs: DataFrame,
+    threshold: float = 0.75,
+    width: int = 5,
+    block_size: int = 192,
+    count_links: bool = False,
 ) -> DataFrame:
     """For each row, its ``doc_id``, ``n_shingles`` and ``component_id``.
 
@@ -47,18 +52,23 @@ def near_duplicate_groups(
 
     Rows that repeat an id and its set are one document. A null id, or one that names different
     sets, links with nothing and is its own component.
+
+    ``count_links`` adds ``n_links``, the number of documents that each links with. No pairs are
+    listed for that, but the different texts of a group must all be compared with each other.
     """
     if not 0 < threshold <= 1 or width < 1:
         raise ValueError("threshold must be above 0 and at most 1, and width positive")
     ratio = Fraction(threshold).limit_denominator(10_000)
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    docs = computed_once(docs.select(F.col("doc_id").cast("long"), "text"))
     sizes = measure_sets(docs, width)
     with configured(docs.sparkSession, _FREE_SHUFFLE_FILES):
-        grouped = _group(find_cores(docs, sizes, width, ratio), ratio, block_size)
+        verifier = _Verifier(find_cores(docs, sizes, width, ratio), ratio, block_size)
+        grouped = _group(verifier, count_links)
     return lookup(sizes, grouped, ["doc_id"]).select(
         "doc_id",
         F.col("size").alias("n_shingles"),
         F.coalesce("component", "doc_id").alias("component_id"),
+        *([F.zeroifnull("n_links").alias("n_links")] if count_links else []),
     )
 
 
@@ -88,23 +98,33 @@ def _is_similar(shared, both_sizes, threshold: Fraction):
     return shared * threshold.denominator >= (both_sizes - shared) * threshold.numerator
 
 
-def _group(cores: DataFrame, threshold: Fraction, block_size: int) -> DataFrame:
-    """Store the ``component`` of every ``doc_id`` that has a link."""
+def _group(verifier: "_Verifier", count_links: bool) -> DataFrame:
+    """Store the ``component``, and if asked ``n_links``, of every ``doc_id`` that has a link."""
+    cores, threshold, keys = verifier.cores, verifier.threshold, ["key", "second_key"]
     twins = cores.select(
         "doc_id",
+        "size",
         F.xxhash64("size", "core").alias("key"),
         F.xxhash64("core", "size").alias("second_key"),
         _is_similar(F.size("core").cast("long"), 2 * F.col("size"), threshold).alias("linked"),
     )
-    twins, keys = settle(twins, "twins"), ["key", "second_key"]
-    elders = settle(twins.groupBy(*keys, "linked").agg(F.min("doc_id").alias("doc_id")), "elders")
+    twins = settle(twins, "twins")
+    elders = twins.groupBy(*keys, "size", "linked").agg(
+        F.min("doc_id").alias("doc_id"), F.count("*").alias("twins")
+    )
+    elders = settle(elders, "elders")
 
     stars = _stars(shuffle_join(cores, elders, ["doc_id"], "left_semi"), threshold)
-    connected = _Verifier(cores, threshold, block_size).connect(stars).toDF("doc_id", "cluster")
-    component = F.coalesce("cluster", F.when(F.col("linked"), F.col("doc_id"))).alias("component")
-    of_twins = shuffle_join(elders, connected, ["doc_id"], "left").select(*keys, component)
-    grouped = lookup(twins, of_twins.dropna(), keys, "inner", may_broadcast=False)
-    return settle(grouped.select("doc_id", "component"), "groups")
+    connected = verifier.connect(stars).toDF("doc_id", "cluster")
+    elders = shuffle_join(elders, connected, ["doc_id"], "left")
+    results = [F.coalesce("cluster", F.when(F.col("linked"), F.col("doc_id"))).alias("component")]
+    if count_links:
+        elders = shuffle_join(elders, verifier.count_links(elders.dropna()), ["doc_id"], "left")
+        among_twins = F.when(F.col("linked"), F.col("twins") - 1).otherwise(0)
+        results.append((F.zeroifnull("links") + among_twins).alias("n_links"))
+    of_twins = elders.select(*keys, *results).dropna()
+    grouped = lookup(twins.select("doc_id", *keys), of_twins, keys, "inner", may_broadcast=False)
+    return settle(grouped.drop(*keys), "groups")
 
 
 def _stars(cores: DataFrame, threshold: Fraction) -> DataFrame:
@@ -124,7 +144,7 @@ def _stars(cores: DataFrame, threshold: Fraction) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Verifier:
-    """Finds the components that the links inside stars make, as rows of ``node`` and ``cluster``."""
+    """Finds the components that links inside stars make, as rows of ``node`` and ``cluster``."""
 
     cores: DataFrame
     threshold: Fraction
@@ -154,13 +174,24 @@ class _Verifier:
             connected = self._extend(connected, self._in_blocks(delegates))
             delegates_before = count
 
-    def _blocks_for(self, counted: Column) -> Column:
-        places = F.greatest(F.floor(F.col("size") / _SHINGLES_PER_PLACE), F.lit(1))
-        return F.ceil(F.sum(F.when(counted, places).otherwise(0)) / self.block_size)
+    def count_links(self, members: DataFrame) -> DataFrame:
+        """Each member's ``links`` to the ``twins`` of the others in its ``cluster``."""
+        counts = members.groupBy("cluster").agg(self._blocks_for(_weight()).alias("blocks"))
+        placed = lookup(members.select("cluster", "doc_id", "twins"), counts, ["cluster"])
+        own, blocks = F.pmod(F.xxhash64("doc_id"), "blocks"), F.col("blocks")
+        met = placed.withColumn("partner", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        tiled = met.withColumns({"own": own, "tile": _tile(own, F.col("partner"), blocks)})
+        loaded = shuffle_join(tiled, self.cores, ["doc_id"])
+        count = partial(_count_in_tile, threshold=self.threshold)
+        counted = map_groups(loaded, ["cluster", "tile"], count, "doc_id long, links long")
+        return counted.groupBy("doc_id").agg(F.sum("links").alias("links"))
+
+    def _blocks_for(self, weight: Column) -> Column:
+        return F.ceil(weight / (self.block_size * _SHINGLES_PER_PLACE))
 
     def _in_blocks(self, members: DataFrame) -> DataFrame:
         """Deal each star's members into blocks, each of which is a ``tile``."""
-        counts = members.groupBy("star").agg(self._blocks_for(F.lit(True)).alias("blocks"))
+        counts = members.groupBy("star").agg(self._blocks_for(_weight()).alias("blocks"))
         several = settle(counts.where(F.col("blocks") > 1), "large-stars")
         block = F.pmod(F.xxhash64("star", "doc_id"), F.coalesce("blocks", F.lit(1)))
         return lookup(members, several, ["star"]).withColumn("tile", block)
@@ -169,15 +200,13 @@ class _Verifier:
         """Keep the stars of several components, and mark as ``outer`` who is not in the largest."""
         members = members.select("star", "doc_id", "size")
         members = shuffle_join(members, connected.toDF("doc_id", "cluster"), ["doc_id"], "left")
-        members = settle(members.withColumn("component", F.coalesce("cluster", "doc_id")), "members")
-        weights = members.groupBy("star", "component").agg(
-            F.sum(F.greatest("size", F.lit(_SHINGLES_PER_PLACE))).alias("weight")
-        )
-        capacity = self.block_size * _SHINGLES_PER_PLACE
+        component = F.coalesce("cluster", "doc_id")
+        members = settle(members.withColumn("component", component), "members")
+        weights = members.groupBy("star", "component").agg(_weight().alias("weight"))
         sides = weights.groupBy("star").agg(
             F.max(F.struct("weight", "component"))["component"].alias("largest"),
-            F.ceil(F.max("weight") / capacity).alias("inner_blocks"),
-            F.ceil((F.sum("weight") - F.max("weight")) / capacity).alias("outer_blocks"),
+            self._blocks_for(F.max("weight")).alias("inner_blocks"),
+            self._blocks_for(F.sum("weight") - F.max("weight")).alias("outer_blocks"),
         )
         sides = settle(sides.where(F.col("outer_blocks") > 0), "sides")
         outer = F.col("component") != F.col("largest")
@@ -191,34 +220,59 @@ class _Verifier:
         own = own.otherwise(outer_blocks + F.pmod(draw, "inner_blocks"))
         partners = F.when(F.col("outer"), blocks).otherwise(outer_blocks)
         met = members.withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
-        return met.withColumn("tile", F.least(own, "partner") * blocks + F.greatest(own, "partner"))
+        return met.withColumn("tile", _tile(own, F.col("partner"), blocks))
 
     def _compare(self, members: DataFrame) -> DataFrame:
         placed = members.select("star", "tile", "doc_id", "component")
         loaded = shuffle_join(placed, self.cores, ["doc_id"])
         link = partial(_link_tile, threshold=self.threshold)
-        return settle(map_groups(loaded, ["star", "tile"], link, "node long, cluster long"), "links")
+        united = map_groups(loaded, ["star", "tile"], link, "node long, cluster long")
+        return settle(united, "links")
 
     def _extend(self, connected: DataFrame, members: DataFrame) -> DataFrame:
         found = self._compare(members)
         return connected if found.isEmpty() else merge_clusters(connected.union(found))
 
 
-def _link_tile(tile: pa.RecordBatch, threshold: Fraction) -> dict:
-    """Unite the components in a tile wherever two documents are similar, on bitmaps of the cores."""
+def _weight() -> Column:
+    """Aggregate: the room, in shingles, that some documents take in blocks."""
+    return F.sum(F.greatest("size", F.lit(_SHINGLES_PER_PLACE)))
+
+
+def _tile(one: Column, other: Column, blocks: Column) -> Column:
+    return F.least(one, other) * blocks + F.greatest(one, other)
+
+
+def _exact_test(tile: pa.RecordBatch, threshold: Fraction) -> Callable:
+    """A function that picks, of some rows, those similar to a given one, on bitmaps of cores."""
     shingles, offsets = flat_values(tile["core"])
     codes, distinct = pd.factorize(shingles)
-    row_words = len(distinct) // 64 + 1
+    row_words, sizes = len(distinct) // 64 + 1, tile["size"].to_numpy()
     bitmaps = np.zeros(len(tile) * row_words, np.int64)
     np.add.at(bitmaps, owners(offsets) * row_words + codes // 64, 1 << codes % 64)
     bitmaps = bitmaps.view(np.uint64).reshape(len(tile), row_words)
 
-    sizes, before = tile["size"].to_numpy(), tile["component"].to_numpy()
+    def similar_to(member: int, others: np.ndarray) -> np.ndarray:
+        shared = np.bitwise_count(bitmaps[others] & bitmaps[member]).sum(axis=1, dtype=np.int64)
+        return others[_is_similar(shared, sizes[others] + sizes[member], threshold)]
+
+    return similar_to
+
+
+def _count_in_tile(tile: pa.RecordBatch, threshold: Fraction) -> dict:
+    """For each row, the documents in its partner block that it links with."""
+    similar_to, rows = _exact_test(tile, threshold), np.arange(len(tile))
+    own, partner, twins = (tile[name].to_numpy() for name in ("own", "partner", "twins"))
+    found = (similar_to(row, rows[(own == partner[row]) & (rows != row)]) for row in rows)
+    return {"doc_id": tile["doc_id"], "links": [twins[similar].sum() for similar in found]}
+
+
+def _link_tile(tile: pa.RecordBatch, threshold: Fraction) -> dict:
+    """Unite a tile's components wherever two documents are similar."""
+    similar_to, before = _exact_test(tile, threshold), tile["component"].to_numpy()
     after = before.copy()
     for member in range(1, len(tile)):
-        others = np.flatnonzero(after[:member] != after[member])
-        shared = np.bitwise_count(bitmaps[others] & bitmaps[member]).sum(axis=1, dtype=np.int64)
-        similar = others[_is_similar(shared, sizes[others] + sizes[member], threshold)]
+        similar = similar_to(member, np.flatnonzero(after[:member] != after[member]))
         for component in set(after[similar].tolist()):
             smaller, larger = sorted((component, after[member]))
             after[after == larger] = smaller

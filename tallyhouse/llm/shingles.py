@@ -72,7 +72,8 @@ def measure_sets(docs: DataFrame, width: int) -> DataFrame:
 def find_cores(docs: DataFrame, sizes: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     """Store ``doc_id``, ``size`` and the sorted ``core`` wherever the core allows the threshold.
 
-    ``sizes`` comes from ``measure_sets``. Null ids, and ids with differing sets, are left out.
+    ``docs`` must be stored rows, which a retried task reads in the same order. ``sizes`` comes from
+    ``measure_sets``. Null ids, and ids with differing sets, are left out.
     """
     spark = docs.sparkSession
     total = sizes.agg(F.sum("size")).first()[0] or 0
@@ -104,9 +105,9 @@ def find_cores(docs: DataFrame, sizes: DataFrame, width: int, threshold: Fractio
 class _Router:
     """Packs a task's (document, shingle) pairs into one row per batch and bucket.
 
-    The shingle picks the bucket. Once this task has sent a shingle ``COMMON`` times, its bucket needs
-    no more proof, so further pairs are marked as common and scattered by document instead. A passage
-    that a third of the corpus shares thus loads its bucket with only a few pairs per task.
+    The shingle picks the bucket. Once this task has sent a shingle ``COMMON`` times, its bucket
+    needs no more proof, so further pairs are marked as common and scattered by document instead. A
+    passage that a third of the corpus shares thus loads its bucket with only a few pairs per task.
     """
 
     def __init__(self, width: int, buckets: int):
@@ -119,7 +120,8 @@ class _Router:
         common = self._times_sent_before(shingles) >= COMMON
         address = shingles >> FREQUENCY_BITS
         address[common] ^= mix(ids[common])
-        parcel = (address % self._buckets * 2 + common).astype(np.min_scalar_type(2 * self._buckets))
+        parcel = address % self._buckets * 2 + common
+        parcel = parcel.astype(np.min_scalar_type(2 * self._buckets))
         order = np.argsort(parcel, kind="stable")
         cuts = run_offsets(parcel[order])
         firsts = order[cuts[:-1]]

@@ -36,7 +36,8 @@ def brute_force(texts: list, threshold: float, width: int) -> list[tuple]:
         if a and len(a & b) >= threshold * len(a | b)
     ]
     components = smallest_reachable(range(len(sets)), links)
-    return [(doc_id, len(found), components[doc_id]) for doc_id, found in enumerate(sets)]
+    n_links = Counter(doc_id for link in links for doc_id in link)
+    return [(n, len(found), components[n], n_links[n]) for n, found in enumerate(sets)]
 
 
 def tangled_corpus() -> list:
@@ -84,14 +85,15 @@ def test_sets_at_the_threshold_share_a_signature(threshold):
 def test_groups_equal_brute_force_when_stars_span_many_blocks(spark, at_scale):
     texts = tangled_corpus()
     expected = brute_force(texts, 0.75, 5)
-    assert max(Counter(component for *_, component in expected).values()) > 20
-    assert_rows(near_duplicate_groups(documents(spark, texts), block_size=3), expected)
+    assert max(Counter(component for _, _, component, _ in expected).values()) > 20
+    found = near_duplicate_groups(documents(spark, texts), block_size=3, count_links=True)
+    assert_rows(found, expected)
 
 
 def test_other_thresholds_and_widths(spark):
     texts = tangled_corpus()
     found = near_duplicate_groups(documents(spark, texts), threshold=0.875, width=2)
-    assert_rows(found, brute_force(texts, 0.875, 2))
+    assert_rows(found, [row[:3] for row in brute_force(texts, 0.875, 2)])
 
 
 def test_job_matches_sql(spark):
