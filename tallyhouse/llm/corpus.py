@@ -48,6 +48,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_docs: in
     Other label values are ignored, and an id with both labels counts as 1.
     """
     marks = labels.where(F.col(label).isin(0, 1)).groupBy("doc_id").agg(F.max(label).alias("label"))
-    chosen = marks.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_docs)
+    # Thinning first keeps the task that picks the final ids from getting that many per partition.
+    thinned = marks.where(F.pmod(F.xxhash64("doc_id"), max(marks.count(), 1)) < 2 * max_docs)
+    chosen = thinned.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_docs)
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     return sample.select(whole_text().alias("text"), F.col("label").cast("int"))

@@ -1,8 +1,8 @@
 """Language identification by cross-parsing entropy (Ziv and Merhav, 1993).
 
-Each language has a reference text and the suffix automaton of it, which accepts exactly its
+Each language has an exemplar text and the suffix automaton of it, which accepts exactly its
 substrings. A document is cut greedily into the longest phrases that an automaton accepts. A phrase
-costs the bits that it takes to point into the reference, which evens out references of different
+costs the bits that it takes to point into the exemplar, which evens out exemplars of different
 lengths, and the language that describes the document in the fewest bits wins.
 """
 
@@ -27,6 +27,8 @@ WINDOW_BYTES = 256
 _PHRASE_LENGTH_BITS = math.log2(WINDOW_BYTES)
 # The greedy code is several times longer than an ideal one, and its differences likewise.
 _BITS_PER_DOUBLED_ODDS = 8
+# The excerpts of a language are chosen within this many groups of tasks first, then among those.
+_HEATS = 512
 _SPACE, _PADDING = 0x20, 0
 _LETTERS_OR_SPACE = bytes(
     byte if is_letter else _SPACE for byte, is_letter in enumerate(byte_class(rb"[a-z\x80-\xFF]"))
@@ -35,7 +37,7 @@ _LETTERS_OR_SPACE = bytes(
 
 @dataclass(frozen=True)
 class SuffixAutomaton:
-    """The transitions for a reference of ``length`` bytes. State 0 is the start."""
+    """The transitions for an exemplar of ``length`` bytes. State 0 is the start."""
 
     length: int
     sources: np.ndarray
@@ -43,10 +45,10 @@ class SuffixAutomaton:
     targets: np.ndarray
 
     @classmethod
-    def of(cls, reference: bytes) -> "SuffixAutomaton":
+    def of(cls, exemplar: bytes) -> "SuffixAutomaton":
         """Build the automaton byte by byte, in linear time (Blumer and others, 1985)."""
         moves, suffix, depth, last = [{}], [-1], [0], 0
-        for byte in reference:
+        for byte in exemplar:
             state, last = last, len(moves)
             moves.append({})
             suffix.append(0)
@@ -67,7 +69,7 @@ class SuffixAutomaton:
                     moves[state][byte] = clone
                     state = suffix[state]
         edges = [(state, *move) for state, out in enumerate(moves) for move in out.items()]
-        return cls(len(reference), *np.array(edges, np.int32).reshape(-1, 3).T)
+        return cls(len(exemplar), *np.array(edges, np.int32).reshape(-1, 3).T)
 
     def count_phrases(self, windows: np.ndarray) -> np.ndarray:
         """The number of longest matches in each column of a matrix of bytes."""
@@ -151,7 +153,7 @@ def fit_languages(
 ) -> LanguageModel:
     """Learn from the rows that have a ``lang`` and a letter in their ``text``.
 
-    A language's reference is one excerpt each from at most ``docs_per_language`` documents, taken
+    A language's exemplar is one excerpt each from at most ``docs_per_language`` documents, taken
     at a place that a hash picks. Every task thins its rows to that number before the shuffle, so a
     dominant language is no burden. More than ``max_languages`` languages are an error.
     """
@@ -162,14 +164,13 @@ def fit_languages(
         draw.alias("draw"),
         whole_text(F.substring("text", start.cast("int"), excerpt_chars)).alias("excerpt"),
     )
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "excerpt"))
-    references = (
-        excerpts.withColumn("place", place)
-        .where(F.col("place") <= docs_per_language)
-        .groupBy("lang")
-        .agg(F.array_join(F.sort_array(F.collect_set("excerpt")), " ").alias("text"))
-    )
-    built = map_batches(references, _build_automata, "lang string, length long, edges binary")
+    excerpts = excerpts.withColumn("heat", F.spark_partition_id() % _HEATS)
+    for keys in (["lang", "heat"], ["lang"]):
+        place = F.row_number().over(Window.partitionBy(*keys).orderBy("draw", "excerpt"))
+        excerpts = excerpts.withColumn("place", place).where(F.col("place") <= docs_per_language)
+    joined = F.array_join(F.sort_array(F.collect_set("excerpt")), " ")
+    exemplars = excerpts.groupBy("lang").agg(joined.alias("text"))
+    built = map_batches(exemplars, _build_automata, "lang string, length long, edges binary")
     rows = built.orderBy("lang").limit(max_languages + 1).collect()
     if len(rows) > max_languages:
         raise ValueError(f"the documents have more than {max_languages} languages")
@@ -182,7 +183,12 @@ def fit_languages(
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.1) -> DataFrame:
-    """The rows, with all columns, whose text has a learned language and at least this score."""
+    """The rows, with all columns, whose text has a learned language and at least this score.
+
+    A model without languages cannot reject any, and keeps every text that has a letter.
+    """
+    if not model.automata:
+        return docs.where(_has_letter("text"))
     found = model.identify()
     return docs.where((found["lang_pred"] != UNDETERMINED) & (found["score"] >= min_score))
 
@@ -202,11 +208,11 @@ def _has_letter(text: Column | str) -> Column:
     return F.regexp_like(text, F.lit(r"\p{L}"))
 
 
-def _build_automata(references: pa.RecordBatch) -> dict:
-    data, lengths = letters_and_spaces(references["text"])
+def _build_automata(exemplars: pa.RecordBatch) -> dict:
+    data, lengths = letters_and_spaces(exemplars["text"])
     built = [SuffixAutomaton.of(part.tobytes()) for part in np.split(data, np.cumsum(lengths)[:-1])]
     edges = [np.stack([each.sources, each.symbols, each.targets]).tobytes() for each in built]
-    return {"lang": references["lang"], "length": lengths, "edges": edges}
+    return {"lang": exemplars["lang"], "length": lengths, "edges": edges}
 
 
 def _cut_into_windows(data: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
