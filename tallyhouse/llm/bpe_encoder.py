@@ -141,7 +141,7 @@ class Encoder:
         return short_first.take(np.argsort(np.argsort(long, kind="stable")))
 
     def _merge(self, pieces: pa.Array) -> pa.Array:
-        """Plain BPE on all pieces side by side: in each round, each applies its earliest merge."""
+        """Plain BPE on all pieces side by side: in each step, each applies its earliest merge."""
         data, offsets = flat_bytes(pieces)
         closed, real = data[offsets[1:] - 1] == END, np.flatnonzero(data != END)
         is_last = np.append(data == END, False)[real + 1]

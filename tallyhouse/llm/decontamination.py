@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.arrays import list_array, mix, offsets_of, ranges, struct_array
 from tallyhouse.llm.words import NOT_SPACE_OR_PUNCTUATION, Words, gram_hashes, split_words
 from tallyhouse.llm.workers import batch_function, whole_text
-from tallyhouse.operators.skew import balanced_join, lookup
+from tallyhouse.operators.skew import balanced_join, lookup, shuffle_join
 from tallyhouse.sources.tables import settle
 
 _SEEDS = """n_words long, seeds array<struct<span: int, fingerprint: long, position: int,
@@ -54,7 +54,7 @@ def find_overlaps(
         )
         .withColumn("hit_words", F.sort_array(F.array_distinct(F.flatten(covered))))
     )
-    return scanned.join(found.hint("merge"), "row_key", "left").select(
+    return shuffle_join(scanned, found, ["row_key"], "left").select(
         F.col("name").alias("doc_id"),
         "n_words",
         F.coalesce("hit_words", F.array()).alias("hit_words"),

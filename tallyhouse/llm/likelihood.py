@@ -24,7 +24,7 @@ from tallyhouse.llm.arrays import list_array, offsets_of, struct_array, sums
 from tallyhouse.llm.lattice import Lattice, Pieces
 from tallyhouse.llm.words import Words, split_words
 from tallyhouse.llm.workers import batch_function, map_batches, whole_text
-from tallyhouse.operators.skew import lookup
+from tallyhouse.operators.skew import lookup, shuffle_join
 from tallyhouse.sources.tables import settle, use_all_cores
 
 _SUMS = ("n_known", "word_score", "lattice_score")
@@ -67,12 +67,12 @@ def count_words(docs: DataFrame, training: Column) -> DataFrame:
     return settle(partial_counts.groupBy("word").agg(*totals), "words")
 
 
-def adapt_scores(words: DataFrame, pieces: Pieces, rounds: int = 1) -> PieceModel:
+def adapt_scores(words: DataFrame, pieces: Pieces, iterations: int = 1) -> PieceModel:
     """Move the vocabulary's scores towards all training words by EM. The pieces never change."""
     model = PieceModel.of(pieces)
     ends = words.where(F.col("word") == "").agg(F.sum("training")).first()[0] or 0
     learned = use_all_cores(words.where((F.col("word") != "") & (F.col("training") > 0)))
-    for _ in range(rounds):
+    for _ in range(iterations):
         model = PieceModel.of(pieces, _expected_uses(learned, model), ends)
     return model
 
@@ -81,7 +81,7 @@ def score_documents(
     docs: DataFrame,
     training: Column,
     pieces: Pieces,
-    rounds: int = 1,
+    iterations: int = 1,
     smoothing: float = 0.1,
     max_frequent_words: int = 200_000,
 ) -> DataFrame:
@@ -90,12 +90,12 @@ def score_documents(
     Returns ``doc_id``, ``n_tokens`` (words and the end), ``n_known`` (those seen in training),
     ``train_tokens``, and two base-10 log probabilities: ``lattice_score`` over all segmentations,
     and for comparison ``word_score`` under word counts with additive ``smoothing``. With no
-    ``rounds``, the vocabulary's scores are used as they are.
+    ``iterations``, the vocabulary's scores are used as they are.
 
     A null or blank text is only its end. Repeated rows and null ids each keep their own result.
     """
     words = count_words(docs, training)
-    model = adapt_scores(words, pieces, rounds)
+    model = adapt_scores(words, pieces, iterations)
     # Words are tallied by the power of two below their count, so this has at most 63 rows.
     tiers = (
         words.groupBy(F.length(F.bin("total")).alias("tier"))
@@ -180,4 +180,4 @@ def _add_up(docs: DataFrame, scores: DataFrame, min_frequent_count: int) -> Data
     rest = lookup(rare, scores.drop("total"), ["word"], "inner").groupBy("row_key")
     rest = rest.agg(*[F.sum(name).alias(f"rare_{name}") for name in _SUMS])
     totals = [(F.col(name) + F.coalesce(f"rare_{name}", F.lit(0))).alias(name) for name in _SUMS]
-    return scanned.join(rest.hint("merge"), "row_key", "left").select("doc_id", "n_tokens", *totals)
+    return shuffle_join(scanned, rest, ["row_key"], "left").select("doc_id", "n_tokens", *totals)

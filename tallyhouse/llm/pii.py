@@ -42,7 +42,7 @@ class SpanClassifier:
         Spans of a ``base`` kind hold by rule and always stay. Null is empty.
         """
 
-        def judge(candidate: Column) -> Column:
+        def classify(candidate: Column) -> Column:
             weights = [F.get(_literal(self.feature_weights), slot) for slot in _features(candidate)]
             log_odds = self._vote_log_odds(candidate["kind"], _votes(candidate)) + sum(weights)
             base = candidate["kind"] < len(BASE_KINDS)
@@ -54,7 +54,7 @@ class SpanClassifier:
                 F.when(base, 1.0).otherwise(_sigmoid(log_odds)).alias("probability"),
             )
 
-        return F.filter(F.transform(_candidates(text), judge), lambda s: s["probability"] > 0.5)
+        return F.filter(F.transform(_candidates(text), classify), lambda s: s["probability"] > 0.5)
 
     def _vote_log_odds(self, kind: Column, votes: list[Column]) -> Column:
         weights = _log_odds(np.array(list(self.reliabilities.values()))).tolist()
@@ -101,12 +101,12 @@ def fit_span_classifier(docs: DataFrame) -> SpanClassifier:
 
 
 def estimate_reliabilities(
-    kinds: np.ndarray, votes: np.ndarray, counts: np.ndarray, rounds: int = 200
+    kinds: np.ndarray, votes: np.ndarray, counts: np.ndarray, iterations: int = 200
 ) -> tuple[np.ndarray, np.ndarray]:
     """The share of personal spans per kind, and each labeler's share of right votes, by EM."""
     shares = np.full(len(KINDS), _PRIOR_SHARE)
     reliabilities = np.full(votes.shape[1], _PRIOR_RELIABILITY)
-    for _ in range(rounds):
+    for _ in range(iterations):
         personal = counts * sigmoid(_log_odds(shares)[kinds] + votes @ _log_odds(reliabilities))
         shares = np.bincount(kinds, personal, len(KINDS)) + _PRIOR_SPANS * _PRIOR_SHARE
         shares /= np.bincount(kinds, counts, len(KINDS)) + _PRIOR_SPANS

@@ -47,7 +47,7 @@ class PatternLabeler:
         return F.when(found, self.vote).otherwise(0)
 
 
-_REFERENCE_NUMBER = _shortly_after("build invoice isbn order part serial sku tracking version")
+_ARTICLE_NUMBER = _shortly_after("build invoice isbn order part serial sku tracking version")
 
 LABELERS: dict[str, Callable[[Column], Column]] = {
     "strict_format": PatternLabeler(
@@ -108,7 +108,7 @@ LABELERS: dict[str, Callable[[Column], Column]] = {
         -1,
         "before",
         {
-            **dict.fromkeys(("card", "account", "local_phone", "national_id"), _REFERENCE_NUMBER),
+            **dict.fromkeys(("card", "account", "local_phone", "national_id"), _ARTICLE_NUMBER),
             "secret": _shortly_after("checksum commit digest hash md5 revision sha1 sha256"),
             "date": _shortly_after("dated published released updated"),
             "name": _word_of("in near of the") + " $",

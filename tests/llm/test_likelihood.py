@@ -59,9 +59,9 @@ def test_a_document_scores_its_words_and_its_end(spark, max_frequent_words):
 
 
 def test_training_helps_like_texts_and_ignores_held_out_ones(spark):
-    def scores(last_text: str, rounds: int) -> list[float]:
+    def scores(last_text: str, passes: int) -> list[float]:
         docs = documents(spark, ["zz zzz " * 3000, "zzzz z", *ODD_TEXTS, last_text])
-        return by_id(score_documents(docs, F.col("doc_id") == 0, PIECES, rounds), "lattice_score")
+        return by_id(score_documents(docs, F.col("doc_id") == 0, PIECES, passes), "lattice_score")
 
     trained = scores("ab", 1)
     assert trained[1] > scores("ab", 0)[1] + 5
