@@ -16,7 +16,8 @@ from tallyhouse.sources.tables import settle, use_all_cores
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the texts that have no letter or that no language of the corpus explains.
 
-    The languages are learned from the rows that name one. If none does, no row stays.
+    The languages are learned from the rows that name one. If none does, all texts with a letter
+    stay.
     """
     return language.keep_identified(docs, language.fit_languages(docs))
 
