@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import Month, in_months
 from tallyhouse.functions.names import column, columns, quote
 from tallyhouse.operators.ordering import number_rows
-from tallyhouse.operators.skew import MAX_BROADCAST_HASHES, having_key_hashes, lookup
+from tallyhouse.operators.skew import MAX_BROADCAST_HASHES, having_key_hashes, lookup, shuffle_join
 
 
 class TouchedMonths(NamedTuple):
@@ -75,7 +75,7 @@ def absent_from(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> Dat
     """
     batch, stored = batch.alias("batch"), stored.alias("stored")
     same_key = [F.col(f"batch.{quote(k)}").eqNullSafe(F.col(f"stored.{quote(k)}")) for k in keys]
-    return batch.join(stored, same_key, "left_anti")
+    return batch.join(stored.hint("merge"), same_key, "left_anti")
 
 
 def assign_surrogate_keys(
@@ -95,7 +95,8 @@ def assign_surrogate_keys(
     known_id = column(id_column)
     if last_id is None:
         last_id = stored.agg(F.max(known_id)).first()[0] or 0
-    matched = batch.join(stored.select(*columns(natural_key), known_id), list(natural_key), "left")
+    known = stored.select(*columns(natural_key), known_id)
+    matched = shuffle_join(batch, known, natural_key, "left")
     new_keys_first = [known_id.isNotNull(), *columns(order_by)]
     rows = (
         number_rows(matched, new_keys_first, "_arrival")

@@ -84,9 +84,9 @@ def minimum_pay_count(sheets: Sheets, floor: float) -> DataFrame:
         F.count_if(salary == floor).alias("at_floor"),
         F.count_if(salary.isNull()).alias("no_salary"),
     )
-    players = players.join(_performance_counts(sheets), "player_id", "left")
+    players = shuffle_join(players, _performance_counts(sheets), ["player_id"], "left")
     repeats = F.coalesce("performances", F.lit(1)) * F.coalesce("teams", F.lit(1))
-    totals = players.join(teams, "player_id", "left").agg(
+    totals = shuffle_join(players, teams, ["player_id"], "left").agg(
         F.min("lowest").alias("min_salary"),
         F.coalesce(F.sum(repeats * F.col("at_floor")), F.lit(0)).alias("at_floor"),
         F.coalesce(F.sum(repeats * F.col("no_salary")), F.lit(0)).alias("no_salary"),

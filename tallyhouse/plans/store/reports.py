@@ -155,8 +155,16 @@ def latest_invoice_totals(sales: Sales) -> DataFrame:
         .groupBy(sales.invoice_key, *sales.customer_key)
         .agg(_cents(), F.min("load_order").alias("load_order"))
     )
+    latest = (
+        sales.with_invoice_ids(invoices)
+        .groupBy(*sales.customer_key)
+        .agg(
+            F.max("invoice_id").alias("invoice_id"),
+            F.max_by("cents", "invoice_id").alias("cents"),
+        )
+    )
     return (
-        sales.with_customers(sales.last_invoices(invoices))
+        sales.with_customers(latest)
         .select(*CUSTOMER, "invoice_id", _dollars("cents").alias("total_sales"))
         .orderBy(*CUSTOMER)
     )

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_parts
-from tallyhouse.operators.groups import last_per_key
 from tallyhouse.operators.ordering import number_rows
 from tallyhouse.operators.skew import lookup, shuffle_join
 from tallyhouse.plans.store import feed
@@ -36,8 +35,8 @@ class Sales(ABC):
         """Make sure that rows with a customer key also have the customer's four fields."""
 
     @abstractmethod
-    def last_invoices(self, invoices: DataFrame) -> DataFrame:
-        """Of all invoices, given with their least ``load_order``, each customer's last, with id."""
+    def with_invoice_ids(self, invoices: DataFrame) -> DataFrame:
+        """Make sure that all invoices, given with their least ``load_order``, have their id."""
 
     def with_products(self, rows: DataFrame) -> DataFrame:
         """Add the description and price to rows with a ``prod_id``."""
@@ -59,14 +58,14 @@ class StoredSales(Sales):
         self._customers = tables["customer"]
         self.products, self.zips = tables["product"], tables["zip"]
         self.visits = tables["invoice"].select("invoice_id", "cust_id", "year", "month")
-        lines = tables["invoice_line"].join(self.visits, ["invoice_id", "year", "month"])
+        lines = shuffle_join(tables["invoice_line"], self.visits, ["invoice_id", "year", "month"])
         self.lines = self.purchases = lines.withColumn("load_order", F.col("invoice_id"))
 
     def with_customers(self, rows: DataFrame) -> DataFrame:
         return lookup(rows, self._customers, ["cust_id"])
 
-    def last_invoices(self, invoices: DataFrame) -> DataFrame:
-        return last_per_key(invoices, self.customer_key, ["load_order"])
+    def with_invoice_ids(self, invoices: DataFrame) -> DataFrame:
+        return invoices
 
 
 class FeedSales(Sales):
@@ -93,13 +92,8 @@ class FeedSales(Sales):
     def with_customers(self, rows: DataFrame) -> DataFrame:
         return rows
 
-    def last_invoices(self, invoices: DataFrame) -> DataFrame:
-        # All invoices must be counted, but only the last ones take their customer through the sort.
-        last = last_per_key(invoices, self.customer_key, ["load_order"])
-        places = shuffle_join(invoices.select("load_order"), last, ["load_order"], "left")
-        in_load_order = [F.col("load_order")[name] for name in feed.LOAD_ORDER]
-        ranked = number_rows(places, in_load_order, "invoice_id")
-        return ranked.dropna(subset=self.invoice_key)
+    def with_invoice_ids(self, invoices: DataFrame) -> DataFrame:
+        return number_rows(invoices, [F.col("load_order")], "invoice_id")
 
     def with_products(self, rows: DataFrame) -> DataFrame:
         # A product's first row is the first row of a line, so its price needs no scan of its own.
