@@ -7,11 +7,11 @@ train a naive Bayes classifier that adds a span's shape, its first word and the
 the votes, and so reaches spans on which every labeler abstains.
 """
 
+import codecs
 import json
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -123,22 +123,27 @@ def redact(docs: DataFrame, classifier: SpanClassifier) -> DataFrame:
     Overlapping spans become one, named after the first. Other texts, and nulls, stay as they are.
     """
     found = docs.select(F.struct("*").alias("row"), classifier.spans().alias("spans"))
-    affected = F.when(F.size("spans") > 0, whole_text("row.text"))
-    replaced = F.coalesce(batch_function(_replace, "string")(affected, "spans"), "row.text")
-    return found.select(F.col("row").withField("text", replaced).alias("row")).select("row.*")
-
-
-def _replace(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    def replace_in(text: str, found: list[dict]) -> str:
-        parts, done = [], 0
-        for span in found:
-            if span["start"] >= done:
-                parts += [text[done : span["start"]], f"[{span['kind'].upper()}]"]
-            done = max(done, span["end"])
-        return "".join([*parts, text[done:]])
-
-    rows = zip(texts.to_pylist(), spans.to_pylist())
-    return pa.array([text and replace_in(text, found) for text, found in rows], pa.string())
+    replaced = _replace(whole_text("row.text"), F.col("spans"))
+    text = F.when(F.size("spans") > 0, replaced).otherwise(F.col("row.text"))
+    return found.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+
+
+def _replace(text: Column, spans: Column) -> Column:
+    """With starts and ends sorted apart, text is kept from each end up to the next start."""
+    resumes = F.array_prepend(F.sort_array(spans["end"]), 0)
+
+    def splice(characters: Column) -> Column:
+        def up_to(resume: Column, span: Column) -> Column:
+            length = F.coalesce(4 * (span["start"] - resume), F.octet_length(characters))
+            kept = F.substr(characters, (4 * resume + 1).cast("int"), length.cast("int"))
+            label = F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
+            decoded = F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), kept), "UTF-32")
+            return F.when(length >= 0, F.concat_ws("", decoded, label))
+
+        return F.array_join(F.zip_with(resumes, spans, up_to), "")
+
+    # At four bytes per character, a cut need not count from the start of the text.
+    return F.transform(F.array(F.encode(text, "UTF-32")), splice)[0]
 
 
 def _candidates(text: Column | str) -> Column:

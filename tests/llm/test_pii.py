@@ -19,6 +19,7 @@ REDACTED = {
     "Pay with 4111 1111 1111 1111 today": "Pay with [CARD] today",
     "Call +1 (555) 010-7788 or (555) 010-9911.": "Call [PHONE] or [LOCAL_PHONE].",
     "+192.168.100.200@example.org": "[EMAIL]",
+    "\ufeffa@b.c\ufeff1.1.1.1+1234567890": "\ufeff[EMAIL]\ufeff[IP][PHONE]",
     'token = "9f8e7d6c5b4a39281706f5e4d3c2b1a0"': 'token = "[SECRET]"',
     "Her SSN is 123-45-6789.": "Her SSN is [NATIONAL_ID].",
     "Send it to DE00 1234 5678 9012 3456 78 soon": "Send it to [IBAN] soon",
