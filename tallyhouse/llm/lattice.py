@@ -8,7 +8,7 @@ import pandas as pd
 import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 
-from tallyhouse.llm.arrays import flat_bytes, owners, run_offsets
+from tallyhouse.llm.arrays import flat_bytes, owners, run_offsets, sums
 
 # Zipf's law with this offset turns ranks into probabilities.
 _RANK_OFFSET = 10
@@ -61,7 +61,11 @@ class Pieces:
 
 
 class Lattice:
-    """The lattices of a batch of words: a node between any two bytes, an arc per piece found."""
+    """The lattices of a batch of words: a node between any two bytes, an arc per piece found.
+
+    Every path goes through a node that no arc spans, so the *segments* between such nodes are
+    independent. All of them are summed side by side, which keeps text without spaces fast.
+    """
 
     def __init__(self, pieces: Pieces, words: pa.Array):
         data, offsets = flat_bytes(words)
@@ -77,16 +81,21 @@ class Lattice:
             if not len(starts):
                 break
         starts, ends, self._pieces = np.hstack(arcs)
-        # A word has one node more than it has bytes, so nodes run ahead of bytes by its number.
-        self._words = word_at[starts]
-        self._sources, self._targets = starts + self._words, ends + self._words
-        bounds = offsets + np.arange(len(offsets))
+        gaps = len(data) + 1
+        entering = np.bincount(starts + 1, minlength=gaps) - np.bincount(ends, minlength=gaps)
+        cuts = np.flatnonzero(np.cumsum(entering) == 0)
+        self._word_offsets = cuts.searchsorted(offsets)
+        # A segment has one node more than it has bytes, so nodes run ahead of bytes by its number.
+        self._segments = owners(cuts).astype(np.int32)[starts]
+        self._sources, self._targets = starts + self._segments, ends + self._segments
+        bounds = cuts + np.arange(len(cuts))
         self._first, self._last, self._size = bounds[:-1], bounds[1:] - 1, bounds[-1]
 
     def log_likelihoods(self, log_probabilities: np.ndarray) -> np.ndarray:
         """The natural logarithm of each word's probability, summed over its segmentations."""
         weights = log_probabilities[self._pieces]
-        return self._sum_paths(self._first, self._sources, self._targets, weights)[self._last]
+        forward = self._sum_paths(self._first, self._sources, self._targets, weights)
+        return sums(forward[self._last], self._word_offsets)
 
     def expected_counts(self, log_probabilities: np.ndarray, occurrences: np.ndarray) -> np.ndarray:
         """How often each piece is expected to be used, if each word occurs so many times."""
@@ -94,14 +103,15 @@ class Lattice:
         forward = self._sum_paths(self._first, self._sources, self._targets, weights)
         backward = self._sum_paths(self._last, self._targets, self._sources, weights)
         through = forward[self._sources] + weights + backward[self._targets]
-        uses = np.exp(through - forward[self._last][self._words]) * occurrences[self._words]
+        repeats = occurrences.repeat(np.diff(self._word_offsets))
+        uses = np.exp(through - forward[self._last][self._segments]) * repeats[self._segments]
         return np.bincount(self._pieces, uses, len(log_probabilities))
 
     def _sum_paths(
         self, origins: np.ndarray, sources: np.ndarray, targets: np.ndarray, weights: np.ndarray
     ) -> np.ndarray:
-        """The log weight of all paths to each node. A step fills one distance in all words."""
-        distances = np.abs(targets - origins[self._words])
+        """The log weight of all paths to each node. A step fills one distance in all segments."""
+        distances = np.abs(targets - origins[self._segments])
         order = np.argsort(distances << 32 | targets, kind="stable")
         sources, weights = sources[order], weights[order]
         arrivals = run_offsets(targets[order])

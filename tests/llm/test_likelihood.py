@@ -45,6 +45,13 @@ def test_lattice_equals_enumerating_all_segmentations():
     assert lattice.expected_counts(logs, occurrences) == pytest.approx(uses)
 
 
+def test_a_word_of_a_million_bytes_scores_the_sum_of_its_segments():
+    lattice = Lattice(PIECES, pa.array(["z", "zababz", "z" + "ababz" * 200_000]))
+    start, once, long = lattice.log_likelihoods(np.log(PIECES.probabilities))
+    assert once == pytest.approx(math.log(marginal(b"zababz")))
+    assert long == pytest.approx(start + 200_000 * (once - start))
+
+
 @pytest.mark.parametrize("max_frequent_words", [0, 3, 1000])
 def test_a_document_scores_its_words_and_its_end(spark, max_frequent_words):
     texts, ids = ["AB aba ab", "AB aba ab", "é\tb ab", None, " "], [1, 1, None, None, 2]
