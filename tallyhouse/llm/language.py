@@ -7,7 +7,9 @@ lengths, and the language that describes the document in the fewest bits wins.
 """
 
 import math
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,10 +23,11 @@ from tallyhouse.llm.workers import batch_function, map_batches, whole_text
 
 UNDETERMINED = "und"
 
-# Texts are parsed in windows of this many bytes, side by side, so no phrase is longer.
-WINDOW_BYTES = 256
+# Texts are parsed in windows of this many bytes, side by side, each after a run-up over the end of
+# the one before. Both affect only the speed.
+_WINDOW_BYTES, _RUN_UP_BYTES = 256, 96
 
-_PHRASE_LENGTH_BITS = math.log2(WINDOW_BYTES)
+_PHRASE_LENGTH_BITS = 8
 # The greedy code is several times longer than an ideal one, and its differences likewise.
 _BITS_PER_DOUBLED_ODDS = 8
 # The excerpts of a language are chosen within this many groups of tasks first, then among those.
@@ -35,6 +38,23 @@ _LETTERS_OR_SPACE = bytes(
 )
 
 
+class Windows(NamedTuple):
+    """A matrix of bytes with one padded window per column, and the offsets between the texts."""
+
+    matrix: np.ndarray
+    offsets: np.ndarray
+
+    @classmethod
+    def of(cls, data: np.ndarray, lengths: np.ndarray) -> "Windows":
+        """Cut up the bytes of consecutive texts with these lengths."""
+        padding = -lengths % _WINDOW_BYTES
+        filled = np.repeat(np.tile([True, False], len(lengths)), np.ravel([lengths, padding], "F"))
+        padded = np.full(len(filled), _PADDING, np.uint8)
+        padded[filled] = data
+        matrix = np.ascontiguousarray(padded.reshape(-1, _WINDOW_BYTES).T)
+        return cls(matrix, offsets_of((lengths + padding) // _WINDOW_BYTES))
+
+
 @dataclass(frozen=True)
 class SuffixAutomaton:
     """The transitions for an exemplar of ``length`` bytes. State 0 is the start."""
@@ -71,15 +91,25 @@ class SuffixAutomaton:
         edges = [(state, *move) for state, out in enumerate(moves) for move in out.items()]
         return cls(len(exemplar), *np.array(edges, np.int32).reshape(-1, 3).T)
 
-    def count_phrases(self, windows: np.ndarray) -> np.ndarray:
-        """The number of longest matches in each column of a matrix of bytes."""
+    def count_phrases(self, windows: Windows) -> np.ndarray:
+        """The number of longest matches in each text, exactly as a parse from its start gives.
+
+        Parses that begin at different bytes soon fall in step, so a run-up nearly always finds the
+        state in which a window begins. The windows where it did not are parsed again, in turn.
+        """
         columns, table = self._parsing_table()
-        states = np.zeros(windows.shape[1], np.int32)
-        phrases = np.zeros(windows.shape[1], np.int16)
-        for symbols in translate(windows, columns, np.uint8):
-            states = table.take(np.abs(states) + symbols)
-            phrases += states < 0
-        return phrases
+        symbols = translate(windows.matrix, columns, np.uint8)
+        follows = np.ones(symbols.shape[1] + 1, bool)
+        follows[windows.offsets] = False
+        guesses, _ = _parse(table.take, symbols[-_RUN_UP_BYTES:], 0)
+        starts = np.roll(guesses, 1) * follows[:-1]
+        ends, phrases = _parse(table.take, symbols, starts)
+        for at in np.flatnonzero(follows[:-1] & (starts != np.roll(ends, 1))).tolist():
+            while follows[at] and starts[at] != ends[at - 1]:
+                starts[at] = start = ends.item(at - 1)
+                ends[at], phrases[at] = _parse(table.item, symbols[:, at].tolist(), start)
+                at += 1
+        return sums(phrases, windows.offsets, np.int64)
 
     def _parsing_table(self) -> tuple[bytes, np.ndarray]:
         """The column of each byte, and the row offset that follows each state and column.
@@ -135,9 +165,8 @@ class LanguageModel:
 
     def _compete(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         data, lengths = letters_and_spaces(texts)
-        windows, offsets = _cut_into_windows(data, lengths)
-        automata = self.automata.values()
-        phrases = np.column_stack([sums(each.count_phrases(windows), offsets) for each in automata])
+        windows, automata = Windows.of(data, lengths), self.automata.values()
+        phrases = np.column_stack([each.count_phrases(windows) for each in automata])
         bits = phrases * [math.log2(each.length) + _PHRASE_LENGTH_BITS for each in automata]
         winner, fewest = bits.argmin(axis=1), bits.min(axis=1)
         odds = np.exp2((fewest[:, None] - bits) / _BITS_PER_DOUBLED_ODDS).sum(axis=1)
@@ -215,11 +244,10 @@ def _build_automata(exemplars: pa.RecordBatch) -> dict:
     return {"lang": exemplars["lang"], "length": lengths, "edges": edges}
 
 
-def _cut_into_windows(data: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A matrix with one padded window per column, and the column offsets between the texts."""
-    padding = -lengths % WINDOW_BYTES
-    filled = np.repeat(np.tile([True, False], len(lengths)), np.ravel([lengths, padding], "F"))
-    padded = np.full(len(filled), _PADDING, np.uint8)
-    padded[filled] = data
-    windows = np.ascontiguousarray(padded.reshape(-1, WINDOW_BYTES).T)
-    return windows, offsets_of((lengths + padding) // WINDOW_BYTES)
+def _parse(look_up: Callable, symbols: Iterable, state: np.ndarray | int) -> tuple:
+    """The last state and the number of phrases opened, for one window or an array of them."""
+    phrases = 0
+    for symbol in symbols:
+        state = look_up(abs(state) + symbol)
+        phrases += state < 0
+    return abs(state), phrases

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import jobs
-from tallyhouse.llm.language import SuffixAutomaton, fit_languages, keep_identified
+from tallyhouse.llm.language import SuffixAutomaton, Windows, fit_languages, keep_identified
 from tests.llm.samples import ODD_TEXTS, by_id, documents, fold_of, sample_rows
 from tests.support import SAMPLE_DIR, frame
 
@@ -34,14 +34,24 @@ def longest_matches(text: bytes, exemplar: bytes) -> int:
     return phrases
 
 
+def count_phrases(texts: list[bytes], exemplar: bytes) -> list[int]:
+    windows = Windows.of(np.frombuffer(b"".join(texts), np.uint8), np.array([*map(len, texts)]))
+    return SuffixAutomaton.of(exemplar).count_phrases(windows).tolist()
+
+
+@pytest.mark.parametrize("longest", [50, 1500])
 @pytest.mark.parametrize("length", [1, 7, 400])
-def test_automaton_parses_like_a_substring_search(length):
+def test_automaton_parses_like_a_substring_search(length, longest):
     draw = random.Random(length)
     exemplar = bytes(draw.choices(b"aab c", k=length))
-    texts = [bytes(draw.choices(b"aaabb cz", k=draw.randint(0, 50))) for _ in range(200)]
-    windows = np.array([list(text.ljust(50, b"\0")) for text in texts], np.uint8).T
-    found = SuffixAutomaton.of(exemplar).count_phrases(windows)
-    assert found.tolist() == [longest_matches(text, exemplar) for text in texts]
+    texts = [bytes(draw.choices(b"aaabb cz", k=draw.randint(0, longest))) for _ in range(200)]
+    assert count_phrases(texts, exemplar) == [longest_matches(text, exemplar) for text in texts]
+
+
+def test_long_quotations_and_parses_that_never_fall_in_step_are_exact():
+    exemplar = b"aaaaaaa" + bytes(random.Random(1).choices(b"bcd ", k=2000))
+    texts = [exemplar, b"a" * 7000, b"", exemplar[100:612], b"a" * 7001, exemplar * 3]
+    assert count_phrases(texts, exemplar) == [1, 1000, 0, 1, 1001, 3]
 
 
 def test_held_out_accuracy(spark):
