@@ -70,7 +70,8 @@ def drop_contaminated(
     The text alone decides, so null and repeated ids do no harm.
     """
     name = F.unhex(F.md5(F.concat_ws(" ", "doc_id", "text")))
-    _, hits = _scan(docs, name, benchmark, window, gram)
+    # Under one id, all the items that share a passage meet a document only once.
+    _, hits = _scan(docs, name, benchmark.withColumn("item_id", F.lit(0)), window, gram)
     contaminated = settle(hits.select("name").distinct(), "contaminated")
     rows = docs.select(name.alias("name"), F.struct("*").alias("row"))
     return lookup(rows, contaminated, ["name"], "left_anti").select("row.*")
@@ -101,7 +102,9 @@ def _scan(
         return _seeds(words, {span: own == span for span in set(own.tolist()) - {0}}, gram)
 
     seeds = batch_function(item_seeds, _SEEDS)(whole_text())["seeds"]
-    items = settle(benchmark.select("item_id", F.inline(seeds)), "item-fingerprints")
+    # A repetitive item offers each stretch once, or it would multiply those of a like document.
+    items = benchmark.select("item_id", F.inline(seeds)).drop("position").distinct()
+    items = settle(items, "item-fingerprints")
     counts = dict(items.groupBy("span").count().collect())
     bloom = docs.sparkSession.sparkContext.broadcast(_bloom_filter(items, sum(counts.values())))
 

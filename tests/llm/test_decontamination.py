@@ -62,3 +62,9 @@ def test_only_contaminated_rows_go_whatever_their_ids(spark):
     assert kept.columns == docs.columns
     assert bag(kept, "doc_id", "text") == Counter([(1, nine_words), (None, None)])
     assert drop_contaminated(docs, frame(spark, BENCHMARK, [])).count() == 6
+
+
+def test_a_repetitive_item_does_not_multiply_a_repetitive_document(spark):
+    drone = "la " * 20_000
+    found = find_overlaps(documents(spark, [drone]), frame(spark, BENCHMARK, [(7, drone)]))
+    assert rows_of(found) == [(0, 20_000, list(range(20_000)), [7])]
