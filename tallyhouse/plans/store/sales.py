@@ -1,6 +1,7 @@
 """Sales history in the form that the reports need, from the warehouse or straight from the feed."""
 
 from abc import ABC, abstractmethod
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -72,23 +73,43 @@ class FeedSales(Sales):
     """The history that loading a feed would store, derived without storing anything.
 
     Customers and invoices keep their natural keys, so ids are only worked out for a report that
-    shows them, and resent lines are only removed for a report that they would change.
+    shows them, and resent lines are only removed for a report that they would change. Each frame
+    is planned when a report first asks for it.
     """
 
     customer_key = feed.CUSTOMER
     invoice_key = "sold_at"
 
     def __init__(self, rows: DataFrame, masters: MasterLists) -> None:
-        valid, months = feed.only_valid(rows, masters), month_parts(F.col("sold_at"))
-        self._masters = masters
-        self._first_lines = feed.first_lines(valid, "prod_desc", "unit_price")
-        self.products = feed.first_products(valid)
-        self.zips = feed.first_zips(feed.first_places(feed.check_feed(rows, masters)))
-        self.visits = self.purchases = valid.select(*feed.LINE).withColumns(months)
-        self.lines = self._first_lines.drop("prod_desc", "unit_price").withColumns(
-            {**months, "load_order": F.struct(*feed.LOAD_ORDER)}
+        self._rows, self._masters = rows, masters
+        self._valid = feed.only_valid(rows, masters)
+
+    @property
+    def visits(self) -> DataFrame:
+        return self.purchases
+
+    @cached_property
+    def purchases(self) -> DataFrame:
+        return self._valid.select(*feed.LINE).withColumns(month_parts(F.col("sold_at")))
+
+    @cached_property
+    def lines(self) -> DataFrame:
+        return self._first_lines.drop("prod_desc", "unit_price").withColumns(
+            {**month_parts(F.col("sold_at")), "load_order": F.struct(*feed.LOAD_ORDER)}
         )
 
+    @cached_property
+    def products(self) -> DataFrame:
+        return feed.first_products(self._valid)
+
+    @cached_property
+    def zips(self) -> DataFrame:
+        return feed.first_zips(feed.first_places(feed.check_feed(self._rows, self._masters)))
+
+    @cached_property
+    def _first_lines(self) -> DataFrame:
+        return feed.first_lines(self._valid, "prod_desc", "unit_price")
+
     def with_customers(self, rows: DataFrame) -> DataFrame:
         return rows
 
