@@ -1,13 +1,11 @@
 """Results must not change when shuffle files vanish while a result is only half read."""
 
-from collections import Counter
-
 import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.ordering import number_rows, number_within, sort_rows
 from tallyhouse.operators.skew import lookup
-from tests.support import bag
+from tests.support import bag, bag_across_a_loss
 
 OPERATORS = {
     "lookup": lambda rows: lookup(rows, rows.groupBy("key").count(), ["key"]),
@@ -21,15 +19,4 @@ OPERATORS = {
 def test_recomputed_partitions_fit_those_already_read(spark, at_scale, operator):
     hot_key = F.when(F.col("id") % 3 == 0, F.col("id")).otherwise(0)
     rows = spark.range(3000, numPartitions=5).distinct().withColumn("key", hot_key)
-    context = spark.sparkContext
-    result = operator(rows).rdd
-    partitions = list(range(result.getNumPartitions()))
-
-    before_the_loss = context.runJob(result, list, partitions[::2])
-    environment = context._jsc.sc().env()
-    executor = environment.blockManager().blockManagerId().executorId()
-    environment.mapOutputTracker().removeOutputsOnExecutor(executor)
-    after_the_loss = context.runJob(result, list, partitions[1::2])
-
-    assert before_the_loss and after_the_loss
-    assert Counter(map(tuple, before_the_loss + after_the_loss)) == bag(operator(rows))
+    assert bag_across_a_loss(operator(rows)) == bag(operator(rows))

@@ -63,7 +63,7 @@ ORDERS = {
 
 @pytest.fixture(scope="module", params=["sample", "awkward_at_scale", "empty"])
 def finished(spark, awkward_dir, empty_dir, request):
-    """An input folder and every job's outcome on it. Jobs run side by side to save time."""
+    """An input folder and each selected job's outcome on it. Jobs run side by side to save time."""
     folder, settings = {
         "sample": (SAMPLE_DIR, {}),
         "awkward_at_scale": (awkward_dir, AT_SCALE),
@@ -73,8 +73,10 @@ def finished(spark, awkward_dir, empty_dir, request):
     def run(job):
         return job(spark, folder).toArrow()
 
+    tests = [item for item in request.session.items if item.function is test_job_matches_sql]
+    selected = dict.fromkeys(test.callspec.params["name"] for test in tests)
     with configured(spark, settings), ThreadPoolExecutor(6) as pool:
-        outcomes = {name: pool.submit(run, job) for name, job in JOBS.items()}
+        outcomes = {name: pool.submit(run, JOBS[name]) for name in selected}
     return folder, outcomes
 
 

@@ -50,6 +50,21 @@ def bag(df: DataFrame, *names: str) -> Counter:
     return Counter(rows_of(df, *names))
 
 
+def bag_across_a_loss(df: DataFrame) -> Counter:
+    """Like ``bag``, but all shuffle files vanish when half of the partitions have been read."""
+    context, result = df.sparkSession.sparkContext, df.rdd
+    partitions = list(range(result.getNumPartitions()))
+
+    before_the_loss = context.runJob(result, list, partitions[::2])
+    environment = context._jsc.sc().env()
+    executor = environment.blockManager().blockManagerId().executorId()
+    environment.mapOutputTracker().removeOutputsOnExecutor(executor)
+    after_the_loss = context.runJob(result, list, partitions[1::2])
+
+    assert before_the_loss and after_the_loss
+    return Counter(map(tuple, before_the_loss + after_the_loss))
+
+
 def assert_rows(df: DataFrame, expected: Iterable[Sequence]) -> None:
     """Assert that a frame has these rows, in any order, up to floating-point noise."""
     assert_same_rows(rows_of(df), [tuple(row) for row in expected])
