@@ -2,8 +2,9 @@
 
 Of the k-gram hashes inside each window of words, only the smallest is kept as a fingerprint. Two
 texts that share a window pick the same k-gram in it, so joining their fingerprints meets every
-shared window. Each meeting is then extended word by word to both sides, and counts if it spans a
-window.
+shared window. Each hit is then extended to both sides, into the windows that picked its k-gram,
+and counts where an item's hit extends to the same words. That comparison is a join too, so a stock
+phrase of many items and many documents never pairs them all.
 
 A Bloom filter of bounded size drops, during the scan, most fingerprints that no item has. Only the
 rest are joined, each with its few neighbouring words; the texts themselves are never shuffled.
@@ -16,14 +17,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import list_array, mix, offsets_of, ranges, struct_array
+from tallyhouse.llm.arrays import list_array, mix, offsets_of, ranges, run_offsets, struct_array
 from tallyhouse.llm.words import NOT_SPACE_OR_PUNCTUATION, Words, gram_hashes, split_words
 from tallyhouse.llm.workers import batch_function, whole_text
 from tallyhouse.operators.skew import balanced_join, lookup, shuffle_join
 from tallyhouse.sources.tables import settle
 
-_SEEDS = """n_words long, seeds array<struct<span: int, fingerprint: long, position: int,
-    gram: array<string>, before: array<string>, after: array<string>>>"""
+_SEEDS = """n_words long,
+    seeds array<struct<span: int, fingerprint: long, start: int, context: array<string>>>"""
 
 # The filter has at most this many 64-bit words (32 MB). A key sets three bits of one word, which
 # are numbered by the six bits at each of these shifts.
@@ -69,7 +70,7 @@ def drop_contaminated(
 
     The text alone decides, so null and repeated ids do no harm.
     """
-    name = F.unhex(F.md5(F.concat_ws(" ", "doc_id", "text")))
+    name = F.unhex(F.md5(F.concat_ws(" ", F.xxhash64("doc_id"), "text")))
     # Under one id, all the items that share a passage meet a document only once.
     _, hits = _scan(docs, name, benchmark.withColumn("item_id", F.lit(0)), window, gram)
     contaminated = settle(hits.select("name").distinct(), "contaminated")
@@ -77,22 +78,25 @@ def drop_contaminated(
     return lookup(rows, contaminated, ["name"], "left_anti").select("row.*")
 
 
-def winnow(hashes: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
-    """The distinct positions of the rightmost minimum in the ``width`` hashes from each start."""
+def winnow(hashes: np.ndarray, starts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct positions of the rightmost minimum in the ``width`` hashes from each start.
+
+    Also returns the offsets between the runs of ascending ``starts`` that pick the same position.
+    """
     smallest, distances = hashes.copy(), np.zeros(len(hashes), np.int32)
     for distance in range(1, width):
         later, earlier = hashes[distance:], smallest[:-distance]
         np.putmask(distances[:-distance], later <= earlier, distance)
         np.minimum(earlier, later, out=earlier)
-    chosen = np.zeros(len(hashes), bool)
-    chosen[starts + distances[starts]] = True
-    return np.flatnonzero(chosen)
+    picks = starts + distances[starts]
+    cuts = run_offsets(picks)
+    return picks[cuts[:-1]], cuts
 
 
 def _scan(
     docs: DataFrame, name: Column, benchmark: DataFrame, window: int, gram: int
 ) -> tuple[DataFrame, DataFrame]:
-    """One stored row per document, and one row per stretch that it shares with an item."""
+    """One stored row per document, and one row per window that it shares with an item."""
     if window < 1 or gram < 1:
         raise ValueError("window and gram must be positive")
 
@@ -102,11 +106,12 @@ def _scan(
         return _seeds(words, {span: own == span for span in set(own.tolist()) - {0}}, gram)
 
     seeds = batch_function(item_seeds, _SEEDS)(whole_text())["seeds"]
-    # A repetitive item offers each stretch once, or it would multiply those of a like document.
-    items = benchmark.select("item_id", F.inline(seeds)).drop("position").distinct()
-    items = settle(items, "item-fingerprints")
-    counts = dict(items.groupBy("span").count().collect())
-    bloom = docs.sparkSession.sparkContext.broadcast(_bloom_filter(items, sum(counts.values())))
+    # A repetitive item offers each window once, or it would multiply those of a like document.
+    items = _extend(benchmark.select("item_id", F.inline(seeds))).drop("first", "last").distinct()
+    items = settle(items, "item-windows")
+    known = settle(items.select("span", "fingerprint").distinct(), "item-fingerprints")
+    counts = dict(known.groupBy("span").count().collect())
+    bloom = docs.sparkSession.sparkContext.broadcast(_bloom_filter(known, sum(counts.values())))
 
     def document_seeds(texts: pa.Array) -> pa.Array:
         words = split_words(texts, NOT_SPACE_OR_PUNCTUATION)
@@ -116,13 +121,10 @@ def _scan(
     rows = docs.select(name.alias("name"), found.alias("found"))
     row_key = F.monotonically_increasing_id().alias("row_key")
     scanned = settle(rows.select(row_key, "name", "found.*"), "fingerprints")
-    item_words = [F.col(part).alias(f"item_{part}") for part in ("gram", "before", "after")]
-    met = balanced_join(
-        scanned.select("row_key", "name", F.inline("seeds")),
-        items.select("span", "fingerprint", "item_id", *item_words),
-        ["span", "fingerprint"],
-    )
-    return scanned, _extend(met)
+    offered = scanned.select("row_key", "name", F.inline("seeds"))
+    met = lookup(offered, known, ["span", "fingerprint"], "left_semi")
+    hits = balanced_join(_extend(met), items, ["span", "fingerprint", "words"])
+    return scanned, hits.select("row_key", "name", "item_id", "first", "last")
 
 
 def _seeds(
@@ -131,62 +133,52 @@ def _seeds(
     gram: int,
     wanted: Callable[[np.ndarray], np.ndarray] | None = None,
 ) -> pa.Array:
-    """Each text's fingerprints with the words around them.
+    """Each text's fingerprints, with the words of the windows that picked them as ``context``.
 
     ``spans`` maps a window length to the texts that are winnowed with it.
     """
     word_hashes, lengths = words.hashes(), np.diff(words.offsets)
-    found = [np.zeros((3, 0), np.int64)]
+    found = [np.zeros((4, 0), np.int64)]
     for span, applies in spans.items():
         width = min(gram, span)
         hashes = gram_hashes(word_hashes, width)
         windows = ranges(words.offsets[:-1], np.maximum(lengths - span + 1, 0) * applies)
-        chosen = winnow(hashes, windows, span - width + 1)
-        seeds = np.stack([chosen, mix(hashes[chosen]).view(np.int64), np.full(len(chosen), span)])
-        found.append(seeds if wanted is None else seeds[:, wanted(seeds[1])])
+        chosen, cuts = winnow(hashes, windows, span - width + 1)
+        starts, ends = windows[cuts[:-1]], windows[cuts[1:] - 1] + span
+        fingerprints = mix(hashes[chosen]).view(np.int64)
+        seeds = np.stack([starts, ends, fingerprints, np.full(len(chosen), span)])
+        found.append(seeds if wanted is None else seeds[:, wanted(fingerprints)])
     found = np.hstack(found)
-    at, fingerprints, span = found[:, np.argsort(found[0], kind="stable")]
-    text = np.searchsorted(words.offsets, at, side="right") - 1
-    text_start, text_end = words.offsets[text], words.offsets[text + 1]
-    gram_end = at + np.minimum(gram, span)
-
-    def between(starts: np.ndarray, ends: np.ndarray) -> pa.Array:
-        values = words.vocabulary.take(words.ids[ranges(starts, ends - starts)])
-        return list_array(values, offsets_of(ends - starts))
-
+    starts, ends, fingerprints, span = found[:, np.argsort(found[0], kind="stable")]
+    offsets = starts.searchsorted(words.offsets)
+    context = words.vocabulary.take(words.ids[ranges(starts, ends - starts)])
     seeds = struct_array(
         span=span,
         fingerprint=fingerprints,
-        position=at - text_start,
-        gram=between(at, gram_end),
-        before=between(np.maximum(gram_end - span, text_start), at),
-        after=between(gram_end, np.minimum(at + span, text_end)),
+        start=starts - words.offsets[:-1].repeat(np.diff(offsets)),
+        context=list_array(context, offsets_of(ends - starts)),
     )
-    return struct_array(n_words=lengths, seeds=list_array(seeds, at.searchsorted(words.offsets)))
-
+    return struct_array(n_words=lengths, seeds=list_array(seeds, offsets))
 
-def _extend(met: DataFrame) -> DataFrame:
-    """Grow each equal k-gram while both texts agree, and keep those that reach a whole window."""
 
-    def agreement(ours: Column, theirs: Column) -> Column:
-        same = F.zip_with(ours, theirs, lambda one, other: F.coalesce(one == other, F.lit(False)))
-        return (F.array_position(F.array_append(same, False), False) - 1).cast("int")
-
-    back = agreement(F.reverse("before"), F.reverse("item_before"))
-    ahead = F.size("gram") - 1 + agreement(F.col("after"), F.col("item_after"))
-    return (
-        met.where(F.col("gram") == F.col("item_gram"))
-        .withColumns({"first": F.col("position") - back, "last": F.col("position") + ahead})
-        .where(F.col("last") - F.col("first") + 1 >= F.col("span"))
-        .select("row_key", "name", "item_id", "first", "last")
-    )
+def _extend(seeds: DataFrame) -> DataFrame:
+    """Grow each k-gram into its windows, with their ``words`` from ``first`` to ``last``."""
+    shift, span = F.col("shift"), F.col("span")
+    windows = seeds.withColumn("shift", F.explode(F.sequence(F.lit(0), F.size("context") - span)))
+    return windows.withColumns(
+        {
+            "words": F.array_join(F.slice("context", shift + 1, span), " "),
+            "first": F.col("start") + shift,
+            "last": F.col("start") + shift + span - 1,
+        }
+    ).drop("start", "context", "shift")
 
 
-def _bloom_filter(items: DataFrame, count: int) -> np.ndarray:
+def _bloom_filter(known: DataFrame, count: int) -> np.ndarray:
     size = min(1 << (4 * count).bit_length(), _MAX_FILTER_WORDS)
     bits = " | ".join(f"shiftleft(1L, int(fingerprint >> {by} & 63))" for by in _FILTER_SHIFTS)
     filled = (
-        items.groupBy(F.col("fingerprint").bitwiseAND(size - 1).alias("place"))
+        known.groupBy(F.col("fingerprint").bitwiseAND(size - 1).alias("place"))
         .agg(F.bit_or(F.expr(bits)).alias("bits"))
         .toArrow()
     )

@@ -32,7 +32,8 @@ def brute_force(text: str | None, items: list, window: int) -> tuple:
 
 def test_winnowing_keeps_the_rightmost_minimum_of_each_window():
     hashes = np.array([7, 3, 9, 3, 8, 6, 9, 1], np.uint64)
-    assert winnow(hashes, np.arange(6), 3).tolist() == [1, 3, 5, 7]
+    positions, cuts = winnow(hashes, np.arange(6), 3)
+    assert (positions.tolist(), cuts.tolist()) == ([1, 3, 5, 7], [0, 1, 4, 5, 6])
 
 
 @pytest.mark.parametrize(("window", "gram"), [(10, 6), (7, 2)])
@@ -68,3 +69,17 @@ def test_a_repetitive_item_does_not_multiply_a_repetitive_document(spark):
     drone = "la " * 20_000
     found = find_overlaps(documents(spark, [drone]), frame(spark, BENCHMARK, [(7, drone)]))
     assert rows_of(found) == [(0, 20_000, list(range(20_000)), [7])]
+
+
+def test_a_stock_phrase_does_not_pair_all_items_with_all_documents(spark):
+    phrase, count = "which of the following statements about this is true", 30_000
+    items = frame(spark, BENCHMARK, [(n, f"{phrase} {n}") for n in range(count)])
+    docs = documents(spark, [f"{phrase} {n + count - 2}" for n in range(count)])
+    found = find_overlaps(docs, items).where("size(hit_words) > 0").orderBy("doc_id")
+    assert rows_of(found) == [(n, 10, list(range(10)), [n + count - 2]) for n in range(2)]
+
+
+def test_an_id_is_not_mistaken_for_the_first_word_of_a_row_without_one(spark):
+    docs = documents(spark, ["7 seas", "seas"], [None, 7])
+    kept = drop_contaminated(docs, frame(spark, BENCHMARK, [(1, "7 seas")]))
+    assert bag(kept, "doc_id", "text") == Counter([(7, "seas")])
