@@ -6,6 +6,8 @@ Nothing here deletes or overwrites a file.
 import re
 import tempfile
 import uuid
+from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from fnmatch import fnmatchcase
 from typing import NamedTuple
 
@@ -13,6 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# A rename mostly waits for the file system, so many can be under way at once.
+_CONCURRENT_MOVES = 32
+
 
 class FileInfo(NamedTuple):
     """A file as a folder listing shows it."""
@@ -79,11 +84,30 @@ def make_folder(spark: SparkSession, folder: str) -> None:
 
 def move_file(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file within its file system. Raises ``FileExistsError`` rather than replace one."""
-    file_system, (old, new) = _resolve(spark, source, target)
-    if file_system.exists(new):
+    if move_files(spark, {source: target}):
         raise FileExistsError(target)
-    if not file_system.rename(old, new):
-        raise OSError(f"could not move {source} to {target}")
+
+
+def move_files(spark: SparkSession, targets: Mapping[str, str]) -> list[str]:
+    """Rename files of one file system to their distinct targets, many at a time and in any order.
+
+    Nothing is replaced: a file whose target exists stays, and the paths of those are returned.
+    """
+    if not targets:
+        return []
+    file_system, _ = _resolve(spark, next(iter(targets)))
+    hadoop_path = _path_class(spark)
+
+    def move(source: str) -> bool:
+        new = hadoop_path(targets[source])
+        if file_system.exists(new):
+            return False
+        if not file_system.rename(hadoop_path(source), new):
+            raise OSError(f"could not move {source} to {targets[source]}")
+        return True
+
+    with ThreadPoolExecutor(_CONCURRENT_MOVES) as pool:
+        return [source for source, moved in zip(targets, pool.map(move, targets)) if not moved]
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -113,8 +137,11 @@ def create_file(spark: SparkSession, path: str, content: bytes) -> None:
     move_file(spark, draft, path)
 
 
+def _path_class(spark: SparkSession):
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+
+
 def _resolve(spark: SparkSession, *paths: str):
     """The Hadoop file system of the first path, and all paths as Hadoop objects."""
-    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-    locations = [hadoop_path(path) for path in paths]
+    locations = list(map(_path_class(spark), paths))
     return locations[0].getFileSystem(spark._jsc.hadoopConfiguration()), locations

@@ -8,13 +8,11 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from fnmatch import fnmatchcase
-from functools import partial
 from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.session import run_together
 from tallyhouse.sources.deliveries import (
     LISTING_SCHEMA,
     READ_ERROR,
@@ -26,7 +24,7 @@ from tallyhouse.sources.deliveries import (
     stream_lines,
     unreadable,
 )
-from tallyhouse.sources.folders import FileInfo, list_files, make_folder, move_file
+from tallyhouse.sources.folders import FileInfo, list_files, make_folder, move_files
 from tallyhouse.sources.tables import small_frame
 from tallyhouse.streaming.batches import drain
 
@@ -140,14 +138,11 @@ class DropFolder:
         )
 
     def _archive(self, files: Sequence[FileInfo], archive: str) -> None:
-        def move(file: FileInfo) -> None:
-            try:
-                move_file(self.spark, file.path, f"{archive}/{file.name}")
-            except FileExistsError:
-                move_file(self.spark, file.path, f"{archive}/{file.name}.{uuid.uuid4().hex[:8]}")
-
+        """Move files to the archive. One whose name is taken there gets a suffix."""
         make_folder(self.spark, archive)
-        run_together(self.spark, [partial(move, file) for file in files])
+        targets = {file.path: f"{archive}/{file.name}" for file in files}
+        while taken := move_files(self.spark, targets):
+            targets = {path: f"{targets[path]}.{uuid.uuid4().hex[:8]}" for path in taken}
 
 
 def _cut(files: Sequence[FileInfo], max_bytes: int | None) -> list[list[FileInfo]]:
