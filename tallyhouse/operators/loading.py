@@ -47,6 +47,7 @@ class KeyAssignment(NamedTuple):
     rows: DataFrame
     new_rows: DataFrame
     last_id: int
+    known_rows: DataFrame
 
 
 def validate_against(
@@ -104,4 +105,5 @@ def assign_surrogate_keys(
         .drop("_arrival")
     )
     highest = rows.agg(F.max(known_id)).first()[0] or 0
-    return KeyAssignment(rows, rows.where(known_id > last_id), max(highest, last_id))
+    is_new = known_id > last_id
+    return KeyAssignment(rows, rows.where(is_new), max(highest, last_id), rows.where(~is_new))

@@ -9,7 +9,7 @@ estimate goes by compressed files and can be a thousand times too low.
 import math
 import operator
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -188,6 +188,21 @@ def lookup(
     return _sliced_join(side, _Side.of(table, table), on, how, null_equal, hot, {})
 
 
+def aggregate_together(
+    df: DataFrame, keys: Sequence[str], aggregate: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Run a chain of aggregates, each by ``keys`` and any further columns, on a single shuffle.
+
+    Hot keys are not brought together. Their rows take a shuffle per aggregate instead, which
+    spreads them by the further columns and shrinks groups of copies before they are sent.
+    """
+    df = computed_once(df)
+    hot, _ = _hot_buckets(df, None, keys, "inner")
+    is_hot = _bucket(df, keys).isin(list(hot))
+    ordinary = aggregate(df.where(~is_hot).repartition(*columns(keys)))
+    return ordinary.unionByName(aggregate(df.where(is_hot))) if hot else ordinary
+
+
 def _with_common_key_types(
     left: DataFrame, right: DataFrame, on: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import parse_timestamp
 from tallyhouse.operators.groups import first_per_key
 from tallyhouse.operators.loading import validate_against
-from tallyhouse.operators.skew import lookup
+from tallyhouse.operators.skew import aggregate_together, lookup
 from tallyhouse.sources.csv_files import read_csv_positional
 from tallyhouse.sources.deliveries import Layout
 from tallyhouse.sources.tables import read_table
@@ -156,6 +156,22 @@ def first_lines(valid: DataFrame, *carry: str) -> DataFrame:
     return first_per_key(valid.select(*LINE, "qty", *LOAD_ORDER, *carry), LINE, LOAD_ORDER)
 
 
+def first_invoices(valid: DataFrame) -> DataFrame:
+    """Each invoice with the file and line of its first row, and its :func:`first_lines` as a list.
+
+    ``lines`` has at most one entry per listed product, however often a line was sent.
+    """
+
+    def invoices(rows: DataFrame) -> DataFrame:
+        first = F.min(F.struct(*LOAD_ORDER)).alias("_first")
+        lines = F.collect_list(F.struct("prod_id", "qty", "file_name")).alias("lines")
+        # In this order a customer's invoices come out side by side, which compresses well.
+        grouped = first_lines(rows).groupBy(*CUSTOMER, "sold_at").agg(first, lines)
+        return grouped.select(*INVOICE, "_first.*", "lines")
+
+    return aggregate_together(valid.select(*LINE, "qty", *LOAD_ORDER), CUSTOMER, invoices)
+
+
 def _is_filled() -> Column:
     filled = [
         F.col(name) != "" if FIELDS[name] == "string" else F.col(name).isNotNull()

@@ -139,23 +139,18 @@ def _quarantine(transaction: Transaction, rejected: DataFrame, file_names: DataF
 def _add_sales(transaction: Transaction, valid: DataFrame) -> None:
     """Store the new products, customers, invoices and lines.
 
-    The first row of a product or invoice is the first row of some line, and that of a customer the
-    first of some invoice. So each step works on the smaller result of the one before.
+    Lines travel inside their invoice, so they need no join to get its id. A customer's first row is
+    the first of some invoice, and the customer's text is left behind as soon as there is an id.
     """
-    lines = checkpoint(feed.first_lines(valid, "prod_desc", "unit_price"))
-    _insert(transaction, "product", feed.first_products(lines), ["prod_id"])
+    _insert(transaction, "product", feed.first_products(valid), ["prod_id"])
 
-    seen = first_per_key(lines.select(*INVOICE, *LOAD_ORDER), INVOICE, LOAD_ORDER)
-    seen = checkpoint(seen).withColumns(month_parts(F.col("sold_at")))
-    touched = TouchedMonths.of(seen) if transaction.before.has_rows("invoice") else TouchedMonths()
+    seen = checkpoint(feed.first_invoices(valid))
+    touched = TouchedMonths()
+    if transaction.before.has_rows("invoice"):
+        touched = TouchedMonths.of(_with_month(seen))
     customers = _add_customers(transaction, seen)
-    invoices = _add_invoices(transaction, lookup(seen, customers, CUSTOMER), touched)
-
-    # An invoice has at most one line per product, so no invoice is a hot key here.
-    keyed = shuffle_join(lines, invoices, INVOICE)
-    stored = touched.candidates(transaction.before.read("invoice_line"), invoices, ["invoice_id"])
-    new_lines = absent_from(keyed, stored, ["invoice_id", "prod_id"])
-    transaction.write("invoice_line", new_lines.sortWithinPartitions("year", "month"))
+    keyed = lookup(seen, customers, CUSTOMER).drop(*CUSTOMER)
+    _add_lines(transaction, _add_invoices(transaction, keyed, touched), touched)
 
 
 def _add_customers(transaction: Transaction, valid: DataFrame) -> DataFrame:
@@ -170,14 +165,30 @@ def _add_customers(transaction: Transaction, valid: DataFrame) -> DataFrame:
     return customers.rows.select(*CUSTOMER, "cust_id")
 
 
-def _add_invoices(transaction: Transaction, seen: DataFrame, touched: TouchedMonths) -> DataFrame:
+def _add_invoices(
+    transaction: Transaction, seen: DataFrame, touched: TouchedMonths
+) -> KeyAssignment:
     """Store those of the invoices that are new, and return all of them with their ids."""
     key = ["cust_id", "sold_at"]
-    stored = touched.candidates(transaction.before.read("invoice"), seen, key)
+    stored = touched.candidates(transaction.before.read("invoice"), _with_month(seen), key)
     invoices = _assign_ids(transaction, seen, stored, key, "invoice_id")
     details = {**date_parts(F.col("sold_at")), "load_no": F.lit(transaction.version)}
     transaction.write("invoice", invoices.new_rows.withColumns(details))
-    return invoices.rows.select(*INVOICE, "invoice_id", "year", "month")
+    return invoices
+
+
+def _add_lines(transaction: Transaction, invoices: KeyAssignment, touched: TouchedMonths) -> None:
+    """Store the new lines. Only those of an invoice that was there before can be stored already."""
+    known, new = _with_month(invoices.known_rows), _with_month(invoices.new_rows)
+    line = ["invoice_id", "year", "month", F.inline("lines")]
+    stored = touched.candidates(transaction.before.read("invoice_line"), known, ["invoice_id"])
+    late = absent_from(known.select(*line), stored, ["invoice_id", "prod_id"])
+    new_lines = new.select(*line).unionByName(late)
+    transaction.write("invoice_line", new_lines.sortWithinPartitions("year", "month"))
+
+
+def _with_month(invoices: DataFrame) -> DataFrame:
+    return invoices.withColumns(month_parts(F.col("sold_at")))
 
 
 def _assign_ids(

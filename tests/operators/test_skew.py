@@ -3,7 +3,14 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.skew import balanced_join, looks_small, lookup, row_salt, thin_out
+from tallyhouse.operators.skew import (
+    aggregate_together,
+    balanced_join,
+    looks_small,
+    lookup,
+    row_salt,
+    thin_out,
+)
 from tallyhouse.session import configured, shuffle_partitions
 from tallyhouse.sources.tables import write_table
 from tests.support import bag, frame, largest_partition_share, physical_plan
@@ -109,3 +116,18 @@ def test_join_types_that_slices_would_get_wrong_are_refused(spark):
     for join in (balanced_join, lookup):
         with pytest.raises(ValueError, match="how must be"):
             join(rows, rows, ["k"], "full")
+
+
+def test_chained_aggregates_share_a_shuffle_but_spread_a_hot_key(spark, at_scale):
+    def per_day(rows):
+        items = rows.groupBy("k", "day", "item").count()
+        return items.groupBy("k", "day").agg(F.count("*"), F.sum("count"))
+
+    key = F.when(F.col("id") % 10 == 0, F.col("id")).alias("k")
+    rows = spark.range(2000).select(key, F.expr("id div 4 AS day"), F.expr("id % 2 AS item"))
+    result = aggregate_together(rows, ["k"], per_day)
+    assert bag(result) == bag(per_day(rows))
+    assert largest_partition_share(result) < 0.25
+
+    even = aggregate_together(rows.where("k < 20"), ["k"], per_day)
+    assert physical_plan(even).count("Exchange") == 1

@@ -16,8 +16,16 @@ from tallyhouse.plans.store.sales import StoredSales
 from tallyhouse.plans.store.warehouse import RULES, Warehouse
 from tallyhouse.sources.folders import create_text
 from tallyhouse.sources.table_set import Transaction
-from tests.awkward_tables import SALES_FILES, sale
-from tests.support import assert_matches_sql, assert_rows, bag, physical_plan, rows_of
+from tests.awkward_tables import SALES_FILES, feed_rows, sale
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    bag,
+    frame,
+    physical_plan,
+    rows_of,
+    shuffled_by,
+)
 
 FILE_NAMES = list(SALES_FILES)
 
@@ -108,6 +116,30 @@ def test_deliveries_in_order_and_a_replay_equal_one_load(
     assert loader.warehouse.table_set.snapshot().version == 2
 
 
+def test_a_first_and_a_later_load_shuffle_each_line_only_once(spark, masters, tmp_path):
+    products = [{"prod_id": n, "prod_desc": f"Nail {n}", "unit_price": n} for n in range(50)]
+    listed = frame(spark, "prod_id bigint, prod_desc string, unit_price bigint", products)
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    loader = Loader(warehouse, feed.MasterLists(masters.states, masters.zips, listed))
+    for day in (1, 2):
+        visits = [sale(f"2020-01-0{day} 12:00:00", f"Buyer {n}", 1) for n in range(40)]
+        lines = [visit | product for visit in visits for product in products]
+        rows = frame(spark, feed.FEED_SCHEMA, feed_rows({f"Sales_{day}.csv": lines})).coalesce(2)
+        shuffled = shuffled_by(spark, partial(loader.load, rows), tmp_path / f"log{day}")
+        assert len(lines) <= shuffled["rows"] < 1.5 * len(lines)
+        assert warehouse.table("invoice_line").count() == day * len(lines)
+
+
+def test_loads_store_the_same_when_busy_customers_are_split(
+    spark, awkward_dir, masters, loaded, at_scale, tmp_path
+):
+    rows = feed.read_feed(spark, awkward_dir)
+    loader = Loader(Warehouse(spark, str(tmp_path)), masters)
+    for delivery in (rows.where(f"file_name = '{FILE_NAMES[0]}' AND line_no = 1"), rows):
+        loader.load(delivery)
+    assert contents(loader.warehouse) == contents(loaded)
+
+
 def test_a_later_load_keeps_stored_customers_and_zips(spark, awkward_dir, masters, tmp_path):
     last_file = feed.read_feed(spark, awkward_dir).where(f"file_name = '{FILE_NAMES[-1]}'")
     Loader(Warehouse(spark, str(tmp_path)), masters).load_customers(last_file)

@@ -1,5 +1,6 @@
 """Helpers shared by the tests."""
 
+import json
 import math
 import os
 from collections import Counter
@@ -124,6 +125,31 @@ def largest_partition_share(df: DataFrame) -> float:
     return max(sizes) / sum(sizes)
 
 
+def shuffled_by(spark: SparkSession, action: Callable[[], object], log_dir: Path) -> Counter:
+    """The ``rows`` and ``bytes`` that an action shuffles, from an event log in a new folder."""
+    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
+    settings = context.getConf().set("spark.eventLog.compress", "false")
+    settings.set("spark.eventLog.rolling.enabled", "false")
+    log_dir.mkdir()
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(log_dir.as_uri()), settings
+    )
+    log.start()
+    context.listenerBus().addToEventLogQueue(log)
+    try:
+        action()
+        context.listenerBus().waitUntilEmpty(60_000)
+    finally:
+        context.removeSparkListener(log)
+        log.stop()
+
+    totals = Counter()
+    for event in map(json.loads, (log_dir / "events").read_bytes().splitlines()):
+        if sent := event.get("Task Metrics", {}).get("Shuffle Write Metrics"):
+            totals.update(rows=sent["Shuffle Records Written"], bytes=sent["Shuffle Bytes Written"])
+    return totals
+
+
 def physical_plan(df: DataFrame) -> str:
     """The text of the plan that Spark would start with."""
     return df._jdf.queryExecution().executedPlan().toString()
