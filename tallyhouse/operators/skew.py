@@ -36,6 +36,9 @@ MAX_BROADCAST_HASHES = 1_000_000
 # Beyond this many broadcast rows with one key, the other side is spread over tasks first.
 _MAX_UNSPREAD_FAN_OUT = 64
 
+# Each aggregate of a chain may sort a task's rows, and these sorts share the task's memory.
+_CHAINED_ROWS_PER_TASK = 400_000
+
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 _STORED_ROWS = ("LogicalRelation", "LocalRelation", "Range")
 _ROW_BY_ROW_STEPS = ("Project", "Filter", "Generate", "Union")
@@ -189,17 +192,23 @@ def lookup(
 
 
 def aggregate_together(
-    df: DataFrame, keys: Sequence[str], aggregate: Callable[[DataFrame], DataFrame]
+    df: DataFrame,
+    keys: Sequence[str],
+    aggregate: Callable[[DataFrame], DataFrame],
+    rows_per_task: int = _CHAINED_ROWS_PER_TASK,
 ) -> DataFrame:
     """Run a chain of aggregates, each by ``keys`` and any further columns, on a single shuffle.
 
     Hot keys are not brought together. Their rows take a shuffle per aggregate instead, which
     spreads them by the further columns and shrinks groups of copies before they are sent.
+    The shuffle gets more partitions than the session's if those would exceed ``rows_per_task``.
     """
     df = computed_once(df)
     hot, _ = _hot_buckets(df, None, keys, "inner")
     is_hot = _bucket(df, keys).isin(list(hot))
-    ordinary = aggregate(df.where(~is_hot).repartition(*columns(keys)))
+    tasks = df.count() // rows_per_task
+    more_tasks = [tasks] if tasks > shuffle_partitions(df.sparkSession) else []
+    ordinary = aggregate(df.where(~is_hot).repartition(*more_tasks, *columns(keys)))
     return ordinary.unionByName(aggregate(df.where(is_hot))) if hot else ordinary
 
 

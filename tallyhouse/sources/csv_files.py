@@ -6,7 +6,7 @@ empty text as ``""``. Like most tools, the readers take both for null unless tol
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -14,6 +14,7 @@ from tallyhouse.functions.names import columns
 from tallyhouse.operators.reshape import header_names
 
 DIALECT = {"escape": '"', "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]"}
+_WRITE_OPTIONS = {**DIALECT, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 # A file whose values may hold line breaks is read by one task, so written files are kept short.
 _ROWS_PER_FILE = 2_000_000
@@ -30,13 +31,28 @@ def write_csv(
     rows_per_file: int = _ROWS_PER_FILE,
 ) -> None:
     """Write CSV files to a folder that does not exist yet. File names follow the rows' order."""
-    writer = df.write.options(**DIALECT, maxRecordsPerFile=rows_per_file)
-    writer.partitionBy(*partition_by).csv(
-        folder,
-        header=header,
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
+    writer = df.write.options(**_WRITE_OPTIONS, maxRecordsPerFile=rows_per_file)
+    writer.partitionBy(*partition_by).csv(folder, header=header)
+
+
+def write_sorted_csv(
+    df: DataFrame, folder: str, partition_by: Sequence[str], order_by: Sequence[str], tasks: int
+) -> None:
+    """Write one file per partition, with the header and lines that :func:`write_csv` would give it.
+
+    The ``order_by`` columns order a file's rows and are not written. Rows are shuffled and sorted
+    as finished lines, which are smaller than their fields; Spark names such files ``*.txt``.
+    """
+    names = [name for name in df.columns if name not in (*partition_by, *order_by)]
+    keys, order = columns(partition_by), columns(order_by)
+    line, header = (
+        F.to_csv(F.struct(*values), _WRITE_OPTIONS)
+        for values in (columns(names), map(F.lit, names))
     )
+    lines = df.select(*keys, *order, line.alias("_line")).repartition(tasks, *keys)
+    is_first = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)) == 1
+    text = F.concat_ws("\n", F.when(is_first, header), "_line")
+    lines.select(*keys, text.alias("_line")).write.partitionBy(*partition_by).text(folder)
 
 
 def read_csv_positional(

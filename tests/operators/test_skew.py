@@ -131,3 +131,9 @@ def test_chained_aggregates_share_a_shuffle_but_spread_a_hot_key(spark, at_scale
 
     even = aggregate_together(rows.where("k < 20"), ["k"], per_day)
     assert physical_plan(even).count("Exchange") == 1
+
+
+def test_chained_aggregates_get_more_tasks_as_their_input_grows(spark):
+    counts = aggregate_together(spark.range(2000), ["id"], lambda df: df.groupBy("id").count(), 100)
+    assert counts.rdd.getNumPartitions() == 20 > shuffle_partitions(spark)
+    assert bag(counts, "count") == {(1,): 2000}

@@ -1,14 +1,22 @@
 from datetime import datetime
+from functools import partial
 
 import pytest
 from hypothesis import example, given
 from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from tallyhouse.session import configured
-from tallyhouse.sources.csv_files import read_csv, read_csv_positional, through_csv, write_csv
+from tallyhouse.sources.csv_files import (
+    read_csv,
+    read_csv_positional,
+    through_csv,
+    write_csv,
+    write_sorted_csv,
+)
 from tallyhouse.sources.folders import new_folder
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, shuffled_by
 
 texts = st.none() | st.text(' ,"\\\n\r\t#é😀a', max_size=6)
 moments = st.none() | st.datetimes(datetime(1500, 1, 1), datetime(9999, 1, 1))
@@ -23,6 +31,28 @@ def test_values_survive_being_written_and_read(spark, rows):
     assert_rows(through_csv(written.coalesce(1), new_folder(spark, "csv")), rows)
 
 
+def test_sorted_files_have_the_same_bytes_for_a_smaller_shuffle(spark, tmp_path):
+    # These texts are made up to be hard to write as CSV.
+    odd = [None, "", " a ", "a,b", '"', "a\nb", "a\r\nb", "\r", "\0", "\ufeff", "#", "\\", "é😀"]
+    text = F.get(F.lit(odd), (F.col("id") % len(odd)).cast("int"))
+    numbers = [F.pmod(F.hash("id", F.lit(n)), 1000).alias(f"n{n}") for n in range(10)]
+    fields = [text.alias("a,b"), *numbers, text.alias("c.d")]
+    rows = spark.range(3000).select(F.expr("id % 3 AS file"), F.expr("-id AS place"), *fields)
+    ordered = rows.repartition(2, "file").sortWithinPartitions("file", "place").drop("place")
+    writers = {
+        "fields": partial(write_csv, ordered),
+        "lines": partial(write_sorted_csv, rows, order_by=["place"], tasks=2),
+    }
+    sent, files = {}, {}
+    for name, write in writers.items():
+        folder = tmp_path / name
+        action = partial(write, str(folder), partition_by=["file"])
+        sent[name] = shuffled_by(spark, action, tmp_path / f"{name}-log")
+        files[name] = [path.read_bytes() for path in sorted(folder.glob("*/part-*"))]
+    assert len(files["lines"]) == 3 and files["lines"] == files["fields"]
+    assert sent["lines"]["bytes"] < sent["fields"]["bytes"]
+
+
 def test_an_existing_folder_is_never_overwritten(spark, tmp_path):
     with pytest.raises(AnalysisException, match="already exists"):
         write_csv(spark.range(1), str(tmp_path))
