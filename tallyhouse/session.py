Shuffle the lines of files with wrapped records once, not six times

Symptom: store_unreadable_files shuffled 466 MB and read 633 MB of it back, to load 121 MB of CSV text.
Evidence: One empty line or quoted line break sent all of a file's text through six shuffles, 378 MB in all, although only 6 percent of the lines were parts of wrapped records.
Fix: Follow quotes and count records in one shuffle by split, whose partitions grow with the text. Only wrapped lines are grouped afterwards, and only splits with a stray quote are numbered again.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1721 -> 1408 s, shuffle 4.93 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 1.41 -> 1.41 GB, longest task 10 -> 15 s, peak JVM execution memory of a task 336 -> 201 MB; at 6 GB of input CPU 6599 -> 5032 s, shuffle 29.68 -> 8.98 GB, spill 0.40 -> 0.00 GB, read 8.43 -> 8.43 GB, longest task 17 -> 20 s, peak JVM execution memory of a task 470 -> 338 MB; with hot keys, at 1 GB of input CPU 1619 -> 1336 s, shuffle 4.93 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 1.41 -> 1.41 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 336 -> 201 MB.

@@ -54,6 +54,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def advised_partition_bytes(spark: SparkSession) -> int:
+    """The size that the session advises for a partition of a shuffle."""
+    size = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    return spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(size)
+
+
 def in_session_thread(spark: SparkSession, action: Callable[[], T]) -> Callable[[], T]:
     """Wrap ``action`` so that another thread runs it with the caller's job group and tags."""
     return inheritable_thread_target(spark)(action)

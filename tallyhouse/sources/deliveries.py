@@ -5,6 +5,7 @@ quoted value spans lines, these are joined again by a scan over the splits; no f
 by a single task.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
@@ -15,8 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.operators.ordering import cumulative_sum
-from tallyhouse.operators.skew import lookup
-from tallyhouse.session import configured
+from tallyhouse.operators.skew import lookup, shuffle_join
+from tallyhouse.session import advised_partition_bytes, configured, shuffle_partitions
 from tallyhouse.sources.csv_files import DIALECT
 from tallyhouse.sources.folders import FileInfo, checkpoint, literal_path
 from tallyhouse.sources.tables import settle, small_frame
@@ -119,10 +120,10 @@ def unreadable(listed: DataFrame, problem: Column) -> DataFrame:
 
 def _parse(staged: DataFrame, layout: Layout) -> Delivery:
     blocks = _describe_blocks(staged, layout)
-    irregular = blocks.where("_irregular").select(*_BLOCK)
+    irregular = blocks.where("_irregular")
     if not irregular.isEmpty():
-        mended = _stage(_join_wrapped_lines(lookup(staged, irregular, _BLOCK, "left_semi")))
-        staged = lookup(staged, irregular, _BLOCK, "left_anti").unionByName(mended)
+        mended = checkpoint(_join_wrapped_lines(staged, irregular))
+        staged = lookup(staged, irregular.select(*_BLOCK), _BLOCK, "left_anti").unionByName(mended)
         blocks = blocks.where("NOT _irregular").union(_describe_blocks(mended, layout))
 
     shifts = blocks.where(F.col("problem").isNull()).select(*_BLOCK, "file_name", "_shift")
@@ -170,6 +171,7 @@ def _describe_blocks(staged: DataFrame, layout: Layout) -> DataFrame:
     """One row per split: its file's ``rows`` and ``problem``, and the ``_shift`` from slot to line.
 
     All this holds only if every line is a record, and not for a file that is ``_irregular``.
+    No two splits of one read share a slot, so the first serves as a short ``_block_id``.
     """
     line, width = F.col("_line"), len(StructType.fromDDL(layout.schema))
     described = staged.withColumn("_unquoted", _unquoted(line)).withColumns(
@@ -200,6 +202,7 @@ def _describe_blocks(staged: DataFrame, layout: Layout) -> DataFrame:
     summaries = blocks.select(
         *_FILE,
         "_block",
+        F.col("_first_slot").alias("_block_id"),
         _file_name(),
         F.when(problem.isNull(), F.sum("_records").over(file) - 1).otherwise(0).alias("rows"),
         problem.alias("problem"),
@@ -210,51 +213,106 @@ def _describe_blocks(staged: DataFrame, layout: Layout) -> DataFrame:
     return settle(summaries, "blocks")
 
 
-def _join_wrapped_lines(lines: DataFrame) -> DataFrame:
-    """The records of files with empty lines or open quotes, in order. A cut-off file is one null.
+def _join_wrapped_lines(staged: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The records of ``blocks``, which are those of files with empty lines or open quotes.
 
-    Lines that make a record with a loose quote were not wrapped after all. They stay apart, so that
-    a stray quote spoils one line instead of swallowing those after it.
+    A record belongs to the block in which it ends, and those of a block have consecutive slots. A
+    cut-off file has one null per block. Lines are shuffled once, and only wrapped ones go further.
     """
-    line = F.col("_line")
-    exits = {
-        "_from_outside": _opens_quote(_unquoted(line)),
-        "_from_inside": _opens_quote(_unquoted(F.concat(F.lit('"'), line))),
-    }
-    in_block = Window.partitionBy(*_BLOCK).orderBy("_slot")
-    lines = checkpoint(_compose_exits(lines.withColumns(exits), in_block))
+    lines = lookup(staged, blocks.select(*_BLOCK, "_block_id"), _BLOCK, "inner")
+    lines = _by_block(lines.select("_block_id", "_slot", "_line"), blocks)
+    lines = checkpoint(_follow_quotes(lines))
 
     file = Window.partitionBy("_path")
-    blocks = lines.groupBy(*_FILE, "_block").agg(*[F.max_by(e, "_slot").alias(e) for e in exits])
+    exits = [F.max_by(name, "_slot").alias(name) for name in ("_from_outside", "_from_inside")]
+    blocks = shuffle_join(blocks, lines.groupBy("_block_id").agg(*exits), ["_block_id"])
     blocks = _compose_exits(blocks, file.orderBy("_block")).select(
         *_FILE,
         "_block",
+        "_block_id",
         F.lag("_from_outside", 1, False).over(file.orderBy("_block")).alias("_entered_inside"),
         F.max_by("_from_outside", "_block").over(file).alias("_cut_off"),
     )
     blocks = settle(blocks, "quotes")
 
-    entries = blocks.where("NOT _cut_off").select(*_BLOCK, "_entered_inside")
-    ends_inside = F.when(F.col("_entered_inside"), F.col("_from_inside"))
-    ends_inside = ends_inside.otherwise(F.col("_from_outside"))
-    starts_record = ~F.coalesce(F.lag(ends_inside).over(in_block), "_entered_inside")
-    lines = lookup(lines, entries, _BLOCK, "inner").withColumn("_starts", starts_record.cast("int"))
-    place = [F.col("_block"), F.col("_slot")]
+    inside = F.col("_entered_inside")
+    as_entered = {
+        name: F.when(inside, F.col(f"{name}_inside")).otherwise(F.col(f"{name}_outside"))
+        for name in ("_starts", "_number")
+    }
+    lines = lookup(lines, blocks.where("NOT _cut_off"), ["_block_id"], "inner")
+    lines = lines.withColumns(as_entered)
+    is_wrapped = (inside & F.col("_wrapped_inside")) | (~inside & F.col("_wrapped_outside"))
+    joined = checkpoint(_join_pieces(lines.where(is_wrapped)))
+    whole = lines.where(~is_wrapped & ~_is_empty(F.col("_line"))).withColumn("_piece", F.lit(0))
+    records = whole.select(*joined.columns).union(joined)
+
+    apart = joined.where("_piece > 0").select(*_BLOCK)
+    if not apart.isEmpty():
+        records = _renumber(records, settle(apart.distinct(), "stray-quotes"))
+    records = records.select(*_FILE, "_block", F.col("_number").alias("_slot"), "_line")
+    cut_off = blocks.where("_cut_off").select(*_FILE, "_block")
+    return records.unionByName(cut_off, allowMissingColumns=True)
+
+
+def _by_block(lines: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Shuffle by block, into more partitions than the session's if those would be too large."""
+    spark = lines.sparkSession
+    file_size = F.when(F.col("_opens_file"), F.col("file_size"))
+    count, size = blocks.coalesce(1).agg(F.count("*"), F.sum(file_size)).first()
+    tasks = min(count, math.ceil(size / advised_partition_bytes(spark)))
+    more_tasks = [tasks] if tasks > shuffle_partitions(spark) else []
+    return lines.repartition(*more_tasks, "_block_id")
+
+
+def _follow_quotes(lines: DataFrame) -> DataFrame:
+    """Describe each line twice: for a block that is entered ``outside`` quotes, and ``inside``.
+
+    ``_from_*`` says whether the line ends inside quotes, ``_starts_*`` whether it starts a record,
+    and ``_wrapped_*`` whether it is only part of one. ``_number_*`` counts the finished records.
+    """
+    line = F.col("_line")
+    exits = {
+        "_from_outside": _opens_quote(_unquoted(line)),
+        "_from_inside": _opens_quote(_unquoted(F.concat(F.lit('"'), line))),
+    }
+    in_block = Window.partitionBy("_block_id").orderBy("_slot")
+    roles = {}
+    for entry in ("outside", "inside"):
+        ends = ~F.col(f"_from_{entry}")
+        starts = F.lag(ends, 1, entry == "outside").over(in_block)
+        roles[f"_starts_{entry}"] = starts
+        roles[f"_wrapped_{entry}"] = ~(starts & ends)
+        roles[f"_number_{entry}"] = F.count_if(ends & ~_is_empty(line)).over(in_block)
+    return _compose_exits(lines.withColumns(exits), in_block).withColumns(roles)
+
+
+def _join_pieces(wrapped: DataFrame) -> DataFrame:
+    """The records that wrapped lines make, each with the block and ``_number`` of its last line.
+
+    Lines that make a record with a loose quote were not wrapped after all. They stay apart, counted
+    by ``_piece``, so that a stray quote spoils one line instead of swallowing those after it.
+    """
+    line, place = F.col("_line"), [F.col("_block"), F.col("_slot")]
+    wrapped = wrapped.select(*_FILE, *place, "_starts", "_number", line)
     pieces = F.sort_array(F.collect_list(F.struct(*place, line)))["_line"]
     records = (
-        cumulative_sum(lines, ["_path"], place, F.col("_starts"), "_record")
+        cumulative_sum(wrapped, ["_path"], place, F.col("_starts").cast("int"), "_record")
         .groupBy(*_FILE, "_record")
-        .agg(pieces.alias("_pieces"))
-        .orderBy("_path", "_record")
+        .agg(pieces.alias("_pieces"), F.max(F.struct("_block", "_number")).alias("_end"))
     )
     joined = F.array_join("_pieces", "\n")
     settled = F.when(_unquoted(joined).contains('"'), F.col("_pieces")).otherwise(F.array(joined))
-    return (
-        records.select(*_FILE, F.explode(settled).alias("_line"))
-        .where(~_is_empty(line))
-        .withColumn("_block", F.spark_partition_id().cast("bigint"))
-        .unionByName(blocks.where("_cut_off").select(*_FILE, "_block"), allowMissingColumns=True)
-    )
+    records = records.select(*_FILE, "_end.*", F.posexplode(settled).alias("_piece", "_line"))
+    return records.where(~_is_empty(line))
+
+
+def _renumber(records: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Give each ``_piece`` in these blocks a ``_number`` of its own. Others are not sorted."""
+    records = lookup(records, blocks.withColumn("_renumber", F.lit(True)), _BLOCK)
+    number = F.row_number().over(Window.partitionBy(*_BLOCK).orderBy("_number", "_piece"))
+    renumbered = records.where("_renumber").withColumn("_number", number)
+    return records.where("_renumber IS NULL").union(renumbered).drop("_renumber")
 
 
 def _compose_exits(steps: DataFrame, so_far: WindowSpec) -> DataFrame:

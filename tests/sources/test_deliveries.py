@@ -8,7 +8,7 @@ from tallyhouse.session import configured
 from tallyhouse.sources import deliveries
 from tallyhouse.sources.deliveries import Layout, read_delivery
 from tallyhouse.sources.folders import create_text, list_files
-from tests.support import assert_rows
+from tests.support import assert_rows, shuffled_by
 
 LAYOUT = Layout("name string, n bigint", is_data=lambda first_field: first_field == "x")
 
@@ -67,6 +67,31 @@ def test_a_stray_quote_spoils_only_its_own_line(spark, tmp_path):
     assert_rows(rows, [(name, *line) for name in ("a.csv", "b.csv") for line in lines])
 
 
+def test_lines_beside_a_wrapped_record_are_shuffled_only_once(spark, tmp_path):
+    plain = "".join(f'"row, {n}",{n}\n' for n in range(2, 2001))
+    (tmp_path / "a.csv").write_text(f'a,b\n"two\nlines",1\n\n{plain}')
+    (tmp_path / "b.csv").write_text('a,b\n"closed by chance,1\n"y, z",2\n')
+
+    def read():
+        assert deliver(spark, tmp_path).rows.where("line_no = n").count() == 2001
+
+    assert shuffled_by(spark, read, tmp_path / "log")["rows"] < 1.1 * 2000
+
+
+def test_stray_quotes_copies_and_blanks_keep_their_numbers_across_splits(
+    spark, any_scale, tmp_path
+):
+    stretch = '"stray,1\n\nx,2\n"y, z",3\n"two\n\nlines",4\n,\n\r\nx,6\nx,6\n'
+    (tmp_path / "a.csv").write_text("\na,b\n" + (stretch + "\n" * 50) * 6)
+    (tmp_path / "cut.csv").write_text("a,b\n" + stretch * 2 + '"never closed')
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "41"}):
+        delivery = deliver(spark, tmp_path)
+    numbers = [None, 2, 3, 4, None, 6, 6] * 6
+    assert_rows(delivery.rows.select("line_no", "n"), enumerate(numbers, 1))
+    files = delivery.files.select("file_name", "rows", "problem")
+    assert_rows(files, [("a.csv", len(numbers), None), ("cut.csv", 0, "damaged")])
+
+
 def test_unreadable_files_are_reported_and_give_no_rows(spark, tmp_path):
     (tmp_path / "good.csv").write_text("a,b\nx,1\n")
     (tmp_path / "bare.csv").write_text("a,b\n")
