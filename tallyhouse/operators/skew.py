@@ -196,17 +196,19 @@ def aggregate_together(
     keys: Sequence[str],
     aggregate: Callable[[DataFrame], DataFrame],
     rows_per_task: int = _CHAINED_ROWS_PER_TASK,
+    max_rows: int | None = None,
 ) -> DataFrame:
     """Run a chain of aggregates, each by ``keys`` and any further columns, on a single shuffle.
 
     Hot keys are not brought together. Their rows take a shuffle per aggregate instead, which
     spreads them by the further columns and shrinks groups of copies before they are sent.
     The shuffle gets more partitions than the session's if those would exceed ``rows_per_task``.
+    A caller that knows a close upper bound on the rows spares their count with ``max_rows``.
     """
     df = computed_once(df)
     hot, _ = _hot_buckets(df, None, keys, "inner")
     is_hot = _bucket(df, keys).isin(list(hot))
-    tasks = df.count() // rows_per_task
+    tasks = (df.count() if max_rows is None else max_rows) // rows_per_task
     more_tasks = [tasks] if tasks > shuffle_partitions(df.sparkSession) else []
     ordinary = aggregate(df.where(~is_hot).repartition(*more_tasks, *columns(keys)))
     return ordinary.unionByName(aggregate(df.where(is_hot))) if hot else ordinary

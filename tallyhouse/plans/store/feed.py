@@ -156,10 +156,11 @@ def first_lines(valid: DataFrame, *carry: str) -> DataFrame:
     return first_per_key(valid.select(*LINE, "qty", *LOAD_ORDER, *carry), LINE, LOAD_ORDER)
 
 
-def first_invoices(valid: DataFrame) -> DataFrame:
+def first_invoices(valid: DataFrame, max_rows: int | None = None) -> DataFrame:
     """Each invoice with the file and line of its first row, and its :func:`first_lines` as a list.
 
     ``lines`` has at most one entry per listed product, however often a line was sent.
+    See :func:`aggregate_together` for ``max_rows``.
     """
 
     def invoices(rows: DataFrame) -> DataFrame:
@@ -169,7 +170,8 @@ def first_invoices(valid: DataFrame) -> DataFrame:
         grouped = first_lines(rows).groupBy(*CUSTOMER, "sold_at").agg(first, lines)
         return grouped.select(*INVOICE, "_first.*", "lines")
 
-    return aggregate_together(valid.select(*LINE, "qty", *LOAD_ORDER), CUSTOMER, invoices)
+    sales = valid.select(*LINE, "qty", *LOAD_ORDER)
+    return aggregate_together(sales, CUSTOMER, invoices, max_rows=max_rows)
 
 
 def _is_filled() -> Column:

@@ -63,17 +63,17 @@ class Loader:
             if new:
                 transaction.write("file_log", files)
             if new > unreadable:
-                self._load(transaction, delivery.rows)
+                self._load(transaction, delivery.rows, delivery.max_rows)
 
     def file_log(self) -> DataFrame:
         """Every file that was loaded or found unreadable."""
         return self.warehouse.table("file_log")
 
-    def _load(self, transaction: Transaction, rows: DataFrame) -> None:
+    def _load(self, transaction: Transaction, rows: DataFrame, max_rows: int | None = None) -> None:
         checked = checkpoint(feed.check_feed(rows, self.masters))
         _quarantine(transaction, feed.rejected_rows(checked), checked.select("file_name"))
         places = partial(self._add_places, transaction, checked)
-        sales = partial(_add_sales, transaction, feed.valid_rows(checked))
+        sales = partial(_add_sales, transaction, feed.valid_rows(checked), max_rows)
         run_together(self.warehouse.spark, [sales, places])
 
     def _add_places(self, transaction: Transaction, checked: DataFrame) -> None:
@@ -136,7 +136,7 @@ def _quarantine(transaction: Transaction, rejected: DataFrame, file_names: DataF
     transaction.write("quarantine", absent_from(rejected, stored, [*LOAD_ORDER, *feed.FIELDS]))
 
 
-def _add_sales(transaction: Transaction, valid: DataFrame) -> None:
+def _add_sales(transaction: Transaction, valid: DataFrame, max_rows: int | None) -> None:
     """Store the new products, customers, invoices and lines.
 
     Lines travel inside their invoice, so they need no join to get its id. A customer's first row is
@@ -144,7 +144,7 @@ def _add_sales(transaction: Transaction, valid: DataFrame) -> None:
     """
     _insert(transaction, "product", feed.first_products(valid), ["prod_id"])
 
-    seen = checkpoint(feed.first_invoices(valid))
+    seen = checkpoint(feed.first_invoices(valid, max_rows))
     touched = TouchedMonths()
     if transaction.before.has_rows("invoice"):
         touched = TouchedMonths.of(_with_month(seen))
@@ -179,11 +179,13 @@ def _add_invoices(
 
 def _add_lines(transaction: Transaction, invoices: KeyAssignment, touched: TouchedMonths) -> None:
     """Store the new lines. Only those of an invoice that was there before can be stored already."""
-    known, new = _with_month(invoices.known_rows), _with_month(invoices.new_rows)
     line = ["invoice_id", "year", "month", F.inline("lines")]
-    stored = touched.candidates(transaction.before.read("invoice_line"), known, ["invoice_id"])
-    late = absent_from(known.select(*line), stored, ["invoice_id", "prod_id"])
-    new_lines = new.select(*line).unionByName(late)
+    new_lines = _with_month(invoices.new_rows).select(*line)
+    if transaction.before.has_rows("invoice"):
+        known = _with_month(invoices.known_rows)
+        stored = touched.candidates(transaction.before.read("invoice_line"), known, ["invoice_id"])
+        late = absent_from(known.select(*line), stored, ["invoice_id", "prod_id"])
+        new_lines = new_lines.unionByName(late)
     transaction.write("invoice_line", new_lines.sortWithinPartitions("year", "month"))
 
 

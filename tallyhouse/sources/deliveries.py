@@ -60,10 +60,13 @@ class Delivery:
     ``files`` follows ``FILE_LOG_SCHEMA``. An unreadable file has no rows and the first ``problem``
     that applies: ``read_error``, ``damaged`` (not UTF-8, or ending inside quotes), ``empty``,
     ``wrong_shape`` (a header with too few fields, or any record with too many) or ``no_header``.
+
+    ``max_rows`` is the number of lines that were read, which that of the rows cannot exceed.
     """
 
     rows: DataFrame
     files: DataFrame
+    max_rows: int | None = None
 
     def reassembled(self, parts: DataFrame) -> "Delivery":
         """Put the rows of files that were sent in parts back under their whole file and line.
@@ -105,7 +108,7 @@ def read_delivery(spark: SparkSession, files: Sequence[FileInfo], layout: Layout
     parsed = _parse(staged, layout)
     unseen = listed.join(parsed.files, "file_name", "left_anti")
     reported = unreadable(unseen, F.when(unread, READ_ERROR).otherwise("empty"))
-    return replace(parsed, files=parsed.files.union(reported))
+    return replace(parsed, files=checkpoint(parsed.files.union(reported)))
 
 
 def parse_delivery(lines: DataFrame, layout: Layout) -> Delivery:
@@ -120,8 +123,9 @@ def unreadable(listed: DataFrame, problem: Column) -> DataFrame:
 
 def _parse(staged: DataFrame, layout: Layout) -> Delivery:
     blocks = _describe_blocks(staged, layout)
-    irregular = blocks.where("_irregular")
-    if not irregular.isEmpty():
+    lines, any_irregular = blocks.coalesce(1).agg(F.sum("_records"), F.max("_irregular")).first()
+    if any_irregular:
+        irregular = blocks.where("_irregular")
         mended = checkpoint(_join_wrapped_lines(staged, irregular))
         staged = lookup(staged, irregular.select(*_BLOCK), _BLOCK, "left_anti").unionByName(mended)
         blocks = blocks.where("NOT _irregular").union(_describe_blocks(mended, layout))
@@ -136,7 +140,8 @@ def _parse(staged: DataFrame, layout: Layout) -> Delivery:
         # As the input of a generator, the record is parsed once however many filters follow.
         .select("file_name", "line_no", F.inline_outer(F.array(record)))
     )
-    return Delivery(rows, blocks.where("_opens_file").select(*FILE_KEY, "rows", "problem"))
+    files = blocks.where("_opens_file").select(*FILE_KEY, "rows", "problem")
+    return Delivery(rows, files, lines or 0)
 
 
 def _read_lines(spark: SparkSession, files: Sequence[FileInfo], **options: bool) -> DataFrame:
@@ -203,6 +208,7 @@ def _describe_blocks(staged: DataFrame, layout: Layout) -> DataFrame:
         *_FILE,
         "_block",
         F.col("_first_slot").alias("_block_id"),
+        "_records",
         _file_name(),
         F.when(problem.isNull(), F.sum("_records").over(file) - 1).otherwise(0).alias("rows"),
         problem.alias("problem"),

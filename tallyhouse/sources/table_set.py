@@ -21,7 +21,7 @@ from tallyhouse.operators.groups import last_per_key
 from tallyhouse.operators.loading import absent_from
 from tallyhouse.session import in_session_thread
 from tallyhouse.sources.folders import create_text, list_files, read_text
-from tallyhouse.sources.tables import empty_frame, write_table
+from tallyhouse.sources.tables import empty_frame, holds_rows, write_table
 
 # An upserted table is rewritten as one folder once its rows are spread over this many.
 _MAX_UPSERT_FOLDERS = 16
@@ -112,7 +112,7 @@ class Transaction:
 
         def store() -> None:
             folder = f"{self._table_set.root}/{name}/batch={self._batch}"
-            if not write_table(rows, folder, table.partition_by).isEmpty():
+            if holds_rows(write_table(rows, folder, table.partition_by)):
                 self._batches[name] = [*kept, self._batch]
 
         self._writes.append(self._writers.submit(in_session_thread(self._table_set.spark, store)))

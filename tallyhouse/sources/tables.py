@@ -1,6 +1,7 @@
 """Parquet inputs, named tables and views."""
 
 from collections.abc import Iterable, Sequence
+from contextlib import closing
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,22 @@ def write_table(df: DataFrame, folder: str, partition_by: Sequence[str] = ()) ->
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def holds_rows(stored: DataFrame) -> bool:
+    """Whether the Parquet files of a table have any row. Their footers tell, so no job is run."""
+    spark = stored.sparkSession
+    jvm, settings = spark._jvm, spark._jsparkSession.sessionState().newHadoopConf()
+    parquet = jvm.org.apache.parquet
+
+    def row_count(uri: str) -> int:
+        path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(uri))
+        file = parquet.hadoop.util.HadoopInputFile.fromPath(path, settings)
+        options = parquet.HadoopReadOptions.builder(settings, path).build()
+        with closing(parquet.hadoop.ParquetFileReader.open(file, options)) as reader:
+            return reader.getRecordCount()
+
+    return any(map(row_count, stored.inputFiles()))
+
+
 def settle(df: DataFrame, label: str) -> DataFrame:
     """Compute ``df`` once into a table in the shared folder.
 

@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from tallyhouse.cli import WAREHOUSE_REPORTS, main
 from tallyhouse.functions.dates import Month
 from tallyhouse.plans.store import feed, jobs, reports, sql
-from tallyhouse.plans.store.loader import Loader, ingest_folder
+from tallyhouse.plans.store.loader import Loader, ingest_folder, load_folder
 from tallyhouse.plans.store.sales import StoredSales
 from tallyhouse.plans.store.warehouse import RULES, Warehouse
 from tallyhouse.sources.folders import create_text
@@ -24,6 +24,7 @@ from tests.support import (
     frame,
     physical_plan,
     rows_of,
+    scanned_by,
     shuffled_by,
 )
 
@@ -130,6 +131,19 @@ def test_a_first_and_a_later_load_shuffle_each_line_only_once(spark, masters, tm
         assert warehouse.table("invoice_line").count() == day * len(lines)
 
 
+def test_a_first_load_neither_counts_its_rows_nor_reads_its_tables_back(spark, masters, tmp_path):
+    inbox, warehouse = tmp_path / "inbox", Warehouse(spark, str(tmp_path / "warehouse"))
+    copies = [sale("2020-01-01 12:00:00", "Al", 1)] * 1000
+    drop_files(inbox, {"Sales_1.csv": [*copies, {}], "Sales_2.csv": []})
+    load = partial(load_folder, spark, str(inbox), warehouse.table_set.root, masters)
+    scanned = scanned_by(spark, load, tmp_path / "log")
+    # Two passes parse the lines; rejects, places, products, hot keys and invoices take one each.
+    assert scanned.pop("checkpoints") // len(copies) == 7
+    assert not scanned
+    assert_rows(warehouse.table("invoice_line").select("invoice_id", "prod_id"), [(1, 1)])
+    assert_rows(warehouse.table("quarantine").select("line_no", "reason"), [(1001, "malformed")])
+
+
 def test_loads_store_the_same_when_busy_customers_are_split(
     spark, awkward_dir, masters, loaded, at_scale, tmp_path
 ):

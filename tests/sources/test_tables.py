@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.sources import folders, table_set
 from tallyhouse.sources.table_set import Table, TableSet
-from tallyhouse.sources.tables import replace_table
+from tallyhouse.sources.tables import holds_rows, replace_table, write_table
 from tests.awkward_tables import NAN
 from tests.support import assert_rows, frame
 
@@ -80,3 +80,12 @@ def test_upserts_replace_rows_and_are_compacted(spark, tmp_path, monkeypatch):
         expected.update(changes)
         assert_rows(tables.snapshot().read("latest"), expected.items())
         assert len(tables.snapshot().batches["latest"]) <= 2
+
+
+@pytest.mark.parametrize("partition_by", [[], ["id"]])
+def test_footers_tell_a_single_row_of_nulls_from_no_rows(spark, tmp_path, partition_by):
+    for wanted in (3, 4):
+        last = spark.range(4, numPartitions=4).where(f"id = {wanted}")
+        rows = last.selectExpr("nullif(id, 3) AS id", "string(NULL) AS text")
+        stored = write_table(rows, str(tmp_path / f"100% odd+name {wanted}"), partition_by)
+        assert holds_rows(stored) == (wanted == 3)

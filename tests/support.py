@@ -3,6 +3,7 @@
 import json
 import math
 import os
+import re
 from collections import Counter
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from pathlib import Path
@@ -16,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyhouse.operators.skew import MIN_SLICE_ROWS_SETTING
+from tallyhouse.session import configured
 
 DATA_ROOT = Path(os.environ["TEST_DATA_DIR"])
 
@@ -127,6 +129,44 @@ def largest_partition_share(df: DataFrame) -> float:
 
 def shuffled_by(spark: SparkSession, action: Callable[[], object], log_dir: Path) -> Counter:
     """The ``rows`` and ``bytes`` that an action shuffles, from an event log in a new folder."""
+    totals = Counter()
+    for event in _events_of(spark, action, log_dir):
+        if sent := event.get("Task Metrics", {}).get("Shuffle Write Metrics"):
+            totals.update(rows=sent["Shuffle Records Written"], bytes=sent["Shuffle Bytes Written"])
+    return totals
+
+
+def scanned_by(spark: SparkSession, action: Callable[[], object], log_dir: Path) -> Counter:
+    """The rows that an action scans, by warehouse table, and in all ``checkpoints`` together."""
+    sources, totals = {}, Counter()
+
+    def find_scans(node: dict) -> None:
+        table = re.search(r"/warehouse/(\w+)/", node["metadata"].get("Location", ""))
+        if table or node["nodeName"].startswith("Scan ExistingRDD"):
+            for metric in node["metrics"]:
+                if metric["name"] == "number of output rows":
+                    sources[metric["accumulatorId"]] = table[1] if table else "checkpoints"
+        for child in node["children"]:
+            find_scans(child)
+
+    with configured(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        events = _events_of(spark, action, log_dir)
+    for event in events:
+        if "sparkPlanInfo" in event:
+            find_scans(event["sparkPlanInfo"])
+    for event in events:
+        for metric in event.get("Task Info", {}).get("Accumulables", []):
+            if metric["ID"] in sources and event["Event"] == "SparkListenerTaskEnd":
+                totals[sources[metric["ID"]]] += int(metric["Update"])
+    return totals
+
+
+def physical_plan(df: DataFrame) -> str:
+    """The text of the plan that Spark would start with."""
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def _events_of(spark: SparkSession, action: Callable[[], object], log_dir: Path) -> list[dict]:
     context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
     settings = context.getConf().set("spark.eventLog.compress", "false")
     settings.set("spark.eventLog.rolling.enabled", "false")
@@ -142,17 +182,7 @@ def shuffled_by(spark: SparkSession, action: Callable[[], object], log_dir: Path
     finally:
         context.removeSparkListener(log)
         log.stop()
-
-    totals = Counter()
-    for event in map(json.loads, (log_dir / "events").read_bytes().splitlines()):
-        if sent := event.get("Task Metrics", {}).get("Shuffle Write Metrics"):
-            totals.update(rows=sent["Shuffle Records Written"], bytes=sent["Shuffle Bytes Written"])
-    return totals
-
-
-def physical_plan(df: DataFrame) -> str:
-    """The text of the plan that Spark would start with."""
-    return df._jdf.queryExecution().executedPlan().toString()
+    return list(map(json.loads, (log_dir / "events").read_bytes().splitlines()))
 
 
 def _arrow_table(schema: str, rows: Iterable[Sequence | dict]) -> pa.Table:
