@@ -18,7 +18,7 @@ from tallyhouse.operators.loading import (
     absent_from,
     assign_surrogate_keys,
 )
-from tallyhouse.operators.skew import lookup, shuffle_join, thin_out
+from tallyhouse.operators.skew import computed_once, lookup, shuffle_join, thin_out
 from tallyhouse.plans.store import feed
 from tallyhouse.plans.store.feed import CUSTOMER, INVOICE, LOAD_ORDER, MasterLists
 from tallyhouse.plans.store.warehouse import Warehouse
@@ -58,8 +58,8 @@ class Loader:
         """Like :meth:`load`, and log the files in the same commit. A replay is skipped."""
         with self.warehouse.table_set.transaction() as transaction:
             log = transaction.before.read("file_log")
-            files = absent_from(delivery.files, log, [*FILE_KEY, "problem"])
-            new, unreadable = files.agg(F.count("*"), F.count("problem")).first()
+            files = computed_once(absent_from(delivery.files, log, [*FILE_KEY, "problem"]))
+            new, unreadable = files.coalesce(1).agg(F.count("*"), F.count("problem")).first()
             if new:
                 transaction.write("file_log", files)
             if new > unreadable:
@@ -71,10 +71,10 @@ class Loader:
 
     def _load(self, transaction: Transaction, rows: DataFrame, max_rows: int | None = None) -> None:
         checked = checkpoint(feed.check_feed(rows, self.masters))
-        _quarantine(transaction, feed.rejected_rows(checked), checked.select("file_name"))
+        rejects = partial(_quarantine, transaction, feed.rejected_rows(checked))
         places = partial(self._add_places, transaction, checked)
         sales = partial(_add_sales, transaction, feed.valid_rows(checked), max_rows)
-        run_together(self.warehouse.spark, [sales, places])
+        run_together(self.warehouse.spark, [rejects, sales, places])
 
     def _add_places(self, transaction: Transaction, checked: DataFrame) -> None:
         places = checkpoint(feed.first_places(checked))
@@ -129,10 +129,14 @@ def _insert(transaction: Transaction, table: str, rows: DataFrame, key: list[str
     transaction.write(table, absent_from(rows, transaction.before.read(table), key))
 
 
-def _quarantine(transaction: Transaction, rejected: DataFrame, file_names: DataFrame) -> None:
+def _quarantine(transaction: Transaction, rejected: DataFrame) -> None:
     """Store the rejects, unless they are there already. Only their files' range is compared."""
-    first, last = (file_names.agg(end("file_name")).scalar() for end in (F.min, F.max))
-    stored = transaction.before.read("quarantine").where(F.col("file_name").between(first, last))
+    stored = transaction.before.read("quarantine")
+    if transaction.before.has_rows("quarantine"):
+        rejected = checkpoint(rejected)
+        # As plain values the bounds reach the Parquet reader, which then skips earlier deliveries.
+        first, last = rejected.agg(F.min("file_name"), F.max("file_name")).first()
+        stored = stored.where(F.col("file_name").between(first, last))
     transaction.write("quarantine", absent_from(rejected, stored, [*LOAD_ORDER, *feed.FIELDS]))
 
 

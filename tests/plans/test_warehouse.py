@@ -144,6 +144,30 @@ def test_a_first_load_neither_counts_its_rows_nor_reads_its_tables_back(spark, m
     assert_rows(warehouse.table("quarantine").select("line_no", "reason"), [(1001, "malformed")])
 
 
+def test_a_later_delivery_skips_earlier_rejects_and_compares_its_files_once(
+    spark, masters, tmp_path
+):
+    inbox, warehouse = tmp_path / "inbox", Warehouse(spark, str(tmp_path / "warehouse"))
+    folders = str(inbox), warehouse.table_set.root
+    ingest = partial(ingest_folder, spark, *folders, masters, str(tmp_path / "archive"))
+    copies = [sale("2020-01-01 12:00:00", "Al", 1)] * 1000
+    drop_files(inbox, {"Sales_1.csv": [{}, {}]})
+    ingest()
+    drop_files(inbox, {"Sales_2.csv": [{}, *copies]})
+    scanned = scanned_by(spark, ingest, tmp_path / "log")
+    assert scanned["quarantine"] == 0
+    # The log's one entry is read for the inbox and for the batch, and then both for the archive.
+    assert scanned["file_log"] == 1 + 1 + 2
+    # The stream's batch takes one pass, and the others are those of a first load.
+    assert scanned["checkpoints"] // len(copies) == 8
+
+    drop_files(inbox, {"Sales_3.csv": copies[:1]})
+    ingest()
+    rejects = [("Sales_1.csv", 1), ("Sales_1.csv", 2), ("Sales_2.csv", 1)]
+    assert_rows(warehouse.table("quarantine").select(*feed.LOAD_ORDER), rejects)
+    assert warehouse.table("invoice_line").count() == 1
+
+
 def test_loads_store_the_same_when_busy_customers_are_split(
     spark, awkward_dir, masters, loaded, at_scale, tmp_path
 ):
